@@ -1,0 +1,43 @@
+"""Exactly-once counting of a stream that repeats events, however late the copies come.
+
+A watermark would lose late events, and ``dropDuplicates`` without one keeps every id in executor
+state for good. The ids are kept in a stored table instead. A copy has its original's arrival time,
+so a batch is only compared with the dates of arrival that it holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopmill.operators.merge import accumulate, insert_new
+from shopmill.sources.tables import Table
+
+
+def event_ledger(spark: SparkSession, path: str) -> Table:
+    """Open a table that holds each event once, in folders by ``received_date``."""
+    return Table(spark, path, partition_by="received_date")
+
+
+def admit(ledger: Table, events: DataFrame, columns: Sequence[str]) -> None:
+    """Append the given columns of those events that the ledger has not seen before."""
+    received_date = F.to_date("received_ts").alias("received_date")
+    insert_new(ledger, events.select(*columns, received_date), "event_id")
+
+
+def catch_up(
+    totals: Table,
+    log: Table,
+    deltas_of: Callable[[DataFrame], DataFrame],
+    count: str,
+    sums: Sequence[str] = (),
+) -> None:
+    """Add to ``totals`` the deltas of the rows that an append-only log has gained.
+
+    The totals record which version of the log they include. So if a job stops between writing the
+    log and the totals, the next call makes up for it, and a repeated batch adds nothing.
+    """
+    new_rows = log.read_appended_since(totals.progress or 0)
+    accumulate(totals, deltas_of(new_rows), count, sums, progress=log.version)
