@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,12 @@ def two_places(number: Column) -> Column:
 
     The double's shortest decimal form is what gets rounded, so 1.005 becomes 1.01.
     """
-    return number.try_cast("decimal(15,2)")
+    # The cast goes through text, which is slow. Whole cents, the usual case, can do without.
+    cents = F.rint(number * 100)
+    is_whole_cents = (cents / 100 == number) & (F.abs(number) < 1e12)
+    from_cents = cents.cast("bigint").cast("decimal(14,0)") * F.lit(Decimal("0.01"))
+    by_text = number.try_cast("decimal(15,2)")
+    return F.when(is_whole_cents, from_cents.cast("decimal(15,2)")).otherwise(by_text)
 
 
 def total_amount(amount: Column | str) -> Column:

@@ -19,5 +19,4 @@ def query_parameter(url: Column, name: str) -> Column:
     Unlike ``parse_url`` this accepts addresses that are not well formed, as browsers send them.
     """
     pattern = rf"\A[^#?]*\?(?:[^#]*?&)??{re.escape(name)}=([^&#]*)"
-    value = F.regexp_extract(url, pattern, 1)
-    return F.when(url.contains(f"{name}="), F.nullif(value, F.lit("")))
+    return F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.ranking import top_k
 from shopmill.operators.skew import enrich, lookup
-from shopmill.sources.scratch import materialize, materialize_measuring
+from shopmill.sources.scratch import materialize, materialize_counting
 
 BLOCK_ITEMS = 256
 
@@ -28,8 +28,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
     counts as large if it has more than ``block_items`` items.
     """
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large, measured = materialize_measuring(sizes.where(sizes.size > block_items), n=F.count("*"))
-    if measured["n"]:
+    large, n_large = materialize_counting(sizes.where(F.col("size") > block_items))
+    if n_large:
         counts = _count_with_large_baskets(items, large, min_baskets, block_items)
     else:
         counts = _count(_pairs_inside(_blocks(items, ["basket"])))

@@ -1,4 +1,4 @@
-"""Merging a batch into a partitioned table, reading and writing only the partitions it touches.
+"""Merging a batch into a stored table, reading and writing only the partitions it touches.
 
 Each function makes a single commit, so readers see all of a batch or none of it. In all of them,
 rows with the same key must belong in the same partition.
@@ -17,15 +17,6 @@ from shopmill.sources.scratch import cached
 from shopmill.sources.tables import Table
 
 
-def insert_new(table: Table, rows: DataFrame, key: str) -> None:
-    """Append the rows whose key the table lacks, copies once. Repeating a batch adds nothing."""
-    new_rows = rows.distinct()
-    if table.exists:
-        known = table.read(table.partitions_of(rows)).select(key)
-        new_rows = new_rows.join(known, key, "left_anti")
-    table.append(new_rows)
-
-
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep per key the stored or given row with the greatest ``order``.
 
@@ -53,6 +44,22 @@ def accumulate(
     )
 
 
+def catch_up(
+    totals: Table,
+    log: Table,
+    deltas_of: Callable[[DataFrame], DataFrame],
+    count: str,
+    sums: Sequence[str] = (),
+) -> None:
+    """:func:`accumulate` in ``totals`` the deltas of the rows that an append-only log has gained.
+
+    The totals record which version of the log they include. So if a job stops between writing the
+    log and the totals, the next call makes up for it, and a repeated call adds nothing.
+    """
+    new_rows = log.read_appended_since(totals.progress or 0)
+    accumulate(totals, deltas_of(new_rows), count, sums, progress=log.version)
+
+
 def _merge(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any
 ) -> None:

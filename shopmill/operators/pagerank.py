@@ -1,48 +1,70 @@
-"""PageRank over a weighted, directed graph."""
+"""PageRank over a weighted, directed graph.
+
+Random jumps and dead ends give the same amount to every node. That amount is held by one extra
+node, the hub, and a node's score is what it holds itself plus what the hub holds. An iteration is
+then a single join and aggregation, with no total to fetch in between, so that several iterations
+run as one plan and share one shuffle of the edges.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import hot_keys, lookup
-from shopmill.sources.scratch import materialize_measuring
+from shopmill.sources.scratch import materialize, materialize_counting
+
+ITERATIONS_PER_PLAN = 5
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Return each ``node``'s ``score``, given one row per ``source``, ``target`` and ``weight``.
 
     Scores start out equal and always sum to 1. A node without outgoing edges shares its score among
-    all nodes; that mass is one number per iteration, measured while the scores are written.
+    all nodes.
     """
-    edges, measured = materialize_measuring(edges, n=F.count("*"))
-    hot = hot_keys(edges, ["source"], measured["n"])
-    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
+    edges, n_edges = materialize_counting(edges)
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(None)))
+    nodes, n_nodes = materialize_counting(ends.groupBy("source").agg(F.sum("weight").alias("out")))
+    even_share = 1 / max(n_nodes, 1)
+
+    along_edges = lookup(edges, nodes, ["source"], hot=hot_keys(edges, ["source"], n_edges)).select(
+        "source", "target", (damping * F.col("weight") / F.col("out")).alias("share")
     )
-    is_dead_end = F.col("out_weight").isNull()
-    nodes, measured = materialize_measuring(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight")),
-        n=F.count("*"),
-        n_dead_ends=F.count_if(is_dead_end),
+    jumping = F.when(F.isnull("out"), 1.0).otherwise(1 - damping)
+    to_hub = nodes.select("source", F.lit(None), jumping * even_share)
+    flows, n_flows = materialize_counting(_with_flows_from_hub(along_edges.union(to_hub)))
+    hot = hot_keys(flows, ["source"], n_flows)
+
+    held = flows.where(F.isnull("source.id") & F.isnull("target.id")).select(
+        "source", F.lit(even_share).alias("amount")
+    )
+    for first in range(0, iterations, ITERATIONS_PER_PLAN):
+        for _ in range(min(ITERATIONS_PER_PLAN, iterations - first)):
+            held = (
+                lookup(flows, held, ["source"], "inner", hot)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
+            )
+        held = materialize(held)
+
+    in_hub = held.where(F.isnull("source.id")).select("amount").scalar()
+    return (
+        nodes.select(F.col("source").alias("node"))
+        .join(held.select(F.col("source.id").alias("node"), "amount"), "node", "left")
+        .select("node", (F.coalesce("amount", F.lit(0.0)) + in_hub).alias("score"))
     )
-    even_share = 1 / max(measured["n"], 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    stranded = measured["n_dead_ends"] * even_share
-
-    for _ in range(iterations):
-        rates = scores.select(
-            F.col("node").alias("source"), (F.col("score") / F.col("out_weight")).alias("rate")
-        )
-        flows = lookup(edges, rates, ["source"], "left", hot).select(
-            F.col("target").alias("node"), (damping * F.col("weight") * F.col("rate")).alias("score")
-        )
-        base = nodes.withColumn("score", F.lit((1 - damping + damping * stranded) * even_share))
-        scores, measured = materialize_measuring(
-            base.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("out_weight").alias("out_weight"), F.sum("score").alias("score")),
-            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
-        )
-        stranded = measured["stranded"] or 0.0
-    return scores.select("node", "score")
+
+
+def _with_flows_from_hub(flows: DataFrame) -> DataFrame:
+    """Add the hub's flows: as it stands for every node at once, they are the sums of all others.
+
+    The hub's id is null. Ids are wrapped in structs, inside which a join takes null to equal null.
+    """
+
+    def wrapped(end: str) -> Column:
+        return F.struct(F.col(end).alias("id")).alias(end)
+
+    from_hub = flows.groupBy("target").agg(F.sum("share").alias("share"))
+    both = flows.unionByName(from_hub, allowMissingColumns=True)
+    return both.select(wrapped("source"), wrapped("target"), "share")

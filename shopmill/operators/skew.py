@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.shopmill.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.shopmill.broadcastBytes"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # How many rows of a key that is just hot the sample is meant to catch.
-SAMPLED_ROWS_OF_HOT_KEY = 250
+SAMPLED_ROWS_OF_HOT_KEY = 100
 # Several pieces per shuffle partition even out the collisions of hash partitioning.
 PIECES_PER_PARTITION = 4
 
@@ -89,7 +89,7 @@ def lookup(
 
     Finding the hot keys evaluates ``rows``. Where that is costly, pass ``hot`` from
     :func:`hot_keys` on the plain scan that they derive from. The salt is a hash of the whole row,
-    so that a retried task sends each row the same way; remove copies first.
+    so that a retried task sends each row the same way; rows must therefore not be mere copies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep the table's unmatched rows: {how!r}")
@@ -100,9 +100,8 @@ def lookup(
     if not hot:
         return rows.join(table, list(keys), how)
 
-    pieces = F.coalesce("_hot.pieces", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    own_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_hot.pieces"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_hot.pieces") - 1, F.lit(0))))
     salted = mark_hot_keys(rows, keys, hot).withColumn("_salt", own_salt).drop("_hot")
     repeated = mark_hot_keys(table, keys, hot).withColumn("_salt", every_salt).drop("_hot")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -59,7 +59,8 @@ def deleted_accounts(updates: DataFrame) -> DataFrame:
 
 
 def _working_copy(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> Table:
-    table = Table(spark, f"{output_dir}/{name}", partition_by="received_month")
+    """Open the copy, storing it first if need be. Feeds are in arrival order: no shuffle is due."""
+    table = Table(spark, f"{output_dir}/{name}", partition_by="received_month", rebalance=False)
     if not table.exists:
         rows = read_feed(spark, data_dir, name)
         table.replace(rows.withColumn("received_month", month_start("received_ts")))
@@ -103,7 +104,9 @@ def _erase(
     affected = table.partitions_of(traces)
     if affected:
         rows = table.read(affected)
-        table.replace_partitions(scrub(rows, deleted).select(rows.columns), affected)
+        # Repeated rows must all stay. Their place in the file lets a salted join spread them.
+        numbered = rows.withColumn("_place", F.col("_metadata.row_index"))
+        table.replace_partitions(scrub(numbered, deleted).select(rows.columns), affected)
     if not _traces(table, deleted).isEmpty():
         raise IncompleteErasure(f"{table.path} still holds rows of deleted accounts.")
     table.discard_own_stale_folders()

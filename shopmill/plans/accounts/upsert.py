@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.timestamps import month_start
-from shopmill.operators.merge import insert_new, upsert
+from shopmill.operators.ledger import Ledger
+from shopmill.operators.merge import upsert
 from shopmill.plans.accounts.changes import (
     VERSION_ORDER,
     has_known_op,
@@ -22,6 +22,7 @@ from shopmill.sources.tables import Table
 
 ATTRIBUTES = ("email", "country", "segment")
 ACCOUNTS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
 
 
 class CurrentAccounts:
@@ -31,23 +32,19 @@ class CurrentAccounts:
     what stops an older update from bringing an account back when it arrives after the delete.
     """
 
-    def __init__(
-        self, snapshot: DataFrame, output_dir: str, accounts_per_bucket: int = ACCOUNTS_PER_BUCKET
-    ) -> None:
+    def __init__(self, snapshot: DataFrame, output_dir: str) -> None:
         spark = snapshot.sparkSession
         self.accounts = Table(spark, f"{output_dir}/accounts", partition_by="bucket")
-        self.quarantine = Table(spark, f"{output_dir}/quarantine", partition_by="received_month")
+        self.quarantine = Ledger(spark, f"{output_dir}/quarantine", "update_id")
         if not self.accounts.exists:
-            n_buckets = max(1, math.ceil(snapshot.count() / accounts_per_bucket))
+            n_buckets = max(MIN_BUCKETS, math.ceil(snapshot.count() / ACCOUNTS_PER_BUCKET))
             versions = _in_buckets(snapshot_versions(snapshot, *ATTRIBUTES), n_buckets)
             self.accounts.replace(versions, progress={"n_buckets": n_buckets})
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates. Batches may overlap, repeat and come in any order."""
-        unknown = updates.where(~has_known_op()).withColumns(
-            {"reason": F.lit("unknown_op"), "received_month": month_start("received_ts")}
-        )
-        insert_new(self.quarantine, unknown, "update_id")
+        unknown = updates.where(~has_known_op())
+        self.quarantine.admit(unknown.withColumn("reason", F.lit("unknown_op")))
         versions = update_versions(updates, *ATTRIBUTES)
         versions = _in_buckets(versions, self.accounts.progress["n_buckets"])
         upsert(self.accounts, versions, ["account_id"], VERSION_ORDER)

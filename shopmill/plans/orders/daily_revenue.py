@@ -37,15 +37,14 @@ class DailyRevenue:
             return orders
         return orders.where(F.col("received_ts") > timestamp_literal(self.received_through))
 
-    def advance(self, orders: DataFrame, values: DataFrame, through: datetime) -> None:
-        """Add the pending orders received up to ``through``, worth their :func:`order_values`."""
+    def advance(self, orders: DataFrame, through: datetime) -> None:
+        """Add the pending orders received up to ``through``, given with their ``net`` worth."""
         if self.received_through is not None and through <= self.received_through:
             return
         additions = (
             self.pending(orders)
             .where(F.isnotnull("placed_ts") & (F.col("received_ts") <= timestamp_literal(through)))
             .withColumn("order_date", F.to_date("placed_ts"))
-            .join(values, "order_id", "left")
             .groupBy("order_date", "currency")
             .agg(
                 F.count("*").alias("n_orders"),
@@ -69,14 +68,15 @@ def daily_revenue_refresh(
     the orders that arrived on a later date.
     """
     revenue = DailyRevenue(spark, output_dir or new_folder(spark, "daily_revenue_refresh"))
-    orders = read_feed(spark, data_dir, "shop_orders")
-    first, last = revenue.pending(orders).agg(F.min("received_ts"), F.max("received_ts")).first()
+    orders = revenue.pending(read_feed(spark, data_dir, "shop_orders"))
+    first, last = orders.agg(F.min("received_ts"), F.max("received_ts")).first()
     if last is None:
         if revenue.table.exists:
             return revenue.table.read()
         first = last = datetime.min
 
-    values = materialize(order_values(read_feed(spark, data_dir, "order_lines")))
+    orders = orders.join(order_values(read_feed(spark, data_dir, "order_lines")), "order_id", "left")
+    orders = materialize(orders.select("placed_ts", "received_ts", "currency", "net"))
     for batches_left in reversed(range(n_batches)):
-        revenue.advance(orders, values, through=last - (last - first) * batches_left / n_batches)
+        revenue.advance(orders, through=last - (last - first) * batches_left / n_batches)
     return revenue.table.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.text import query_parameter
 from shopmill.operators.temporal_joins import asof_join, count_preceding
 from shopmill.plans.traffic.events import of_type, read_events
+from shopmill.sources.scratch import materialize
 
 
 def views_before_purchase(
@@ -52,8 +53,10 @@ def campaign_attribution(
     """
     events = read_events(spark, data_dir, "device_id", "event_ts")
     purchases = of_type(events, "purchase").select("event_id", "device_id", "event_ts")
+    # Addresses are the widest part of the input, so they are read and parsed in a pass of their own.
     source = F.lower(query_parameter(F.col("url"), "utm_source")).alias("utm_source")
-    touches = events.select(*purchases.columns, source).where(F.isnotnull("utm_source"))
+    tagged = events.where(F.col("url").contains("utm_source=")).select(*purchases.columns, source)
+    touches = materialize(tagged).where(F.isnotnull("utm_source"))
 
     is_recent = F.col("match.event_ts") >= F.col("event_ts") - lookback
     return (

@@ -12,11 +12,18 @@ COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterations and micro-batches repeat their plans; keep the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
+    # Small shuffles still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # No checksum file beside each file that is written.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # A local disk lists hundreds of folders faster than Spark can schedule a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -30,6 +30,12 @@ class FileSystem:
         modified = self._hadoop.getFileStatus(location).getModificationTime()
         return f"{modified}-{self._hadoop.getContentSummary(location).getLength()}"
 
+    def date_in_name_order(self, folder: str) -> None:
+        """Set the modification times of a folder's files so that they rise with their names."""
+        newest = self._hadoop.getFileStatus(self._path(folder)).getModificationTime()
+        for seconds_older, name in enumerate(reversed(self.names(folder))):
+            self._hadoop.setTimes(self._path(f"{folder}/{name}"), newest - 1000 * seconds_older, -1)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,6 +51,12 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the number of rows."""
+    stored, measured = materialize_measuring(rows, n_rows=F.count("*"))
+    return stored, measured["n_rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""

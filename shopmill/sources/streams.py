@@ -14,6 +14,7 @@ from shopmill.sources.files import FileSystem
 DEFAULT_BATCHES = 3
 # Bounds the work that a failed batch has to redo when a large backlog is caught up on.
 MAX_FILES_PER_BATCH = 10_000
+MAX_ROWS_PER_LANDED_FILE = 250_000
 # Spark otherwise skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -26,21 +27,24 @@ def consume_feed(
     output_dir: str,
     n_batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Pass the feed's unread files to ``apply_batch`` in micro-batches, then stop.
+    """Pass the feed's unread files to ``apply_batch`` in about ``n_batches`` batches, then stop.
 
     The stream's checkpoint lies in ``output_dir``, so the next call resumes where this one ended or
     failed. ``apply_batch`` must give the same outcome when it sees rows again.
+
+    A folder of files is streamed where it lies. A batch cannot be part of a file, so a feed with
+    fewer files than batches is first copied into smaller ones below ``output_dir``.
     """
     feed = read_feed(spark, data_dir, name)
     source, n_files = feed_path(data_dir, name), len(feed.inputFiles())
     if n_files < max(n_batches, 2):
-        source = _split_into_files(feed, source, f"{output_dir}/landing", n_batches)
+        source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
 
     # Progress is a list of the files read, which only has a meaning for one source folder.
     checkpoint = f"{output_dir}/checkpoints/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     query = (
         spark.readStream.schema(declared_schema(name))
-        .option("maxFilesPerTrigger", min(max(1, n_files // n_batches), MAX_FILES_PER_BATCH))
+        .option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH))
         .option("maxFileAge", ANY_FILE_AGE)
         .parquet(source)
         .writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch))
@@ -54,11 +58,13 @@ def consume_feed(
         query.stop()
 
 
-def _split_into_files(feed: DataFrame, source: str, landing: str, n_files: int) -> str:
-    """Copy a feed of too few files into more, in order, since a batch cannot be part of a file."""
-    spark = feed.sparkSession
-    folder = f"{landing}/{FileSystem(spark, source).stamp(source)}"
-    if not FileSystem(spark, folder).exists(f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(feed.count() / n_files)
+def _land_in_pieces(feed: DataFrame, source: str, landing: str, n_batches: int) -> tuple[str, int]:
+    """Copy the feed into files of even size, once per state of it; return their folder and number."""
+    files = FileSystem(feed.sparkSession, landing)
+    folder = f"{landing}/{FileSystem(feed.sparkSession, source).stamp(source)}"
+    if not files.exists(f"{folder}/_SUCCESS"):
+        rows_per_file = min(math.ceil(feed.count() / n_batches), MAX_ROWS_PER_LANDED_FILE)
         feed.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(folder)
-    return folder
+        # The stream takes the oldest files first, and their names follow the order of the feed.
+        files.date_in_name_order(folder)
+    return folder, sum(name.endswith(".parquet") for name in files.names(folder))

@@ -41,12 +41,22 @@ class Table:
 
     ``progress`` is any JSON value that the writer commits together with the rows, typically how far
     it has got in its input. Partitions are named by their value as text, such as ``"2024-03-15"``.
+
+    ``rebalance`` shuffles rows before writing, so that a small partition gets one file and a large
+    one is split among tasks. Turn it off where each task holds rows of only a few partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self.progress: Any = None
         self.folders: list[Folder] = []
         self._schema: dict[str, Any] = {}
@@ -144,12 +154,9 @@ class Table:
             rows = rows.to(StructType.fromJson(self._schema))
         version = self.version + 1
         write = f"{WRITE_COLUMN}={version:08d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gives a small partition one file and splits a large one among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/data/{write}")
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
 
         added = [Folder(path, version, value) for path, value in self._leaves(write).items()]
         commit = {

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.operators.merge import catch_up
 from shopmill.operators.ranking import latest
 from shopmill.plans.accounts.changes import VERSION_ORDER, snapshot_versions, update_versions
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
 from shopmill.sources.tables import Table
-from shopmill.streaming.ledger import catch_up
 
 GROUP = ("country", "segment")
 

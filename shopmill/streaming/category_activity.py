@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.timestamps import month_start
+from shopmill.operators.ledger import Ledger
+from shopmill.operators.merge import catch_up
 from shopmill.plans.traffic.events import of_type, usable_events
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
 from shopmill.sources.tables import Table
-from shopmill.streaming.ledger import admit, catch_up, event_ledger
 
 COUNTED_TYPES = {"n_views": "view", "n_carts": "cart", "n_purchases": "purchase"}
 
@@ -23,13 +24,13 @@ class CategoryActivity:
         spark = products.sparkSession
         self.products = products.select("product_id", F.col("category_id").alias("listed_under"))
         self.categories = categories.select("category_id", "category_name")
-        self.seen = event_ledger(spark, f"{output_dir}/seen_events")
+        self.seen = Ledger(spark, f"{output_dir}/seen_events", "event_id")
         self.activity = Table(spark, f"{output_dir}/category_activity", partition_by="event_month")
 
     def apply(self, batch: DataFrame) -> None:
         events = of_type(usable_events(batch, "event_ts"), *COUNTED_TYPES.values())
         events = events.withColumn("event_date", F.to_date("event_ts"))
-        admit(self.seen, events, ["event_id", "event_date", "event_type", "product_id"])
+        self.seen.admit(events, ["event_id", "event_date", "event_type", "product_id"])
         catch_up(self.activity, self.seen, self._deltas, "n_events", list(COUNTED_TYPES))
 
     def result(self) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.operators.ledger import Ledger
+from shopmill.operators.merge import catch_up
 from shopmill.operators.sessions import merge_spans
 from shopmill.plans.traffic.events import SESSION_GAP, usable_events
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
 from shopmill.sources.tables import Table
-from shopmill.streaming.ledger import admit, catch_up, event_ledger
 
 COLUMNS = ["device_id", "start_ts", "end_ts", "n_events"]
 
@@ -23,12 +24,12 @@ class DeviceSessions:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.seen = event_ledger(spark, f"{output_dir}/seen_events")
+        self.seen = Ledger(spark, f"{output_dir}/seen_events", "event_id")
         self.sessions = Table(spark, f"{output_dir}/sessions", partition_by="end_date")
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "device_id", "event_ts")
-        admit(self.seen, events, ["event_id", "device_id", "event_ts"])
+        self.seen.admit(events, ["event_id", "device_id", "event_ts"])
         catch_up(self.sessions, self.seen, self._deltas, "n_events")
 
     def result(self) -> DataFrame:

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.operators.ledger import Ledger
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
-from shopmill.streaming.ledger import admit, event_ledger
 
 
 class UniqueEvents:
     """The table ``events``: every event once and unchanged, with all its columns."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.events = event_ledger(spark, f"{output_dir}/events")
+        self.events = Ledger(spark, f"{output_dir}/events", "event_id")
 
     def apply(self, batch: DataFrame) -> None:
-        admit(self.events, batch, batch.columns)
+        self.events.admit(batch)
 
     def result(self) -> DataFrame:
         return self.events.read().select(

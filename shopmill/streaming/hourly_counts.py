@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.timestamps import hour_start, month_start
+from shopmill.operators.ledger import Ledger
+from shopmill.operators.merge import catch_up
 from shopmill.plans.traffic.events import usable_events
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
 from shopmill.sources.tables import Table
-from shopmill.streaming.ledger import admit, catch_up, event_ledger
 
 
 class HourlyCounts:
     """The table ``hourly_counts``. It stores the mean as a sum and a count, which can be added to."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.seen = event_ledger(spark, f"{output_dir}/seen_events")
+        self.seen = Ledger(spark, f"{output_dir}/seen_events", "event_id")
         self.counts = Table(spark, f"{output_dir}/hourly_counts", partition_by="event_month")
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "event_ts").withColumn("hour_start", hour_start("event_ts"))
-        admit(self.seen, events, ["event_id", "hour_start", "event_type", "latency_ms"])
+        self.seen.admit(events, ["event_id", "hour_start", "event_type", "latency_ms"])
         catch_up(self.counts, self.seen, self._deltas, "n_events", ["n_measured", "total_ms"])
 
     def result(self) -> DataFrame:
