@@ -24,10 +24,10 @@ def asof_join(
 
     That row, less its keys, is added as the struct column ``match``, which is null if there is
     none. ``strict`` excludes right rows of the very same time. Among right rows of equal time the
-    greatest ``tie_breaker`` wins. Keys and times must not be null. Copies of a row count once.
+    greatest ``tie_breaker`` wins. Null keys and times match nothing. Copies of a row count once.
     """
     others = [column for column in right.columns if column not in (*keys, time, tie_breaker)]
-    offers = right.select(
+    offers = right.dropna(subset=[*keys, time]).select(
         *keys,
         time,
         F.lit(1 if strict else -1).alias("_turn"),

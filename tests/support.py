@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -15,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shopmill.jobs import Job, equivalent_sql
-from shopmill.sources.feeds import SCHEMAS
+from shopmill.sources.feeds import SCHEMAS, feed_path
 
 Rows = Iterable[Mapping[str, Any]]
 
@@ -57,6 +59,17 @@ def write_feeds(folder: Path, **rows: Rows) -> str:
     return str(folder)
 
 
+def feed_rows(data_dir: str, name: str) -> list[dict]:
+    """Read an input table without Spark."""
+    return pq.read_table(feed_path(data_dir, name)).to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
