@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from shopmill.jobs import JOBS
 from shopmill.session import cluster_session, local_session
+from shopmill.sources.scratch import discarding_scratch
 from shopmill.sources.tables import Table, publish
 
 
@@ -53,11 +54,12 @@ def _list(_arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Jobs that keep tables write them themselves; the result of any other becomes ``result``."""
     job, spark = JOBS[arguments.job], _session(arguments)
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data_dir, arguments.output_dir)
-    else:
-        result = publish(job(spark, arguments.data_dir), f"{arguments.output_dir}/result")
-    result.show()
+    with discarding_scratch():
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, arguments.data_dir, arguments.output_dir)
+        else:
+            result = publish(job(spark, arguments.data_dir), f"{arguments.output_dir}/result")
+        result.show()
 
 
 def _show(arguments: argparse.Namespace) -> None:

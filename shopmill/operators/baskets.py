@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.ranking import top_k
-from shopmill.operators.skew import enrich, lookup
+from shopmill.operators.skew import enrich, lookup, shuffle_partitions
 from shopmill.sources.scratch import materialize, materialize_counting
 
 BLOCK_ITEMS = 256
@@ -78,9 +78,8 @@ def _pairs_by_block(items: DataFrame, block_items: int) -> DataFrame:
     lower = offers.where("block < partner").toDF("basket", "low", "high", "low_items")
     upper = offers.where("block > partner").toDF("basket", "high", "low", "high_items")
     # These rows are few but each is much work, so their partitions must not be coalesced by size.
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
-        lower.repartition(partitions, "basket", "low", "high")
+        lower.repartition(shuffle_partitions(items.sparkSession), "basket", "low", "high")
         .join(upper, ["basket", "low", "high"])
         .select(F.explode("low_items").alias("one"), "high_items")
         .select("one", F.explode("high_items").alias("other"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import hot_keys, lookup
-from shopmill.sources.scratch import materialize_measuring
+from shopmill.sources.scratch import discard, materialize_measuring
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -27,12 +27,13 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges, measured = materialize_measuring(ends.where("high > low").distinct(), n=F.count("*"))
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
-        rewired = next(steps)(edges, measured["n"])
+        previous, rewired = edges, next(steps)(edges, measured["n"])
         edges, measured = materialize_measuring(
             rewired.groupBy("high", "low").agg(F.max("moved").alias("moved")),
             n=F.count("*"),
             n_moved=F.count_if("moved"),
         )
+        discard(previous)
         quiet_steps = 0 if measured["n_moved"] else quiet_steps + 1
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

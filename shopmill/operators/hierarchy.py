@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import hot_keys, lookup
-from shopmill.sources.scratch import materialize_measuring
+from shopmill.sources.scratch import discard, materialize_measuring
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     n_open_before = None
     while n_open not in (0, n_open_before):
         n_open_before = n_open
-        paths, n_open = _store(_double(paths, n_open, farther))
+        paths, n_open = _store(_double(paths, n_open, farther), replacing=paths)
 
     has_ended = F.col("next").isNull()
     return paths.select("node", *(F.when(has_ended, F.col(name)).alias(name) for name in farther))
@@ -62,7 +62,8 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         doubled = _double(paths, n_open, {"least": F.least("least", "ahead.least")})
         covered, n_open_before = 2 * covered, n_open
         paths, n_open = _store(
-            doubled.join(arriving, "node", "left").withColumns(grown).drop("arriving")
+            doubled.join(arriving, "node", "left").withColumns(grown).drop("arriving"),
+            replacing=None if paths is start else paths,
         )
 
     totals = paths.select("node", *measures)
@@ -72,9 +73,11 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     return totals.join(on_loops, "node", "left_anti").unionByName(on_loops)
 
 
-def _store(paths: DataFrame) -> tuple[DataFrame, int]:
+def _store(paths: DataFrame, replacing: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Materialize the paths and count those that have not reached their end."""
     stored, measured = materialize_measuring(paths, n_open=F.count("next"))
+    if replacing is not None:
+        discard(replacing)
     return stored, measured["n_open"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import hot_keys, lookup
-from shopmill.sources.scratch import materialize, materialize_counting
+from shopmill.sources.scratch import discard, materialize, materialize_counting
 
 ITERATIONS_PER_PLAN = 5
 
@@ -40,6 +40,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         "source", F.lit(even_share).alias("amount")
     )
     for first in range(0, iterations, ITERATIONS_PER_PLAN):
+        previous = held
         for _ in range(min(ITERATIONS_PER_PLAN, iterations - first)):
             held = (
                 lookup(flows, held, ["source"], "inner", hot)
@@ -47,6 +48,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
                 .agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
             )
         held = materialize(held)
+        discard(previous)
 
     in_hub = held.where(F.isnull("source.id")).select("amount").scalar()
     return (

@@ -1,7 +1,7 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows.
+"""Joins and shuffles that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
-not so when rows are joined to an aggregate by the same key. These joins salt hot keys themselves.
+not so when rows are joined to an aggregate by the same key. So hot keys are salted here.
 Sampling only decides how work is divided: every row takes part, whatever the sample shows.
 """
 
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.sources.scratch import cached
+
 HOT_KEY_ROWS_SETTING = "spark.shopmill.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.shopmill.broadcastBytes"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -39,9 +41,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def fingerprint(keys: Sequence[str]) -> Column:
-    """Hash the key columns. A collision merely divides a key that did not need it."""
-    return F.xxhash64(F.lit(0), *keys)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     fair share. Their pieces add up to at most five per partition, however large the input is.
     """
     spark = sample.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     threshold = min(SAMPLED_ROWS_OF_HOT_KEY, hot_key_rows(spark))
-    counts = sample.groupBy(fingerprint(keys)).count().where(F.col("count") > threshold)
+    counts = sample.groupBy(_fingerprint(keys)).count().where(F.col("count") > threshold)
     heaviest = dict(counts.orderBy(F.desc("count")).take(partitions))
     piece = max(threshold, sum(heaviest.values()) / (PIECES_PER_PARTITION * partitions))
     return [HotKey(key, n, math.ceil(n / piece)) for key, n in heaviest.items() if n > piece]
@@ -72,10 +74,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) ->
     return hot_keys_in_sample(key_sample(rows.select(*keys)), keys)
 
 
+def is_hot(keys: Sequence[str], hot: Sequence[HotKey]) -> Column:
+    """Whether a row has one of the hot keys; never null."""
+    return _fingerprint(keys).isin([key.fingerprint for key in hot])
+
+
 def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot: Sequence[HotKey]) -> DataFrame:
     """Add the column ``_hot``: the row's :class:`HotKey` as a struct, null for ordinary keys."""
     listed = rows.sparkSession.createDataFrame(pa.table({"_hot": [key._asdict() for key in hot]}))
-    return rows.join(F.broadcast(listed), fingerprint(keys) == F.col("_hot.fingerprint"), "left")
+    return rows.join(F.broadcast(listed), _fingerprint(keys) == F.col("_hot.fingerprint"), "left")
 
 
 def lookup(
@@ -100,10 +107,9 @@ def lookup(
     if not hot:
         return rows.join(table, list(keys), how)
 
-    own_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_hot.pieces"), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_hot.pieces") - 1, F.lit(0))))
-    salted = mark_hot_keys(rows, keys, hot).withColumn("_salt", own_salt).drop("_hot")
     repeated = mark_hot_keys(table, keys, hot).withColumn("_salt", every_salt).drop("_hot")
+    salted = _salted(rows, keys, hot, rows.columns)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -119,3 +125,34 @@ def enrich(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
+
+
+def gather_once(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Keep one row per id, and bring each key's rows together in as few tasks as they need.
+
+    Rows with the same id must be copies. One shuffle does the work of ``distinct()`` and of the
+    rebalancing before a partitioned write. Only an id with very many copies is collapsed first.
+    """
+    with cached(key_sample(rows.select(id_column, *keys))) as sample:
+        hot = hot_keys_in_sample(sample, keys)
+        # Copies share their key, so no id is hot unless a key is.
+        hot_ids = hot and hot_keys_in_sample(sample, [id_column])
+    if hot_ids:
+        is_copied = is_hot([id_column], hot_ids)
+        rows = rows.where(~is_copied).union(rows.where(is_copied).distinct())
+    if hot:
+        rows, keys = _salted(rows, keys, hot, [id_column]), [*keys, "_salt"]
+    return rows.repartition(*keys).dropDuplicates([*keys, id_column]).drop("_salt")
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    """Hash the key columns. A collision merely divides a key that did not need it."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _salted(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[HotKey], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``_salt``: the piece of its hot key that a row belongs to, 0 for ordinary keys."""
+    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_hot.pieces"), F.lit(0))
+    return mark_hot_keys(rows, keys, hot).withColumn("_salt", salt).drop("_hot")

@@ -1,64 +1,63 @@
-"""Joins on time that sweep over both sides in order, instead of pairing their rows."""
+"""Joins on time that sweep over the rows in order, instead of pairing them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.operators.timeline import Timeline
+from shopmill.operators.stacking import stacked
+from shopmill.operators.timeline import Aggregate, Timeline
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    tie_breaker: str,
-    strict: bool = False,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, *, tie_breaker: str
 ) -> DataFrame:
     """Give each left row the latest right row of its key at or before its time.
 
     That row, less its keys, is added as the struct column ``match``, which is null if there is
-    none. ``strict`` excludes right rows of the very same time. Among right rows of equal time the
-    greatest ``tie_breaker`` wins. Null keys and times match nothing. Copies of a row count once.
+    none. Among right rows of equal time the greatest ``tie_breaker`` wins. Null keys and times
+    match nothing. Copies of a row count once.
     """
     others = [column for column in right.columns if column not in (*keys, time, tie_breaker)]
     offers = right.dropna(subset=[*keys, time]).select(
-        *keys,
-        time,
-        F.lit(1 if strict else -1).alias("_turn"),
-        F.struct(time, tie_breaker, *others).alias("match"),
+        *keys, time, F.struct(time, tie_breaker, *others).alias("match")
     )
-    both = left.withColumn("_turn", F.lit(0)).unionByName(offers, allowMissingColumns=True)
-    timeline = Timeline(both, keys, [time, "_turn"])
-    matched = timeline.before(both.distinct(), "match", F.max, F.col("match"))
-    return matched.where(F.col("_turn") == 0).drop("_turn")
+    both = stacked(left, offers).withColumn("_is_left", F.isnull("match"))
+    matched = _sweep(both, keys, [time, "_is_left"], "match", F.max)
+    return matched.where("_is_left").drop("_is_left")
 
 
 def count_preceding(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, span: timedelta, name: str
+    rows: DataFrame, is_counted: Column, keys: Sequence[str], time: str, span: timedelta, name: str
 ) -> DataFrame:
-    """Count, for each left row, the right rows of its key in ``[time - span, time)``.
+    """Return the rows that are not counted, each with the number that are in the span before it.
 
-    The count is the difference between two readings of a running count, one at each end of the
-    span. Keys and times must not be null. Copies of a row count once.
+    The span is ``[time - span, time)`` within the row's key. Its count is the difference between
+    two readings of a running count, one at each end. Keys and times must not be null. Copies of a
+    row count once.
     """
-    readings = left.select(
-        *keys, time, F.struct("*").alias("_left"), F.explode(F.lit([-1, 1])).alias("_sign")
-    ).withColumn(time, F.when(F.col("_sign") < 0, F.col(time) - span).otherwise(F.col(time)))
-    counted = right.select(*keys, time, F.struct("*").dropFields(*keys).alias("_right"))
-    both = readings.unionByName(counted, allowMissingColumns=True)
-
-    # Readings have a null ``_right``, which sorts them before counted rows of the same time.
-    timeline = Timeline(both, keys, [time, "_right", "_left"])
-    is_counted = F.col("_right").isNotNull()
+    sign, signs = F.col("_sign"), F.when(is_counted, F.lit([0])).otherwise(F.lit([-1, 1]))
+    marks = (
+        rows.withColumn("_sign", F.explode(signs))
+        .withColumn("_moment", F.when(sign < 0, F.col(time) - span).otherwise(F.col(time)))
+        .withColumn(name, (sign == 0).cast("bigint"))
+    )
+    # Readings add 0, which sorts them before the counted rows of the same moment.
     return (
-        timeline.before(both.distinct(), name, F.sum, is_counted.cast("bigint"))
-        .where(~is_counted)
-        .groupBy([F.col("_left")[column].alias(column) for column in left.columns])
-        .agg(F.sum(F.col("_sign") * F.coalesce(name, F.lit(0))).alias(name))
+        _sweep(marks, keys, ["_moment", name], name, F.sum)
+        .where(sign != 0)
+        .groupBy(rows.columns)
+        .agg(F.sum(sign * F.coalesce(name, F.lit(0))).alias(name))
     )
+
+
+def _sweep(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, aggregate: Aggregate
+) -> DataFrame:
+    """Replace a column by its aggregate over the earlier rows; ties may be taken in any order."""
+    rows = rows.withColumn("_tie", F.hash(*rows.columns))
+    timeline = Timeline(rows, keys, [*order, "_tie"])
+    return timeline.before(rows, column, aggregate, F.col(column)).drop("_tie")

@@ -3,7 +3,7 @@
 A window partitioned by key sorts all rows of a key in one task. Here the rows of a hot key are cut
 into consecutive pieces, at points taken from a sample. Each piece is a window partition of its own
 and starts with one extra row, the aggregate of all pieces before it, so the result is exactly that
-of the plain window. Ordinary keys stay whole and cost the same single shuffle as ever.
+of the plain window. Ordinary keys stay whole and cost a single shuffle.
 """
 
 from __future__ import annotations
@@ -13,20 +13,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.skew import fingerprint, hot_keys_in_sample, key_sample, mark_hot_keys
+from shopmill.operators.skew import hot_keys_in_sample, is_hot, key_sample, mark_hot_keys
+from shopmill.operators.stacking import stacked
 from shopmill.sources.scratch import cached, materialize_measuring
 
 SAMPLED_ROWS_PER_PIECE = 50
 
-Aggregate = Callable[[str], Column]
+Aggregate = Callable[[Column], Column]
+Direction = Callable[[str], Column]
 
 
 class Timeline:
     """The order of rows within each key, with a plan for dividing the hot keys.
 
     ``typical_rows`` is only sampled, so pass the cheapest DataFrame that is distributed like the
-    rows to be processed, such as the feed before copies are removed. With no ``keys``, all rows
-    form a single sequence.
+    rows to be processed. With no ``keys``, all rows form a single sequence. Rows that tie in
+    ``order`` cannot be divided, so it should end in a column that tells them apart.
+
+    Every method drops copies of a row, for ordinary keys within the shuffle that the window needs.
     """
 
     def __init__(self, typical_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -42,14 +46,14 @@ class Timeline:
 
         The aggregate must be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
         """
-        return self._running(rows.withColumn(name, value), name, aggregate, F.asc)
+        return self._running(rows, name, aggregate, value, F.asc)
 
     def after(self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
         """Like :meth:`before`, over the key's later rows."""
-        return self._running(rows.withColumn(name, value), name, aggregate, F.desc)
+        return self._running(rows, name, aggregate, value, F.desc)
 
     def previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-        """Add struct column ``name`` with the order and the ``columns`` of the key's previous row."""
+        """Add struct column ``name`` with the order and ``columns`` of the key's previous row."""
         return self.before(rows, name, F.max, F.struct(*self.order, *columns))
 
     def _position(self) -> Column:
@@ -74,12 +78,9 @@ class Timeline:
         stored, measured = materialize_measuring(cuts, n_cuts=F.max(F.size("cuts")))
         return stored, measured["n_cuts"]
 
-    def _is_hot(self) -> Column:
-        return fingerprint(self.keys).isin([key.fingerprint for key in self._hot])
-
     def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add ``_piece``: for hot keys the number of cuts below the row, by binary search."""
-        rows = rows.withColumns({"_cuts": self._cuts.scalar(), "_piece": F.when(self._is_hot(), 0)})
+        """Add ``_piece``: the number of cuts below the row, found by binary search."""
+        rows = rows.withColumns({"_cuts": self._cuts.scalar(), "_piece": F.lit(0)})
         piece = F.col("_piece")
         for bit in reversed(range(self._n_cuts.bit_length())):
             is_beyond = F.get("_cuts", piece + (2**bit - 1)) < self._position()
@@ -87,27 +88,34 @@ class Timeline:
         return rows.drop("_cuts")
 
     def _running(
-        self, rows: DataFrame, name: str, aggregate: Aggregate, direction: Callable[[str], Column]
+        self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column, direction: Direction
     ) -> DataFrame:
-        def so_far(partition: list[str], order: list[Column]) -> Column:
+        def so_far(column: Column, partition: list[str], order: list[Column]) -> Column:
             window = Window.partitionBy(*partition).orderBy(*order)
-            return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
         order = [direction(column) for column in self.order]
         if not self._hot:
-            return rows.withColumn(name, so_far(self.keys, order))
+            unique = _distinct_within(rows, self.keys)
+            return unique.withColumn(name, so_far(value, self.keys, order))
 
-        piece = [*self.keys, "_piece"]
+        piece, has_hot_key = [*self.keys, "_piece"], is_hot(self.keys, self._hot)
+        in_pieces = self._with_piece(rows.where(has_hot_key).distinct())
         carried_in = (
-            self._with_piece(rows.where(self._is_hot()))
-            .groupBy(piece)
-            .agg(aggregate(name).alias(name))
-            .withColumns({name: so_far(self.keys, [direction("_piece")]), "_carried": F.lit(True)})
+            in_pieces.groupBy(piece)
+            .agg(aggregate(value).alias("_carried"))
+            .withColumn("_carried", so_far(F.col("_carried"), self.keys, [direction("_piece")]))
+            .where(F.isnotnull("_carried"))
         )
+        is_given = F.isnull("_carried")
         return (
-            self._with_piece(rows)
-            .unionByName(carried_in, allowMissingColumns=True)
-            .withColumn(name, so_far(piece, [F.asc_nulls_last("_carried"), *order]))
-            .where(F.col("_carried").isNull())
+            _distinct_within(stacked(rows.where(~has_hot_key), in_pieces, carried_in), piece)
+            .withColumn(name, so_far(F.coalesce("_carried", value), piece, [is_given, *order]))
+            .where(is_given)
             .drop("_piece", "_carried")
         )
+
+
+def _distinct_within(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Drop copies, leaving the rows partitioned as a window over ``partition`` needs them."""
+    return (rows.repartition(*partition) if partition else rows).distinct()

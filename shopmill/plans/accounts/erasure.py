@@ -111,4 +111,4 @@ def _erase(
         raise IncompleteErasure(f"{table.path} still holds rows of deleted accounts.")
     table.discard_own_stale_folders()
     for folder in table.stale_folders():
-        logger.warning("%s is left from an earlier run and may hold erased rows: delete it.", folder)
+        logger.warning("%s is from an earlier run and may hold erased rows: delete it.", folder)

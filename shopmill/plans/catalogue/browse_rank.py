@@ -20,7 +20,7 @@ def product_browse_rank(spark: SparkSession, data_dir: str, iterations: int = 20
     views = of_type(events, "view").select("device_id", "event_ts", "event_id", "product_id")
     moves = (
         Timeline(views, ["device_id"], ["event_ts", "event_id"])
-        .previous(views.distinct(), "previous", ["product_id"])
+        .previous(views, "previous", ["product_id"])
         .where(F.col("previous.product_id") != F.col("product_id"))
         .where(F.col("previous.event_ts") >= F.col("event_ts") - SESSION_GAP)
         .groupBy(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))

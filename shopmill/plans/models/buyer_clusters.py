@@ -21,8 +21,8 @@ def buyer_clusters(
     """Cluster buying accounts by how often, how recently and for how long they have ordered.
 
     An account's point is ``ln(1 + x)`` of the three habits, standardised over all accounts. Recency
-    is counted from the latest order of any account. Writes the table ``clusters``, with each
-    cluster's size and mean point.
+    is counted from the latest order of any account. Writes and returns the table ``buyers``, and
+    writes the table ``clusters``, with each cluster's size and mean point.
     """
     output_dir = output_dir or new_folder(spark, "buyer_clusters")
     buyers = _habits(read_feed(spark, data_dir, "shop_orders"))
@@ -45,7 +45,7 @@ def buyer_clusters(
     ]
     clusters = assigned(points).groupBy("cluster_number").agg(size.alias("n_accounts"), *means)
     publish(clusters, f"{output_dir}/clusters")
-    return assigned(buyers)
+    return publish(assigned(buyers), f"{output_dir}/buyers")
 
 
 def _habits(orders: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ scored against the whole catalogue.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.timestamps import timestamp_literal
 from shopmill.operators.ranking import top_k
 from shopmill.operators.skew import enrich
+from shopmill.operators.stacking import stacked
 from shopmill.operators.timeline import Timeline
 from shopmill.plans.orders.lines import sales_of_orders
 from shopmill.sources.feeds import read_feed
@@ -93,7 +93,8 @@ def _best_sellers_not_owned(owned: DataFrame, n_slots: int) -> DataFrame:
     For an account that owns ``n`` products, they are all among the first ``n + n_slots``.
     """
     chart = materialize(owned.groupBy("product_id").agg((-F.count("*")).alias("minus_buyers")))
-    chart = Timeline(chart, [], ["minus_buyers", "product_id"]).before(chart, "place", F.sum, F.lit(1))
+    by_popularity = Timeline(chart, keys=[], order=["minus_buyers", "product_id"])
+    chart = by_popularity.before(chart, "place", F.sum, F.lit(1))
     chart, measured = materialize_measuring(
         chart.select("product_id", F.coalesce("place", F.lit(0)).alias("place")), n=F.count("*")
     )
@@ -116,7 +117,7 @@ def _recommend(
         .withColumnRenamed("suggests", "product_id")
     )
     candidates = (
-        _stacked(suggested, best_sellers, owned.withColumn("is_owned", F.lit(True)))
+        stacked(suggested, best_sellers, owned.withColumn("is_owned", F.lit(True)))
         .groupBy(PAIR)
         .agg(
             F.sum("score").alias("score"),
@@ -133,7 +134,7 @@ def _recommend(
 def _hits(owned: DataFrame, later: DataFrame, offers: dict[str, DataFrame]) -> DataFrame:
     """Count the known accounts that later bought something new, and those each offer got right."""
     sets = {"is_owned": owned, "is_later": later, **offers}
-    marked = _stacked(*(rows.select(*PAIR, F.lit(True).alias(name)) for name, rows in sets.items()))
+    marked = stacked(*(rows.select(*PAIR, F.lit(True).alias(name)) for name, rows in sets.items()))
     is_new = F.col("is_later") & ~F.col("is_owned")
     outcomes = {"n_test_accounts": is_new, **{name: is_new & F.col(name) for name in offers}}
     return (
@@ -147,7 +148,3 @@ def _hits(owned: DataFrame, later: DataFrame, offers: dict[str, DataFrame]) -> D
         .where("has_history")
         .agg(*(F.count_if(name).alias(name) for name in outcomes))
     )
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, SQLTransformer, VectorAssembler
@@ -38,8 +38,8 @@ def order_return_scores(
     ``evaluation``, with the model's path and its area under the ROC curve on the later orders.
     """
     output_dir = output_dir or new_folder(spark, "order_return_scores")
-    feeds = [read_feed(spark, data_dir, name) for name in ("shop_orders", "order_lines", "products")]
-    orders = materialize(order_features(*feeds))
+    feeds = ("shop_orders", "order_lines", "products")
+    orders = materialize(order_features(*(read_feed(spark, data_dir, name) for name in feeds)))
     is_earlier = F.col("placed_ts") < timestamp_literal(cutoff)
 
     model_path = f"{output_dir}/models/{uuid.uuid4().hex}"
@@ -88,15 +88,18 @@ def train(orders: DataFrame) -> PipelineModel:
         constant = f"SELECT *, double({share_returned or 0}) AS return_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
 
-    stages = [
+    encoders = [
         FeatureHasher(inputCols=ORDER_FEATURES, outputCol="order_part", numFeatures=2**10),
         HashingTF(inputCol="categories", outputCol="category_marks", numFeatures=CATEGORY_SLOTS),
         Normalizer(inputCol="category_marks", outputCol="category_shares", p=1.0),
         VectorAssembler(inputCols=["order_part", "category_shares"], outputCol="features"),
-        # A standard normal prior on each weight: it holds back rare categories and fades with data.
-        LogisticRegression(regParam=1 / n_orders, standardization=False, maxIter=50, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(orders)
+    # The assembler names every slot, and those names would travel with each task of each iteration.
+    encoded = PipelineModel(encoders).transform(orders).select("label", "features")
+    examples = materialize(encoded.withMetadata("features", {}))
+    # A standard normal prior on each weight: it holds back rare categories and fades with data.
+    learner = LogisticRegression(regParam=1 / n_orders, standardization=False, maxIter=50, tol=1e-4)
+    return PipelineModel([*encoders, learner.fit(examples)])
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:

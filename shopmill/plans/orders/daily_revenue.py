@@ -75,7 +75,8 @@ def daily_revenue_refresh(
             return revenue.table.read()
         first = last = datetime.min
 
-    orders = orders.join(order_values(read_feed(spark, data_dir, "order_lines")), "order_id", "left")
+    values = order_values(read_feed(spark, data_dir, "order_lines"))
+    orders = orders.join(values, "order_id", "left")
     orders = materialize(orders.select("placed_ts", "received_ts", "currency", "net"))
     for batches_left in reversed(range(n_batches)):
         revenue.advance(orders, through=last - (last - first) * batches_left / n_batches)

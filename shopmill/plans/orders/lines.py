@@ -19,7 +19,8 @@ def order_values(lines: DataFrame) -> DataFrame:
 
     Corrections, which have a zero or negative quantity, count like any other line.
     """
-    worth = F.col("quantity") * F.col("unit_price") * (1 - F.coalesce("discount", F.lit(0).cast("decimal(3,2)")))
+    discount = F.coalesce("discount", F.lit(0).cast("decimal(3,2)"))
+    worth = F.col("quantity") * F.col("unit_price") * (1 - discount)
     return (
         lines.where(is_priced())
         .select("line_id", "order_id", "quantity", "unit_price", "discount")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.money import to_cents
 from shopmill.operators.ranking import latest
+from shopmill.operators.stacking import stacked
 from shopmill.plans.orders.lines import order_values
 from shopmill.plans.payments.settlements import parse_lines
 from shopmill.sources.feeds import read_feed
@@ -25,7 +26,8 @@ def payment_reconciliation(
     """
     output_dir = output_dir or new_folder(spark, "payment_reconciliation")
     sent = parse_lines(read_feed(spark, data_dir, "settlement_lines"))
-    paid = latest(sent.select("txn_ref", "row_id", "payment_ref", "amount"), ["txn_ref"], ["row_id"])
+    sent = sent.select("txn_ref", "row_id", "payment_ref", "amount")
+    paid = latest(sent, ["txn_ref"], ["row_id"]).select("payment_ref", "amount")
     due = (
         read_feed(spark, data_dir, "shop_orders")
         .join(order_values(read_feed(spark, data_dir, "order_lines")), "order_id", "left")
@@ -41,7 +43,7 @@ def payment_reconciliation(
     # One aggregation over both sides does the work of two aggregations and a full outer join.
     # Invalid lines have no fields, and drop out here with the orders that name no payment.
     balances = publish(
-        due.unionByName(paid.select("payment_ref", "amount"), allowMissingColumns=True)
+        stacked(due, paid)
         .where(F.isnotnull("payment_ref"))
         .groupBy("payment_ref")
         .agg(to_cents(F.sum("net")).alias("due"), to_cents(F.sum("amount")).alias("paid"))

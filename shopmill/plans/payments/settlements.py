@@ -1,4 +1,4 @@
-"""Loading the provider's text files, whose lines are ``txn_ref|payment_ref|settled_on|amount|memo``."""
+"""Loading the provider's text files, whose lines hold five fields separated by bars."""
 
 from __future__ import annotations
 
@@ -70,7 +70,8 @@ def settlement_file_load(
         .where(F.col("n_sent") > 1)
     )
     standing = F.when(F.col("row_id") < F.col("last_row_id"), "superseded").otherwise("loaded")
-    judged = lookup(parsed, resent, ["txn_ref"]).withColumn("outcome", F.coalesce("fault", standing))
+    outcome = F.coalesce("fault", standing)
+    judged = lookup(parsed, resent, ["txn_ref"]).withColumn("outcome", outcome)
 
     loaded = judged.where(F.col("outcome") == "loaded").select(
         "row_id", "file_name", *FIELDS, F.trunc("settled_on", "month").alias("settled_month")

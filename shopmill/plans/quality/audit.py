@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import enrich, hot_keys, lookup
+from shopmill.operators.stacking import stacked
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.tables import publish
@@ -52,14 +52,10 @@ def data_quality_audit(
     """
     output_dir = output_dir or new_folder(spark, "data_quality_audit")
     audits = [audit(spark, data_dir) for audit in (_event_audit, _order_audit, _line_audit)]
-    failures = publish(
-        reduce(DataFrame.union, [audit.failures() for audit in audits]),
-        f"{output_dir}/failing_ids",
-        partition_by="rule_name",
-    )
+    failures = stacked(*(audit.failures() for audit in audits))
+    failures = publish(failures, f"{output_dir}/failing_ids", partition_by="rule_name")
     report = (
-        reduce(DataFrame.union, [audit.sizes() for audit in audits])
-        .unionByName(failures, allowMissingColumns=True)
+        stacked(failures, *(audit.sizes() for audit in audits))
         .groupBy("rule_name")
         .agg(
             F.sum("n_rows").alias("n_rows"),

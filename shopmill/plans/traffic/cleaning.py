@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.json_objects import json_object, string_member
 from shopmill.functions.text import folded
+from shopmill.operators.skew import gather_once
 from shopmill.plans.traffic.events import EVENT_TYPES
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.tables import Table, publish
 
 CLOCK_TOLERANCE = timedelta(minutes=5)
 
@@ -29,13 +30,14 @@ def activity_log_clean(
     output_dir = output_dir or new_folder(spark, "activity_log_clean")
     log = read_feed(spark, data_dir, "activity_log", exact=True)
 
-    good = _with_parsed_fields(log.where(_fault().isNull()).distinct())
-    good = publish(good, f"{output_dir}/events", partition_by="event_date")
+    good = log.where(_fault().isNull()).withColumn("event_date", F.to_date("event_ts"))
+    events = Table(spark, f"{output_dir}/events", partition_by="event_date", rebalance=False)
+    events.replace(_with_parsed_fields(gather_once(good, ["event_date"], "event_id")))
     rejected = log.where(_fault().isNotNull()).distinct().withColumn("reason", _fault())
     rejected = publish(rejected, f"{output_dir}/quarantine")
 
     fields = ["event_date", "event_type", "platform", "app_build"]
-    return good.select("event_id", F.lit("ok").alias("outcome"), *fields).union(
+    return events.read().select("event_id", F.lit("ok").alias("outcome"), *fields).union(
         _with_parsed_fields(rejected).select("event_id", "reason", *fields)
     )
 

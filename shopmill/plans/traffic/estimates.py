@@ -1,4 +1,4 @@
-"""Traffic figures estimated from sketches, whose size does not grow with the data."""
+"""Traffic figures for which a small error is acceptable, where that makes them cheaper."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.json_objects import json_object, string_member
 from shopmill.functions.text import folded
+from shopmill.operators.skew import gather_once
 from shopmill.plans.traffic.events import of_type, read_events
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.tables import publish
@@ -63,14 +64,17 @@ def devices_between(daily_sketches: DataFrame, first: date, last: date) -> int:
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail response times per day and event type.
 
-    Each estimate is a measured value; events without a measurement are left out.
+    Each estimate is a measured value; events without a measurement are left out. Each task gets
+    the events of only a few dates, so that it fills a few sketches rather than starting them all.
     """
     levels = list(LATENCY_QUANTILES.values())
-    return (
+    measured = (
         read_events(spark, data_dir, "event_ts")
         .where(F.col("latency_ms") >= 0)
         .select("event_id", F.to_date("event_ts").alias("event_date"), "event_type", "latency_ms")
-        .distinct()
+    )
+    return (
+        gather_once(measured, ["event_date"], "event_id")
         .groupBy("event_date", "event_type")
         .agg(
             F.count("*").alias("n_events"),
@@ -81,12 +85,11 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_searches(
-    spark: SparkSession, data_dir: str, one_in: int = 200
-) -> DataFrame:
+def approx_frequent_searches(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Find the search terms that make up at least half a percent of all searches.
 
-    Terms are compared lower-cased and without outer spaces.
+    Terms are compared lower-cased and without outer spaces. The counts are in fact exact: dropping
+    copies already shuffles every search, and beside that a sketch would save little.
     """
     props = json_object(F.col("props"), "query variant")
     counts = (
@@ -98,5 +101,5 @@ def approx_frequent_searches(
         .agg(F.count_if(F.col("term") != "").alias("n_searches"))
         .where(F.col("n_searches") > 0)
     )
-    total = counts.agg(F.sum("n_searches")).scalar()
-    return counts.withColumn("n_total", total).where(F.col("n_searches") * one_in >= F.col("n_total"))
+    with_total = counts.withColumn("n_total", counts.agg(F.sum("n_searches")).scalar())
+    return with_total.where(F.col("n_searches") * one_in >= F.col("n_total"))

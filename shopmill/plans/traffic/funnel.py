@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.operators.skew import hot_keys, lookup
+from shopmill.operators.skew import enrich
+from shopmill.operators.stacking import stacked
 from shopmill.plans.traffic.events import of_type, read_events
+from shopmill.sources.scratch import materialize_measuring
 
-JOURNEY = ["device_id", "product_id", "event_date"]
+JOURNEY = ["event_date", "device_id", "product_id"]
+STEPS = ("n_viewed", "n_carted", "n_purchased")
 
 
 def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,36 +19,62 @@ def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A journey is one device looking at one product on one date. It is carted if a cart comes at or
     after its first view, and purchased if such a cart comes at or before its last purchase.
+
+    One aggregation settles nearly all journeys by their first and last cart. Only those with a cart
+    on either side of that span are undecided, and have their other carts looked up.
     """
-    events = read_events(spark, data_dir, "device_id", "product_id", "event_ts").withColumn(
-        "event_date", F.to_date("event_ts")
+    events = read_events(spark, data_dir, "device_id", "product_id", "event_ts")
+    events = events.withColumn("event_date", F.to_date("event_ts"))
+
+    is_undecided = F.expr("first_cart < first_view AND last_purchase < last_cart")
+    span = F.struct(*JOURNEY, "first_view", "last_purchase")
+    tallies, measured = materialize_measuring(
+        _journeys(events)
+        .groupBy("event_date", F.when(is_undecided, span).alias("undecided"))
+        .agg(
+            F.count("*").alias("n_viewed"),
+            F.count_if(F.col("last_cart") >= F.col("first_view")).alias("n_carted"),
+            F.count_if(_is_in_span("first_cart") | _is_in_span("last_cart")).alias("n_purchased"),
+        ),
+        n_undecided=F.count("undecided"),
     )
+    if measured["n_undecided"]:
+        undecided = tallies.where(F.isnotnull("undecided")).select("undecided.*")
+        tallies = stacked(tallies, _purchased(undecided, events))
+    return (
+        tallies.groupBy("event_date")
+        .agg(*(F.sum(step).alias(step) for step in STEPS))
+        .withColumn("conversion", F.col("n_purchased") / F.col("n_viewed"))
+    )
+
 
+def _journeys(events: DataFrame) -> DataFrame:
     def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("event_ts"))
 
-    journeys = (
-        of_type(events, "view", "purchase")
+    return (
+        of_type(events, "view", "cart", "purchase")
         .groupBy(JOURNEY)
         .agg(
             F.min(time_of("view")).alias("first_view"),
+            F.min(time_of("cart")).alias("first_cart"),
+            F.max(time_of("cart")).alias("last_cart"),
             F.max(time_of("purchase")).alias("last_purchase"),
         )
         .where(F.isnotnull("first_view"))
     )
-    carts = of_type(events, "cart").select(*JOURNEY, "event_ts")
-    carted = (
-        lookup(carts.distinct(), journeys, JOURNEY, "inner", hot_keys(carts, JOURNEY))
-        .where(F.col("event_ts") >= F.col("first_view"))
-        .groupBy(JOURNEY)
-        .agg(F.bool_or(F.col("event_ts") <= F.col("last_purchase")).alias("purchased"))
-        .groupBy("event_date")
-        .agg(F.count("*").alias("n_carted"), F.count_if("purchased").alias("n_purchased"))
-    )
+
+
+def _is_in_span(cart_time: str) -> Column:
+    return F.col(cart_time).between(F.col("first_view"), F.col("last_purchase"))
+
+
+def _purchased(journeys: DataFrame, events: DataFrame) -> DataFrame:
+    """Count per date the given journeys that have any cart in their span."""
+    carts = of_type(events, "cart").select(*JOURNEY, "event_ts").distinct()
     return (
-        journeys.groupBy("event_date")
-        .agg(F.count("*").alias("n_viewed"))
-        .join(carted, "event_date", "left")
-        .fillna(0, ["n_carted", "n_purchased"])
-        .withColumn("conversion", F.col("n_purchased") / F.col("n_viewed"))
+        enrich(carts, journeys, JOURNEY, "inner")
+        .where(_is_in_span("event_ts"))
+        .groupBy("event_date")
+        .agg(F.count_distinct("device_id", "product_id").alias("n_purchased"))
     )

@@ -29,7 +29,7 @@ def arrival_lateness_profile(
     )
     # Events that arrive together are taken oldest first, so none makes another look late.
     arrivals = Timeline(events, keys=[], order=["received_ts", "event_ts", "event_id"])
-    with_front = arrivals.before(events.distinct(), "front", F.max, F.col("event_ts"))
+    with_front = arrivals.before(events, "front", F.max, F.col("event_ts"))
 
     lag = F.col("front") - F.col("event_ts")
     waits = [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.text import query_parameter
 from shopmill.operators.temporal_joins import asof_join, count_preceding
+from shopmill.operators.timeline import Timeline
 from shopmill.plans.traffic.events import of_type, read_events
 from shopmill.sources.scratch import materialize
 
@@ -20,26 +21,29 @@ def views_before_purchase(
 
     A view exactly ``span`` before the purchase counts; one at the moment of the purchase does not.
     """
-    events = read_events(spark, data_dir, "account_id", "event_ts")
-    purchases = of_type(events, "purchase").select("event_id", "account_id", "event_ts")
-    views = of_type(events, "view").select(purchases.columns)
-    return count_preceding(purchases, views, ["account_id"], "event_ts", span, "n_views")
+    events = _views_and_purchases(spark, data_dir)
+    counted = count_preceding(events, F.col("is_view"), ["account_id"], "event_ts", span, "n_views")
+    return counted.drop("is_view")
 
 
 def last_view_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each purchase, the same account's most recent earlier view, however old."""
-    events = read_events(spark, data_dir, "account_id", "event_ts")
-    purchases = of_type(events, "purchase").select("event_id", "account_id", "event_ts")
-    views = of_type(events, "view").select("event_id", "account_id", "event_ts", "product_id")
-    matched = asof_join(
-        purchases, views, ["account_id"], "event_ts", tie_breaker="event_id", strict=True
-    )
-    return matched.select(
-        "event_id",
-        "account_id",
-        F.col("match.event_id").alias("view_event_id"),
-        F.col("match.event_ts").alias("view_ts"),
-        F.col("match.product_id").alias("view_product_id"),
+    """Find, for each purchase, the same account's most recent earlier view, however old.
+
+    A view at the moment of the purchase is not earlier. Equal times go to the greater event id.
+    """
+    events = _views_and_purchases(spark, data_dir, "product_id")
+    view = F.when(F.col("is_view"), F.struct("event_ts", "event_id", "product_id"))
+    return (
+        Timeline(events, ["account_id"], ["event_ts", "is_view", "event_id"])
+        .before(events, "view", F.max, view)
+        .where(~F.col("is_view"))
+        .select(
+            "event_id",
+            "account_id",
+            F.col("view.event_id").alias("view_event_id"),
+            F.col("view.event_ts").alias("view_ts"),
+            F.col("view.product_id").alias("view_product_id"),
+        )
     )
 
 
@@ -51,12 +55,15 @@ def campaign_attribution(
     A source is the lower-cased ``utm_source`` of any event's address, the purchase's own included.
     Returns purchases and distinct devices per source; the null source holds the uncredited ones.
     """
-    events = read_events(spark, data_dir, "device_id", "event_ts")
-    purchases = of_type(events, "purchase").select("event_id", "device_id", "event_ts")
-    # Addresses are the widest part of the input, so they are read and parsed in a pass of their own.
+    # Few events matter here and addresses are wide, so the log is read once and narrowed down.
     source = F.lower(query_parameter(F.col("url"), "utm_source")).alias("utm_source")
-    tagged = events.where(F.col("url").contains("utm_source=")).select(*purchases.columns, source)
-    touches = materialize(tagged).where(F.isnotnull("utm_source"))
+    events = materialize(
+        read_events(spark, data_dir, "device_id", "event_ts")
+        .where((F.col("event_type") == "purchase") | F.col("url").contains("utm_source="))
+        .select("event_id", "device_id", "event_ts", "event_type", source)
+    )
+    purchases = of_type(events, "purchase").select("event_id", "device_id", "event_ts")
+    touches = events.where(F.isnotnull("utm_source")).drop("event_type")
 
     is_recent = F.col("match.event_ts") >= F.col("event_ts") - lookback
     return (
@@ -64,3 +71,10 @@ def campaign_attribution(
         .groupBy(F.when(is_recent, F.col("match.utm_source")).alias("utm_source"))
         .agg(F.count("*").alias("n_purchases"), F.count_distinct("device_id").alias("n_devices"))
     )
+
+
+def _views_and_purchases(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    """Read both kinds of event in one scan, told apart by ``is_view``."""
+    events = of_type(read_events(spark, data_dir, "account_id", "event_ts"), "view", "purchase")
+    is_view = (F.col("event_type") == "view").alias("is_view")
+    return events.select("event_id", "account_id", "event_ts", is_view, *more_columns)

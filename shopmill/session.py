@@ -14,11 +14,17 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterations and micro-batches repeat their plans; keep the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per stream would have all of that code compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording call sites costs several round trips to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans are rendered after every adaptive step, although no web page is there to show them.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # Small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

@@ -5,12 +5,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.sources.files import FileSystem
+
+# What this process has materialized, and where. Nothing else in the shared folder is ever deleted.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -39,9 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size, where estimates would compound from one iteration to the next.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    if cleanup := _cleanup.get():
+        cleanup.callback(discard, stored)
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +69,20 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def discard(stored: DataFrame) -> None:
+    """Delete the files behind a result of :func:`materialize`; leave any other DataFrame alone."""
+    if folder := _folders.pop(stored, None):
+        FileSystem(stored.sparkSession, folder).remove_folder(folder)
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Discard all that a block materializes when it ends, so store its results within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.sources.feeds import declared_schema, feed_path, read_feed
 from shopmill.sources.files import FileSystem
+from shopmill.sources.scratch import discarding_scratch
 
 DEFAULT_BATCHES = 3
 # Bounds the work that a failed batch has to redo when a large backlog is caught up on.
@@ -40,6 +41,10 @@ def consume_feed(
     if n_files < max(n_batches, 2):
         source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
 
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with discarding_scratch():
+            apply_batch(batch)
+
     # Progress is a list of the files read, which only has a meaning for one source folder.
     checkpoint = f"{output_dir}/checkpoints/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     query = (
@@ -47,7 +52,7 @@ def consume_feed(
         .option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH))
         .option("maxFileAge", ANY_FILE_AGE)
         .parquet(source)
-        .writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -59,7 +64,7 @@ def consume_feed(
 
 
 def _land_in_pieces(feed: DataFrame, source: str, landing: str, n_batches: int) -> tuple[str, int]:
-    """Copy the feed into files of even size, once per state of it; return their folder and number."""
+    """Copy the feed into even files, once per state of it; return their folder and number."""
     files = FileSystem(feed.sparkSession, landing)
     folder = f"{landing}/{FileSystem(feed.sparkSession, source).stamp(source)}"
     if not files.exists(f"{folder}/_SUCCESS"):

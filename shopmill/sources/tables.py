@@ -35,6 +35,10 @@ class Folder(NamedTuple):
     version: int
     partition: str | None
 
+    @property
+    def write(self) -> str:
+        return self.path.partition("/")[0]
+
 
 class Table:
     """A stored table as of the moment it was opened, plus the changes made through this object.
@@ -118,8 +122,10 @@ class Table:
 
     def discard_own_stale_folders(self) -> None:
         """Delete the folders that this object wrote and then replaced, and no others."""
+        live_writes = {folder.write for folder in self.folders}
         for folder in self._written_here.difference(self.folders):
-            self._files.remove_folder(f"{self.path}/data/{folder.path}")
+            unused = folder.path if folder.write in live_writes else folder.write
+            self._files.remove_folder(f"{self.path}/data/{unused}")
             self._written_here.remove(folder)
 
     def _commit_path(self, version: int) -> str:

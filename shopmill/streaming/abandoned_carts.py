@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.operators.stacking import stacked
 from shopmill.operators.temporal_joins import asof_join
 from shopmill.plans.traffic.events import of_type, usable_events
-from shopmill.sources.scratch import new_folder
+from shopmill.sources.scratch import materialize, new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
 from shopmill.sources.tables import Table
 
@@ -31,26 +32,35 @@ class AbandonedCarts:
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "device_id", "product_id", "event_ts")
-        events = events.withColumn("event_date", F.to_date("event_ts"))
+        events = of_type(events, "cart", "purchase").select(*COLUMNS, "event_type").distinct()
+        events = materialize(events).withColumn("event_date", F.to_date("event_ts"))
         carts = of_type(events, "cart").select(*COLUMNS, "event_date")
         purchases = of_type(events, "purchase").select(carts.columns)
         self.purchases.append(purchases)
 
         # A purchase soon after midnight can clear a cart of the day before.
         earlier = purchases.withColumn("event_date", F.to_date(F.col("event_ts") - TIME_TO_BUY))
-        dates = self.abandoned.partitions_of(carts.union(purchases).union(earlier))
-        next_dates = {str(date.fromisoformat(day) + timedelta(days=1)) for day in dates}
+        dates = self.abandoned.partitions_of(stacked(events, earlier))
         if self.abandoned.exists:
             carts = carts.unionByName(self.abandoned.read(dates))
-        still_open = _not_cleared(carts, self.purchases.read(dates | next_dates))
-        self.abandoned.replace_partitions(still_open, dates)
+        self.abandoned.replace_partitions(_not_cleared(carts, self._purchases_for(dates)), dates)
 
     def result(self) -> DataFrame:
         return self.abandoned.read().select(COLUMNS)
 
+    def _purchases_for(self, cart_dates: set[str]) -> DataFrame:
+        """Read the purchases made on the given dates and on the day after each."""
+        wanted = {_day_number(day) + later for day in cart_dates for later in (0, 1)}
+        stored = self.purchases.partitions
+        return self.purchases.read({day for day in stored if _day_number(day) in wanted})
+
+
+def _day_number(day: str) -> int:
+    return date.fromisoformat(day).toordinal()
+
 
 def _not_cleared(carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Keep the carts for which the last purchase by their deadline came before the cart, if at all."""
+    """Keep the carts whose last purchase up to the deadline, if any, came before the cart."""
     matched = asof_join(
         carts.withColumn("moment", F.col("event_ts") + TIME_TO_BUY),
         purchases.select("device_id", "product_id", "event_id", F.col("event_ts").alias("moment")),

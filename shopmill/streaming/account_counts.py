@@ -36,7 +36,7 @@ class AccountCounts:
 
     def apply(self, updates: DataFrame) -> None:
         offered = latest(update_versions(updates, *GROUP), ["account_id"], VERSION_ORDER)
-        logged = self.versions.read().select(offered.columns).join(offered, "account_id", "left_semi")
+        logged = self.versions.read().drop("replaces").join(offered, "account_id", "left_semi")
         current = latest(logged, ["account_id"], VERSION_ORDER)
         current = current.select("account_id", F.struct("*").alias("replaces"))
         is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaces.{c}" for c in VERSION_ORDER))

@@ -15,7 +15,7 @@ from shopmill.sources.tables import Table
 
 
 class HourlyCounts:
-    """The table ``hourly_counts``. It stores the mean as a sum and a count, which can be added to."""
+    """The table ``hourly_counts``. It stores the mean as a sum and a count, which can grow."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.seen = Ledger(spark, f"{output_dir}/seen_events", "event_id")

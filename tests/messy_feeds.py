@@ -25,7 +25,8 @@ ACCOUNT_IDS = [None, 1, 1, 1, 2, 3, 4, -5, 2**62]
 PRODUCT_IDS = [None, 1, 1, 1, 2, 2, 3, 4, 5, 99]
 COUNTRIES = [None, "DE", "DE", "de", ""]
 SEGMENTS = [None, "basic", "basic", "plus"]
-EMAILS = [None, "", "  ", "a@x.example", " A@X.example ", "é@x.example", "É@x.example", "\ta@x.example"]
+EMAILS = [None, "", "  ", "a@x.example", " A@X.example "]
+EMAILS += ["é@x.example", "É@x.example", "\ta@x.example"]
 EVENT_TYPES = [None, "", "ping", "\tview", " VIEW ", "Cart", "purchase ", "search", "error"]
 EVENT_TYPES += ["view"] * 5 + ["cart", "purchase"] * 2
 URLS = [
@@ -56,7 +57,8 @@ PROPS = [
     '{"platform":"web","query":"lamp","app":{"build":40',
     '{"platform":"web","query":"lamp"} and more',
 ]
-DOUBLES = [None, math.nan, math.inf, -math.inf, 1e13, 9999999999999.99, 1.005, -2.675, 0.1, 0.0, 17.0]
+DOUBLES = [None, math.nan, math.inf, -math.inf, 1e13]
+DOUBLES += [9999999999999.99, 1.005, -2.675, 0.1, 0.0, 17.0]
 
 
 def messy_feeds(seed: int) -> dict[str, list[dict]]:
@@ -75,7 +77,8 @@ def messy_feeds(seed: int) -> dict[str, list[dict]]:
 
     def delivered(feed: list[dict], time_column: str, may_be_null: bool = True) -> list[dict]:
         for row in feed:
-            row["received_ts"] = row[time_column] + random.choice(DELAYS) - random.randrange(2) * TICK
+            delay = random.choice(DELAYS) - random.randrange(2) * TICK
+            row["received_ts"] = row[time_column] + delay
             if may_be_null and random.random() < 0.04:
                 row[time_column] = None
         return feed
@@ -183,7 +186,11 @@ def messy_feeds(seed: int) -> dict[str, list[dict]]:
         "region": rows("r_regionkey", range(3), r_name=["NORTH", "SOUTH"]),
         "nation": rows("n_nationkey", range(5), n_name=["A", "B", "C"], n_regionkey=range(4)),
         "customer": rows(
-            "c_custkey", range(40), c_name=[None, "c"], c_nationkey=[None, *range(6)], c_acctbal=DOUBLES
+            "c_custkey",
+            range(40),
+            c_name=[None, "c"],
+            c_nationkey=[None, *range(6)],
+            c_acctbal=DOUBLES,
         ),
         "orders": rows(
             "o_orderkey",

@@ -106,6 +106,7 @@ def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
     """Compare column names, types and rows with those of the job's equivalent SQL."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(equivalent_sql(job))
-        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
+        kinds = [str(kind).lower() for kind in expected.types]
+        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())

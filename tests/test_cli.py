@@ -14,7 +14,7 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_report_is_stored_and_a_rerun_leaves_a_stale_folder(spark, supplied_dir, tmp_path, capsys):
+def test_rerunning_a_stored_report_leaves_a_stale_folder(spark, supplied_dir, tmp_path, capsys):
     for _ in range(2):
         main(["run", "top_customers_per_nation", supplied_dir, str(tmp_path)])
     assert Table(spark, str(tmp_path / "result")).read().count() == 75
@@ -26,7 +26,7 @@ def test_a_report_is_stored_and_a_rerun_leaves_a_stale_folder(spark, supplied_di
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_job_with_tables_of_its_own_writes_them_to_the_given_folder(supplied_dir, tmp_path, capsys):
+def test_a_job_writes_its_own_tables_to_the_given_folder(supplied_dir, tmp_path, capsys):
     main(["run", "account_history", supplied_dir, str(tmp_path)])
     capsys.readouterr()
     main(["show", str(tmp_path / "history")])

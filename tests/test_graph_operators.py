@@ -59,7 +59,8 @@ def test_components_equal_merging_sets(spark):
         merged = groups[one] | groups[other]
         groups |= dict.fromkeys(merged, merged)
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b")
-    assert bag(found) == bag((node, min(group)) for node, group in groups.items() if node > min(group))
+    smallest = {node: min(group) for node, group in groups.items()}
+    assert bag(found) == bag((node, least) for node, least in smallest.items() if node > least)
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.ranking import latest
 from shopmill.operators.sessions import merge_spans
-from shopmill.operators.skew import enrich, hot_keys, lookup
+from shopmill.operators.skew import enrich, gather_once, hot_keys, lookup
 from shopmill.operators.temporal_joins import asof_join, count_preceding
 from shopmill.operators.timeline import Timeline
 from tests.support import bag, physical_plan
@@ -26,7 +26,8 @@ def skewed(spark):
 
 
 def largest_task(rows, column):
-    return rows.groupBy(F.spark_partition_id()).agg(F.count(column).alias("n")).agg(F.max("n")).first()[0]
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(column).alias("n"))
+    return per_task.agg(F.max("n")).first()[0]
 
 
 def timed_rows(spark, seed, n):
@@ -64,6 +65,25 @@ def test_a_table_is_broadcast_only_within_the_budget(either_spark):
     assert ("BroadcastHashJoin" in plan) == has_budget
 
 
+def test_gathering_keeps_each_row_once(either_spark):
+    rows = [(i, i % 3 or None, f"row {i}") for i in range(40)] + [(40, 7, None)]
+    copied = either_spark.createDataFrame(rows * 2 + rows[:1] * 50, "id int, key int, v string")
+    assert bag(gather_once(copied, ["key"], "id")) == bag(rows)
+
+
+def test_gathering_spreads_a_hot_key_in_a_single_shuffle(skewed):
+    gathered = gather_once(skewed, ["key"], "id")
+    assert physical_plan(gathered).count("hashpartitioning") == 1
+    assert largest_task(gathered, "id") < N_ROWS / 2
+
+
+def test_an_asof_join_spreads_a_hot_key_whose_rows_all_have_the_same_time(skewed):
+    rows = skewed.withColumn("at", F.lit(0))
+    joined = asof_join(rows, rows.where("id % 10 = 0"), ["key"], "at", tie_breaker="id")
+    assert largest_task(joined, "match") < N_ROWS / 2
+    assert joined.where("match.id = key").count() == N_ROWS
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_timeline_spreads_a_hot_key_and_stays_exact(skewed, keys):
     counted = Timeline(skewed, keys, ["id"]).before(skewed, "n", F.sum, F.lit(1))
@@ -76,11 +96,9 @@ def test_a_timeline_spreads_a_hot_key_and_stays_exact(skewed, keys):
 @pytest.mark.parametrize("aggregate", [F.sum, F.min])
 def test_a_timeline_equals_the_plain_window(strained_spark, aggregate):
     random = Random(0)
+    pick = random.choice
     rows = strained_spark.createDataFrame(
-        [
-            (random.choice([1, 1, None, i]), random.choice([None, 1, 2]), i, random.choice([None, i]))
-            for i in range(300)
-        ],
+        [(pick([1, 1, None, i]), pick([None, 1, 2]), i, pick([None, i])) for i in range(300)],
         "key int, major int, minor int, value int",
     )
     timeline = Timeline(rows.where("minor < 100"), ["key"], ["major", "minor"])
@@ -93,16 +111,14 @@ def test_a_timeline_equals_the_plain_window(strained_spark, aggregate):
     assert bag(both) == bag(rows.select("*", before, after))
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_asof_join_equals_brute_force(either_spark, strict):
+def test_asof_join_equals_brute_force(either_spark):
     left, left_rows = timed_rows(either_spark, seed=1, n=60)
     right, right_rows = timed_rows(either_spark, seed=2, n=40)
 
     def match(key, at):
-        offers = [(t, i) for i, k, t in right if k == key and (t < at if strict else t <= at)]
-        return max(offers, default=None)
+        return max(((t, i) for i, k, t in right if k == key and t <= at), default=None)
 
-    joined = asof_join(left_rows, right_rows, ["key"], "at", tie_breaker="id", strict=strict)
+    joined = asof_join(left_rows, right_rows, ["key"], "at", tie_breaker="id")
     assert bag(joined) == bag((i, key, at, match(key, at)) for i, key, at in left)
 
 
@@ -118,7 +134,9 @@ def test_count_preceding_equals_brute_force(either_spark):
     left, left_rows = timed_rows(either_spark, seed=1, n=60)
     right, right_rows = timed_rows(either_spark, seed=2, n=90)
     span = timedelta(hours=3)
-    assert bag(count_preceding(left_rows, right_rows, ["key"], "at", span, "n")) == bag(
+    rows = left_rows.withColumn("right", F.lit(False)).union(right_rows.select("*", F.lit(True)))
+    counted = count_preceding(rows, F.col("right"), ["key"], "at", span, "n")
+    assert bag(counted.drop("right")) == bag(
         (i, key, at, sum(k == key and at - span <= t < at for _, k, t in right))
         for i, key, at in left
     )
@@ -130,11 +148,14 @@ def test_a_long_span_absorbs_later_ones_and_only_a_longer_pause_splits(spark):
 
     spans = [(1, minute(a), minute(b), 1) for a, b in [(0, 200), (50, 60), (230, 230), (261, 270)]]
     schema = "key int, start_ts timestamp_ntz, end_ts timestamp_ntz, n int"
-    merged = merge_spans(spark.createDataFrame(spans, schema), "key", timedelta(minutes=30), {"n": F.sum})
-    assert bag(merged) == bag([(1, 1, minute(0), minute(230), 3), (1, 2, minute(261), minute(270), 1)])
+    rows = spark.createDataFrame(spans, schema)
+    assert bag(merge_spans(rows, "key", timedelta(minutes=30), {"n": F.sum})) == bag(
+        [(1, 1, minute(0), minute(230), 3), (1, 2, minute(261), minute(270), 1)]
+    )
 
 
 def test_latest_keeps_whole_rows_and_ranks_null_lowest(spark):
     rows = [(1, None, "old"), (1, 2, None), (1, 1, "mid"), (None, 1, "keyless")]
-    kept = latest(spark.createDataFrame(rows, "key int, version int, v string"), ["key"], ["version"])
+    versions = spark.createDataFrame(rows, "key int, version int, v string")
+    kept = latest(versions, ["key"], ["version"])
     assert bag(kept) == Counter([(1, 2, None), (None, 1, "keyless")])

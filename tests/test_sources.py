@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shopmill.sources.feeds import SchemaMismatch, read_feed
-from shopmill.sources.scratch import materialize, shared_root
+from shopmill.sources.scratch import discard, discarding_scratch, materialize, shared_root
 from shopmill.sources.streams import consume_feed
 from shopmill.sources.tables import Table, publish
 from tests.support import arrow_feed, bag, write_feeds
@@ -38,6 +39,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def is_on_disk(rows):
+    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+
+def test_a_block_discards_only_what_it_has_materialized(spark, tmp_path):
+    earlier, feed = materialize(spark.range(3)), read_feed(spark, write_feeds(tmp_path), "region")
+    with pytest.raises(InterruptedError), discarding_scratch():
+        own = materialize(earlier)
+        discard(materialize(own))
+        discard(feed)
+        assert is_on_disk(own)
+        raise InterruptedError
+    assert [is_on_disk(rows) for rows in (earlier, feed, own)] == [True, True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

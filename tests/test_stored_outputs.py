@@ -2,7 +2,6 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,7 +115,9 @@ def test_order_totals_are_stored_by_month_and_unusable_lines_are_quarantined(wor
         ),
     )
     assert workspace.table("order_totals").partitions == {"2024-03-01", None}
-    assert workspace.rows("order_totals", "order_id", "net_eur") == bag([(1, Decimal("4.5")), (2, 0)])
+    assert workspace.rows("order_totals", "order_id", "net_eur") == bag(
+        [(1, Decimal("4.5")), (2, 0)]
+    )
     assert workspace.rows("quarantine", "line_id", "reason") == bag(
         [(2, "no_quantity"), (3, "no_price"), (4, "no_order")]
     )
@@ -231,6 +232,8 @@ class TestErasure:
         assert {file: file.read_bytes() for file in workspace.input.iterdir()} == input_before
         for file in workspace.output.rglob("*.parquet"):
             assert "private" not in str(pq.ParquetFile(file).read().to_pylist())
+        assert workspace.table("activity_log").stale_folders() == []
+        assert workspace.table("shop_orders").stale_folders() == []
 
     @pytest.mark.parametrize("n_commits", [1, 4])
     def test_a_restart_gives_the_same_tables_and_report(self, workspace, stopping_after, n_commits):
