@@ -12,23 +12,32 @@ END_MARK = "_shopmill_end_of_text"
 def json_object(text: Column, members: str) -> Column:
     """Read the given members (a DDL field list); null unless the text is exactly one JSON object.
 
-    A member of the wrong type is null and leaves the others intact. Declare text members as
-    ``variant`` and pass them to :func:`string_member`, since ``string`` also accepts numbers.
+    Declare scalar members as ``variant`` and pass them to :func:`string_member` or
+    :func:`int_member`, since other types would convert between numbers and text.
 
-    ``from_json`` alone ignores whatever follows the first value and salvages the start of a broken
-    one. So the text is parsed as an array element followed by a marker: the marker comes out as
-    the second of two elements only if the text is one complete value.
+    Spark's parsers ignore whatever follows the first value. So the text is parsed as an array
+    element followed by a marker, which comes out second only if the text is one complete value.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
-    parsed = F.from_json(marked, f"array<struct<{members}, {END_MARK} boolean>>", STRICT_SYNTAX)
+    # The variant parser refuses repeated names, so what it refuses goes to the slower `from_json`.
+    # That overlooks faults inside the members it reads, and is first run without reading any.
+    skimmed = F.from_json(marked, f"array<struct<{END_MARK} boolean>>", STRICT_SYNTAX)
+    despite_repeats = F.when(F.get(skimmed, 1)[END_MARK], F.from_json(text, members))
 
-    def first_if_complete(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[END_MARK], F.get(values, 0))
+    def members_of(values: Column) -> Column:
+        is_complete = F.try_variant_get(values, f"$[1].{END_MARK}", "boolean")
+        first = F.try_variant_get(values, "$[0]", f"struct<{members}>")
+        return F.when(is_complete, first).otherwise(despite_repeats)
 
     # Going through a lambda parses the text once, however often the result is mentioned.
-    return F.get(F.transform(F.array(parsed), first_if_complete), 0)
+    return F.get(F.transform(F.array(F.try_parse_json(marked)), members_of), 0)
 
 
 def string_member(member: Column) -> Column:
     """Return a ``variant`` member's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+
+def int_member(member: Column) -> Column:
+    """Return a ``variant`` member's value if it is an integer literal that fits, else null."""
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))

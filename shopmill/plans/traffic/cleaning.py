@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_objects import json_object, string_member
+from shopmill.functions.json_objects import int_member, json_object, string_member
 from shopmill.functions.text import folded
 from shopmill.operators.skew import gather_once
 from shopmill.plans.traffic.events import EVENT_TYPES
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.tables import Table, publish
+from shopmill.threads import concurrently
 
 CLOCK_TOLERANCE = timedelta(minutes=5)
 
@@ -30,18 +31,27 @@ def activity_log_clean(
     output_dir = output_dir or new_folder(spark, "activity_log_clean")
     log = read_feed(spark, data_dir, "activity_log", exact=True)
 
-    good = log.where(_fault().isNull()).withColumn("event_date", F.to_date("event_ts"))
-    events = Table(spark, f"{output_dir}/events", partition_by="event_date", rebalance=False)
-    events.replace(_with_parsed_fields(gather_once(good, ["event_date"], "event_id")))
-    rejected = log.where(_fault().isNotNull()).distinct().withColumn("reason", _fault())
-    rejected = publish(rejected, f"{output_dir}/quarantine")
+    faulty = log.where(_fault().isNotNull()).distinct().withColumn("reason", _fault())
+    events, rejected = concurrently(
+        spark,
+        lambda: _store_by_date(log.where(_fault().isNull()), f"{output_dir}/events"),
+        lambda: publish(faulty, f"{output_dir}/quarantine"),
+    )
 
     fields = ["event_date", "event_type", "platform", "app_build"]
-    return events.read().select("event_id", F.lit("ok").alias("outcome"), *fields).union(
+    return events.select("event_id", F.lit("ok").alias("outcome"), *fields).union(
         _with_parsed_fields(rejected).select("event_id", "reason", *fields)
     )
 
 
+def _store_by_date(good: DataFrame, path: str) -> DataFrame:
+    """Drop copies and bring dates together in one shuffle, and parse only what remains."""
+    dated = good.withColumn("event_date", F.to_date("event_ts"))
+    table = Table(good.sparkSession, path, partition_by="event_date", rebalance=False)
+    table.replace(_with_parsed_fields(gather_once(dated, ["event_date"], "event_id")))
+    return table.read()
+
+
 def _fault() -> Column:
     """The first thing that is wrong with a raw event, or null."""
     return (
@@ -53,11 +63,11 @@ def _fault() -> Column:
 
 
 def _with_parsed_fields(events: DataFrame) -> DataFrame:
-    props = json_object(F.col("props"), "platform variant, app struct<build int>")
+    props = json_object(F.col("props"), "platform variant, app struct<build variant>")
     fields = {
         "event_type": folded("event_type"),
         "platform": string_member(F.col("_props.platform")),
-        "app_build": F.col("_props.app.build"),
+        "app_build": int_member(F.col("_props.app.build")),
         "event_date": F.to_date("event_ts"),
     }
     return events.withColumn("_props", props).withColumns(fields).drop("_props")

@@ -10,6 +10,7 @@ from datetime import datetime
 from io import StringIO
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,11 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-{text}")
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Name the values of each row, which may leave out the last columns."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def arrow_feed(name: str, rows: Rows) -> pa.Table:
     """Build a table with its declared schema; columns that a row leaves out are null."""
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
@@ -64,6 +70,10 @@ def feed_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(feed_path(data_dir, name)).to_pylist()
 
 
+def is_on_disk(rows: DataFrame) -> bool:
+    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")

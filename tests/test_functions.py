@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_objects import json_object, string_member
+from shopmill.functions.json_objects import int_member, json_object, string_member
 from shopmill.functions.money import convert, two_places
 from shopmill.functions.text import folded, query_parameter
 from shopmill.functions.timestamps import hour_start, month_start, slot_number, week_start
@@ -54,8 +54,8 @@ def test_json_members_agree_with_a_strict_parser(spark):
         )
 
     def by_spark(text):
-        parsed = json_object(text, "platform variant, app struct<build int>")
-        return F.struct(string_member(parsed["platform"]), parsed["app"]["build"])
+        parsed = json_object(text, "platform variant, app struct<build variant>")
+        return F.struct(string_member(parsed["platform"]), int_member(parsed["app"]["build"]))
 
     # Made-up documents, which are then corrupted on purpose by cutting and inserting characters.
     texts = [
