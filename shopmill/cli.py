@@ -4,18 +4,32 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shopmill.jobs import JOBS
+from shopmill.jobs import JOBS, Job
 from shopmill.session import cluster_session, local_session
 from shopmill.sources.scratch import discarding_scratch
 from shopmill.sources.tables import Table, publish
 
+# How to read a job's option from the command line, by the type of its default.
+OPTION_KINDS = {
+    int: {"type": int, "metavar": "N"},
+    str: {"metavar": "TEXT"},
+    tuple: {"type": int, "nargs": "+", "metavar": "N"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD"},
+    timedelta: {"type": lambda text: timedelta(minutes=float(text)), "metavar": "MINUTES"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shopmill").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -26,11 +40,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a job and store what it returns")
-    run.add_argument("job", choices=sorted(JOBS), metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("output_dir", help="the job's own folder; use the same one to resume")
-    run.set_defaults(command=_run)
+    run = commands.add_parser("run", help="run a job; 'run JOB --help' says what it does")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
+    for name, job in sorted(JOBS.items()):
+        _describe(jobs.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter), job)
 
     show = commands.add_parser("show", help="print the first rows of a stored table")
     show.add_argument("table")
@@ -42,6 +55,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.description = inspect.getdoc(job)
+    parser.add_argument("data_dir", help="the folder that holds the input tables")
+    parser.add_argument("output_dir", help="the job's own folder; use the same one to resume")
+    for name, default in _options(job).items():
+        flag, kind = f"--{name.replace('_', '-')}", OPTION_KINDS[type(default)]
+        parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
+    parser.set_defaults(command=_run, job=job)
+
+
+def _options(job: Job) -> dict[str, Any]:
+    """Return the job's parameters beyond the session and the folders, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name not in ("spark", "data_dir", "output_dir")
+    }
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return local_session(arguments.local) if arguments.local else cluster_session()
 
@@ -53,12 +85,14 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Jobs that keep tables write them themselves; the result of any other becomes ``result``."""
-    job, spark = JOBS[arguments.job], _session(arguments)
+    job, spark = arguments.job, _session(arguments)
+    options = {name: getattr(arguments, name) for name in _options(job)}
     with discarding_scratch():
         if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, arguments.data_dir, arguments.output_dir)
+            result = job(spark, arguments.data_dir, arguments.output_dir, **options)
         else:
-            result = publish(job(spark, arguments.data_dir), f"{arguments.output_dir}/result")
+            result = job(spark, arguments.data_dir, **options)
+            result = publish(result, f"{arguments.output_dir}/result")
         result.show()
 
 

@@ -20,16 +20,19 @@ from shopmill.plans.catalogue.units import (
     tag_units_by_channel,
 )
 from shopmill.plans.models.buyer_clusters import buyer_clusters
+from shopmill.plans.models.demand import product_demand_forecast
 from shopmill.plans.models.recommendations import product_recommendations
 from shopmill.plans.models.returns import order_return_scores
 from shopmill.plans.orders.buyer_movement import monthly_buyer_movement
 from shopmill.plans.orders.daily_revenue import daily_revenue_refresh
+from shopmill.plans.orders.lifetime_value import cohort_lifetime_value
 from shopmill.plans.orders.segment_revenue import revenue_by_segment_at_order
 from shopmill.plans.orders.totals import order_totals_build
 from shopmill.plans.payments.reconciliation import payment_reconciliation
 from shopmill.plans.payments.settlements import settlement_file_load
 from shopmill.plans.quality.audit import data_quality_audit
 from shopmill.plans.traffic.cleaning import activity_log_clean
+from shopmill.plans.traffic.devices import device_profiles
 from shopmill.plans.traffic.estimates import (
     approx_active_devices,
     approx_frequent_searches,
@@ -43,6 +46,7 @@ from shopmill.plans.traffic.purchases import (
     views_before_purchase,
 )
 from shopmill.plans.traffic.retention import weekly_cohort_retention
+from shopmill.plans.traffic.search import search_conversion
 from shopmill.plans.traffic.sessions import account_sessions
 from shopmill.plans.traffic.volumes import sliding_event_counts
 from shopmill.plans.wholesale.reports import (
@@ -56,6 +60,7 @@ from shopmill.streaming.account_counts import stream_account_counts
 from shopmill.streaming.category_activity import stream_category_activity
 from shopmill.streaming.device_sessions import stream_device_sessions
 from shopmill.streaming.event_dedup import stream_event_dedup
+from shopmill.streaming.feed_health import stream_feed_health
 from shopmill.streaming.hourly_counts import stream_hourly_counts
 
 Job = Callable[..., DataFrame]
@@ -75,16 +80,19 @@ JOBS: dict[str, Job] = {
         product_rolling_units,
         tag_units_by_channel,
         buyer_clusters,
+        product_demand_forecast,
         product_recommendations,
         order_return_scores,
         monthly_buyer_movement,
         daily_revenue_refresh,
+        cohort_lifetime_value,
         revenue_by_segment_at_order,
         order_totals_build,
         payment_reconciliation,
         settlement_file_load,
         data_quality_audit,
         activity_log_clean,
+        device_profiles,
         approx_active_devices,
         approx_frequent_searches,
         approx_latency_quantiles,
@@ -94,6 +102,7 @@ JOBS: dict[str, Job] = {
         last_view_before_purchase,
         views_before_purchase,
         weekly_cohort_retention,
+        search_conversion,
         account_sessions,
         sliding_event_counts,
         line_status_cube,
@@ -105,6 +114,7 @@ JOBS: dict[str, Job] = {
         stream_category_activity,
         stream_device_sessions,
         stream_event_dedup,
+        stream_feed_health,
         stream_hourly_counts,
     )
 }

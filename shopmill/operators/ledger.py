@@ -2,17 +2,15 @@
 
 A watermark would lose late rows, and a streaming ``dropDuplicates`` without one keeps every id in
 executor state for good. A ledger keeps the ids in a stored table instead. A copy has its original's
-``received_ts``, so a batch is compared only with the dates of arrival that it holds.
+``received_ts``, so a batch is compared only with stored rows from its own span of arrival times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.timestamps import month_start
+from shopmill.functions.timestamps import month_start, timestamp_literal
 from shopmill.sources.tables import Table
 
 
@@ -23,18 +21,20 @@ class Ledger(Table):
         super().__init__(spark, path, partition_by="received_month", rebalance=False)
         self.key = key
 
-    def admit(self, batch: DataFrame, columns: Sequence[str] = ("*",)) -> None:
-        """Append the given columns of the rows not seen before. A repeated batch adds nothing."""
-        rows = batch.select(
-            *columns,
-            F.to_date("received_ts").alias("received_date"),
-            month_start("received_ts").alias("received_month"),
-        )
-        new_rows = rows.dropDuplicates([self.key])
+    def admit(self, batch: DataFrame) -> None:
+        """Append the rows not seen before. A repeated batch adds nothing."""
+        new_rows = batch.dropDuplicates([self.key])
         if self.exists:
-            dates = [day for (day,) in rows.select("received_date").distinct().collect()]
-            months = {day.replace(day=1).isoformat() for day in dates}
-            # Each file comes from one batch, so its statistics let the scan skip other dates.
-            known = self.read(months).where(F.col("received_date").isin(dates))
-            new_rows = new_rows.join(known.select(self.key), self.key, "left_anti")
-        self.append(new_rows)
+            new_rows = new_rows.join(self._keys_received_with(batch), self.key, "left_anti")
+        self.append(new_rows.withColumn("received_month", month_start("received_ts")))
+
+    def _keys_received_with(self, batch: DataFrame) -> DataFrame:
+        received = F.col("received_ts")
+        months, *ends = batch.agg(
+            F.collect_set(month_start(received)), F.min(received), F.max(received)
+        ).first()
+        known = self.read({month.isoformat() for month in months})
+        if months:
+            # Each file comes from one batch, so its statistics let the scan skip most of them.
+            known = known.where(received.between(*map(timestamp_literal, ends)))
+        return known.select(self.key)

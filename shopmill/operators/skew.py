@@ -26,6 +26,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SAMPLED_ROWS_OF_HOT_KEY = 100
 # Several pieces per shuffle partition even out the collisions of hash partitioning.
 PIECES_PER_PARTITION = 4
+# A key that is just hot is cut this finely, so that pieces which collide still make a small task.
+PIECES_OF_JUST_HOT_KEY = 10
 
 
 class HotKey(NamedTuple):
@@ -63,7 +65,8 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     threshold = min(SAMPLED_ROWS_OF_HOT_KEY, hot_key_rows(spark))
     counts = sample.groupBy(_fingerprint(keys)).count().where(F.col("count") > threshold)
     heaviest = dict(counts.orderBy(F.desc("count")).take(partitions))
-    piece = max(threshold, sum(heaviest.values()) / (PIECES_PER_PARTITION * partitions))
+    even_share = sum(heaviest.values()) / (PIECES_PER_PARTITION * partitions)
+    piece = max(even_share, threshold / PIECES_OF_JUST_HOT_KEY)
     return [HotKey(key, n, math.ceil(n / piece)) for key, n in heaviest.items() if n > piece]
 
 
@@ -127,6 +130,14 @@ def enrich(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return lookup(rows, table, keys, how)
 
 
+def collapse_copies(rows: DataFrame, id_columns: Sequence[str], hot: Sequence[HotKey]) -> DataFrame:
+    """Keep one row for each of the hot ids, and pass on all other rows without a shuffle."""
+    if not hot:
+        return rows
+    is_copied = is_hot(id_columns, hot)
+    return rows.where(~is_copied).union(rows.where(is_copied).distinct())
+
+
 def gather_once(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Keep one row per id, and bring each key's rows together in as few tasks as they need.
 
@@ -137,9 +148,7 @@ def gather_once(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFra
         hot = hot_keys_in_sample(sample, keys)
         # Copies share their key, so no id is hot unless a key is.
         hot_ids = hot and hot_keys_in_sample(sample, [id_column])
-    if hot_ids:
-        is_copied = is_hot([id_column], hot_ids)
-        rows = rows.where(~is_copied).union(rows.where(is_copied).distinct())
+    rows = collapse_copies(rows, [id_column], hot_ids)
     if hot:
         rows, keys = _salted(rows, keys, hot, [id_column]), [*keys, "_salt"]
     return rows.repartition(*keys).dropDuplicates([*keys, id_column]).drop("_salt")

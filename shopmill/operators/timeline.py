@@ -3,7 +3,7 @@
 A window partitioned by key sorts all rows of a key in one task. Here the rows of a hot key are cut
 into consecutive pieces, at points taken from a sample. Each piece is a window partition of its own
 and starts with one extra row, the aggregate of all pieces before it, so the result is exactly that
-of the plain window. Ordinary keys stay whole and cost a single shuffle.
+of the plain window. Ordinary keys stay whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.skew import hot_keys_in_sample, is_hot, key_sample, mark_hot_keys
+from shopmill.operators.skew import (
+    collapse_copies,
+    hot_keys_in_sample,
+    is_hot,
+    key_sample,
+    mark_hot_keys,
+)
 from shopmill.operators.stacking import stacked
 from shopmill.sources.scratch import cached, materialize_measuring
 
@@ -30,7 +36,7 @@ class Timeline:
     rows to be processed. With no ``keys``, all rows form a single sequence. Rows that tie in
     ``order`` cannot be divided, so it should end in a column that tells them apart.
 
-    Every method drops copies of a row, for ordinary keys within the shuffle that the window needs.
+    Every method drops copies of a row, within the one shuffle that the window needs.
     """
 
     def __init__(self, typical_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -39,6 +45,7 @@ class Timeline:
         with cached(key_sample(typical_rows.select(*keys, *order))) as sample:
             self._hot = hot_keys_in_sample(sample, keys)
             if self._hot:
+                self._much_copied = hot_keys_in_sample(sample, [*keys, *order])
                 self._cuts, self._n_cuts = self._choose_cuts(sample)
 
     def before(self, rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
@@ -79,8 +86,9 @@ class Timeline:
         return stored, measured["n_cuts"]
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add ``_piece``: the number of cuts below the row, found by binary search."""
-        rows = rows.withColumns({"_cuts": self._cuts.scalar(), "_piece": F.lit(0)})
+        """Add ``_piece``: the number of cuts below a hot key's row, found by binary search."""
+        start = F.when(is_hot(self.keys, self._hot), 0)
+        rows = rows.withColumns({"_cuts": self._cuts.scalar(), "_piece": start})
         piece = F.col("_piece")
         for bit in reversed(range(self._n_cuts.bit_length())):
             is_beyond = F.get("_cuts", piece + (2**bit - 1)) < self._position()
@@ -99,17 +107,19 @@ class Timeline:
             unique = _distinct_within(rows, self.keys)
             return unique.withColumn(name, so_far(value, self.keys, order))
 
-        piece, has_hot_key = [*self.keys, "_piece"], is_hot(self.keys, self._hot)
-        in_pieces = self._with_piece(rows.where(has_hot_key).distinct())
+        piece, hot_rows = [*self.keys, "_piece"], rows.where(is_hot(self.keys, self._hot))
+        ignores_copies = aggregate in (F.min, F.max)
         carried_in = (
-            in_pieces.groupBy(piece)
+            self._with_piece(hot_rows if ignores_copies else hot_rows.distinct())
+            .groupBy(piece)
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", so_far(F.col("_carried"), self.keys, [direction("_piece")]))
             .where(F.isnotnull("_carried"))
         )
+        given = collapse_copies(rows, [*self.keys, *self.order], self._much_copied)
         is_given = F.isnull("_carried")
         return (
-            _distinct_within(stacked(rows.where(~has_hot_key), in_pieces, carried_in), piece)
+            _distinct_within(stacked(self._with_piece(given), carried_in), piece)
             .withColumn(name, so_far(F.coalesce("_carried", value), piece, [is_given, *order]))
             .where(is_given)
             .drop("_piece", "_carried")

@@ -15,6 +15,7 @@ from shopmill.plans.accounts.changes import VERSION_ORDER, update_versions
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import materialize, new_folder
 from shopmill.sources.tables import Table
+from shopmill.threads import concurrently
 
 PERSONAL_ORDER_COLUMNS = ("account_id", "ship_to", "note")
 
@@ -39,16 +40,25 @@ def deleted_account_erasure(
     run that is stopped at any point and restarted ends with the same tables and the same report.
     """
     output_dir = output_dir or new_folder(spark, "deleted_account_erasure")
-    events = _working_copy(spark, data_dir, "activity_log", output_dir)
-    orders = _working_copy(spark, data_dir, "shop_orders", output_dir)
-    deleted = materialize(deleted_accounts(read_feed(spark, data_dir, "account_updates")))
-    event_traces = materialize(_traces(events, deleted))
-    order_traces = materialize(_traces(orders, deleted))
+    events, orders, deleted = concurrently(
+        spark,
+        lambda: _working_copy(spark, data_dir, "activity_log", output_dir),
+        lambda: _working_copy(spark, data_dir, "shop_orders", output_dir),
+        lambda: materialize(deleted_accounts(read_feed(spark, data_dir, "account_updates"))),
+    )
+    event_traces, order_traces = concurrently(
+        spark,
+        lambda: materialize(_traces(events, deleted)),
+        lambda: materialize(_traces(orders, deleted)),
+    )
 
     report = Table(spark, f"{output_dir}/report")
     _record(report, deleted, {"events_removed": event_traces, "orders_blanked": order_traces})
-    _erase(events, deleted, event_traces, _without_events)
-    _erase(orders, deleted, order_traces, _with_blank_orders)
+    concurrently(
+        spark,
+        lambda: _erase(events, deleted, event_traces, _without_events),
+        lambda: _erase(orders, deleted, order_traces, _with_blank_orders),
+    )
     return report.read()
 
 

@@ -17,8 +17,9 @@ from shopmill.plans.accounts.changes import (
 )
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
+from shopmill.threads import concurrently
 
 ATTRIBUTES = ("email", "country", "segment")
 ACCOUNTS_PER_BUCKET = 1_000_000
@@ -43,11 +44,14 @@ class CurrentAccounts:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates. Batches may overlap, repeat and come in any order."""
-        unknown = updates.where(~has_known_op())
-        self.quarantine.admit(unknown.withColumn("reason", F.lit("unknown_op")))
+        unknown = updates.where(~has_known_op()).withColumn("reason", F.lit("unknown_op"))
         versions = update_versions(updates, *ATTRIBUTES)
         versions = _in_buckets(versions, self.accounts.progress["n_buckets"])
-        upsert(self.accounts, versions, ["account_id"], VERSION_ORDER)
+        concurrently(
+            updates.sparkSession,
+            lambda: upsert(self.accounts, versions, ["account_id"], VERSION_ORDER),
+            lambda: self.quarantine.admit(unknown),
+        )
 
     def result(self) -> DataFrame:
         return self.accounts.read().where("is_live").select("account_id", *ATTRIBUTES, "changed_ts")
@@ -70,5 +74,5 @@ def account_upsert(
     """
     output_dir = output_dir or new_folder(spark, "account_upsert")
     accounts = CurrentAccounts(read_feed(spark, data_dir, "accounts"), output_dir)
-    consume_feed(spark, data_dir, "account_updates", accounts.apply, output_dir, n_batches)
+    FeedStream(spark, data_dir, "account_updates", output_dir, n_batches).consume(accounts.apply)
     return accounts.result()

@@ -13,12 +13,8 @@ from shopmill.sources.feeds import read_feed
 CHANNELS = ("web", "app", "phone", "kiosk")
 
 
-def product_rolling_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily and seven-day rolling units for each product, with quiet days filled in.
-
-    Each day's total is passed on to that day and the six after it, which both forms the rolling sum
-    and creates the rows for days without a sale.
-    """
+def daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the ``quantity`` of each ``product_id`` on each ``sale_date`` on which it sold."""
     orders = (
         read_feed(spark, data_dir, "shop_orders")
         .where(F.isnotnull("placed_ts"))
@@ -28,6 +24,17 @@ def product_rolling_units(spark: SparkSession, data_dir: str) -> DataFrame:
         sales_of_orders(read_feed(spark, data_dir, "order_lines"), orders)
         .groupBy("product_id", "sale_date")
         .agg(F.sum("quantity").alias("quantity"))
+    )
+
+
+def product_rolling_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report daily and seven-day rolling units for each product, with quiet days filled in.
+
+    Each day's total is passed on to that day and the six after it, which both forms the rolling sum
+    and creates the rows for days without a sale.
+    """
+    return (
+        daily_units(spark, data_dir)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("product_id", F.date_add("sale_date", "age").alias("sale_date"))
         .agg(_units_if(F.col("age") == 0).alias("units"), F.sum("quantity").alias("units_7d"))

@@ -21,6 +21,7 @@ from shopmill.plans.orders.lines import sales_of_orders
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import materialize, materialize_measuring, new_folder
 from shopmill.sources.tables import publish
+from shopmill.threads import concurrently
 
 HISTORY_CUTOFF = datetime(2024, 5, 1)
 PAIR = ["account_id", "product_id"]
@@ -51,8 +52,11 @@ def product_recommendations(
     is_history = F.col("placed_ts") < timestamp_literal(cutoff)
 
     owned = materialize(purchases.where(is_history).select(PAIR).distinct())
-    rules = materialize(learn_rules(purchases.where(is_history)))
-    best_sellers = materialize(_best_sellers_not_owned(owned, n_slots))
+    rules, best_sellers = concurrently(
+        spark,
+        lambda: materialize(learn_rules(purchases.where(is_history))),
+        lambda: materialize(_best_sellers_not_owned(owned, n_slots)),
+    )
     recommended = _recommend(owned, rules, best_sellers, n_slots)
     recommended = publish(recommended, f"{output_dir}/recommendations")
 

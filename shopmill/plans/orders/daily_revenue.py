@@ -69,13 +69,17 @@ def daily_revenue_refresh(
     """
     revenue = DailyRevenue(spark, output_dir or new_folder(spark, "daily_revenue_refresh"))
     orders = revenue.pending(read_feed(spark, data_dir, "shop_orders"))
-    first, last = orders.agg(F.min("received_ts"), F.max("received_ts")).first()
+    first, last, least_id, greatest_id = orders.agg(
+        F.min("received_ts"), F.max("received_ts"), F.min("order_id"), F.max("order_id")
+    ).first()
     if last is None:
         if revenue.table.exists:
             return revenue.table.read()
         first = last = datetime.min
 
-    values = order_values(read_feed(spark, data_dir, "order_lines"))
+    # The range reaches the scan, which then skips the files that hold only lines of older orders.
+    may_be_pending = F.col("order_id").between(least_id, greatest_id)
+    values = order_values(read_feed(spark, data_dir, "order_lines").where(may_be_pending))
     orders = orders.join(values, "order_id", "left")
     orders = materialize(orders.select("placed_ts", "received_ts", "currency", "net"))
     for batches_left in reversed(range(n_batches)):

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.money import EXACT_AMOUNT, convert
 from shopmill.functions.timestamps import month_start
-from shopmill.operators.skew import enrich, hot_keys, lookup
+from shopmill.operators.skew import enrich
 from shopmill.operators.temporal_joins import asof_join
-from shopmill.plans.orders.lines import order_values
+from shopmill.plans.orders.lines import is_priced, order_values
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import materialize, new_folder
 from shopmill.sources.tables import publish
+from shopmill.threads import concurrently
 
 
 def order_totals_build(
@@ -25,52 +26,50 @@ def order_totals_build(
     lines are worth 0, and those without a known rate have no euro value.
     """
     output_dir = output_dir or new_folder(spark, "order_totals_build")
-    lines = read_feed(spark, data_dir, "order_lines")
+    lines, rates = read_feed(spark, data_dir, "order_lines"), read_feed(spark, data_dir, "fx_rates")
     orders = read_feed(spark, data_dir, "shop_orders").select(
         "order_id",
         "currency",
         F.to_date("placed_ts").alias("order_date"),
+        month_start("placed_ts").alias("order_month"),
         F.col("ship_to.country").alias("ship_country"),
     )
-    rates = materialize(_rates_in_force(orders, read_feed(spark, data_dir, "fx_rates")))
-    totals = (
-        enrich(orders, rates, ["currency", "order_date"])
+    totals, _ = concurrently(
+        spark,
+        lambda: publish(priced(orders, lines, rates), f"{output_dir}/order_totals", "order_month"),
+        lambda: publish(_rejected_lines(lines, orders), f"{output_dir}/quarantine"),
+    )
+    return totals.select("order_id", "n_lines", "net", "eur_rate", "net_eur", "ship_country")
+
+
+def priced(orders: DataFrame, lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``n_lines``, ``net``, ``eur_rate`` and ``net_eur`` to orders with an ``order_date``."""
+    eur_rate = F.when(F.col("currency") == "EUR", 1).otherwise(F.col("eur_rate"))
+    return (
+        enrich(orders, materialize(_rates_in_force(orders, rates)), ["currency", "order_date"])
         .join(order_values(lines), "order_id", "left")
-        .withColumns(
-            {
-                "n_lines": F.coalesce("n_lines", F.lit(0)),
-                "net": F.coalesce("net", F.lit(0)).cast(EXACT_AMOUNT),
-                "eur_rate": F.when(F.col("currency") == "EUR", 1)
-                .otherwise(F.col("eur_rate"))
-                .cast("decimal(10,6)"),
-                "order_month": month_start("order_date"),
-            }
-        )
+        .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+        .withColumn("net", F.coalesce("net", F.lit(0)).cast(EXACT_AMOUNT))
+        .withColumn("eur_rate", eur_rate.cast("decimal(10,6)"))
         .withColumn("net_eur", convert(F.col("net"), F.col("eur_rate")))
     )
-    publish(_rejected_lines(lines, orders), f"{output_dir}/quarantine")
-    return publish(totals, f"{output_dir}/order_totals", partition_by="order_month").select(
-        "order_id", "n_lines", "net", "eur_rate", "net_eur", "ship_country"
-    )
 
 
 def _rates_in_force(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Find the last published rate, as corrected, for each currency and date that has orders."""
-    needed = orders.select("currency", "order_date").dropna()
+    needed = materialize(orders.select("currency", "order_date").dropna().distinct())
     published = rates.where(F.isnotnull("eur_rate")).withColumnRenamed("rate_date", "order_date")
     matched = asof_join(needed, published, ["currency"], "order_date", tie_breaker="rate_id")
     return matched.select("currency", "order_date", "match.eur_rate")
 
 
 def _rejected_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    known = orders.select("order_id", F.lit(True).alias("has_order"))
+    """Find unknown orders by their ids alone, so that sound lines need not be shuffled."""
+    unknown = materialize(lines.select("order_id").distinct().join(orders, "order_id", "left_anti"))
+    orphans = enrich(lines.where(is_priced()).distinct(), unknown, ["order_id"], "left_semi")
     reason = (
-        F.when(F.isnull("has_order"), "no_order")
-        .when(F.isnull("quantity"), "no_quantity")
+        F.when(F.isnull("quantity"), "no_quantity")
         .when(F.isnull("unit_price"), "no_price")
+        .otherwise("no_order")
     )
-    return (
-        lookup(lines.distinct(), known, ["order_id"], hot=hot_keys(lines, ["order_id"]))
-        .select(*lines.columns, reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    return lines.where(~is_priced()).distinct().unionByName(orphans).withColumn("reason", reason)

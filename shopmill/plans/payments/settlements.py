@@ -11,6 +11,7 @@ from shopmill.operators.skew import lookup
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import materialize, new_folder
 from shopmill.sources.tables import publish
+from shopmill.threads import concurrently
 
 FIELDS = ("txn_ref", "payment_ref", "settled_on", "amount", "memo")
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -76,9 +77,12 @@ def settlement_file_load(
     loaded = judged.where(F.col("outcome") == "loaded").select(
         "row_id", "file_name", *FIELDS, F.trunc("settled_on", "month").alias("settled_month")
     )
-    publish(loaded, f"{output_dir}/settlements", partition_by="settled_month")
     rejected = parsed.where(F.col("fault") != "header").select(
         "row_id", "file_name", "raw_line", F.col("fault").alias("reason")
     )
-    publish(rejected, f"{output_dir}/quarantine")
+    concurrently(
+        spark,
+        lambda: publish(loaded, f"{output_dir}/settlements", partition_by="settled_month"),
+        lambda: publish(rejected, f"{output_dir}/quarantine"),
+    )
     return judged.select("row_id", "outcome", "txn_ref", "payment_ref", "settled_on", "amount")

@@ -7,10 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_objects import json_object, string_member
-from shopmill.functions.text import folded
 from shopmill.operators.skew import gather_once
-from shopmill.plans.traffic.events import of_type, read_events
+from shopmill.plans.traffic.events import read_events, searches
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.tables import publish
 
@@ -65,7 +63,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail response times per day and event type.
 
     Each estimate is a measured value; events without a measurement are left out. Each task gets
-    the events of only a few dates, so that it fills a few sketches rather than starting them all.
+    the events of only a few groups, so that it fills a few sketches rather than starting them all.
     """
     levels = list(LATENCY_QUANTILES.values())
     measured = (
@@ -74,7 +72,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("event_id", F.to_date("event_ts").alias("event_date"), "event_type", "latency_ms")
     )
     return (
-        gather_once(measured, ["event_date"], "event_id")
+        gather_once(measured, ["event_date", "event_type"], "event_id")
         .groupBy("event_date", "event_type")
         .agg(
             F.count("*").alias("n_events"),
@@ -91,11 +89,9 @@ def approx_frequent_searches(spark: SparkSession, data_dir: str, one_in: int = 2
     Terms are compared lower-cased and without outer spaces. The counts are in fact exact: dropping
     copies already shuffles every search, and beside that a sketch would save little.
     """
-    props = json_object(F.col("props"), "query variant")
     counts = (
-        of_type(read_events(spark, data_dir, "props"), "search")
-        .select("event_id", props["query"].alias("query"))
-        .select("event_id", folded(string_member(F.col("query"))).alias("term"))
+        searches(read_events(spark, data_dir, "props"))
+        .select("event_id", "term")
         .distinct()
         .groupBy("term")
         .agg(F.count_if(F.col("term") != "").alias("n_searches"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.json_objects import json_object, string_member
 from shopmill.functions.text import folded
 from shopmill.sources.feeds import read_feed
 
@@ -30,3 +31,10 @@ def read_events(spark: SparkSession, data_dir: str, *required: str) -> DataFrame
 def of_type(events: DataFrame, *types: str) -> DataFrame:
     """Keep the events of the given types."""
     return events.where(F.col("event_type").isin(*types))
+
+
+def searches(events: DataFrame) -> DataFrame:
+    """Keep the searches and add their ``term``, lower-cased and without outer spaces, or null."""
+    query = json_object(F.col("props"), "query variant")["query"]
+    with_query = of_type(events, "search").withColumn("term", query)
+    return with_query.withColumn("term", folded(string_member(F.col("term"))))

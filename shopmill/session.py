@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,18 @@ COMMON_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Start with room for data and for Spark's many classes, rather than growing by full collections.
+LOCAL_JVM_OPTIONS = (
+    "-Xms4g",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-XX:+UseTransparentHugePages"] if sys.platform == "linux" else []),
+)
+
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
     "spark.ui.showConsoleProgress": "false",
     # Small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",

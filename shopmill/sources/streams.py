@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmill.sources.feeds import declared_schema, feed_path, read_feed
+from shopmill.sources.feeds import SCHEMAS, declared_schema, feed_path, read_feed
 from shopmill.sources.files import FileSystem
 from shopmill.sources.scratch import discarding_scratch
 
@@ -20,56 +20,80 @@ MAX_ROWS_PER_LANDED_FILE = 250_000
 ANY_FILE_AGE = "36500d"
 
 
-def consume_feed(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    apply_batch: Callable[[DataFrame], None],
-    output_dir: str,
-    n_batches: int = DEFAULT_BATCHES,
-) -> None:
-    """Pass the feed's unread files to ``apply_batch`` in about ``n_batches`` batches, then stop.
+class FeedStream:
+    """The files of a feed that a job has not read yet, as the streaming DataFrame ``rows``.
 
-    The stream's checkpoint lies in ``output_dir``, so the next call resumes where this one ended or
-    failed. ``apply_batch`` must give the same outcome when it sees rows again.
+    The checkpoint lies in the job's ``output_dir``, so each run resumes where the last one ended or
+    failed. A backlog of the whole feed is taken in about ``n_batches`` batches.
+
+    Name the ``columns`` that the job needs: Spark cannot prune a scan by what is done to a batch.
 
     A folder of files is streamed where it lies. A batch cannot be part of a file, so a feed with
     fewer files than batches is first copied into smaller ones below ``output_dir``.
     """
-    feed = read_feed(spark, data_dir, name)
-    source, n_files = feed_path(data_dir, name), len(feed.inputFiles())
-    if n_files < max(n_batches, 2):
-        source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
-
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        with discarding_scratch():
-            apply_batch(batch)
-
-    # Progress is a list of the files read, which only has a meaning for one source folder.
-    checkpoint = f"{output_dir}/checkpoints/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-    query = (
-        spark.readStream.schema(declared_schema(name))
-        .option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH))
-        .option("maxFileAge", ANY_FILE_AGE)
-        .parquet(source)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        output_dir: str,
+        n_batches: int = DEFAULT_BATCHES,
+        columns: Sequence[str] | None = None,
+    ) -> None:
+        columns = list(columns or SCHEMAS[name])
+        feed = read_feed(spark, data_dir, name).select(columns)
+        source, n_files = feed_path(data_dir, name), len(feed.inputFiles())
+        if n_files < max(n_batches, 2):
+            source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
+
+        # Progress is a list of the files read, which only has a meaning for one source folder.
+        source_id = hashlib.sha256(source.encode()).hexdigest()[:16]
+        self.checkpoint = f"{output_dir}/checkpoints/{source_id}"
+        self.rows = (
+            spark.readStream.schema(declared_schema(name))
+            .option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH))
+            .option("maxFileAge", ANY_FILE_AGE)
+            .parquet(source)
+            .select(columns)
+        )
+
+    def consume(
+        self, apply_batch: Callable[[DataFrame], None], derived: DataFrame | None = None
+    ) -> None:
+        """Pass each batch of ``rows``, or what it changes in a ``derived`` stream; then stop.
+
+        A batch that failed is passed again, so ``apply_batch`` must be safe to repeat.
+        """
+
+        def process(batch: DataFrame, _batch_id: int) -> None:
+            with discarding_scratch():
+                apply_batch(batch)
+
+        query = (
+            (self.rows if derived is None else derived)
+            .writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _land_in_pieces(feed: DataFrame, source: str, landing: str, n_batches: int) -> tuple[str, int]:
     """Copy the feed into even files, once per state of it; return their folder and number."""
     files = FileSystem(feed.sparkSession, landing)
-    folder = f"{landing}/{FileSystem(feed.sparkSession, source).stamp(source)}"
+    state = f"{landing}/{FileSystem(feed.sparkSession, source).stamp(source)}"
+    n_attempts = len(files.names(state))
+    folder = f"{state}/attempt-{n_attempts}"
     if not files.exists(f"{folder}/_SUCCESS"):
+        folder = f"{state}/attempt-{n_attempts + 1}"
         rows_per_file = min(math.ceil(feed.count() / n_batches), MAX_ROWS_PER_LANDED_FILE)
-        feed.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(folder)
+        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         # The stream takes the oldest files first, and their names follow the order of the feed.
         files.date_in_name_order(folder)
     return folder, sum(name.endswith(".parquet") for name in files.names(folder))

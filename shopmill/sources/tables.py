@@ -12,6 +12,7 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from typing import Any, NamedTuple
@@ -27,6 +28,8 @@ WRITE_COLUMN = "write"
 # What Spark calls the folder of rows whose partition value is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 class Folder(NamedTuple):
     """A folder of Parquet files, with the version that added it and its partition value."""
@@ -175,6 +178,7 @@ class Table:
         self.version, self.folders = version, commit["folders"]
         self._schema, self.progress = commit["schema"], commit["progress"]
         self._written_here.update(added)
+        logger.info("Committed version %d of %s.", version, self.path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -7,14 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.operators.stacking import stacked
 from shopmill.operators.temporal_joins import asof_join
 from shopmill.plans.traffic.events import of_type, usable_events
-from shopmill.sources.scratch import materialize, new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.scratch import materialize_measuring, new_folder
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
+from shopmill.threads import concurrently
 
 COLUMNS = ["event_id", "device_id", "product_id", "event_ts"]
+READS = (*COLUMNS, "event_type")
 TIME_TO_BUY = timedelta(hours=1)
 
 
@@ -32,18 +33,26 @@ class AbandonedCarts:
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "device_id", "product_id", "event_ts")
-        events = of_type(events, "cart", "purchase").select(*COLUMNS, "event_type").distinct()
-        events = materialize(events).withColumn("event_date", F.to_date("event_ts"))
-        carts = of_type(events, "cart").select(*COLUMNS, "event_date")
-        purchases = of_type(events, "purchase").select(carts.columns)
-        self.purchases.append(purchases)
-
+        events = of_type(events, "cart", "purchase").select(*READS).distinct()
         # A purchase soon after midnight can clear a cart of the day before.
-        earlier = purchases.withColumn("event_date", F.to_date(F.col("event_ts") - TIME_TO_BUY))
-        dates = self.abandoned.partitions_of(stacked(events, earlier))
+        reach = F.when(F.col("event_type") == "purchase", F.col("event_ts") - TIME_TO_BUY)
+        events, measured = materialize_measuring(
+            events.withColumn("event_date", F.to_date("event_ts")),
+            dates=F.array_union(F.collect_set("event_date"), F.collect_set(F.to_date(reach))),
+        )
+        dates = {day.isoformat() for day in measured["dates"]}
+
+        carts = of_type(events, "cart").drop("event_type")
+        purchases = new_purchases = of_type(events, "purchase").drop("event_type")
         if self.abandoned.exists:
             carts = carts.unionByName(self.abandoned.read(dates))
-        self.abandoned.replace_partitions(_not_cleared(carts, self._purchases_for(dates)), dates)
+        if self.purchases.exists:
+            purchases = purchases.unionByName(self._purchases_for(dates))
+        concurrently(
+            batch.sparkSession,
+            lambda: self.purchases.append(new_purchases),
+            lambda: self.abandoned.replace_partitions(_not_cleared(carts, purchases), dates),
+        )
 
     def result(self) -> DataFrame:
         return self.abandoned.read().select(COLUMNS)
@@ -84,5 +93,5 @@ def stream_abandoned_carts(
     """
     output_dir = output_dir or new_folder(spark, "stream_abandoned_carts")
     carts = AbandonedCarts(spark, output_dir)
-    consume_feed(spark, data_dir, "activity_log", carts.apply, output_dir, n_batches)
+    FeedStream(spark, data_dir, "activity_log", output_dir, n_batches, READS).consume(carts.apply)
     return carts.result()

@@ -10,18 +10,21 @@ from shopmill.operators.ranking import latest
 from shopmill.plans.accounts.changes import VERSION_ORDER, snapshot_versions, update_versions
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
 GROUP = ("country", "segment")
+READS = ("account_id", "op", *VERSION_ORDER, *GROUP)
+MAX_LOGGED_BATCHES = 32
 
 
 class AccountCounts:
-    """The table ``account_counts``, derived from the append-only table ``versions``.
+    """The table ``account_counts``, derived from the log in the table ``versions``.
 
     A version is logged only if it is newer than the account's last one, and together with the one
     that it ``replaces``. Each logged row thus moves one account between groups, and a batch writes
-    only as much as it changes, however many accounts there are.
+    only as much as it changes, however many accounts there are. From time to time the log is cut
+    back to one row per account, so that looking up last versions does not slow down with age.
     """
 
     def __init__(self, snapshot: DataFrame, output_dir: str) -> None:
@@ -42,10 +45,17 @@ class AccountCounts:
         is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaces.{c}" for c in VERSION_ORDER))
         self.versions.append(offered.join(current, "account_id", "left").where(is_newer))
         catch_up(self.counts, self.versions, self._deltas, "n_accounts")
+        if len(self.versions.folders) > MAX_LOGGED_BATCHES:
+            self._cut_back_log()
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _cut_back_log(self) -> None:
+        """Keep each account's last version. It replaces itself, so it moves nobody."""
+        last = latest(self.versions.read().drop("replaces"), ["account_id"], VERSION_ORDER)
+        self.versions.replace(last.withColumn("replaces", F.struct("*")))
+
     @staticmethod
     def _deltas(versions: DataFrame) -> DataFrame:
         joining = versions.where("is_live").select(*GROUP, F.lit(1).alias("n_accounts"))
@@ -65,5 +75,6 @@ def stream_account_counts(
     """
     output_dir = output_dir or new_folder(spark, "stream_account_counts")
     counts = AccountCounts(read_feed(spark, data_dir, "accounts"), output_dir)
-    consume_feed(spark, data_dir, "account_updates", counts.apply, output_dir, n_batches)
+    stream = FeedStream(spark, data_dir, "account_updates", output_dir, n_batches, READS)
+    stream.consume(counts.apply)
     return counts.result()

@@ -11,9 +11,10 @@ from shopmill.operators.merge import catch_up
 from shopmill.plans.traffic.events import of_type, usable_events
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
+READS = ("event_id", "received_ts", "event_ts", "event_type", "product_id")
 COUNTED_TYPES = {"n_views": "view", "n_carts": "cart", "n_purchases": "purchase"}
 
 
@@ -29,8 +30,7 @@ class CategoryActivity:
 
     def apply(self, batch: DataFrame) -> None:
         events = of_type(usable_events(batch, "event_ts"), *COUNTED_TYPES.values())
-        events = events.withColumn("event_date", F.to_date("event_ts"))
-        self.seen.admit(events, ["event_id", "event_date", "event_type", "product_id"])
+        self.seen.admit(events.withColumn("event_date", F.to_date("event_ts")).drop("event_ts"))
         catch_up(self.activity, self.seen, self._deltas, "n_events", list(COUNTED_TYPES))
 
     def result(self) -> DataFrame:
@@ -70,5 +70,6 @@ def stream_category_activity(
     output_dir = output_dir or new_folder(spark, "stream_category_activity")
     products = read_feed(spark, data_dir, "products")
     activity = CategoryActivity(products, read_feed(spark, data_dir, "categories"), output_dir)
-    consume_feed(spark, data_dir, "activity_log", activity.apply, output_dir, n_batches)
+    stream = FeedStream(spark, data_dir, "activity_log", output_dir, n_batches, READS)
+    stream.consume(activity.apply)
     return activity.result()

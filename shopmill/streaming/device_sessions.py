@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shopmill.operators.ledger import Ledger
 from shopmill.operators.merge import catch_up
 from shopmill.operators.sessions import merge_spans
-from shopmill.plans.traffic.events import SESSION_GAP, usable_events
+from shopmill.plans.traffic.events import SESSION_GAP
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
+READS = ("event_id", "received_ts", "event_ts", "device_id")
 COLUMNS = ["device_id", "start_ts", "end_ts", "n_events"]
 
 
@@ -28,8 +29,7 @@ class DeviceSessions:
         self.sessions = Table(spark, f"{output_dir}/sessions", partition_by="end_date")
 
     def apply(self, batch: DataFrame) -> None:
-        events = usable_events(batch, "device_id", "event_ts")
-        self.seen.admit(events, ["event_id", "device_id", "event_ts"])
+        self.seen.admit(batch.where(F.isnotnull("device_id") & F.isnotnull("event_ts")))
         catch_up(self.sessions, self.seen, self._deltas, "n_events")
 
     def result(self) -> DataFrame:
@@ -78,5 +78,6 @@ def stream_device_sessions(
     """
     output_dir = output_dir or new_folder(spark, "stream_device_sessions")
     sessions = DeviceSessions(spark, output_dir)
-    consume_feed(spark, data_dir, "activity_log", sessions.apply, output_dir, n_batches)
+    stream = FeedStream(spark, data_dir, "activity_log", output_dir, n_batches, READS)
+    stream.consume(sessions.apply)
     return sessions.result()

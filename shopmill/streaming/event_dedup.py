@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.operators.ledger import Ledger
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 
 
 class UniqueEvents:
@@ -33,5 +33,5 @@ def stream_event_dedup(
     """Land a stream that redelivers events in a table that holds each event exactly once."""
     output_dir = output_dir or new_folder(spark, "stream_event_dedup")
     events = UniqueEvents(spark, output_dir)
-    consume_feed(spark, data_dir, "activity_log", events.apply, output_dir, n_batches)
+    FeedStream(spark, data_dir, "activity_log", output_dir, n_batches).consume(events.apply)
     return events.result()

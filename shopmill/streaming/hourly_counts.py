@@ -10,9 +10,11 @@ from shopmill.operators.ledger import Ledger
 from shopmill.operators.merge import catch_up
 from shopmill.plans.traffic.events import usable_events
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.streams import DEFAULT_BATCHES, consume_feed
+from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
+READS = ("event_id", "received_ts", "event_ts", "event_type", "latency_ms")
+
 
 class HourlyCounts:
     """The table ``hourly_counts``. It stores the mean as a sum and a count, which can grow."""
@@ -23,7 +25,7 @@ class HourlyCounts:
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "event_ts").withColumn("hour_start", hour_start("event_ts"))
-        self.seen.admit(events, ["event_id", "hour_start", "event_type", "latency_ms"])
+        self.seen.admit(events.drop("event_ts"))
         catch_up(self.counts, self.seen, self._deltas, "n_events", ["n_measured", "total_ms"])
 
     def result(self) -> DataFrame:
@@ -56,5 +58,5 @@ def stream_hourly_counts(
     """
     output_dir = output_dir or new_folder(spark, "stream_hourly_counts")
     counts = HourlyCounts(spark, output_dir)
-    consume_feed(spark, data_dir, "activity_log", counts.apply, output_dir, n_batches)
+    FeedStream(spark, data_dir, "activity_log", output_dir, n_batches, READS).consume(counts.apply)
     return counts.result()

@@ -25,7 +25,9 @@ STRAINED_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, {"spark.log.level": "ERROR"})
+    # On so few rows, the JVM's optimising compiler costs more time than it saves.
+    quick_start = {"spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1"}
+    session = local_session(4, {"spark.log.level": "ERROR", **quick_start})
     yield session
     session.stop()
 

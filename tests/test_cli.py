@@ -31,3 +31,17 @@ def test_a_job_writes_its_own_tables_to_the_given_folder(supplied_dir, tmp_path,
     capsys.readouterr()
     main(["show", str(tmp_path / "history")])
     assert "valid_from" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_explains_itself(name, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", name, "--help"])
+    assert JOBS[name].__doc__.splitlines()[0] in capsys.readouterr().out
+
+
+def test_options_reach_the_job(spark, supplied_dir, tmp_path):
+    command = ["run", "arrival_lateness_profile", supplied_dir, str(tmp_path)]
+    main([*command, "--wait-minutes", "5", "90"])
+    result = Table(spark, str(tmp_path / "result")).read()
+    assert sorted(row.wait_minutes for row in result.collect()) == [5, 90]

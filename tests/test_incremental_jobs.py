@@ -23,6 +23,7 @@ MID_BATCH = {
     "stream_category_activity": 3,
     "stream_device_sessions": 3,
     "stream_event_dedup": 1,
+    "stream_feed_health": 1,
     "stream_hourly_counts": 3,
 }
 
@@ -76,6 +77,14 @@ def test_a_repeated_batch_lands_no_event_twice(spark, tmp_path, events):
     assert bag(landed.events.read().select(*SCHEMAS["activity_log"])) == bag(batch.distinct())
 
 
+def test_a_copy_is_recognised_months_and_batches_later(spark, tmp_path, batch_of):
+    january, march, june = ({"event_id": i, "received_ts": at(f"0{i}-30")} for i in (1, 3, 6))
+    landed = UniqueEvents(spark, str(tmp_path))
+    for rows in ([january], [march], [], [june, january], [march]):
+        landed.apply(batch_of("activity_log", *rows))
+    assert bag(landed.result().select("event_id")) == bag([(1,), (3,), (6,)])
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, events):
     sessions = DeviceSessions(spark, str(tmp_path))
     sessions.apply(events((1, at("03-01 23:20")), (2, at("03-02 00:20"))))
@@ -113,3 +122,15 @@ def test_counts_follow_an_account_through_a_move_and_a_delete(tmp_path, batch_of
     counts.apply(updates((2, "delete", at("03-02"))))
     counts.apply(move)
     assert counts.result().isEmpty()
+
+
+def test_cutting_back_the_log_of_versions_moves_nobody(tmp_path, batch_of, updates, monkeypatch):
+    monkeypatch.setattr("shopmill.streaming.account_counts.MAX_LOGGED_BATCHES", 1)
+    snapshot = batch_of("accounts", {"account_id": 1}, {"account_id": 2, "country": "DE"})
+    counts = AccountCounts(snapshot, str(tmp_path))
+    counts.apply(updates((2, "delete", at("03-02"))))
+    counts.apply(updates((1, "update", at("03-01"), "FR")))
+    assert bag(counts.result()) == bag([("DE", None, 1)])
+    counts.apply(updates((3, "insert", at("03-03"), "DE")))
+    assert bag(counts.result()) == bag([("DE", None, 2)])
+    assert counts.versions.read().count() == 2

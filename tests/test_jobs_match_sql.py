@@ -1,9 +1,12 @@
 """Every job that SQL can state returns the same columns, types and rows as that SQL in DuckDB."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopmill.jobs import JOBS, equivalent_sql
-from tests.support import assert_matches_sql, write_feeds
+from tests.support import assert_matches_sql, physical_plan, write_feeds
 
 each_exact_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
@@ -18,9 +21,28 @@ def empty_dir(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+def assert_scales(rows):
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Hold the plan of everything that a job writes to :func:`assert_scales`."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @each_exact_job
+@pytest.mark.usefixtures("checked_writes")
 def test_on_the_supplied_tables(spark, supplied_dir, job):
-    assert_matches_sql(job(spark, supplied_dir), job, supplied_dir)
+    result = job(spark, supplied_dir)
+    assert_scales(result)
+    assert_matches_sql(result, job, supplied_dir)
 
 
 @each_exact_job

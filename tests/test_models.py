@@ -1,6 +1,7 @@
 """The models: accuracy on held-out data, no leaks from the future, and awkward inputs."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 
 from shopmill.plans.models.buyer_clusters import buyer_clusters
+from shopmill.plans.models.demand import product_demand_forecast
 from shopmill.plans.models.recommendations import HISTORY_CUTOFF, product_recommendations
 from shopmill.plans.models.returns import TRAINING_CUTOFF, order_return_scores
 from shopmill.sources.tables import Table
@@ -165,3 +167,38 @@ def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, tmp_path, n
     assignments = result.select("recency_days", "cluster_number").distinct().collect()
     assert len(assignments) == n_points
     assert {number for _, number in assignments} == set(range(min(5, n_points)))
+
+
+def test_the_forecast_beats_repeating_the_last_week(spark, large_supplied_dir, tmp_path):
+    orders = feed_rows(large_supplied_dir, "shop_orders")
+    earlier = [order for order in orders if order["placed_ts"] and order["placed_ts"] < at("06-24")]
+    lines = feed_rows(large_supplied_dir, "order_lines")
+    history = write_feeds(tmp_path, shop_orders=earlier, order_lines=lines)
+    forecast = product_demand_forecast(spark, history).toPandas()
+    assert set(forecast.week_start) == {date(2024, 6, 24)}
+
+    with duckdb_over(large_supplied_dir) as connection:
+        held_out = connection.sql(
+            "SELECT product_id, sum(quantity) FROM (SELECT DISTINCT * FROM order_lines)"
+            " JOIN shop_orders USING (order_id)"
+            " WHERE quantity > 0 AND placed_ts::DATE BETWEEN '2024-06-24' AND '2024-06-30'"
+            " GROUP BY product_id"
+        ).fetchall()
+    sold = forecast.product_id.map(Counter(dict(held_out)))
+    error = (forecast.forecast_units - sold).abs().mean()
+    assert error <= 0.9 * (forecast.units_last_week - sold).abs().mean()
+
+
+@pytest.mark.parametrize("n_days", [3, 7, 24])
+def test_steady_sales_are_forecast_to_go_on(spark, tmp_path, n_days):
+    orders = [{"order_id": day, "placed_ts": at(f"01-{day + 1:02d}")} for day in range(n_days)]
+    lines = [
+        {"line_id": 10 * day + i, "order_id": day, "product_id": product, "quantity": quantity}
+        for day in range(n_days + 2)
+        for i, (product, quantity) in enumerate([(1, 2), (1, -1), (2, None), (None, 5)])
+    ]
+    undated = {"order_id": n_days}
+    data_dir = write_feeds(tmp_path, shop_orders=[*orders, undated], order_lines=lines * 2)
+    assert product_demand_forecast(spark, data_dir).collect() == [
+        (1, date(2024, 1, n_days + 1), 2 * min(n_days, 7), pytest.approx(14))
+    ]

@@ -93,6 +93,14 @@ def test_a_timeline_spreads_a_hot_key_and_stays_exact(skewed, keys):
     assert wrong.where(~F.col("n").eqNullSafe(earlier + (1 if keys else 0))).isEmpty()
 
 
+@pytest.mark.parametrize(("aggregate", "expected"), [(F.sum, "id"), (F.max, "least(id, 1)")])
+def test_a_timeline_counts_a_much_copied_row_once(skewed, aggregate, expected):
+    rows = skewed.select(F.lit(1).alias("key"), F.expr("key div 10").alias("id"))
+    counted = Timeline(rows, ["key"], ["id"]).before(rows, "n", aggregate, F.lit(1))
+    is_right = F.coalesce("n", F.lit(0)) == F.expr(expected)
+    assert counted.agg(F.count("*"), F.bool_and(is_right)).first() == (N_ROWS / 10, True)
+
+
 @pytest.mark.parametrize("aggregate", [F.sum, F.min])
 def test_a_timeline_equals_the_plain_window(strained_spark, aggregate):
     random = Random(0)

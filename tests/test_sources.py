@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,9 +10,9 @@ import pytest
 
 from shopmill.sources.feeds import SchemaMismatch, read_feed
 from shopmill.sources.scratch import discard, discarding_scratch, materialize, shared_root
-from shopmill.sources.streams import consume_feed
+from shopmill.sources.streams import FeedStream
 from shopmill.sources.tables import Table, publish
-from tests.support import arrow_feed, bag, write_feeds
+from tests.support import arrow_feed, bag, is_on_disk, write_feeds
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -39,10 +38,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
-def is_on_disk(rows):
-    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
-
-
 def test_a_block_discards_only_what_it_has_materialized(spark, tmp_path):
     earlier, feed = materialize(spark.range(3)), read_feed(spark, write_feeds(tmp_path), "region")
     with pytest.raises(InterruptedError), discarding_scratch():
@@ -127,7 +122,7 @@ def consumed_ids(spark, data_dir, output_dir):
     def note(batch):
         batches.append(sorted(row.event_id for row in batch.collect()))
 
-    consume_feed(spark, str(data_dir), "activity_log", note, str(output_dir), n_batches=3)
+    FeedStream(spark, str(data_dir), "activity_log", str(output_dir), n_batches=3).consume(note)
     return batches
 
 
@@ -150,3 +145,18 @@ def test_a_folder_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_pa
     arrive(3)
     assert consumed_ids(spark, tmp_path, tmp_path / "out") == [[3]]
     assert not (tmp_path / "out" / "landing").exists()
+
+
+def test_a_stream_holds_and_copies_only_the_columns_asked_for(spark, tmp_path):
+    data_dir = write_feeds(tmp_path / "in", activity_log=[{"event_id": 1, "url": "/p"}])
+    stream = FeedStream(spark, data_dir, "activity_log", str(tmp_path / "out"), columns=["url"])
+    (copy,) = (tmp_path / "out").rglob("*.parquet")
+    assert stream.rows.columns == pq.read_schema(copy).names == ["url"]
+
+
+def test_an_unfinished_copy_of_a_feed_is_not_streamed(spark, tmp_path):
+    data_dir = write_feeds(tmp_path / "in", activity_log=[{"event_id": i} for i in range(2)])
+    FeedStream(spark, data_dir, "activity_log", str(tmp_path / "out"))
+    (mark,) = (tmp_path / "out").rglob("_SUCCESS")
+    mark.unlink()
+    assert consumed_ids(spark, data_dir, tmp_path / "out") == [[0], [1]]

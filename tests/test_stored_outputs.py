@@ -11,7 +11,7 @@ from shopmill.plans.accounts.erasure import IncompleteErasure
 from shopmill.plans.orders.daily_revenue import DailyRevenue
 from shopmill.sources.feeds import SCHEMAS, SchemaMismatch
 from shopmill.sources.tables import Table
-from tests.support import arrow_feed, at, bag, write_feeds
+from tests.support import arrow_feed, at, bag, records, write_feeds
 
 
 class Workspace:
@@ -41,10 +41,6 @@ def workspace(spark, tmp_path):
     return Workspace(spark, tmp_path)
 
 
-def records(columns, *rows):
-    return [dict(zip(columns.split(), row)) for row in rows]
-
-
 def as_stored(name, rows):
     return bag(tuple(row.get(column) for column in SCHEMAS[name]) for row in rows)
 
