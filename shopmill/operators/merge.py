@@ -51,12 +51,12 @@ def catch_up(
     count: str,
     sums: Sequence[str] = (),
 ) -> None:
-    """:func:`accumulate` in ``totals`` the deltas of the rows that an append-only log has gained.
+    """:func:`accumulate` in ``totals`` the deltas of the rows that a log has gained.
 
     The totals record which version of the log they include. So if a job stops between writing the
     log and the totals, the next call makes up for it, and a repeated call adds nothing.
     """
-    new_rows = log.read_appended_since(totals.progress or 0)
+    new_rows = log.read_written_since(totals.progress or 0)
     accumulate(totals, deltas_of(new_rows), count, sums, progress=log.version)
 
 

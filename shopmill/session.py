@@ -40,6 +40,7 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # No checksum file beside each file that is written.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
     # A local disk lists hundreds of folders faster than Spark can schedule a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

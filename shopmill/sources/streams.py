@@ -12,6 +12,7 @@ from shopmill.sources.feeds import SCHEMAS, declared_schema, feed_path, read_fee
 from shopmill.sources.files import FileSystem
 from shopmill.sources.scratch import discarding_scratch
 
+INTERVAL_SETTING = "spark.shopmill.streamInterval"
 DEFAULT_BATCHES = 3
 # Bounds the work that a failed batch has to redo when a large backlog is caught up on.
 MAX_FILES_PER_BATCH = 10_000
@@ -24,7 +25,8 @@ class FeedStream:
     """The files of a feed that a job has not read yet, as the streaming DataFrame ``rows``.
 
     The checkpoint lies in the job's ``output_dir``, so each run resumes where the last one ended or
-    failed. A backlog of the whole feed is taken in about ``n_batches`` batches.
+    failed. A backlog of the whole feed is taken in about ``n_batches`` batches. The stream then
+    stops, unless the session's :data:`INTERVAL_SETTING` says how often to look for more files.
 
     Name the ``columns`` that the job needs: Spark cannot prune a scan by what is done to a batch.
 
@@ -44,15 +46,19 @@ class FeedStream:
         columns = list(columns or SCHEMAS[name])
         feed = read_feed(spark, data_dir, name).select(columns)
         source, n_files = feed_path(data_dir, name), len(feed.inputFiles())
-        if n_files < max(n_batches, 2):
-            source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
+        if interval := spark.conf.get(INTERVAL_SETTING, None):
+            self._trigger, files_per_batch = {"processingTime": interval}, MAX_FILES_PER_BATCH
+        else:
+            if n_files < max(n_batches, 2):
+                source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
+            self._trigger, files_per_batch = {"availableNow": True}, math.ceil(n_files / n_batches)
 
         # Progress is a list of the files read, which only has a meaning for one source folder.
         source_id = hashlib.sha256(source.encode()).hexdigest()[:16]
-        self.checkpoint = f"{output_dir}/checkpoints/{source_id}"
+        self._checkpoint = f"{output_dir}/checkpoints/{source_id}"
         self.rows = (
             spark.readStream.schema(declared_schema(name))
-            .option("maxFilesPerTrigger", min(math.ceil(n_files / n_batches), MAX_FILES_PER_BATCH))
+            .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
             .option("maxFileAge", ANY_FILE_AGE)
             .parquet(source)
             .select(columns)
@@ -61,7 +67,7 @@ class FeedStream:
     def consume(
         self, apply_batch: Callable[[DataFrame], None], derived: DataFrame | None = None
     ) -> None:
-        """Pass each batch of ``rows``, or what it changes in a ``derived`` stream; then stop.
+        """Pass each batch of ``rows``, or what it changes in a ``derived`` stream, to be stored.
 
         A batch that failed is passed again, so ``apply_batch`` must be safe to repeat.
         """
@@ -74,8 +80,8 @@ class FeedStream:
             (self.rows if derived is None else derived)
             .writeStream.outputMode("update")
             .foreachBatch(process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**self._trigger)
             .start()
         )
         try:

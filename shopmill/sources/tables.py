@@ -97,8 +97,8 @@ class Table:
         wanted = self.partitions if partitions is None else partitions
         return self._read([folder for folder in self.folders if folder.partition in wanted])
 
-    def read_appended_since(self, version: int) -> DataFrame:
-        """Read the rows that an append-only table has gained after the given version."""
+    def read_written_since(self, version: int) -> DataFrame:
+        """Read those of the current rows that were written after the given version."""
         return self._read([folder for folder in self.folders if folder.version > version])
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:

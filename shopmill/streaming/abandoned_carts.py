@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +36,20 @@ class AbandonedCarts:
         events = of_type(events, "cart", "purchase").select(*READS).distinct()
         # A purchase soon after midnight can clear a cart of the day before.
         reach = F.when(F.col("event_type") == "purchase", F.col("event_ts") - TIME_TO_BUY)
+        cart_dates = F.array_union(F.collect_set("event_date"), F.collect_set(F.to_date(reach)))
         events, measured = materialize_measuring(
             events.withColumn("event_date", F.to_date("event_ts")),
-            dates=F.array_union(F.collect_set("event_date"), F.collect_set(F.to_date(reach))),
+            dates=cart_dates.cast("array<string>"),
+            days_after=F.transform(cart_dates, lambda day: F.date_add(day, 1).cast("string")),
         )
-        dates = {day.isoformat() for day in measured["dates"]}
+        dates, days_after = set(measured["dates"]), set(measured["days_after"])
 
         carts = of_type(events, "cart").drop("event_type")
         purchases = new_purchases = of_type(events, "purchase").drop("event_type")
         if self.abandoned.exists:
             carts = carts.unionByName(self.abandoned.read(dates))
         if self.purchases.exists:
-            purchases = purchases.unionByName(self._purchases_for(dates))
+            purchases = purchases.unionByName(self.purchases.read(dates | days_after))
         concurrently(
             batch.sparkSession,
             lambda: self.purchases.append(new_purchases),
@@ -57,16 +59,6 @@ class AbandonedCarts:
     def result(self) -> DataFrame:
         return self.abandoned.read().select(COLUMNS)
 
-    def _purchases_for(self, cart_dates: set[str]) -> DataFrame:
-        """Read the purchases made on the given dates and on the day after each."""
-        wanted = {_day_number(day) + later for day in cart_dates for later in (0, 1)}
-        stored = self.purchases.partitions
-        return self.purchases.read({day for day in stored if _day_number(day) in wanted})
-
-
-def _day_number(day: str) -> int:
-    return date.fromisoformat(day).toordinal()
-
 
 def _not_cleared(carts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Keep the carts whose last purchase up to the deadline, if any, came before the cart."""

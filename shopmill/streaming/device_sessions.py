@@ -50,17 +50,15 @@ class DeviceSessions:
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """Read the stored sessions that lie within a gap of each device's range of new spans."""
-        reach = [
-            (F.min("start_ts") - SESSION_GAP).alias("reach_from"),
-            (F.max("end_ts") + SESSION_GAP).alias("reach_to"),
-        ]
-        earliest = spans.agg(*reach).first().reach_from if self.sessions.exists else None
-        if earliest is None:
+        if not self.sessions.exists:
             return spans.where(F.lit(False))
-        dates = {day for day in self.sessions.partitions if day >= earliest.date().isoformat()}
+        start, end = F.min("start_ts") - SESSION_GAP, F.max("end_ts") + SESSION_GAP
+        reach = spans.groupBy("device_id").agg(start.alias("reach_from"), end.alias("reach_to"))
+        (earliest,) = spans.agg(F.to_date(start).cast("string")).first()
+        dates = {day for day in self.sessions.partitions if earliest and day >= earliest}
         return (
             self.sessions.read(dates)
-            .join(spans.groupBy("device_id").agg(*reach), "device_id")
+            .join(reach, "device_id")
             .where("end_ts >= reach_from AND start_ts <= reach_to")
             .select(COLUMNS)
         )

@@ -1,5 +1,6 @@
 """Streams and other incremental jobs: neither batching nor restarts change their results."""
 
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -104,6 +105,14 @@ def test_a_purchase_clears_carts_whichever_arrives_first(spark, tmp_path, events
     assert bag(carts.result().select("event_id")) == bag([(2,)])
 
 
+@pytest.mark.parametrize("keeper", [AbandonedCarts, DeviceSessions])
+def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path, events, keeper):
+    kept = keeper(spark, str(tmp_path))
+    kept.apply(events((1, at("03-01"), "cart")))
+    kept.apply(events((2, datetime.min, "purchase"), (3, datetime.max, "cart")))
+    assert kept.result().count() == {AbandonedCarts: 2, DeviceSessions: 3}[keeper]
+
+
 def test_an_older_update_does_not_undo_a_delete(tmp_path, batch_of, updates):
     accounts = CurrentAccounts(batch_of("accounts", {"account_id": 1}), str(tmp_path))
     unknown = (3, "touch", at("03-03"), "IT")

@@ -10,7 +10,7 @@ import pytest
 
 from shopmill.sources.feeds import SchemaMismatch, read_feed
 from shopmill.sources.scratch import discard, discarding_scratch, materialize, shared_root
-from shopmill.sources.streams import FeedStream
+from shopmill.sources.streams import INTERVAL_SETTING, FeedStream
 from shopmill.sources.tables import Table, publish
 from tests.support import arrow_feed, bag, is_on_disk, write_feeds
 
@@ -160,3 +160,24 @@ def test_an_unfinished_copy_of_a_feed_is_not_streamed(spark, tmp_path):
     (mark,) = (tmp_path / "out").rglob("_SUCCESS")
     mark.unlink()
     assert consumed_ids(spark, data_dir, tmp_path / "out") == [[0], [1]]
+
+
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
+    folder, seen = tmp_path / "activity_log.parquet", []
+    folder.mkdir()
+
+    def arrive(i):
+        pq.write_table(arrow_feed("activity_log", [{"event_id": i}]), folder / f"{i}.parquet")
+
+    def note(batch):
+        seen.append(batch.first().event_id)
+        if len(seen) == 3:
+            raise InterruptedError("stopped by the test")
+        arrive(len(seen))
+
+    session = spark.newSession()
+    session.conf.set(INTERVAL_SETTING, "100 milliseconds")
+    arrive(0)
+    with pytest.raises(Exception, match="stopped by the test"):
+        FeedStream(session, str(tmp_path), "activity_log", str(tmp_path / "out")).consume(note)
+    assert seen == [0, 1, 2]
