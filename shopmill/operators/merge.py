@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.ranking import latest
-from shopmill.sources.scratch import cached
+from shopmill.sources.scratch import discard
 from shopmill.sources.tables import Table
 
 
@@ -68,7 +68,6 @@ def _merge(
     elif table.partition_by is None:
         table.replace(combine(table.read().unionByName(rows)), progress)
     else:
-        with cached(rows):
-            touched = table.partitions_of(rows)
-            merged = combine(table.read(touched).unionByName(rows))
-            table.replace_partitions(merged, touched, progress)
+        batch, touched = table.stage(rows)
+        table.replace_partitions(combine(table.read(touched).unionByName(batch)), touched, progress)
+        discard(batch)

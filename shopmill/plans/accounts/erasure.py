@@ -48,16 +48,16 @@ def deleted_account_erasure(
     )
     event_traces, order_traces = concurrently(
         spark,
-        lambda: materialize(_traces(events, deleted)),
-        lambda: materialize(_traces(orders, deleted)),
+        lambda: events.stage(_traces(events, deleted)),
+        lambda: orders.stage(_traces(orders, deleted)),
     )
 
     report = Table(spark, f"{output_dir}/report")
-    _record(report, deleted, {"events_removed": event_traces, "orders_blanked": order_traces})
+    _record(report, deleted, events_removed=event_traces.rows, orders_blanked=order_traces.rows)
     concurrently(
         spark,
-        lambda: _erase(events, deleted, event_traces, _without_events),
-        lambda: _erase(orders, deleted, order_traces, _with_blank_orders),
+        lambda: _erase(events, deleted, event_traces.partitions, _without_events),
+        lambda: _erase(orders, deleted, order_traces.partitions, _with_blank_orders),
     )
     return report.read()
 
@@ -83,7 +83,7 @@ def _traces(table: Table, deleted: DataFrame) -> DataFrame:
     return counts.join(deleted, "account_id").drop("deleted_ts")
 
 
-def _record(report: Table, deleted: DataFrame, traces: dict[str, DataFrame]) -> None:
+def _record(report: Table, deleted: DataFrame, **traces: DataFrame) -> None:
     """Commit the counts per deleted account, keeping those of rows that are already erased."""
     rows = deleted
     for name, found in traces.items():
@@ -107,11 +107,10 @@ def _with_blank_orders(orders: DataFrame, deleted: DataFrame) -> DataFrame:
 def _erase(
     table: Table,
     deleted: DataFrame,
-    traces: DataFrame,
+    affected: set[str | None],
     scrub: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the partitions that hold traces, verify the whole table, and drop replaced files."""
-    affected = table.partitions_of(traces)
+    """Rewrite the affected partitions, verify the whole table, and drop replaced files."""
     if affected:
         rows = table.read(affected)
         # Repeated rows must all stay. Their place in the file lets a salted join spread them.

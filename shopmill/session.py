@@ -56,3 +56,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     merged = {**COMMON_SETTINGS, **LOCAL_SETTINGS, **sizing, **(settings or {})}
     return SparkSession.builder.config(map=merged).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session that is like the given one but for some settings, on the same executors."""
+    derived = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        derived.conf.set(key, value)
+    return derived

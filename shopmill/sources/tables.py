@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmill.sources.files import FileSystem
+from shopmill.sources.scratch import materialize_measuring
 
 WRITE_COLUMN = "write"
 # What Spark calls the folder of rows whose partition value is null or empty.
@@ -43,6 +44,13 @@ class Folder(NamedTuple):
         return self.path.partition("/")[0]
 
 
+class Staged(NamedTuple):
+    """Materialized rows, with the partitions of a table that they belong in."""
+
+    rows: DataFrame
+    partitions: set[str | None]
+
+
 class Table:
     """A stored table as of the moment it was opened, plus the changes made through this object.
 
@@ -87,10 +95,11 @@ class Table:
         """The partitions that hold rows."""
         return {folder.partition for folder in self.folders}
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """Return the partitions that the given rows belong in."""
-        values = rows.select(self.partition_by).distinct()
-        return {value or None for (value,) in values.select(values[0].cast("string")).collect()}
+    def stage(self, rows: DataFrame) -> Staged:
+        """Materialize rows, and note in the same pass which partitions they belong in."""
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
+        stored, measured = materialize_measuring(rows, names=F.collect_set(name))
+        return Staged(stored, {name or None for name in measured["names"]})
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """Read the whole table, or only the given partitions."""

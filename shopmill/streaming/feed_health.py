@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from shopmill.functions.timestamps import hour_start, month_start
 from shopmill.operators.merge import upsert
 from shopmill.plans.traffic.cleaning import CLOCK_TOLERANCE
+from shopmill.session import derived_session
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
 READS = ("received_ts", "event_ts")
 LATE_AFTER = timedelta(hours=1)
+# Spark keeps a state store per shuffle partition, and a few are plenty for one row per hour.
+STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 
 def stream_feed_health(
@@ -28,12 +31,13 @@ def stream_feed_health(
     """Keep the volume and punctuality of the event feed per hour of arrival up to date.
 
     Every delivery counts, copies included, since the feed is what is measured. Keeps the table
-    ``feed_health``. The running totals are Spark's own streaming state: at one row per hour it
-    needs no watermark, and few shuffle partitions.
+    ``feed_health``. The running totals are Spark's own streaming state, which is small enough to
+    do without a watermark.
     """
     output_dir = output_dir or new_folder(spark, "stream_feed_health")
     health = Table(spark, f"{output_dir}/feed_health", partition_by="arrival_month")
-    stream = FeedStream(spark, data_dir, "activity_log", output_dir, n_batches, READS)
+    session = derived_session(spark, STATE_SETTINGS)
+    stream = FeedStream(session, data_dir, "activity_log", output_dir, n_batches, READS)
     # An hour's totals only grow, so the row with the most deliveries is the newest.
     store = partial(upsert, health, keys=["arrival_hour"], order=["n_deliveries"])
     stream.consume(store, _per_hour(stream.rows))

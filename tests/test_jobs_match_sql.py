@@ -1,6 +1,7 @@
 """Every job that SQL can state returns the same columns, types and rows as that SQL in DuckDB."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -25,29 +26,42 @@ def assert_scales(rows):
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
 
 
+def lose_executors(rows):
+    """Forget all shuffle outputs and cached blocks, unless steps are running side by side."""
+    if not threading.current_thread().name.startswith("ThreadPoolExecutor"):
+        context = rows.sparkSession._jsc
+        executor = context.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in context.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cached_id, True)
+
+
 @pytest.fixture
-def checked_writes(monkeypatch):
-    """Hold the plan of everything that a job writes to :func:`assert_scales`."""
+def run_watched(monkeypatch):
+    """Run a job, passing all that it is about to write, and then its result, to ``watch``."""
     write = DataFrameWriter.parquet
 
-    def check_and_write(writer, *arguments, **options):
-        assert_scales(writer._df)
-        write(writer, *arguments, **options)
+    def run(job, spark, data_dir, watch):
+        def watch_and_write(writer, *arguments, **options):
+            watch(writer._df)
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", watch_and_write)
+        result = job(spark, data_dir)
+        watch(result)
+        return result
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    return run
 
 
 @each_exact_job
-@pytest.mark.usefixtures("checked_writes")
-def test_on_the_supplied_tables(spark, supplied_dir, job):
-    result = job(spark, supplied_dir)
-    assert_scales(result)
-    assert_matches_sql(result, job, supplied_dir)
+def test_on_the_supplied_tables(spark, supplied_dir, run_watched, job):
+    assert_matches_sql(run_watched(job, spark, supplied_dir, assert_scales), job, supplied_dir)
 
 
 @each_exact_job
-def test_on_messy_rows_with_hot_keys_split(strained_spark, messy_dir, job):
-    assert_matches_sql(job(strained_spark, messy_dir), job, messy_dir)
+def test_on_messy_rows_with_hot_keys_split(strained_spark, messy_dir, run_watched, job):
+    assert_matches_sql(run_watched(job, strained_spark, messy_dir, lose_executors), job, messy_dir)
 
 
 @each_exact_job

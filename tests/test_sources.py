@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shopmill.session import derived_session
 from shopmill.sources.feeds import SchemaMismatch, read_feed
 from shopmill.sources.scratch import discard, discarding_scratch, materialize, shared_root
 from shopmill.sources.streams import INTERVAL_SETTING, FeedStream
@@ -33,6 +34,13 @@ def test_a_schema_mismatch_names_every_fault(spark, tmp_path):
     )
 
 
+def test_a_derived_session_inherits_settings_but_keeps_its_own_changes(spark):
+    parent = derived_session(spark, {"spark.shopmill.hotKeyRows": "7"})
+    child = derived_session(parent, {"spark.sql.shuffle.partitions": "1"})
+    assert child.conf.get("spark.shopmill.hotKeyRows") == "7"
+    assert parent.conf.get("spark.sql.shuffle.partitions") != "1"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
@@ -73,7 +81,7 @@ def test_partition_values_may_hold_any_character(spark, tmp_path):
     rows = spark.createDataFrame([(name, 1) for name in names], "name string, n int")
     table = Table(spark, str(tmp_path), partition_by="name")
     table.replace(rows)
-    assert table.partitions == table.partitions_of(rows) == set(names)
+    assert table.partitions == table.stage(rows).partitions == set(names)
     assert bag(table.read()) == bag(rows)
 
 
@@ -175,8 +183,7 @@ def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
             raise InterruptedError("stopped by the test")
         arrive(len(seen))
 
-    session = spark.newSession()
-    session.conf.set(INTERVAL_SETTING, "100 milliseconds")
+    session = derived_session(spark, {INTERVAL_SETTING: "100 milliseconds"})
     arrive(0)
     with pytest.raises(Exception, match="stopped by the test"):
         FeedStream(session, str(tmp_path), "activity_log", str(tmp_path / "out")).consume(note)
