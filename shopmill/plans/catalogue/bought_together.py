@@ -21,9 +21,11 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     sold = sales(read_feed(spark, data_dir, "order_lines"))
     items = materialize(sold.select("order_id", "product_id").toDF("basket", "item").distinct())
     n_baskets = items.select("basket").distinct().count()
-    support = materialize(items.groupBy("item").count())
+    # No pair is in more orders than either of its products, so rare products need not be paired.
+    support = materialize(items.groupBy("item").count().where(F.col("count") >= min_orders))
+    frequent = enrich(items, support, ["item"], "left_semi")
 
-    pairs = frequent_pairs(items, min_orders).toDF("product_a", "product_b", "n_both")
+    pairs = frequent_pairs(frequent, min_orders).toDF("product_a", "product_b", "n_both")
     for side in ("a", "b"):
         pairs = enrich(pairs, support.toDF(f"product_{side}", f"n_{side}"), [f"product_{side}"])
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))

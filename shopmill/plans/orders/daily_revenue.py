@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.money import total_amount
@@ -31,29 +31,52 @@ class DailyRevenue:
     def received_through(self) -> datetime | None:
         return self.table.progress and datetime.fromisoformat(self.table.progress)
 
-    def pending(self, orders: DataFrame) -> DataFrame:
-        """Keep the orders that arrived after those already added."""
+    def is_pending(self) -> Column:
+        """Whether an order arrived after those already added."""
         if self.received_through is None:
-            return orders
-        return orders.where(F.col("received_ts") > timestamp_literal(self.received_through))
+            return F.lit(True)
+        return F.col("received_ts") > timestamp_literal(self.received_through)
 
     def advance(self, orders: DataFrame, through: datetime) -> None:
         """Add the pending orders received up to ``through``, given with their ``net`` worth."""
         if self.received_through is not None and through <= self.received_through:
             return
-        additions = (
-            self.pending(orders)
-            .where(F.isnotnull("placed_ts") & (F.col("received_ts") <= timestamp_literal(through)))
-            .withColumn("order_date", F.to_date("placed_ts"))
-            .groupBy("order_date", "currency")
-            .agg(
-                F.count("*").alias("n_orders"),
-                F.count_if(F.to_date("received_ts") > F.col("order_date")).alias("n_late"),
-                total_amount("net").alias("revenue"),
-            )
-        )
+        is_due = self.is_pending() & (F.col("received_ts") <= timestamp_literal(through))
+        additions = _per_day(orders.where(is_due))
         accumulate(self.table, additions, "n_orders", ["n_late", "revenue"], through.isoformat())
 
+    def restate_short_dates(self, orders: DataFrame, lines: DataFrame) -> None:
+        """Redo the dates of orders that reached the feed only after their batch had been taken.
+
+        They are found by counting, which reads just two columns of the orders and no lines.
+        """
+        taken = orders.where(~self.is_pending() & F.isnotnull("placed_ts"))
+        taken = taken.withColumn("order_date", F.to_date("placed_ts"))
+        _, dates = self.table.stage(
+            taken.select("order_date", F.lit(1).alias("n"))
+            .union(self.table.read().select("order_date", -F.col("n_orders")))
+            .groupBy("order_date")
+            .agg(F.sum("n").alias("n_missing"))
+            .where(F.col("n_missing") > 0)
+        )
+        if dates:
+            redone = taken.where(F.col("order_date").cast("string").isin(dates))
+            redone = redone.join(order_values(lines), "order_id", "left")
+            self.table.replace_partitions(_per_day(redone), dates)
+
+
+def _per_day(orders: DataFrame) -> DataFrame:
+    return (
+        orders.where(F.isnotnull("placed_ts"))
+        .withColumn("order_date", F.to_date("placed_ts"))
+        .groupBy("order_date", "currency")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count_if(F.to_date("received_ts") > F.col("order_date")).alias("n_late"),
+            total_amount("net").alias("revenue"),
+        )
+    )
+
 
 def daily_revenue_refresh(
     spark: SparkSession,
@@ -65,23 +88,24 @@ def daily_revenue_refresh(
 
     Orders that have arrived since the last run are taken in ``n_batches`` equal spans of arrival
     time, and each batch rewrites only the dates on which its orders were placed. ``n_late`` counts
-    the orders that arrived on a later date.
+    the orders that arrived on a later date. Keeps and returns the table ``daily_revenue``.
     """
     revenue = DailyRevenue(spark, output_dir or new_folder(spark, "daily_revenue_refresh"))
-    orders = revenue.pending(read_feed(spark, data_dir, "shop_orders"))
-    first, last, least_id, greatest_id = orders.agg(
+    orders, lines = (read_feed(spark, data_dir, name) for name in ("shop_orders", "order_lines"))
+    if revenue.table.exists:
+        revenue.restate_short_dates(orders, lines)
+
+    pending = orders.where(revenue.is_pending())
+    first, last, least_id, greatest_id = pending.agg(
         F.min("received_ts"), F.max("received_ts"), F.min("order_id"), F.max("order_id")
     ).first()
     if last is None:
-        if revenue.table.exists:
-            return revenue.table.read()
         first = last = datetime.min
 
     # The range reaches the scan, which then skips the files that hold only lines of older orders.
-    may_be_pending = F.col("order_id").between(least_id, greatest_id)
-    values = order_values(read_feed(spark, data_dir, "order_lines").where(may_be_pending))
-    orders = orders.join(values, "order_id", "left")
-    orders = materialize(orders.select("placed_ts", "received_ts", "currency", "net"))
+    values = order_values(lines.where(F.col("order_id").between(least_id, greatest_id)))
+    pending = pending.join(values, "order_id", "left")
+    pending = materialize(pending.select("placed_ts", "received_ts", "currency", "net"))
     for batches_left in reversed(range(n_batches)):
-        revenue.advance(orders, through=last - (last - first) * batches_left / n_batches)
+        revenue.advance(pending, through=last - (last - first) * batches_left / n_batches)
     return revenue.table.read()

@@ -25,7 +25,7 @@ COMMON_SETTINGS = {
 
 # Start with room for data and for Spark's many classes, rather than growing by full collections.
 LOCAL_JVM_OPTIONS = (
-    "-Xms4g",
+    "-XX:InitialRAMPercentage=15",
     "-XX:MetaspaceSize=512m",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",

@@ -192,6 +192,22 @@ def test_a_late_order_restates_only_its_own_date(workspace):
     assert workspace.table("daily_revenue").version == table.version
 
 
+def test_an_order_that_shows_up_behind_the_last_batch_is_not_lost(workspace):
+    columns = "order_id placed_ts received_ts"
+    expired, kept, straggler = records(
+        columns,
+        (1, at("03-01"), at("03-01")),
+        (2, at("03-02"), at("03-02 10:00")),
+        (3, at("03-02"), at("03-02 10:00")),
+    )
+    lines = records("line_id order_id quantity unit_price", (1, 3, 2, Decimal(5)))
+    workspace.run("daily_revenue_refresh", shop_orders=[expired, kept], order_lines=lines)
+    workspace.run("daily_revenue_refresh", shop_orders=[kept, straggler], order_lines=lines)
+    assert workspace.rows("daily_revenue", "order_date", "n_orders", "revenue") == bag(
+        [(date(2024, 3, 1), 1, 0), (date(2024, 3, 2), 2, 10)]
+    )
+
+
 class TestErasure:
     # Made-up personal data. Account 1 is deleted, and account 2 was deleted but came back.
     events = records(
