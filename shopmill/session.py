@@ -60,7 +60,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Return a session that is like the given one but for some settings, on the same executors."""
-    derived = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+    # `newSession` would forget whatever has been set since the context started.
+    derived = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         derived.conf.set(key, value)
     return derived

@@ -12,7 +12,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(path).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
