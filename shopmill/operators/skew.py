@@ -85,6 +85,9 @@ def is_hot(keys: Sequence[str], hot: Sequence[HotKey]) -> Column:
 
 def mark_hot_keys(rows: DataFrame, keys: Sequence[str], hot: Sequence[HotKey]) -> DataFrame:
     """Add the column ``_hot``: the row's :class:`HotKey` as a struct, null for ordinary keys."""
+    if len(hot) == 1:
+        fields = [F.lit(n).cast("bigint").alias(name) for name, n in hot[0]._asdict().items()]
+        return rows.withColumn("_hot", F.when(is_hot(keys, hot), F.struct(*fields)))
     listed = rows.sparkSession.createDataFrame(pa.table({"_hot": [key._asdict() for key in hot]}))
     return rows.join(F.broadcast(listed), _fingerprint(keys) == F.col("_hot.fingerprint"), "left")
 

@@ -17,7 +17,7 @@ COMMON_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A class loader per stream would have all of that code compiled again.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording call sites costs several round trips to the JVM for every column expression.
+    # Recording call sites costs several calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Plans are rendered after every adaptive step, although no web page is there to show them.
     "spark.sql.ui.explainMode": "simple",

@@ -38,10 +38,14 @@ def lose_executors(rows):
 
 @pytest.fixture
 def run_watched(monkeypatch):
-    """Run a job, passing all that it is about to write, and then its result, to ``watch``."""
+    """Run a job, checking the plan of all that it writes or returns and calling ``hooks`` on it."""
     write = DataFrameWriter.parquet
 
-    def run(job, spark, data_dir, watch):
+    def run(job, spark, data_dir, *hooks):
+        def watch(rows):
+            for hook in (assert_scales, *hooks):
+                hook(rows)
+
         def watch_and_write(writer, *arguments, **options):
             watch(writer._df)
             write(writer, *arguments, **options)
@@ -56,7 +60,7 @@ def run_watched(monkeypatch):
 
 @each_exact_job
 def test_on_the_supplied_tables(spark, supplied_dir, run_watched, job):
-    assert_matches_sql(run_watched(job, spark, supplied_dir, assert_scales), job, supplied_dir)
+    assert_matches_sql(run_watched(job, spark, supplied_dir), job, supplied_dir)
 
 
 @each_exact_job
