@@ -22,6 +22,9 @@ class DeviceSessions:
 
     New events are merged with the stored sessions within their reach; earlier events are never read
     again. The sessions taken are subtracted from the table and the merged ones are added.
+
+    The few sessions that pass more than one midnight lie in the null folder. An event can therefore
+    touch only that folder and those around its own date, however wrong its device's clock is.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -40,10 +43,11 @@ class DeviceSessions:
         spans = events.select("device_id", "event_ts", "event_ts", one).toDF(*COLUMNS)
         taken = self._within_reach(spans)
         merged = merge_spans(spans.union(taken), "device_id", SESSION_GAP, {"n_events": F.sum})
+        end_date = F.when(F.datediff("end_ts", "start_ts") <= 1, F.to_date("end_ts"))
         return (
             merged.select(COLUMNS)
             .union(taken.withColumn("n_events", -F.col("n_events")))
-            .groupBy("device_id", "start_ts", "end_ts", F.to_date("end_ts").alias("end_date"))
+            .groupBy("device_id", "start_ts", "end_ts", end_date.alias("end_date"))
             .agg(F.sum("n_events").alias("n_events"))
             .where(F.col("n_events") != 0)
         )
@@ -54,16 +58,21 @@ class DeviceSessions:
             return spans.where(F.lit(False))
         start, end = F.min("start_ts") - SESSION_GAP, F.max("end_ts") + SESSION_GAP
         reach = spans.groupBy("device_id").agg(start.alias("reach_from"), end.alias("reach_to"))
-        (earliest,) = spans.agg(F.to_date(start).cast("string")).first()
-        dates = {day for day in self.sessions.partitions if earliest and day >= earliest}
         return (
-            self.sessions.read(dates)
+            self.sessions.read({None, *_end_dates_near(spans)})
             .join(reach, "device_id")
             .where("end_ts >= reach_from AND start_ts <= reach_to")
             .select(COLUMNS)
         )
 
 
+def _end_dates_near(events: DataFrame) -> set[str]:
+    """An event can join a session that ends the day before, or one that starts the day after."""
+    days = events.select(F.to_date("start_ts").alias("day")).distinct()
+    near = [F.date_add("day", offset).cast("string") for offset in (-1, 0, 1, 2)]
+    return {day for row in days.select(near).collect() for day in row}
+
+
 def stream_device_sessions(
     spark: SparkSession,
     data_dir: str,

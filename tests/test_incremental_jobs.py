@@ -1,6 +1,6 @@
 """Streams and other incremental jobs: neither batching nor restarts change their results."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -94,6 +94,26 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, events
     assert bag(sessions.result()) == bag([(1, at("03-01 23:20"), at("03-02 00:20"), 3)])
 
 
+@pytest.mark.parametrize("n_events", [1, 50, 300])
+def test_a_late_event_extends_a_session_of_any_length_backwards(spark, tmp_path, events, n_events):
+    times = [at("03-01 23:50") + i * timedelta(minutes=30) for i in range(n_events + 1)]
+    late, *in_time = enumerate(times)
+    sessions = DeviceSessions(spark, str(tmp_path))
+    sessions.apply(events(*in_time))
+    sessions.apply(events(late))
+    assert bag(sessions.result()) == bag([(1, times[0], times[-1], len(times))])
+
+
+def test_a_reset_clock_does_not_make_a_batch_read_all_later_sessions(spark, tmp_path, events):
+    sessions = DeviceSessions(spark, str(tmp_path))
+    sessions.apply(events((1, at("03-01"))))
+    # Corrupted on purpose, so that the next batch fails if it reads this date.
+    (stored,) = (tmp_path / "sessions").rglob("*.parquet")
+    stored.write_bytes(b"unreadable")
+    sessions.apply(events((2, datetime(1970, 1, 1))))
+    assert sessions.sessions.partitions == {"1970-01-01", "2024-03-01"}
+
+
 def test_a_purchase_clears_carts_whichever_arrives_first(spark, tmp_path, events):
     carts = AbandonedCarts(spark, str(tmp_path))
     early_carts = [(1, at("03-01 23:10"), "cart"), (2, at("03-01 23:09:59"), "cart")]
