@@ -23,12 +23,14 @@ class Ledger(Table):
 
     def admit(self, batch: DataFrame) -> None:
         """Append the rows not seen before. A repeated batch adds nothing."""
-        new_rows = batch.dropDuplicates([self.key])
+        # With the month in front, a sort that finds the copies also serves the partitioned write.
+        keys = ["received_month", self.key]
+        rows = batch.withColumn("received_month", month_start("received_ts")).dropDuplicates(keys)
         if self.exists:
-            new_rows = new_rows.join(self._keys_received_with(batch), self.key, "left_anti")
-        self.append(new_rows.withColumn("received_month", month_start("received_ts")))
+            rows = rows.join(self._received_with(batch).select(keys), keys, "left_anti")
+        self.append(rows)
 
-    def _keys_received_with(self, batch: DataFrame) -> DataFrame:
+    def _received_with(self, batch: DataFrame) -> DataFrame:
         received = F.col("received_ts")
         months, *ends = batch.agg(
             F.collect_set(month_start(received)), F.min(received), F.max(received)
@@ -37,4 +39,4 @@ class Ledger(Table):
         if months:
             # Each file comes from one batch, so its statistics let the scan skip most of them.
             known = known.where(received.between(*map(timestamp_literal, ends)))
-        return known.select(self.key)
+        return known

@@ -40,18 +40,21 @@ def activity_log_clean(
 
     fields = ["event_date", "event_type", "platform", "app_build"]
     return events.select("event_id", F.lit("ok").alias("outcome"), *fields).union(
-        _with_parsed_fields(rejected).select("event_id", "reason", *fields)
+        _with_parsed_fields(_dated(rejected)).select("event_id", "reason", *fields)
     )
 
 
 def _store_by_date(good: DataFrame, path: str) -> DataFrame:
-    """Drop copies and bring dates together in one shuffle, and parse only what remains."""
-    dated = good.withColumn("event_date", F.to_date("event_ts"))
+    """Drop copies and bring dates together in one shuffle and one sort; parse what remains."""
     table = Table(good.sparkSession, path, partition_by="event_date", rebalance=False)
-    table.replace(_with_parsed_fields(gather_once(dated, ["event_date"], "event_id")))
+    table.replace(_with_parsed_fields(gather_once(_dated(good), ["event_date"], "event_id")))
     return table.read()
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_ts"))
+
+
 def _fault() -> Column:
     """The first thing that is wrong with a raw event, or null."""
     return (
@@ -68,6 +71,5 @@ def _with_parsed_fields(events: DataFrame) -> DataFrame:
         "event_type": folded("event_type"),
         "platform": string_member(F.col("_props.platform")),
         "app_build": int_member(F.col("_props.app.build")),
-        "event_date": F.to_date("event_ts"),
     }
     return events.withColumn("_props", props).withColumns(fields).drop("_props")
