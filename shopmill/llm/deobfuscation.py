@@ -12,6 +12,7 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +47,14 @@ LEETSPEAK = {
     "*": "aeiou",
 }
 PUNCTUATION_AT_WORD_END = "!|*"
-SPACERS = " .-_*­​"
+SPACERS = " .-_*\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 # Costs are negative natural logarithms of probabilities.
 SUBSTITUTION_COST, SIGN_IN_WORD_COST, REPETITION_COST, SPACER_COST = 1.5, 1.5, 2.0, 1.0
 # Doubled letters and single spacers are everywhere. They are suspect only beside a cost like this.
 SURPRISE = 9.0
-IS_LETTER, IS_LEET, IS_CLOSING_MARK, IS_SPACER = 1, 2, 4, 8
+SYMBOL_BITS, IS_LEET, IS_CLOSING_MARK, IS_SPACER = 31, 32, 64, 128
+SEPARATOR, JOINED_BYTES = b"\0" * CONTEXT, 2**15
 CACHED_STRETCHES, LONGEST_CACHED_STRETCH = 2**16, 40
 
 
@@ -72,72 +74,58 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     return -np.log(probabilities).astype(np.float32).ravel()
 
 
-class Alphabet:
-    """Tells for all characters of a text at once what they are to the model and to the channel."""
-
-    def __init__(self) -> None:
-        self.symbols = np.fromiter(map(_symbol, map(chr, range(2**16))), np.uint8)
-        self._traits = np.where(self.symbols == GAP, 0, IS_LETTER).astype(np.uint8)
-        groups = {IS_LEET: LEETSPEAK, IS_CLOSING_MARK: PUNCTUATION_AT_WORD_END, IS_SPACER: SPACERS}
-        for trait, characters in groups.items():
-            self._traits[list(map(ord, characters))] |= trait
+def _symbol(character: str) -> int:
+    if not character.isalpha():
+        return GAP
+    base = unicodedata.normalize("NFD", character)[0]
+    return string.ascii_lowercase.find(base) + 1 or OTHER_LETTER
 
-    def survey(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the symbols, which look disguised, and which could be without looking so."""
-        codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 2**16 - 1)
-        traits = self._traits.take(codes)
-        is_letter, is_leet, is_spacer = (traits & t != 0 for t in (IS_LETTER, IS_LEET, IS_SPACER))
-        is_leet &= (traits & IS_CLOSING_MARK == 0) | _moved(is_letter, -1) | _moved(is_letter, -2)
-        in_word = is_letter | is_leet
 
-        beside_letter = _moved(is_letter, 1) | _moved(is_letter, -1)
-        is_mixed_in = is_leet & beside_letter
-        for _ in range(CONTEXT):
-            is_mixed_in |= is_leet & (_moved(is_mixed_in, 1) | _moved(is_mixed_in, -1))
+def _character_table() -> np.ndarray:
+    """Each code point's symbol and traits. The last entry stands for all that lie beyond."""
+    table = np.fromiter(map(_symbol, map(chr, range(2**16))), np.uint8)
+    groups = {IS_LEET: LEETSPEAK, IS_CLOSING_MARK: PUNCTUATION_AT_WORD_END, IS_SPACER: SPACERS}
+    for trait, characters in groups.items():
+        table[list(map(ord, characters))] |= trait
+    return table
 
-        in_word &= ~is_spacer
-        is_single = in_word & ~_moved(in_word, 1) & ~_moved(in_word, -1)
-        is_between = is_spacer & _moved(is_single, 1) & _moved(is_single, -1)
-        is_spacing = is_between & (_moved(is_between, 2) | _moved(is_between, -2))
-        is_spaced = is_leet & (_moved(is_spacing, 1) | _moved(is_spacing, -1))
 
-        is_doubled = is_letter & (codes == _moved(codes, 1))
-        is_stretched = is_doubled & (_moved(is_doubled, 1) | _moved(is_doubled, -1))
-        is_overt = is_mixed_in | is_spacing | is_spaced | is_stretched
-        divides_letters = is_spacer & _moved(is_letter, 1) & _moved(is_letter, -1)
-        return self.symbols.take(codes), is_overt, is_doubled | divides_letters
+CHARACTERS = _character_table()
 
 
 class Restorer:
     """Lower-cases texts and restores their disguised words. Make one per task."""
 
     def __init__(self, costs: np.ndarray) -> None:
-        self._alphabet, self._costs = Alphabet(), costs
+        self._costs, self._is_surprise = costs, costs > SURPRISE
         self._remembered = lru_cache(CACHED_STRETCHES)(self._cheapest_reading)
 
-    def __call__(self, data: bytes) -> str:
-        text = _padded(data)
-        symbols, is_suspect, is_possible = self._alphabet.survey(text)
+    def __call__(self, texts: list[bytes]) -> list[str]:
+        return [text for joined in _joined(texts) for text in self._restored(joined)]
+
+    def _restored(self, joined: str) -> list[str]:
+        symbols, is_suspect, is_possible = _inspected(joined)
         places, grams = _grams(symbols)
-        surprises = places[self._costs.take(grams) > SURPRISE]
+        surprises = places[self._is_surprise.take(grams)]
         for distance in range(CONTEXT):
             is_suspect[surprises - distance] |= is_possible[surprises - distance]
 
         # Suspects further apart than the model's context do not affect each other.
-        suspects, parts, done = np.flatnonzero(is_suspect), [], CONTEXT
-        firsts = suspects[np.diff(suspects, prepend=-len(text)) > CONTEXT].tolist()
-        lasts = suspects[np.diff(suspects, append=2 * len(text)) > CONTEXT].tolist()
+        suspects, parts, done = np.flatnonzero(is_suspect), [], 0
+        firsts = suspects[np.diff(suspects, prepend=-len(joined)) > CONTEXT].tolist()
+        lasts = suspects[np.diff(suspects, append=2 * len(joined)) > CONTEXT].tolist()
+        marks = is_suspect.tobytes()
         for first, last in zip(firsts, lasts):
             around = slice(first - CONTEXT, last + CONTEXT + 1)
             is_short = last - first < LONGEST_CACHED_STRETCH
             decode = self._remembered if is_short else self._cheapest_reading
-            parts += text[done:first], decode(text[around], is_suspect[around].tobytes())
+            parts += joined[done:first], decode(joined[around], marks[around])
             done = last + 1
-        return "".join([*parts, text[done:-CONTEXT]])
+        return "".join([*parts, joined[done:]]).split(SEPARATOR.decode())[1:-1]
 
     def _cheapest_reading(self, stretch: str, is_suspect: bytes) -> str:
         """Run the Viterbi algorithm; return the reading without the context on either side."""
-        costs, symbols = memoryview(self._costs), memoryview(self._alphabet.symbols)
+        costs, characters = memoryview(self._costs), memoryview(CHARACTERS)
         paths: dict[int, tuple[float, tuple | None]] = {GAP: (0.0, None)}
         for place, character in enumerate(stretch):
             readings = [(character, 0.0)]
@@ -145,7 +133,7 @@ class Restorer:
                 readings = _readings(character, stretch[place - 1])
             extended = {}
             for reading, channel_cost in readings:
-                symbol = symbols[min(ord(reading), 2**16 - 1)] if reading else None
+                symbol = characters[min(ord(reading), 2**16 - 1)] & SYMBOL_BITS if reading else None
                 for context, (cost, trail) in paths.items():
                     if symbol is not None and (symbol != GAP or context % N_SYMBOLS != GAP):
                         gram = context * N_SYMBOLS + symbol
@@ -171,15 +159,53 @@ def _readings(character: str, previous: str) -> list[tuple[str, float]]:
     return readings
 
 
+def _joined(texts: list[bytes]) -> Iterator[str]:
+    """Lower-case the texts and join short ones, each between separators, to work on them at once."""
+    ends = accumulate(map(len, texts))
+    for _, group in groupby(zip(ends, texts), lambda placed: placed[0] // JOINED_BYTES):
+        members = (text.replace(b"\0", b" ") for _, text in group)
+        yield SEPARATOR.join([b"", *members, b""]).decode(errors="replace").lower()
+
+
+def _inspected(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return a text's symbols, which look disguised, and which could be without looking so."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    traits = CHARACTERS.take(codes, mode="clip")
+    symbols = traits & SYMBOL_BITS
+    is_letter, is_leet, is_spacer = (traits & bits != 0 for bits in (SYMBOL_BITS, IS_LEET, IS_SPACER))
+    word_goes_on = _moved(is_letter, -1) | (_moved(is_leet, -1) & _moved(is_letter, -2))
+    is_leet &= (traits & IS_CLOSING_MARK == 0) | word_goes_on
+
+    is_mixed_in = is_leet & (_moved(is_letter, 1) | _moved(is_letter, -1))
+    for _ in range(CONTEXT):
+        is_mixed_in |= is_leet & (_moved(is_mixed_in, 1) | _moved(is_mixed_in, -1))
+
+    in_word = (is_letter | is_leet) & ~is_spacer
+    is_single = in_word & ~_moved(in_word, 1) & ~_moved(in_word, -1)
+    is_between = is_spacer & _moved(is_single, 1) & _moved(is_single, -1)
+    is_spacing = is_between & (_moved(is_between, 2) | _moved(is_between, -2))
+    is_spaced = is_leet & (_moved(is_spacing, 1) | _moved(is_spacing, -1))
+
+    is_doubled = is_letter & (codes == _moved(codes, 1))
+    is_stretched = is_doubled & (_moved(is_doubled, 1) | _moved(is_doubled, -1))
+    is_overt = is_mixed_in | is_spacing | is_spaced | is_stretched
+
+    # Only among the letters that the model tells apart does a surprise mean anything.
+    is_known = is_letter & (symbols != OTHER_LETTER)
+    divides_letters = is_spacer & _moved(is_known, 1) & _moved(is_known, -1)
+    return symbols, is_overt, (is_doubled & is_known) | divides_letters
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's 4-grams, except around disguises, which the model should not get used to."""
-    alphabet, counts = Alphabet(), np.zeros(N_CONTEXTS * N_SYMBOLS, np.int64)
+    counts = np.zeros(N_CONTEXTS * N_SYMBOLS, np.int64)
     for batch in batches:
-        symbols, is_overt, _ = alphabet.survey(_padded(b"\n\n".join(batch["text"].to_pylist())))
-        places, grams = _grams(symbols)
-        for _ in range(CONTEXT):
-            is_overt |= _moved(is_overt, 1)
-        counts += np.bincount(grams[~is_overt.take(places)], minlength=len(counts))
+        for joined in _joined(batch["text"].to_pylist()):
+            symbols, is_overt, _ = _inspected(joined)
+            places, grams = _grams(symbols)
+            for _ in range(CONTEXT):
+                is_overt |= _moved(is_overt, 1)
+            np.add.at(counts, grams[~is_overt.take(places)], 1)
     seen = np.flatnonzero(counts)
     yield pa.record_batch({"gram": seen, "n": counts[seen]})
 
@@ -193,18 +219,6 @@ def _grams(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, _moved(pairs, 2) * N_SYMBOLS**2 + pairs
 
 
-def _symbol(character: str) -> int:
-    if not character.isalpha():
-        return GAP
-    base = unicodedata.normalize("NFD", character)[0]
-    return string.ascii_lowercase.find(base) + 1 or OTHER_LETTER
-
-
-def _padded(data: bytes) -> str:
-    margin = "\n" * CONTEXT
-    return f"{margin}{data.decode(errors='replace').lower()}{margin}"
-
-
 def _moved(values: np.ndarray, distance: int) -> np.ndarray:
     """Move an array to the right, or left if negative, filling up with zeros."""
     moved = np.zeros(len(values), values.dtype)

@@ -10,9 +10,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -94,22 +95,37 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     bound_python_batches(docs.sparkSession)
     costs = docs.sparkSession.sparkContext.broadcast(model.character_costs)
     cues, base_rate = model.cues, model.base_rate
-    beginnings = {cue[:SHORTEST_STEM] for cue in cues}
-
-    def probability(text: str) -> float:
-        words = (word for word in set(LETTERS.findall(text)) if word[:SHORTEST_STEM] in beginnings)
-        found = sorted(_features(words) & cues.keys())
-        return 1 - math.prod((1 - cues[cue] for cue in found), start=1 - base_rate)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restore = Restorer(costs.value)
+        restore, cues_in = Restorer(costs.value), _cue_finder(cues)
         for texts in batches:
-            yield pa.array([probability(restore(text)) for text in texts.to_pylist()], pa.float64())
+            found = (sorted(cues_in(text)) for text in restore(texts.to_pylist()))
+            harmless = (math.prod(1 - cues[cue] for cue in own) for own in found)
+            yield pa.array([1 - (1 - base_rate) * chance for chance in harmless], pa.float64())
 
     return score(utf8())
 
 
+def _cue_finder(cues: Collection[str]) -> Callable[[str], set[str]]:
+    """Return a function that finds the cues in a text, in one pass for any number of them."""
+    automaton = ahocorasick.Automaton()
+    for letters in {cue.rstrip("*") for cue in cues}:
+        automaton.add_word(letters, letters)
+    automaton.make_automaton()
+
+    def cues_in(text: str) -> set[str]:
+        text = f" {text} "
+        words = {
+            LETTERS.match(text, end - len(letters) + 1)[0]
+            for end, letters in (automaton.iter(text) if cues else ())
+            if not LETTERS.match(text[end - len(letters)])
+        }
+        return {feature for feature in _features(words) if feature in cues}
+
+    return cues_in
+
+
 def _features(words: Iterable[str]) -> set[str]:
     """Each word, and each of its beginnings followed by a star."""
     words = list(words)
@@ -144,7 +160,7 @@ def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int)
     def restored_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restore = Restorer(shared_costs.value)
         for batch in batches:
-            words = [list(set(LETTERS.findall(restore(text)))) for text in batch.to_pylist()]
+            words = [list(set(LETTERS.findall(text))) for text in restore(batch.to_pylist())]
             yield pa.array(words, pa.list_(pa.string()))
 
     return texts.select("toxic", restored_words("text").alias("words"))
