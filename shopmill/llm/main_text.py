@@ -49,9 +49,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Return ``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``.
 
-    Branches whose importance is below the threshold are removed, but never the most important
-    text of a page. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by an empty line. Without ``use_declarations``, entropy alone decides.
+    Branches whose importance is below the threshold are removed, but never a page's declared
+    article or, failing that, its most important text. Character references are decoded, white space
+    in a block becomes one space, and blocks are joined by an empty line. Without
+    ``use_declarations``, entropy alone decides.
 
     Null or empty markup gives an empty text. Pages without a host form one site. Identical pages
     count once in the tree, and every row gets its result. Other columns are ignored.
@@ -126,7 +127,8 @@ def _kept_nodes(nodes: list[Row], threshold: float) -> list[bool]:
     n_chars = [node.n_chars * (node.weight > 0) for node in nodes]
     mass = [importance * n for importance, n in zip(own, n_chars)]
     main = max(range(len(nodes)), key=mass.__getitem__)
-    is_anchor = [node.is_article or (node.place == main and mass[main] > 0) for node in nodes]
+    is_anchor = [node.is_article for node in nodes]
+    is_anchor[main] |= mass[main] > 0 and not any(is_anchor)
     leads_to_anchor, branch = list(is_anchor), [0.0] * len(nodes)
     for place, parent, weight, _, n_styles, presentation, *_ in reversed(nodes):
         inner, share = mass[place] / (n_chars[place] or 1), ATTENUATION ** (n_styles - 1)

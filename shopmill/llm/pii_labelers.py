@@ -217,13 +217,16 @@ def labelers(proposer: Column, value: Column, before: Column, after: Column) ->
     is_valid = by_proposer(lambda each: each.is_valid and each.is_valid(value))
     is_listed = by_proposer(lambda each: each.listed and value.rlike(each.listed))
     is_glued = before.rlike(r"[\p{L}\p{N}]\z") | after.rlike(r"^[\p{L}\p{N}]")
+    is_placeholder = value.rlike(f"(?i){PLACEHOLDERS}")
+    # A cue stands before a placeholder as well, so there it says nothing.
+    is_announced = by_proposer(lambda each: announced_by(each.cues)) & ~is_placeholder
     return [
         Labeler("valid", 1, 0.9, is_valid),
         Labeler("invalid", -1, 0.98, ~is_valid),
         Labeler("glued", -1, 0.8, is_glued),
         Labeler("listed", 1, 0.8, is_listed),
         Labeler("unlisted", -1, 0.65, ~is_listed),
-        Labeler("placeholder", -1, 0.98, value.rlike(f"(?i){PLACEHOLDERS}")),
-        Labeler("announced", 1, 0.85, by_proposer(lambda each: announced_by(each.cues))),
+        Labeler("placeholder", -1, 0.98, is_placeholder),
+        Labeler("announced", 1, 0.85, is_announced),
         Labeler("other_number", -1, 0.9, announced_by(OTHER_NUMBERS)),
     ]

@@ -33,10 +33,9 @@ def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
-    is_compared = np.roll(text, 1) != text[previous - 1]
-    is_compared[-1] = True
-    compared = np.flatnonzero(is_compared)
+    compared = np.flatnonzero((np.roll(text, 1) != text[previous - 1])[:-1])
     ends = np.zeros_like(order)
+    ends[-1] = len(text) - 1
     ends[compared] = compared + _matching(text, compared, previous[compared], len(text) - compared)
     return np.maximum.accumulate(ends) - np.arange(len(text), dtype=order.dtype)
 
