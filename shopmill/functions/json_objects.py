@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "_shopmill_end_of_text"
+# Drawn afresh in every process, so that no text can bring the marker along.
+END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def json_object(text: Column, members: str) -> Column:

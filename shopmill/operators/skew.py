@@ -22,6 +22,7 @@ BROADCAST_BYTES_SETTING = "spark.shopmill.broadcastBytes"
 DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+HOT_SHARE_OF_PARTITION = 0.25
 # How many rows of a key that is just hot the sample is meant to catch.
 SAMPLED_ROWS_OF_HOT_KEY = 100
 # Several pieces per shuffle partition even out the collisions of hash partitioning.
@@ -58,14 +59,17 @@ def key_sample(rows: DataFrame) -> DataFrame:
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     """Find the hot keys in a :func:`key_sample`.
 
-    There is at most one per shuffle partition: any further key holds less than a partition's
-    fair share. Their pieces add up to at most five per partition, however large the input is.
+    A key is hot if it has many rows and would also fill a good part of a shuffle partition. There
+    is at most one per partition: any further key holds less than a partition's fair share. Their
+    pieces add up to at most five per partition, however large the input is.
     """
     spark = sample.sparkSession
     partitions = shuffle_partitions(spark)
     threshold = min(SAMPLED_ROWS_OF_HOT_KEY, hot_key_rows(spark))
-    counts = sample.groupBy(_fingerprint(keys)).count().where(F.col("count") > threshold)
-    heaviest = dict(counts.orderBy(F.desc("count")).take(partitions))
+    counts = sample.select(_fingerprint(keys).alias("key")).rollup("key").count()
+    counts = dict(counts.where(F.col("count") > threshold).sort(F.desc("count")).take(partitions + 1))
+    fair_share = counts.pop(None, 0) / partitions
+    heaviest = {key: n for key, n in counts.items() if n > HOT_SHARE_OF_PARTITION * fair_share}
     even_share = sum(heaviest.values()) / (PIECES_PER_PARTITION * partitions)
     piece = max(even_share, threshold / PIECES_OF_JUST_HOT_KEY)
     return [HotKey(key, n, math.ceil(n / piece)) for key, n in heaviest.items() if n > piece]
@@ -99,7 +103,7 @@ def lookup(
     how: str = "left",
     hot: Sequence[HotKey] | None = None,
 ) -> DataFrame:
-    """Join rows to a table of any size that has one row per key, salting the rows' hot keys.
+    """Join rows to a table of any size that has no hot key itself, salting the rows' hot keys.
 
     Finding the hot keys evaluates ``rows``. Where that is costly, pass ``hot`` from
     :func:`hot_keys` on the plain scan that they derive from. The salt is a hash of the whole row,

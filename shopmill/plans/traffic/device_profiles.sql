@@ -11,6 +11,7 @@ SELECT device_id, min(event_date) AS first_date, max(event_date) AS last_date,
        count(*) AS n_events,
        count(account_id) AS n_signed_in,
        count(*) FILTER (event_type IN ('cart', 'purchase')) AS n_shopping,
-       active_days >= 14 AND n_signed_in = 0 AND n_shopping = 0 AS is_crawler
+       n_signed_in = 0 AND n_shopping = 0
+           AND (active_days >= 14 AND n_events >= 100 OR peak_daily_events >= 500) AS is_crawler
 FROM used
 GROUP BY device_id

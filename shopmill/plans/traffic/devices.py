@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from shopmill.plans.traffic.events import read_events
 
 
-def device_profiles(spark: SparkSession, data_dir: str, crawler_days: int = 14) -> DataFrame:
+def device_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    crawler_days: int = 14,
+    crawler_events: int = 100,
+    crawler_peak: int = 500,
+) -> DataFrame:
     """Summarise each device's activity, and flag the likely crawlers that inflate traffic figures.
 
-    A device counts as a crawler if it came on ``crawler_days`` or more dates, yet was never signed
-    in and never carted or bought anything. Events without a time are left out.
+    A crawler was never signed in and never carted or bought anything. It is either persistent, with
+    ``crawler_events`` over ``crawler_days`` or more dates, or heavy, with ``crawler_peak`` events
+    on a single date. Events without a time are left out.
     """
     events = read_events(spark, data_dir, "device_id", "event_ts").select(
         "event_id",
@@ -22,6 +29,8 @@ def device_profiles(spark: SparkSession, data_dir: str, crawler_days: int = 14)
         F.col("event_type").isin("cart", "purchase").alias("is_shopping"),
     )
     only_looks = (F.col("n_signed_in") == 0) & (F.col("n_shopping") == 0)
+    is_persistent = (F.col("active_days") >= crawler_days) & (F.col("n_events") >= crawler_events)
+    is_heavy = F.col("peak_daily_events") >= crawler_peak
     return (
         events.distinct()
         .groupBy("device_id", "event_date")
@@ -38,5 +47,5 @@ def device_profiles(spark: SparkSession, data_dir: str, crawler_days: int = 14)
             F.max("n_events").alias("peak_daily_events"),
             *(F.sum(name).alias(name) for name in ("n_events", "n_signed_in", "n_shopping")),
         )
-        .withColumn("is_crawler", only_looks & (F.col("active_days") >= crawler_days))
+        .withColumn("is_crawler", only_looks & (is_persistent | is_heavy))
     )

@@ -109,3 +109,9 @@ def test_slots_have_the_same_width_on_both_sides_of_the_epoch(spark):
     moments = [epoch - width, epoch - timedelta(microseconds=1), epoch, epoch + width]
     slots = evaluate(spark, "timestamp_ntz", moments, lambda moment: slot_number(moment, width))
     assert [slot - slots[2] for slot in slots] == [-1, -1, 0, 1]
+
+
+def test_a_text_cannot_pass_for_one_object_by_imitating_an_end_marker(spark):
+    forged = '{"platform":"web"},{"_shopmill_end_of_text":true}'
+    found = evaluate(spark, "string", [forged, f"{forged}]"], lambda t: json_object(t, "platform string"))
+    assert found == [None, None]

@@ -46,6 +46,10 @@ def test_a_salted_join_equals_the_plain_join(strained_spark, how):
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+def test_many_equally_large_keys_are_not_hot(strained_spark):
+    assert hot_keys(strained_spark.range(40_000).selectExpr("id % 4000 AS key"), ["key"]) == []
+
+
 def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
     rows = spark.range(1)
     with pytest.raises(ValueError):
