@@ -6,18 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from shopmill.jobs import JOBS, Job
 from shopmill.session import cluster_session, local_session
+from shopmill.sources.outputs import publish, unused_folders
 from shopmill.sources.scratch import discarding_scratch
-from shopmill.sources.tables import Table, publish
+from shopmill.sources.tables import Table
 
-# How to read a job's option from the command line, by the type of its default.
+# How to read a job's option, by the type of its default. Only dates have none.
+DATE_OPTION = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTION_KINDS = {
+    date: DATE_OPTION,
+    type(None): DATE_OPTION,
     int: {"type": int, "metavar": "N"},
     str: {"metavar": "TEXT"},
     tuple: {"type": int, "nargs": "+", "metavar": "N"},
@@ -97,9 +101,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    Table(_session(arguments), arguments.table).read().show()
+    table = Table(_session(arguments), arguments.table)
+    (table.read() if table.exists else table.spark.read.parquet(table.path)).show()
 
 
 def _stale(arguments: argparse.Namespace) -> None:
-    for folder in Table(_session(arguments), arguments.table).stale_folders():
+    table = Table(_session(arguments), arguments.table)
+    for folder in table.stale_folders() + unused_folders(table.spark, table.path):
         print(folder)

@@ -2,41 +2,48 @@
 
 A watermark would lose late rows, and a streaming ``dropDuplicates`` without one keeps every id in
 executor state for good. A ledger keeps the ids in a stored table instead. A copy has its original's
-``received_ts``, so a batch is compared only with stored rows from its own span of arrival times.
+``received_ts``, so a batch is compared only with stored rows from its own hours of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.timestamps import month_start, timestamp_literal
+from shopmill.functions.timestamps import slot_number, timestamp_literal
+from shopmill.operators.ranges import within
 from shopmill.sources.tables import Table
 
+HOUR = timedelta(hours=1)
+
 
 class Ledger(Table):
-    """An append-only table with one row per ``key``, in folders by ``received_month``."""
+    """An append-only table with one row per ``key``, in folders by ``received_date``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        super().__init__(spark, path, partition_by="received_month", rebalance=False)
+        super().__init__(spark, path, partition_by="received_date")
         self.key = key
 
     def admit(self, batch: DataFrame) -> None:
         """Append the rows not seen before. A repeated batch adds nothing."""
-        # With the month in front, a sort that finds the copies also serves the partitioned write.
-        keys = ["received_month", self.key]
-        rows = batch.withColumn("received_month", month_start("received_ts")).dropDuplicates(keys)
+        rows = batch.withColumn("received_date", F.to_date("received_ts"))
+        rows = rows.dropDuplicates([self.key])
         if self.exists:
-            rows = rows.join(self._received_with(batch).select(keys), keys, "left_anti")
+            rows = rows.join(self.received_with(batch).select(self.key), self.key, "left_anti")
         self.append(rows)
 
-    def _received_with(self, batch: DataFrame) -> DataFrame:
+    def received_with(self, batch: DataFrame) -> DataFrame:
+        """Read the stored rows that arrived in the same hour as some row of the batch."""
         received = F.col("received_ts")
-        months, *ends = batch.agg(
-            F.collect_set(month_start(received)), F.min(received), F.max(received)
+        dates, hours = batch.agg(
+            F.collect_set(F.to_date(received).cast("string")),
+            F.collect_set(slot_number(received, HOUR)),
         ).first()
-        known = self.read({month.isoformat() for month in months})
-        if months:
-            # Each file comes from one batch, so its statistics let the scan skip most of them.
-            known = known.where(received.between(*map(timestamp_literal, ends)))
-        return known
+        spans = ((hour, hour + 1) for hour in hours)
+        return self.read(set(dates)).where(within("received_ts", spans, _hour_start))
+
+
+def _hour_start(number: int) -> Column:
+    return timestamp_literal(datetime.min) + F.lit(number * HOUR)

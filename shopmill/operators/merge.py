@@ -33,15 +33,15 @@ def accumulate(
     Deltas may be negative, and a row whose count falls to zero disappears. Adding is not
     repeatable, so ``progress`` is committed with the rows to tell the caller what has been added.
     """
+    _merge(table, deltas, lambda both: netted(both, count, sums), progress)
+
+
+def netted(deltas: DataFrame, count: str, sums: Sequence[str] = ()) -> DataFrame:
+    """Add up the rows that agree in all other columns, and drop those whose count comes to zero."""
     measures = [count, *sums]
     keys = [column for column in deltas.columns if column not in measures]
     totals = [F.sum(column).alias(column) for column in measures]
-    _merge(
-        table,
-        deltas,
-        lambda both: both.groupBy(keys).agg(*totals).where(F.col(count) != 0),
-        progress,
-    )
+    return deltas.groupBy(keys).agg(*totals).where(F.col(count) != 0)
 
 
 def catch_up(

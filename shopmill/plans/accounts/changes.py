@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.operators.ranking import latest
+
 KNOWN_OPS = ("insert", "update", "delete")
 # Of two versions of an account, the one greater in these columns is the newer.
 VERSION_ORDER = ["changed_ts", "update_id"]
@@ -14,11 +18,13 @@ def has_known_op() -> Column:
     return F.col("op").isin(*KNOWN_OPS)
 
 
-def update_versions(updates: DataFrame, *attributes: str) -> DataFrame:
+def update_versions(
+    updates: DataFrame, *attributes: str, keys: Sequence[str] = ("account_id",)
+) -> DataFrame:
     """Return the version that each valid update leaves; a delete leaves one that is not live."""
     is_live = F.col("op") != "delete"
     return updates.where(has_known_op()).select(
-        "account_id",
+        *keys,
         *VERSION_ORDER,
         is_live.alias("is_live"),
         *(F.when(is_live, F.col(name)).alias(name) for name in attributes),
@@ -34,3 +40,8 @@ def snapshot_versions(accounts: DataFrame, *attributes: str) -> DataFrame:
         F.lit(True).alias("is_live"),
         *attributes,
     )
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Keep the newest version of each account."""
+    return latest(versions, ["account_id"], VERSION_ORDER)

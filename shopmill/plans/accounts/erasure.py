@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.timestamps import month_start
-from shopmill.operators.ranking import latest
 from shopmill.operators.skew import enrich
-from shopmill.plans.accounts.changes import VERSION_ORDER, update_versions
+from shopmill.plans.accounts.changes import newest_versions, update_versions
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, new_folder
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 from shopmill.sources.tables import Table
 from shopmill.threads import concurrently
 
 PERSONAL_ORDER_COLUMNS = ("account_id", "ship_to", "note")
 
-logger = logging.getLogger(__name__)
-
 
 class IncompleteErasure(RuntimeError):
-    """A deleted account is still present in a table after it was erased."""
+    """Some files of a working copy still hold rows of deleted accounts."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__(f"These folders still hold rows of deleted accounts: {', '.join(folders)}")
+        self.folders = folders
 
 
+@discarding_scratch()
 def deleted_account_erasure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,54 +34,71 @@ def deleted_account_erasure(
 
     The first run stores working copies, the tables ``activity_log`` and ``shop_orders``; the input
     is never changed. In the copies, a deleted account's events are removed and its orders lose
-    their personal columns. Only months that hold such rows are rewritten, and the copies are
-    checked afterwards. Writes and returns the table ``report``.
+    their personal columns. Writes and returns the table ``report``.
+
+    The report is committed first and rows are scrubbed on their way into the copies. So a run can
+    be stopped anywhere and restarted, and no erased row is ever stored.
 
-    The report is committed before anything is erased, while the rows can still be counted, so a
-    run that is stopped at any point and restarted ends with the same tables and the same report.
+    For accounts deleted later, only the dates that hold their rows are rewritten. The job succeeds
+    only if no file of the copies holds a deleted account, and it never deletes an earlier run's
+    files. It then stops and names the replaced folders: remove those and run it again.
     """
     output_dir = output_dir or new_folder(spark, "deleted_account_erasure")
-    events, orders, deleted = concurrently(
-        spark,
-        lambda: _working_copy(spark, data_dir, "activity_log", output_dir),
-        lambda: _working_copy(spark, data_dir, "shop_orders", output_dir),
-        lambda: materialize(deleted_accounts(read_feed(spark, data_dir, "account_updates"))),
-    )
-    event_traces, order_traces = concurrently(
-        spark,
-        lambda: events.stage(_traces(events, deleted)),
-        lambda: orders.stage(_traces(orders, deleted)),
+    deleted = materialize(deleted_accounts(read_feed(spark, data_dir, "account_updates")))
+    copy_of = partial(_WorkingCopy, data_dir, output_dir, deleted)
+    events, orders = concurrently(
+        spark, lambda: copy_of("activity_log"), lambda: copy_of("shop_orders")
     )
 
     report = Table(spark, f"{output_dir}/report")
-    _record(report, deleted, events_removed=event_traces.rows, orders_blanked=order_traces.rows)
-    concurrently(
-        spark,
-        lambda: _erase(events, deleted, event_traces.partitions, _without_events),
-        lambda: _erase(orders, deleted, order_traces.partitions, _with_blank_orders),
+    _record(report, deleted, events_removed=events.traces, orders_blanked=orders.traces)
+    left_in_events, left_in_orders = concurrently(
+        spark, lambda: events.erase(_without_events), lambda: orders.erase(_with_blank_orders)
     )
+    if left_in_events or left_in_orders:
+        raise IncompleteErasure(left_in_events + left_in_orders)
     return report.read()
 
 
 def deleted_accounts(updates: DataFrame) -> DataFrame:
     """Return ``account_id`` and ``deleted_ts`` of the accounts whose last update is a delete."""
-    last = latest(update_versions(updates), ["account_id"], VERSION_ORDER).where(~F.col("is_live"))
+    last = newest_versions(update_versions(updates)).where(~F.col("is_live"))
     return last.select("account_id", F.col("changed_ts").alias("deleted_ts"))
 
 
-def _working_copy(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> Table:
-    """Open the copy, storing it first if need be. Feeds are in arrival order: no shuffle is due."""
-    table = Table(spark, f"{output_dir}/{name}", partition_by="received_month", rebalance=False)
-    if not table.exists:
-        rows = read_feed(spark, data_dir, name)
-        table.replace(rows.withColumn("received_month", month_start("received_ts")))
-    return table
+class _WorkingCopy:
+    """A feed's copy, stored or about to be, and its ``traces``: rows per deleted account and date."""
+
+    def __init__(self, data_dir: str, output_dir: str, deleted: DataFrame, name: str) -> None:
+        spark, self._deleted = deleted.sparkSession, deleted
+        # Feeds are in arrival order, so writing them by arrival date needs no shuffle.
+        self._table = Table(spark, f"{output_dir}/{name}", "received_date", rebalance=False)
+        self._rows = self._table.read() if self._table.exists else read_feed(spark, data_dir, name)
+        dated = self._of_deleted(self._rows, F.to_date("received_ts").alias("received_date"))
+        counts = dated.groupBy("account_id", "received_date").agg(F.count("*").alias("n"))
+        self.traces, self._affected = self._table.stage(counts)
 
+    def erase(self, scrub: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        """Store the rows scrubbed. Return the folders, used or not, that hold deleted accounts."""
+        table = self._table
+        if self._affected or not table.exists:
+            rows = table.read(self._affected) if table.exists else self._rows
+            scrubbed = scrub(_numbered(rows), self._deleted).select(rows.columns)
+            dated = scrubbed.withColumn("received_date", F.to_date("received_ts"))
+            table.replace_partitions(dated, self._affected)
+        reader = table.spark.read.schema("account_id bigint").option("recursiveFileLookup", True)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        left = self._of_deleted(reader.parquet(f"{table.path}/data"), folder)
+        return sorted(folder for (folder,) in left.select("folder").distinct().collect())
 
-def _traces(table: Table, deleted: DataFrame) -> DataFrame:
-    """Count the table's rows per deleted account and partition."""
-    counts = table.read().groupBy("account_id", table.partition_by).agg(F.count("*").alias("n"))
-    return counts.join(deleted, "account_id").drop("deleted_ts")
+    def _of_deleted(self, rows: DataFrame, detail: Column) -> DataFrame:
+        narrow = _numbered(rows).select("account_id", "_place", detail)
+        return enrich(narrow, self._deleted, ["account_id"], "left_semi")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Repeated rows all count. Their place in the file lets a salted join spread them."""
+    return rows.withColumn("_place", F.col("_metadata.row_index"))
 
 
 def _record(report: Table, deleted: DataFrame, **traces: DataFrame) -> None:
@@ -102,22 +120,3 @@ def _without_events(events: DataFrame, deleted: DataFrame) -> DataFrame:
 def _with_blank_orders(orders: DataFrame, deleted: DataFrame) -> DataFrame:
     kept = {name: F.when(F.isnull("deleted_ts"), F.col(name)) for name in PERSONAL_ORDER_COLUMNS}
     return enrich(orders, deleted, ["account_id"]).withColumns(kept)
-
-
-def _erase(
-    table: Table,
-    deleted: DataFrame,
-    affected: set[str | None],
-    scrub: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite the affected partitions, verify the whole table, and drop replaced files."""
-    if affected:
-        rows = table.read(affected)
-        # Repeated rows must all stay. Their place in the file lets a salted join spread them.
-        numbered = rows.withColumn("_place", F.col("_metadata.row_index"))
-        table.replace_partitions(scrub(numbered, deleted).select(rows.columns), affected)
-    if not _traces(table, deleted).isEmpty():
-        raise IncompleteErasure(f"{table.path} still holds rows of deleted accounts.")
-    table.discard_own_stale_folders()
-    for folder in table.stale_folders():
-        logger.warning("%s is from an earlier run and may hold erased rows: delete it.", folder)

@@ -9,12 +9,13 @@ from shopmill.operators.ranking import latest
 from shopmill.operators.timeline import Timeline
 from shopmill.plans.accounts.changes import snapshot_versions, update_versions
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import discarding_scratch, new_folder
 
 TRACKED = ("country", "segment")
 
 
+@discarding_scratch()
 def account_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the history of each account's country and segment as periods of validity.
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.ledger import Ledger
-from shopmill.operators.merge import upsert
 from shopmill.plans.accounts.changes import (
-    VERSION_ORDER,
     has_known_op,
+    newest_versions,
     snapshot_versions,
     update_versions,
 )
@@ -22,12 +19,13 @@ from shopmill.sources.tables import Table
 from shopmill.threads import concurrently
 
 ATTRIBUTES = ("email", "country", "segment")
-ACCOUNTS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 8
 
 
 class CurrentAccounts:
-    """The table ``accounts``, in buckets by account, and the table ``quarantine``.
+    """The table ``accounts``, in which each account's newest row holds, and ``quarantine``.
+
+    A batch appends one row per account that it changes, however many accounts there are. Older rows
+    are dropped when the table is compacted, every two dozen batches.
 
     Deleted accounts stay in the table as rows that are not live and hold no personal data. That is
     what stops an older update from bringing an account back when it arrives after the delete.
@@ -35,30 +33,25 @@ class CurrentAccounts:
 
     def __init__(self, snapshot: DataFrame, output_dir: str) -> None:
         spark = snapshot.sparkSession
-        self.accounts = Table(spark, f"{output_dir}/accounts", partition_by="bucket")
+        self.accounts = Table(spark, f"{output_dir}/accounts")
         self.quarantine = Ledger(spark, f"{output_dir}/quarantine", "update_id")
         if not self.accounts.exists:
-            n_buckets = max(MIN_BUCKETS, math.ceil(snapshot.count() / ACCOUNTS_PER_BUCKET))
-            versions = _in_buckets(snapshot_versions(snapshot, *ATTRIBUTES), n_buckets)
-            self.accounts.replace(versions, progress={"n_buckets": n_buckets})
+            self.accounts.append(snapshot_versions(snapshot, *ATTRIBUTES))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates. Batches may overlap, repeat and come in any order."""
         unknown = updates.where(~has_known_op()).withColumn("reason", F.lit("unknown_op"))
-        versions = update_versions(updates, *ATTRIBUTES)
-        versions = _in_buckets(versions, self.accounts.progress["n_buckets"])
         concurrently(
             updates.sparkSession,
-            lambda: upsert(self.accounts, versions, ["account_id"], VERSION_ORDER),
+            lambda: self.accounts.append(newest_versions(update_versions(updates, *ATTRIBUTES))),
             lambda: self.quarantine.admit(unknown),
         )
+        self.accounts.compact(newest_versions)
+        self.quarantine.compact()
 
     def result(self) -> DataFrame:
-        return self.accounts.read().where("is_live").select("account_id", *ATTRIBUTES, "changed_ts")
-
-
-def _in_buckets(versions: DataFrame, n_buckets: int) -> DataFrame:
-    return versions.withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(n_buckets)))
+        live = newest_versions(self.accounts.read()).where("is_live")
+        return live.select("account_id", *ATTRIBUTES, "changed_ts")
 
 
 def account_upsert(

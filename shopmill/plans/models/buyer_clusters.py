@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, materialize_measuring, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import (
+    discarding_scratch,
+    materialize,
+    materialize_measuring,
+    new_folder,
+)
 
 HABITS = ("n_orders", "recency_days", "span_days")
 MAX_STARTS = 20
 
 
+@discarding_scratch()
 def buyer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
 ) -> DataFrame:

@@ -2,58 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.plans.catalogue.units import daily_units
-from shopmill.sources.scratch import materialize_measuring, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.feeds import read_feed
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 
 # What a week may count relative to the one after it. With 0, the forecast repeats the last week.
-DECAYS = (0.0, 0.5, 0.7, 0.8, 0.9, 0.95)
+DECAYS = (0.0, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0)
+HELD_OUT_WEEKS = 4
 
 
+@discarding_scratch()
 def product_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Forecast each sold product's units in the seven days after the shop's latest sale.
+    """Forecast each sold product's units in the seven days after a date.
+
+    That date, ``as_of``, is by default the last on which an order arrived, since order dates can
+    be wrong. Sales dated after it, or before the first arrival, go to the table ``ignored_sales``.
 
     The forecast is a mean of past weeks, quiet ones included, in which older weeks count less. How
-    much less is chosen by forecasting the last week from those before it. Writes and returns the
-    table ``forecast``, and writes the table ``evaluation``, with the error of every choice.
+    much less is chosen by forecasting each of the last four weeks from those before it. Writes and
+    returns the table ``forecast``. The table ``evaluation`` has the root mean squared error of
+    every choice, beside those of repeating the last week and of forecasting zero.
     """
     output_dir = output_dir or new_folder(spark, "product_demand_forecast")
-    day = F.unix_date("sale_date")
-    daily, measured = materialize_measuring(
-        daily_units(spark, data_dir), last=F.max(day), n_days=F.max(day) - F.min(day) + 1
-    )
-    last, n_days = F.lit(measured["last"]), measured["n_days"] or 0
-    by_product = daily.withColumn("weeks_ago", F.floor((last - day) / 7)).groupBy("product_id")
-    last_week = F.sum(F.when(F.col("weeks_ago") == 0, F.col("quantity")).otherwise(0))
-
-    trials = [
-        F.struct(
-            F.lit(decay).alias("decay"),
-            F.abs(_weekly_mean(decay, n_days, weeks_held_out=1) - last_week).alias("error"),
-        )
-        for decay in DECAYS
-    ]
-    evaluation = publish(
-        by_product.agg(F.array(trials).alias("trials"))
-        .select(F.inline("trials"))
-        .groupBy("decay")
-        .agg(F.avg("error").alias("mean_absolute_error")),
-        f"{output_dir}/evaluation",
-    )
-    best = evaluation.orderBy("mean_absolute_error", "decay").first()
+    arrival = F.to_date("received_ts")
+    orders = read_feed(spark, data_dir, "shop_orders")
+    first, last = orders.agg(F.min(arrival), F.max(arrival)).first()
+    as_of = as_of or last or date.min
+    n_days = (as_of - (first or as_of)).days + 1
+
+    daily, days_ago = materialize(daily_units(spark, data_dir)), F.datediff(F.lit(as_of), "sale_date")
+    is_history = days_ago.between(0, n_days - 1)
+    publish(daily.where(~is_history), f"{output_dir}/ignored_sales")
+    history = daily.where(is_history).withColumn("weeks_ago", F.floor(days_ago / 7))
+    by_product = history.groupBy("product_id")
+
+    evaluation = publish(_errors(by_product, n_days), f"{output_dir}/evaluation")
+    best = evaluation.orderBy(F.round("error", 9), F.desc("decay")).first()
     forecast = by_product.agg(
-        F.date_from_unix_date(last + 1).alias("week_start"),
-        last_week.alias("units_last_week"),
+        F.date_add(F.lit(as_of), 1).alias("week_start"),
+        _units(weeks_ago=0).alias("units_last_week"),
         _weekly_mean(best.decay if best else 0.0, n_days).alias("forecast_units"),
     )
     return publish(forecast, f"{output_dir}/forecast")
 
 
+def _errors(by_product: GroupedData, n_days: int) -> DataFrame:
+    """Return each decay's error on the held-out weeks, and those of the two plain forecasts."""
+    weeks = range(max(1, min(HELD_OUT_WEEKS, n_days // 7 - 1)))
+
+    def squared_error(decay: float | None) -> Column:
+        forecasts = (0 if decay is None else _weekly_mean(decay, n_days, w + 1) for w in weeks)
+        return sum((_units(w) - forecast) ** 2 for w, forecast in zip(weeks, forecasts)) / len(weeks)
+
+    trials = [F.struct(F.lit(d).alias("decay"), squared_error(d).alias("error")) for d in DECAYS]
+    plain = {"last_week_error": squared_error(0.0), "zero_error": squared_error(None)}
+    return (
+        by_product.agg(F.array(trials).alias("trials"), *(e.alias(k) for k, e in plain.items()))
+        .select(F.inline("trials"), *plain)
+        .groupBy("decay")
+        .agg(*(F.sqrt(F.avg(name)).alias(name) for name in ("error", *plain)))
+    )
+
+
+def _units(weeks_ago: int) -> Column:
+    """Aggregate: the units of one week."""
+    return F.sum(F.when(F.col("weeks_ago") == weeks_ago, F.col("quantity")).otherwise(0))
+
+
 def _weekly_mean(decay: float, n_days: int, weeks_held_out: int = 0) -> Column:
     """Aggregate: units per week over a history of ``n_days``, whose oldest week may be short."""
     days_left = range(n_days - 7 * weeks_held_out, 0, -7)

@@ -19,18 +19,22 @@ from shopmill.operators.stacking import stacked
 from shopmill.operators.timeline import Timeline
 from shopmill.plans.orders.lines import sales_of_orders
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, materialize_measuring, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import (
+    discarding_scratch,
+    materialize,
+    materialize_measuring,
+    new_folder,
+)
 from shopmill.threads import concurrently
 
 HISTORY_CUTOFF = datetime(2024, 5, 1)
 PAIR = ["account_id", "product_id"]
-# The confidences of a product's rules sum to less than 1, so it has fewer than 100 rules.
-MIN_CONFIDENCE = 0.01
 # Added to every rule's denominator, so that a single chance sighting is not taken for certainty.
 PRIOR_SIGHTINGS = 5
 
 
+@discarding_scratch()
 def product_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +70,7 @@ def product_recommendations(
 
 
 def learn_rules(purchases: DataFrame) -> DataFrame:
-    """Return each ``product_id`` with its ``rules``: the products it suggests, and how strongly."""
+    """Return every rule: a ``product_id``, a product that it ``suggests``, and a ``score``."""
     neighbours = F.array(
         F.struct("product_id", F.col("previous.product_id").alias("suggests")),
         F.struct("previous.product_id", F.col("product_id").alias("suggests")),
@@ -80,15 +84,9 @@ def learn_rules(purchases: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     totals = sightings.groupBy("product_id").agg(F.sum("n").alias("total"))
-    return (
-        enrich(sightings, totals, ["product_id"])
-        .withColumn("confidence", F.col("n") / (F.col("total") + PRIOR_SIGHTINGS))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        # Whole numbers add up to the same score in any order, which keeps rankings repeatable.
-        .withColumn("score", F.floor(F.col("confidence") * 1e6))
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("suggests", "score")).alias("rules"))
-    )
+    # Whole numbers add up to the same score in any order, which keeps rankings repeatable.
+    score = F.ceil(F.col("n") / (F.col("total") + PRIOR_SIGHTINGS) * 1e9).alias("score")
+    return enrich(sightings, totals, ["product_id"]).select("product_id", "suggests", score)
 
 
 def _best_sellers_not_owned(owned: DataFrame, n_slots: int) -> DataFrame:
@@ -115,10 +113,8 @@ def _best_sellers_not_owned(owned: DataFrame, n_slots: int) -> DataFrame:
 def _recommend(
     owned: DataFrame, rules: DataFrame, best_sellers: DataFrame, n_slots: int
 ) -> DataFrame:
-    suggested = (
-        enrich(owned, rules, ["product_id"], "inner")
-        .select("account_id", F.inline("rules"))
-        .withColumnRenamed("suggests", "product_id")
+    suggested = enrich(owned, rules, ["product_id"], "inner").select(
+        "account_id", F.col("suggests").alias("product_id"), "score"
     )
     candidates = (
         stacked(suggested, best_sellers, owned.withColumn("is_owned", F.lit(True)))

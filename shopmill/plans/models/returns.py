@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shopmill.functions.timestamps import timestamp_literal
 from shopmill.operators.skew import enrich
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 
 TRAINING_CUTOFF = datetime(2024, 5, 1)
 ORDER_FEATURES = ["channel", "is_guest", "has_lines", "log_lines", "top_discount"]
@@ -25,6 +25,7 @@ ORDER_FEATURES = ["channel", "is_guest", "has_lines", "log_lines", "top_discount
 CATEGORY_SLOTS = 2**14
 
 
+@discarding_scratch()
 def order_return_scores(
     spark: SparkSession,
     data_dir: str,
@@ -113,10 +114,11 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
 def _evaluation(scores: DataFrame) -> DataFrame:
     """Return the exact area under the ROC curve, which is null unless both classes occur."""
     labelled = scores.where(F.isnotnull("label"))
-    summary = labelled.agg(
-        F.count("*").alias("n_labelled"), F.count_if(F.col("label") == 1).alias("n_returned")
-    )
-    n_labelled, n_returned = summary.first()
+    n_labelled, n_returned = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_probability", numBins=0)
     area = evaluator.evaluate(labelled) if 0 < n_returned < n_labelled else None
-    return summary.withColumn("area_under_roc", F.lit(area).cast("double"))
+    return scores.sparkSession.range(1, numPartitions=1).select(
+        F.lit(n_labelled).cast("bigint").alias("n_labelled"),
+        F.lit(n_returned).cast("bigint").alias("n_returned"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+    )

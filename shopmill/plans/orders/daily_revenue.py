@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shopmill.functions.money import total_amount
 from shopmill.functions.timestamps import timestamp_literal
 from shopmill.operators.merge import accumulate
+from shopmill.operators.ranges import near_ids
 from shopmill.plans.orders.lines import order_values
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, new_folder
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES
 from shopmill.sources.tables import Table
 
@@ -61,8 +62,14 @@ class DailyRevenue:
         )
         if dates:
             redone = taken.where(F.col("order_date").cast("string").isin(dates))
-            redone = redone.join(order_values(lines), "order_id", "left")
-            self.table.replace_partitions(_per_day(redone), dates)
+            self.table.replace_partitions(_per_day(with_net(redone, lines)), dates)
+
+
+def with_net(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give some orders their ``net`` worth. Lines of all others are skipped before any sum."""
+    orders = materialize(orders.select("order_id", "placed_ts", "received_ts", "currency"))
+    own_lines = lines.where(near_ids(orders, "order_id")).join(orders, "order_id", "left_semi")
+    return orders.join(order_values(own_lines), "order_id", "left")
 
 
 def _per_day(orders: DataFrame) -> DataFrame:
@@ -78,6 +85,7 @@ def _per_day(orders: DataFrame) -> DataFrame:
     )
 
 
+@discarding_scratch()
 def daily_revenue_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -96,16 +104,10 @@ def daily_revenue_refresh(
         revenue.restate_short_dates(orders, lines)
 
     pending = orders.where(revenue.is_pending())
-    first, last, least_id, greatest_id = pending.agg(
-        F.min("received_ts"), F.max("received_ts"), F.min("order_id"), F.max("order_id")
-    ).first()
+    first, last = pending.agg(F.min("received_ts"), F.max("received_ts")).first()
     if last is None:
         first = last = datetime.min
-
-    # The range reaches the scan, which then skips the files that hold only lines of older orders.
-    values = order_values(lines.where(F.col("order_id").between(least_id, greatest_id)))
-    pending = pending.join(values, "order_id", "left")
-    pending = materialize(pending.select("placed_ts", "received_ts", "currency", "net"))
+    pending = materialize(with_net(pending, lines))
     for batches_left in reversed(range(n_batches)):
         revenue.advance(pending, through=last - (last - first) * batches_left / n_batches)
     return revenue.table.read()

@@ -11,11 +11,12 @@ from shopmill.operators.skew import enrich
 from shopmill.operators.temporal_joins import asof_join
 from shopmill.plans.orders.lines import is_priced, order_values
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 from shopmill.threads import concurrently
 
 
+@discarding_scratch()
 def order_totals_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

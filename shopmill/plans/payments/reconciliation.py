@@ -11,8 +11,8 @@ from shopmill.operators.stacking import stacked
 from shopmill.plans.orders.lines import order_values
 from shopmill.plans.payments.settlements import parse_lines
 from shopmill.sources.feeds import read_feed
+from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import publish
 
 
 def payment_reconciliation(

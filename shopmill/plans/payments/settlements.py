@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.skew import lookup
 from shopmill.sources.feeds import read_feed
-from shopmill.sources.scratch import materialize, new_folder
-from shopmill.sources.tables import publish
+from shopmill.sources.outputs import publish
+from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
 from shopmill.threads import concurrently
 
 FIELDS = ("txn_ref", "payment_ref", "settled_on", "amount", "memo")
@@ -50,6 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@discarding_scratch()
 def settlement_file_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,7 +58,7 @@ def settlement_file_load(
 
     Of the valid lines about one transaction, the one sent last is ``loaded`` and the others are
     ``superseded``. Writes the table ``settlements``, in folders by ``settled_month``, and the table
-    ``quarantine``; header lines go to neither. Returns the outcome of every line.
+    ``quarantine``; header lines go to neither. Writes and returns the ``outcomes`` of all lines.
     """
     output_dir = output_dir or new_folder(spark, "settlement_file_load")
     parsed = materialize(
@@ -80,9 +81,11 @@ def settlement_file_load(
     rejected = parsed.where(F.col("fault") != "header").select(
         "row_id", "file_name", "raw_line", F.col("fault").alias("reason")
     )
-    concurrently(
+    outcomes = judged.select("row_id", "outcome", "txn_ref", "payment_ref", "settled_on", "amount")
+    stored_outcomes, *_ = concurrently(
         spark,
+        lambda: publish(outcomes, f"{output_dir}/outcomes"),
         lambda: publish(loaded, f"{output_dir}/settlements", partition_by="settled_month"),
         lambda: publish(rejected, f"{output_dir}/quarantine"),
     )
-    return judged.select("row_id", "outcome", "txn_ref", "payment_ref", "settled_on", "amount")
+    return stored_outcomes

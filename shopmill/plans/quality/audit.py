@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shopmill.operators.skew import enrich, hot_keys, lookup
 from shopmill.operators.stacking import stacked
 from shopmill.sources.feeds import read_feed
+from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import publish
 
 
 class FeedAudit(NamedTuple):

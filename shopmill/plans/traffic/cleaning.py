@@ -12,8 +12,8 @@ from shopmill.functions.text import folded
 from shopmill.operators.skew import gather_once
 from shopmill.plans.traffic.events import EVENT_TYPES
 from shopmill.sources.feeds import read_feed
+from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import Table, publish
 from shopmill.threads import concurrently
 
 CLOCK_TOLERANCE = timedelta(minutes=5)
@@ -46,9 +46,8 @@ def activity_log_clean(
 
 def _store_by_date(good: DataFrame, path: str) -> DataFrame:
     """Drop copies and bring dates together in one shuffle and one sort; parse what remains."""
-    table = Table(good.sparkSession, path, partition_by="event_date", rebalance=False)
-    table.replace(_with_parsed_fields(gather_once(_dated(good), ["event_date"], "event_id")))
-    return table.read()
+    events = _with_parsed_fields(gather_once(_dated(good), ["event_date"], "event_id"))
+    return publish(events, path, partition_by="event_date", rebalance=False)
 
 
 def _dated(events: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.skew import gather_once
 from shopmill.plans.traffic.events import read_events, searches
+from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import new_folder
-from shopmill.sources.tables import publish
 
 ACTIVE_SPANS_IN_DAYS = (1, 7, 28)
 # 2**15 HyperLogLog registers: at most 32 KB per date, for a standard error below 0.6%.

@@ -18,6 +18,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def full_name(self, path: str) -> str:
+        """Return the one spelling of a path, with its scheme and without relative parts."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """Return the names directly inside a folder, sorted; none if the folder is absent."""
         if not self.exists(folder):
@@ -56,5 +63,14 @@ class FileSystem:
             self._hadoop.delete(draft, False)
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not in use."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}.")
+
     def remove_folder(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

@@ -21,6 +21,10 @@ MAX_ROWS_PER_LANDED_FILE = 250_000
 ANY_FILE_AGE = "36500d"
 
 
+class SourceChanged(RuntimeError):
+    """A job was resumed on something other than the feed that it has been reading."""
+
+
 class FeedStream:
     """The files of a feed that a job has not read yet, as the streaming DataFrame ``rows``.
 
@@ -30,8 +34,9 @@ class FeedStream:
 
     Name the ``columns`` that the job needs: Spark cannot prune a scan by what is done to a batch.
 
-    A folder of files is streamed where it lies. A batch cannot be part of a file, so a feed with
-    fewer files than batches is first copied into smaller ones below ``output_dir``.
+    A folder is streamed where it lies, and may gain and lose files. A batch cannot be part of a
+    file, so a feed that is a single file is first cut into pieces below ``output_dir``. Resuming on
+    another folder or on a changed file raises :class:`SourceChanged`: what is new cannot be told.
     """
 
     def __init__(
@@ -46,16 +51,13 @@ class FeedStream:
         columns = list(columns or SCHEMAS[name])
         feed = read_feed(spark, data_dir, name).select(columns)
         source, n_files = feed_path(data_dir, name), len(feed.inputFiles())
+        self._checkpoint = _checkpoint_for(spark, source, f"{output_dir}/checkpoints")
+        if not FileSystem(spark, source).is_folder(source):
+            source, n_files = _land_in_pieces(feed, f"{self._checkpoint}/landing", n_batches)
         if interval := spark.conf.get(INTERVAL_SETTING, None):
             self._trigger, files_per_batch = {"processingTime": interval}, MAX_FILES_PER_BATCH
         else:
-            if n_files < max(n_batches, 2):
-                source, n_files = _land_in_pieces(feed, source, f"{output_dir}/landing", n_batches)
             self._trigger, files_per_batch = {"availableNow": True}, math.ceil(n_files / n_batches)
-
-        # Progress is a list of the files read, which only has a meaning for one source folder.
-        source_id = hashlib.sha256(source.encode()).hexdigest()[:16]
-        self._checkpoint = f"{output_dir}/checkpoints/{source_id}"
         self.rows = (
             spark.readStream.schema(declared_schema(name))
             .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
@@ -90,14 +92,26 @@ class FeedStream:
             query.stop()
 
 
-def _land_in_pieces(feed: DataFrame, source: str, landing: str, n_batches: int) -> tuple[str, int]:
-    """Copy the feed into even files, once per state of it; return their folder and number."""
+def _checkpoint_for(spark: SparkSession, source: str, checkpoints: str) -> str:
+    """Return the job's one checkpoint. It is named after the source whose files it lists."""
+    files = FileSystem(spark, source)
+    identity = files.full_name(source) + ("" if files.is_folder(source) else files.stamp(source))
+    name = hashlib.sha256(identity.encode()).hexdigest()[:16]
+    if set(FileSystem(spark, checkpoints).names(checkpoints)) - {name}:
+        raise SourceChanged(
+            f"{source} is not the feed that {checkpoints} was made for. Deliver a growing feed as"
+            " new files in one folder, or start again with a new output folder."
+        )
+    return f"{checkpoints}/{name}"
+
+
+def _land_in_pieces(feed: DataFrame, landing: str, n_batches: int) -> tuple[str, int]:
+    """Copy the feed into even files unless that is done; return their folder and number."""
     files = FileSystem(feed.sparkSession, landing)
-    state = f"{landing}/{FileSystem(feed.sparkSession, source).stamp(source)}"
-    n_attempts = len(files.names(state))
-    folder = f"{state}/attempt-{n_attempts}"
+    n_attempts = len(files.names(landing))
+    folder = f"{landing}/attempt-{n_attempts}"
     if not files.exists(f"{folder}/_SUCCESS"):
-        folder = f"{state}/attempt-{n_attempts + 1}"
+        folder = f"{landing}/attempt-{n_attempts + 1}"
         rows_per_file = min(math.ceil(feed.count() / n_batches), MAX_ROWS_PER_LANDED_FILE)
         feed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         # The stream takes the oldest files first, and their names follow the order of the feed.

@@ -1,4 +1,4 @@
-"""Stored Parquet tables whose changes become visible all at once.
+"""Parquet tables for jobs that change them in steps, each of which becomes visible at once.
 
 Spark writes every change to a new folder. A small commit file then lists the folders that make up
 the table, so a job that stops half-way leaves the previous version in place::
@@ -14,7 +14,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -28,6 +30,9 @@ from shopmill.sources.scratch import materialize_measuring
 WRITE_COLUMN = "write"
 # What Spark calls the folder of rows whose partition value is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS_PER_PARTITION = 24
+# A scan of a sorted table reads this many rows for each key that it looks up.
+ROWS_PER_SORTED_PAGE = 1_000
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +44,6 @@ class Folder(NamedTuple):
     version: int
     partition: str | None
 
-    @property
-    def write(self) -> str:
-        return self.path.partition("/")[0]
-
 
 class Staged(NamedTuple):
     """Materialized rows, with the partitions of a table that they belong in."""
@@ -59,6 +60,7 @@ class Table:
 
     ``rebalance`` shuffles rows before writing, so that a small partition gets one file and a large
     one is split among tasks. Turn it off where each task holds rows of only a few partitions.
+    Rows are stored in the order of ``sorted_by``, so that a filter on it can skip most of them.
     """
 
     def __init__(
@@ -67,18 +69,18 @@ class Table:
         path: str,
         partition_by: str | None = None,
         rebalance: bool = True,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.rebalance = rebalance
+        self.sorted_by = sorted_by
         self.progress: Any = None
         self.folders: list[Folder] = []
         self._schema: dict[str, Any] = {}
         self._files = FileSystem(spark, path)
-        self._written_here: set[Folder] = set()
-        commits = [name for name in self._files.names(f"{path}/commits") if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        self.version = self._last_version()
         if self.exists:
             commit = json.loads(self._files.read_text(self._commit_path(self.version)))
             self.partition_by = commit["partition_by"]
@@ -125,6 +127,17 @@ class Table:
         kept = [folder for folder in self.folders if folder.partition not in partitions]
         self._commit(rows, kept, progress)
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge each partition that has too many folders into one, passing it through ``reduce``.
+
+        The merged rows count as written by the version before, so whoever follows the table with
+        :meth:`read_written_since` must have caught up, and will not see them again.
+        """
+        n_folders = Counter(folder.partition for folder in self.folders)
+        if crowded := {name for name, n in n_folders.items() if n > MAX_FOLDERS_PER_PARTITION}:
+            kept = [folder for folder in self.folders if folder.partition not in crowded]
+            self._commit(reduce(self.read(crowded)), kept, None, is_news=False)
+
     def stale_folders(self) -> list[str]:
         """List the data folders that replaced versions and interrupted writes left behind."""
         live = {folder.path for folder in self.folders}
@@ -132,13 +145,16 @@ class Table:
         stored = [path for write in writes for path in self._leaves(write) or [write]]
         return [f"{self.path}/data/{path}" for path in stored if path not in live]
 
-    def discard_own_stale_folders(self) -> None:
-        """Delete the folders that this object wrote and then replaced, and no others."""
-        live_writes = {folder.write for folder in self.folders}
-        for folder in self._written_here.difference(self.folders):
-            unused = folder.path if folder.write in live_writes else folder.write
-            self._files.remove_folder(f"{self.path}/data/{unused}")
-            self._written_here.remove(folder)
+    def _last_version(self) -> int:
+        """Versions count up without gaps, so the last is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
@@ -167,16 +183,17 @@ class Table:
         paths = [f"{self.path}/data/{folder.path}" for folder in folders]
         return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(columns)
 
-    def _commit(self, rows: DataFrame, kept: list[Folder], progress: Any) -> None:
+    def _commit(
+        self, rows: DataFrame, kept: list[Folder], progress: Any, is_news: bool = True
+    ) -> None:
         if kept:
             rows = rows.to(StructType.fromJson(self._schema))
         version = self.version + 1
         write = f"{WRITE_COLUMN}={version:08d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        self._write(rows, f"{self.path}/data/{write}")
 
-        added = [Folder(path, version, value) for path, value in self._leaves(write).items()]
+        dated = version if is_news else self.version
+        added = [Folder(path, dated, value) for path, value in self._leaves(write).items()]
         commit = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_by": self.partition_by,
@@ -186,12 +203,14 @@ class Table:
         self._files.create_text(self._commit_path(version), json.dumps(commit))
         self.version, self.folders = version, commit["folders"]
         self._schema, self.progress = commit["schema"], commit["progress"]
-        self._written_here.update(added)
         logger.info("Committed version %d of %s.", version, self.path)
 
-
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make the rows the current content of the table at ``path``, and return them as stored."""
-    table = Table(rows.sparkSession, path, partition_by)
-    table.replace(rows)
-    return table.read()
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        if self.sorted_by and self.partition_by:
+            rows = rows.sortWithinPartitions(self.partition_by, self.sorted_by)
+        elif self.sorted_by:
+            rows = rows.orderBy(self.sorted_by)
+        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if self.sorted_by else {}
+        rows.write.options(**options).parquet(folder, partitionBy=self.partition_by)

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.operators.merge import netted
+from shopmill.operators.ranges import near_ids
 from shopmill.operators.temporal_joins import asof_join
 from shopmill.plans.traffic.events import of_type, usable_events
 from shopmill.sources.scratch import materialize_measuring, new_folder
@@ -16,20 +18,23 @@ from shopmill.threads import concurrently
 
 COLUMNS = ["event_id", "device_id", "product_id", "event_ts"]
 READS = (*COLUMNS, "event_type")
+PAIR = ["device_id", "product_id"]
 TIME_TO_BUY = timedelta(hours=1)
 
 
 class AbandonedCarts:
     """The tables ``abandoned_carts`` and ``purchases``, both in folders by ``event_date``.
 
-    A cart is listed until a purchase clears it. All purchases are kept, as a cart may arrive long
-    after the purchase that clears it. Copies need no ledger here: that of a listed cart merges with
-    it, that of a cleared cart is cleared again, and that of a purchase clears nothing new.
+    The first is a log: a row with the ``change`` 1 lists a cart, and one with -1 clears it. All
+    purchases are kept, as a cart may arrive long after the purchase that clears it. A batch looks
+    only at stored rows of its own devices and products, and writes only what is new. Copies need no
+    ledger here: that of a listed cart merges with it, and that of a cleared cart is cleared again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.purchases = Table(spark, f"{output_dir}/purchases", partition_by="event_date")
-        self.abandoned = Table(spark, f"{output_dir}/abandoned_carts", partition_by="event_date")
+        layout = {"partition_by": "event_date", "sorted_by": "device_id"}
+        self.purchases = Table(spark, f"{output_dir}/purchases", **layout)
+        self.abandoned = Table(spark, f"{output_dir}/abandoned_carts", **layout)
 
     def apply(self, batch: DataFrame) -> None:
         events = usable_events(batch, "device_id", "product_id", "event_ts")
@@ -43,21 +48,33 @@ class AbandonedCarts:
             days_after=F.transform(cart_dates, lambda day: F.date_add(day, 1).cast("string")),
         )
         dates, days_after = set(measured["dates"]), set(measured["days_after"])
-
-        carts = of_type(events, "cart").drop("event_type")
-        purchases = new_purchases = of_type(events, "purchase").drop("event_type")
-        if self.abandoned.exists:
-            carts = carts.unionByName(self.abandoned.read(dates))
-        if self.purchases.exists:
-            purchases = purchases.unionByName(self.purchases.read(dates | days_after))
+        has_own_device = near_ids(events, "device_id")
+
+        def concerned(table: Table, days: set[str], like: DataFrame) -> DataFrame:
+            if not table.exists:
+                return like.where(F.lit(False))
+            return table.read(days).where(has_own_device).join(events, PAIR, "left_semi")
+
+        carts = of_type(events, "cart").drop("event_type").withColumn("change", F.lit(1))
+        purchases = of_type(events, "purchase").drop("event_type")
+        listed = _listed(concerned(self.abandoned, dates, carts))
+        known = concerned(self.purchases, dates | days_after, purchases)
+        still_open = _not_cleared(carts.unionByName(listed), purchases.unionByName(known))
+        changes = _listed(still_open.unionByName(listed.withColumn("change", F.lit(-1))))
         concurrently(
             batch.sparkSession,
-            lambda: self.purchases.append(new_purchases),
-            lambda: self.abandoned.replace_partitions(_not_cleared(carts, purchases), dates),
+            lambda: self.purchases.append(purchases.join(known, "event_id", "left_anti")),
+            lambda: self.abandoned.append(changes),
         )
+        self.purchases.compact()
+        self.abandoned.compact(_listed)
 
     def result(self) -> DataFrame:
-        return self.abandoned.read().select(COLUMNS)
+        return _listed(self.abandoned.read()).select(COLUMNS)
+
+
+def _listed(log: DataFrame) -> DataFrame:
+    return netted(log, "change")
 
 
 def _not_cleared(carts: DataFrame, purchases: DataFrame) -> DataFrame:

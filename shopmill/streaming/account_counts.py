@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.merge import catch_up
-from shopmill.operators.ranking import latest
-from shopmill.plans.accounts.changes import VERSION_ORDER, snapshot_versions, update_versions
+from shopmill.operators.ranges import near_ids
+from shopmill.plans.accounts.changes import (
+    VERSION_ORDER,
+    newest_versions,
+    snapshot_versions,
+    update_versions,
+)
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
@@ -15,7 +20,6 @@ from shopmill.sources.tables import Table
 
 GROUP = ("country", "segment")
 READS = ("account_id", "op", *VERSION_ORDER, *GROUP)
-MAX_LOGGED_BATCHES = 32
 
 
 class AccountCounts:
@@ -23,13 +27,13 @@ class AccountCounts:
 
     A version is logged only if it is newer than the account's last one, and together with the one
     that it ``replaces``. Each logged row thus moves one account between groups, and a batch writes
-    only as much as it changes, however many accounts there are. From time to time the log is cut
-    back to one row per account, so that looking up last versions does not slow down with age.
+    only as much as it changes, however many accounts there are. The log is sorted by account, so
+    a batch reads only the pages near its own accounts, and is now and then cut back to one row each.
     """
 
     def __init__(self, snapshot: DataFrame, output_dir: str) -> None:
         spark = snapshot.sparkSession
-        self.versions = Table(spark, f"{output_dir}/versions")
+        self.versions = Table(spark, f"{output_dir}/versions", sorted_by="account_id")
         self.counts = Table(spark, f"{output_dir}/account_counts")
         if not self.versions.exists:
             first = snapshot_versions(snapshot, *GROUP)
@@ -38,23 +42,22 @@ class AccountCounts:
             catch_up(self.counts, self.versions, self._deltas, "n_accounts")
 
     def apply(self, updates: DataFrame) -> None:
-        offered = latest(update_versions(updates, *GROUP), ["account_id"], VERSION_ORDER)
-        logged = self.versions.read().drop("replaces").join(offered, "account_id", "left_semi")
-        current = latest(logged, ["account_id"], VERSION_ORDER)
+        offered = newest_versions(update_versions(updates, *GROUP))
+        logged = self.versions.read().drop("replaces").where(near_ids(updates, "account_id"))
+        current = newest_versions(logged.join(offered, "account_id", "left_semi"))
         current = current.select("account_id", F.struct("*").alias("replaces"))
         is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaces.{c}" for c in VERSION_ORDER))
         self.versions.append(offered.join(current, "account_id", "left").where(is_newer))
         catch_up(self.counts, self.versions, self._deltas, "n_accounts")
-        if len(self.versions.folders) > MAX_LOGGED_BATCHES:
-            self._cut_back_log()
+        self.versions.compact(self._cut_back)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _cut_back_log(self) -> None:
+    @staticmethod
+    def _cut_back(log: DataFrame) -> DataFrame:
         """Keep each account's last version. It replaces itself, so it moves nobody."""
-        last = latest(self.versions.read().drop("replaces"), ["account_id"], VERSION_ORDER)
-        self.versions.replace(last.withColumn("replaces", F.struct("*")))
+        return newest_versions(log.drop("replaces")).withColumn("replaces", F.struct("*"))
 
     @staticmethod
     def _deltas(versions: DataFrame) -> DataFrame:

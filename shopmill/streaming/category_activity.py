@@ -32,6 +32,7 @@ class CategoryActivity:
         events = of_type(usable_events(batch, "event_ts"), *COUNTED_TYPES.values())
         self.seen.admit(events.withColumn("event_date", F.to_date("event_ts")).drop("event_ts"))
         catch_up(self.activity, self.seen, self._deltas, "n_events", list(COUNTED_TYPES))
+        self.seen.compact()
 
     def result(self) -> DataFrame:
         columns = ["event_date", "category_id", "category_name", *COUNTED_TYPES]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left, bisect_right
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.ledger import Ledger
-from shopmill.operators.merge import catch_up
+from shopmill.operators.merge import netted
+from shopmill.operators.ranges import near_ids
 from shopmill.operators.sessions import merge_spans
 from shopmill.plans.traffic.events import SESSION_GAP
 from shopmill.sources.scratch import new_folder
@@ -18,39 +21,37 @@ COLUMNS = ["device_id", "start_ts", "end_ts", "n_events"]
 
 
 class DeviceSessions:
-    """The table ``sessions``, in folders by ``end_date``.
+    """The table ``sessions``, a log in which a row with negative ``n_events`` withdraws a session.
 
     New events are merged with the stored sessions within their reach; earlier events are never read
-    again. The sessions taken are subtracted from the table and the merged ones are added.
-
-    The few sessions that pass more than one midnight lie in the null folder. An event can therefore
-    touch only that folder and those around its own date, however wrong its device's clock is.
+    again. The sessions taken are withdrawn and the merged ones added, so a batch writes only what
+    it changes. Folders are named by the ``days`` that their sessions can cover, so an event touches
+    only those around its own date, however wrong its device's clock is.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.seen = Ledger(spark, f"{output_dir}/seen_events", "event_id")
-        self.sessions = Table(spark, f"{output_dir}/sessions", partition_by="end_date")
+        self.sessions = Table(spark, f"{output_dir}/sessions", "days", sorted_by="device_id")
 
     def apply(self, batch: DataFrame) -> None:
         self.seen.admit(batch.where(F.isnotnull("device_id") & F.isnotnull("event_ts")))
-        catch_up(self.sessions, self.seen, self._deltas, "n_events")
+        events = self.seen.read_written_since(self.sessions.progress or 0)
+        self.sessions.append(self._changes(events), progress=self.seen.version)
+        self.seen.compact()
+        self.sessions.compact(_standing)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(COLUMNS)
+        return _standing(self.sessions.read().select(COLUMNS))
 
-    def _deltas(self, events: DataFrame) -> DataFrame:
+    def _changes(self, events: DataFrame) -> DataFrame:
         one = F.lit(1).cast("bigint")
         spans = events.select("device_id", "event_ts", "event_ts", one).toDF(*COLUMNS)
         taken = self._within_reach(spans)
         merged = merge_spans(spans.union(taken), "device_id", SESSION_GAP, {"n_events": F.sum})
-        end_date = F.when(F.datediff("end_ts", "start_ts") <= 1, F.to_date("end_ts"))
-        return (
-            merged.select(COLUMNS)
-            .union(taken.withColumn("n_events", -F.col("n_events")))
-            .groupBy("device_id", "start_ts", "end_ts", end_date.alias("end_date"))
-            .agg(F.sum("n_events").alias("n_events"))
-            .where(F.col("n_events") != 0)
-        )
+        withdrawn = taken.withColumn("n_events", -F.col("n_events"))
+        # All sessions that end on a date share a folder, unless they pass more than one midnight.
+        days = F.concat_ws("_", F.least(_day("start_ts"), _day("end_ts") - 1), _day("end_ts"))
+        return _standing(merged.select(COLUMNS).union(withdrawn)).withColumn("days", days)
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """Read the stored sessions that lie within a gap of each device's range of new spans."""
@@ -58,19 +59,31 @@ class DeviceSessions:
             return spans.where(F.lit(False))
         start, end = F.min("start_ts") - SESSION_GAP, F.max("end_ts") + SESSION_GAP
         reach = spans.groupBy("device_id").agg(start.alias("reach_from"), end.alias("reach_to"))
-        return (
-            self.sessions.read({None, *_end_dates_near(spans)})
+        return _standing(
+            self.sessions.read(self._folders_near(spans))
+            .where(near_ids(spans, "device_id"))
             .join(reach, "device_id")
             .where("end_ts >= reach_from AND start_ts <= reach_to")
             .select(COLUMNS)
         )
 
+    def _folders_near(self, spans: DataFrame) -> set[str]:
+        """An event can join a session that ends the day before, or one that starts the day after."""
+        days = sorted(day for (day,) in spans.select(_day("start_ts")).distinct().collect())
+
+        def is_near(folder: str) -> bool:
+            first, last = map(int, folder.split("_"))
+            return bisect_left(days, first - 1) < bisect_right(days, last + 1)
+
+        return set(filter(is_near, self.sessions.partitions))
+
+
+def _day(moment: str) -> Column:
+    return F.unix_date(F.to_date(moment))
+
 
-def _end_dates_near(events: DataFrame) -> set[str]:
-    """An event can join a session that ends the day before, or one that starts the day after."""
-    days = events.select(F.to_date("start_ts").alias("day")).distinct()
-    near = [F.date_add("day", offset).cast("string") for offset in (-1, 0, 1, 2)]
-    return {day for row in days.select(near).collect() for day in row}
+def _standing(log: DataFrame) -> DataFrame:
+    return netted(log, "n_events")
 
 
 def stream_device_sessions(

@@ -17,6 +17,7 @@ class UniqueEvents:
 
     def apply(self, batch: DataFrame) -> None:
         self.events.admit(batch)
+        self.events.compact()
 
     def result(self) -> DataFrame:
         return self.events.read().select(

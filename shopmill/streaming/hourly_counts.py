@@ -27,6 +27,7 @@ class HourlyCounts:
         events = usable_events(batch, "event_ts").withColumn("hour_start", hour_start("event_ts"))
         self.seen.admit(events.drop("event_ts"))
         catch_up(self.counts, self.seen, self._deltas, "n_events", ["n_measured", "total_ms"])
+        self.seen.compact()
 
     def result(self) -> DataFrame:
         mean = F.try_divide("total_ms", "n_measured").alias("mean_latency_ms")

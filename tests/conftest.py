@@ -48,14 +48,20 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+def supplied(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def supplied_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_supplied_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -80,6 +80,13 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a filter over one table, and return how many rows its scan had to produce."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()

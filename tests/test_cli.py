@@ -4,7 +4,6 @@ import pytest
 
 from shopmill.cli import main
 from shopmill.jobs import JOBS
-from shopmill.sources.tables import Table
 
 
 def test_list_describes_every_job(capsys):
@@ -17,12 +16,12 @@ def test_list_describes_every_job(capsys):
 def test_rerunning_a_stored_report_leaves_a_stale_folder(spark, supplied_dir, tmp_path, capsys):
     for _ in range(2):
         main(["run", "top_customers_per_nation", supplied_dir, str(tmp_path)])
-    assert Table(spark, str(tmp_path / "result")).read().count() == 75
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 75
 
     capsys.readouterr()
     main(["stale", str(tmp_path / "result")])
     (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{tmp_path}/result/data/write=00000001-")
+    assert folder.startswith(f"{tmp_path}/_unused/result/replaced-")
 
 
 @pytest.mark.usefixtures("spark")
@@ -43,5 +42,5 @@ def test_every_job_explains_itself(name, capsys):
 def test_options_reach_the_job(spark, supplied_dir, tmp_path):
     command = ["run", "arrival_lateness_profile", supplied_dir, str(tmp_path)]
     main([*command, "--wait-minutes", "5", "90"])
-    result = Table(spark, str(tmp_path / "result")).read()
+    result = spark.read.parquet(str(tmp_path / "result"))
     assert sorted(row.wait_minutes for row in result.collect()) == [5, 90]

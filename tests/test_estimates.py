@@ -12,7 +12,6 @@ from shopmill.plans.traffic.estimates import (
     approx_latency_quantiles,
     devices_between,
 )
-from shopmill.sources.tables import Table
 from tests.support import feed_rows
 
 
@@ -43,7 +42,7 @@ def test_active_devices_are_within_three_percent(spark, data_dir, events, tmp_pa
     assert {day: counts for day, *counts in estimates} == {
         day: [true_count(day, days) for days in (1, 7, 28)] for day in devices
     }
-    sketches, last = Table(spark, str(tmp_path / "daily_sketches")).read(), max(devices)
+    sketches, last = spark.read.parquet(str(tmp_path / "daily_sketches")), max(devices)
     assert devices_between(sketches, last - timedelta(days=89), last) == true_count(last, 90)
     assert devices_between(sketches, last + timedelta(days=1), last + timedelta(days=2)) == 0
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopmill.jobs import JOBS
@@ -12,8 +13,9 @@ from shopmill.streaming.abandoned_carts import AbandonedCarts
 from shopmill.streaming.account_counts import AccountCounts
 from shopmill.streaming.device_sessions import DeviceSessions
 from shopmill.streaming.event_dedup import UniqueEvents
+from shopmill.streaming.hourly_counts import HourlyCounts
 from tests.messy_feeds import messy_feeds
-from tests.support import assert_matches_sql, at, bag, write_feeds
+from tests.support import arrow_feed, assert_matches_sql, at, bag, write_feeds
 
 # The number of commits after which each job is in the middle of its second batch.
 MID_BATCH = {
@@ -61,6 +63,20 @@ def updates(batch_of):
     return build
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    monkeypatch.setattr("shopmill.sources.tables.MAX_FOLDERS_PER_PARTITION", 1)
+
+
+def written_by(table, step):
+    """Return the rows that a step adds to a table, having checked that it rewrites nothing."""
+    version, folders = table.version, set(table.folders)
+    step()
+    assert folders <= set(table.folders)
+    return table.read_written_since(version).collect()
+
+
+@pytest.mark.usefixtures("eager_compaction")
 @pytest.mark.parametrize("name", MID_BATCH)
 def test_a_restart_in_the_middle_of_a_batch_changes_nothing(spark, tmp_path, stopping_after, name):
     data_dir = write_feeds(tmp_path / "input", **messy_feeds(seed=Random(name).randrange(1000)))
@@ -111,7 +127,7 @@ def test_a_reset_clock_does_not_make_a_batch_read_all_later_sessions(spark, tmp_
     (stored,) = (tmp_path / "sessions").rglob("*.parquet")
     stored.write_bytes(b"unreadable")
     sessions.apply(events((2, datetime(1970, 1, 1))))
-    assert sessions.sessions.partitions == {"1970-01-01", "2024-03-01"}
+    assert sessions.sessions.partitions == {"-1_0", "19782_19783"}
 
 
 def test_a_purchase_clears_carts_whichever_arrives_first(spark, tmp_path, events):
@@ -133,6 +149,7 @@ def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path, even
     assert kept.result().count() == {AbandonedCarts: 2, DeviceSessions: 3}[keeper]
 
 
+@pytest.mark.usefixtures("eager_compaction")
 def test_an_older_update_does_not_undo_a_delete(tmp_path, batch_of, updates):
     accounts = CurrentAccounts(batch_of("accounts", {"account_id": 1}), str(tmp_path))
     unknown = (3, "touch", at("03-03"), "IT")
@@ -153,8 +170,8 @@ def test_counts_follow_an_account_through_a_move_and_a_delete(tmp_path, batch_of
     assert counts.result().isEmpty()
 
 
-def test_cutting_back_the_log_of_versions_moves_nobody(tmp_path, batch_of, updates, monkeypatch):
-    monkeypatch.setattr("shopmill.streaming.account_counts.MAX_LOGGED_BATCHES", 1)
+@pytest.mark.usefixtures("eager_compaction")
+def test_cutting_back_the_log_of_versions_moves_nobody(tmp_path, batch_of, updates):
     snapshot = batch_of("accounts", {"account_id": 1}, {"account_id": 2, "country": "DE"})
     counts = AccountCounts(snapshot, str(tmp_path))
     counts.apply(updates((2, "delete", at("03-02"))))
@@ -163,3 +180,64 @@ def test_cutting_back_the_log_of_versions_moves_nobody(tmp_path, batch_of, updat
     counts.apply(updates((3, "insert", at("03-03"), "DE")))
     assert bag(counts.result()) == bag([("DE", None, 2)])
     assert counts.versions.read().count() == 2
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_feed_health_goes_on_counting_after_files_expire(spark, tmp_path, n_files):
+    folder, delivery = tmp_path / "activity_log.parquet", {"received_ts": at("03-01 10:15")}
+    folder.mkdir()
+    for i in range(n_files):
+        pq.write_table(arrow_feed("activity_log", [delivery] * (6 // n_files)), folder / f"{i}")
+    JOBS["stream_feed_health"](spark, str(tmp_path), str(tmp_path / "output"))
+    for file in folder.iterdir():
+        file.unlink()
+    pq.write_table(arrow_feed("activity_log", [delivery] * 4), folder / "later")
+    health = JOBS["stream_feed_health"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert [row.n_deliveries for row in health.collect()] == [10]
+
+
+def test_an_old_copy_is_compared_only_with_its_own_hour_of_arrival(spark, tmp_path, batch_of):
+    arrivals = ["01-05 03:00", "01-05 20:00", "01-06", "03-01", "06-29"]
+    stored = [{"event_id": i, "received_ts": at(time)} for i, time in enumerate(arrivals)]
+    landed = UniqueEvents(spark, str(tmp_path))
+    landed.apply(batch_of("activity_log", *stored))
+    batch = batch_of("activity_log", stored[0], {"event_id": 9, "received_ts": at("06-30")})
+    compared = landed.events.received_with(batch)
+    assert len(compared.inputFiles()) == 1
+    assert [row.event_id for row in compared.collect()] == [0]
+
+
+@pytest.mark.usefixtures("eager_compaction")
+def test_compacted_events_are_neither_forgotten_nor_counted_again(spark, tmp_path, events):
+    counts = HourlyCounts(spark, str(tmp_path))
+    for ids in ([1], [2], [1, 3]):
+        counts.apply(events(*((i, at("03-01"), "view") for i in ids)))
+    assert len(counts.seen.folders) == 1
+    assert [row.n_events for row in counts.result().collect()] == [3]
+
+
+def test_forty_updates_write_forty_rows(tmp_path, batch_of):
+    snapshot = batch_of("accounts", *({"account_id": i} for i in range(6000)))
+    common = {"op": "update", "changed_ts": at("03-01"), "received_ts": at("03-01")}
+    changes = [common | {"update_id": i, "account_id": 150 * i} for i in range(40)]
+    accounts, batch = CurrentAccounts(snapshot, str(tmp_path)), batch_of("account_updates", *changes)
+    assert len(written_by(accounts.accounts, lambda: accounts.apply(batch))) == 40
+
+
+@pytest.mark.parametrize("keeper", [AbandonedCarts, DeviceSessions])
+def test_a_late_event_writes_only_rows_of_its_own_device(spark, tmp_path, events, keeper):
+    kept = keeper(spark, str(tmp_path))
+    carts = events(*((i, at("03-01 10:00"), "cart") for i in range(50)))
+    kept.apply(carts.withColumn("device_id", carts.event_id))
+    table = kept.abandoned if keeper is AbandonedCarts else kept.sessions
+    written = written_by(table, lambda: kept.apply(events((50, at("03-01 10:10"), "purchase"))))
+    assert {row.device_id for row in written} == {1}
+    assert kept.result().count() == {AbandonedCarts: 49, DeviceSessions: 50}[keeper]
+
+
+def test_a_replayed_batch_adds_no_purchases_or_carts(spark, tmp_path, events):
+    carts = AbandonedCarts(spark, str(tmp_path))
+    batch = events((1, at("03-01 10:00"), "purchase"), (2, at("03-01 12:00"), "cart"))
+    carts.apply(batch)
+    carts.apply(batch)
+    assert (carts.purchases.read().count(), carts.abandoned.read().count()) == (1, 1)

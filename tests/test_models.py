@@ -1,7 +1,7 @@
 """The models: accuracy on held-out data, no leaks from the future, and awkward inputs."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from itertools import islice
 
 import numpy as np
@@ -10,9 +10,12 @@ import pytest
 
 from shopmill.plans.models.buyer_clusters import buyer_clusters
 from shopmill.plans.models.demand import product_demand_forecast
-from shopmill.plans.models.recommendations import HISTORY_CUTOFF, product_recommendations
+from shopmill.plans.models.recommendations import (
+    HISTORY_CUTOFF,
+    learn_rules,
+    product_recommendations,
+)
 from shopmill.plans.models.returns import TRAINING_CUTOFF, order_return_scores
-from shopmill.sources.tables import Table
 from tests.messy_feeds import messy_feeds
 from tests.support import at, bag, duckdb_over, feed_rows, write_feeds
 
@@ -21,7 +24,7 @@ MESSY_CUTOFF = at("03-10 02:00")
 
 
 def stored(spark, folder, name):
-    return Table(spark, str(folder / name)).read()
+    return spark.read.parquet(str(folder / name))
 
 
 def test_return_scores_rank_held_out_orders_well(spark, large_supplied_dir, tmp_path):
@@ -119,6 +122,14 @@ def test_recommendations_ignore_later_purchases(strained_spark, tmp_path):
     assert bag(result) == bag(product_recommendations(strained_spark, history_only))
 
 
+def test_a_product_keeps_a_rule_for_each_of_many_neighbours(spark):
+    purchases = spark.range(600).selectExpr(
+        "id div 2 AS account_id", "id % 2 * id AS product_id", "0 AS placed_ts", "id AS line_id"
+    )
+    rules = learn_rules(purchases).where("product_id = 0 AND score > 0")
+    assert sorted(rule.suggests for rule in rules.collect()) == list(range(1, 600, 2))
+
+
 def test_an_account_that_owns_nearly_everything_gets_what_is_left(spark, tmp_path):
     baskets = {1: range(30), 2: range(28), 3: range(1)}
     orders = [{"order_id": i, "account_id": i, "placed_ts": at("01-01")} for i in baskets]
@@ -169,15 +180,13 @@ def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, tmp_path, n
     assert {number for _, number in assignments} == set(range(min(5, n_points)))
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, large_supplied_dir, tmp_path):
-    orders = feed_rows(large_supplied_dir, "shop_orders")
-    earlier = [order for order in orders if order["placed_ts"] and order["placed_ts"] < at("06-24")]
-    lines = feed_rows(large_supplied_dir, "order_lines")
-    history = write_feeds(tmp_path, shop_orders=earlier, order_lines=lines)
-    forecast = product_demand_forecast(spark, history).toPandas()
+@pytest.mark.parametrize(("tables", "bound"), [("supplied_dir", 0.99), ("large_supplied_dir", 0.8)])
+def test_the_forecast_beats_repeating_the_last_week_and_zero(spark, request, tables, bound):
+    data_dir = request.getfixturevalue(tables)
+    forecast = product_demand_forecast(spark, data_dir, as_of=date(2024, 6, 23)).toPandas()
     assert set(forecast.week_start) == {date(2024, 6, 24)}
 
-    with duckdb_over(large_supplied_dir) as connection:
+    with duckdb_over(data_dir) as connection:
         held_out = connection.sql(
             "SELECT product_id, sum(quantity) FROM (SELECT DISTINCT * FROM order_lines)"
             " JOIN shop_orders USING (order_id)"
@@ -185,20 +194,27 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_supplied_dir, t
             " GROUP BY product_id"
         ).fetchall()
     sold = forecast.product_id.map(Counter(dict(held_out)))
-    error = (forecast.forecast_units - sold).abs().mean()
-    assert error <= 0.9 * (forecast.units_last_week - sold).abs().mean()
+    forecasts = forecast.forecast_units, forecast.units_last_week, 0
+    error, *plain_errors = (np.sqrt(((units - sold) ** 2).mean()) for units in forecasts)
+    assert error <= bound * min(plain_errors)
+    if tables == "large_supplied_dir":
+        assert (forecasts[0] - sold).abs().mean() <= 0.9 * (forecasts[1] - sold).abs().mean()
 
 
 @pytest.mark.parametrize("n_days", [3, 7, 24])
-def test_steady_sales_are_forecast_to_go_on(spark, tmp_path, n_days):
-    orders = [{"order_id": day, "placed_ts": at(f"01-{day + 1:02d}")} for day in range(n_days)]
+def test_steady_sales_are_forecast_to_go_on_despite_misdated_orders(spark, tmp_path, n_days):
+    days = enumerate(at(f"01-{day + 1:02d}") for day in range(n_days))
+    orders = [{"order_id": i, "placed_ts": day, "received_ts": day} for i, day in days]
+    for i, wrong in enumerate([None, datetime(2025, 1, 1), datetime(1970, 1, 1)], n_days):
+        orders.append({"order_id": i, "placed_ts": wrong, "received_ts": at("01-01")})
     lines = [
         {"line_id": 10 * day + i, "order_id": day, "product_id": product, "quantity": quantity}
-        for day in range(n_days + 2)
+        for day in range(n_days + 4)
         for i, (product, quantity) in enumerate([(1, 2), (1, -1), (2, None), (None, 5)])
     ]
-    undated = {"order_id": n_days}
-    data_dir = write_feeds(tmp_path, shop_orders=[*orders, undated], order_lines=lines * 2)
-    assert product_demand_forecast(spark, data_dir).collect() == [
+    data_dir = write_feeds(tmp_path, shop_orders=orders, order_lines=lines * 2)
+    assert product_demand_forecast(spark, data_dir, str(tmp_path)).collect() == [
         (1, date(2024, 1, n_days + 1), 2 * min(n_days, 7), pytest.approx(14))
     ]
+    ignored = stored(spark, tmp_path, "ignored_sales").collect()
+    assert sorted(sale.sale_date.year for sale in ignored) == [1970, 2025]

@@ -1,19 +1,20 @@
 """Reading feeds, streaming them, and storing tables."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shopmill.operators.ranges import near_ids
 from shopmill.session import derived_session
 from shopmill.sources.feeds import SchemaMismatch, read_feed
+from shopmill.sources.outputs import publish, unused_folders
 from shopmill.sources.scratch import discard, discarding_scratch, materialize, shared_root
-from shopmill.sources.streams import INTERVAL_SETTING, FeedStream
-from shopmill.sources.tables import Table, publish
-from tests.support import arrow_feed, bag, is_on_disk, write_feeds
+from shopmill.sources.streams import INTERVAL_SETTING, FeedStream, SourceChanged
+from shopmill.sources.tables import Table
+from tests.support import arrow_feed, bag, is_on_disk, rows_scanned, write_feeds
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -86,42 +87,71 @@ def test_partition_values_may_hold_any_character(spark, tmp_path):
 
 
 def test_an_interrupted_write_is_never_seen(spark, days, tmp_path, stopping_after):
-    publish(days((MONDAY, 1)), str(tmp_path), partition_by="day")
+    Table(spark, str(tmp_path), partition_by="day").replace(days((MONDAY, 1)))
     with stopping_after(0):
-        publish(days((MONDAY, 2)), str(tmp_path))
+        Table(spark, str(tmp_path)).replace(days((MONDAY, 2)))
     table = Table(spark, str(tmp_path))
     assert bag(table.read()) == bag([(MONDAY, 1)])
     assert len(table.stale_folders()) == 1
 
 
-def test_a_reader_keeps_its_version_while_the_table_changes(days, tmp_path):
-    reader = publish(days((MONDAY, 1)), str(tmp_path))
-    assert bag(publish(days((TUESDAY, 2)), str(tmp_path))) == bag([(TUESDAY, 2)])
+def test_a_reader_keeps_its_version_while_the_table_changes(spark, days, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(days((MONDAY, 1)))
+    reader = table.read()
+    table.replace(days((TUESDAY, 2)))
+    assert bag(table.read()) == bag([(TUESDAY, 2)])
     assert bag(reader) == bag([(MONDAY, 1)])
 
 
 def test_a_writer_that_has_fallen_behind_is_refused(spark, days, tmp_path):
     behind = Table(spark, str(tmp_path))
-    publish(days((MONDAY, 1)), str(tmp_path))
+    Table(spark, str(tmp_path)).replace(days((MONDAY, 1)))
     with pytest.raises(FileExistsError):
         behind.append(days((TUESDAY, 2)))
     assert bag(Table(spark, str(tmp_path)).read()) == bag([(MONDAY, 1)])
 
 
-def test_an_empty_table_keeps_its_schema(days, tmp_path):
-    stored = publish(days(), str(tmp_path), partition_by="day")
+def test_compaction_merges_crowded_partitions_and_is_no_news(spark, days, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopmill.sources.tables.MAX_FOLDERS_PER_PARTITION", 1)
+    table = Table(spark, str(tmp_path), partition_by="day")
+    table.append(days((MONDAY, 1), (TUESDAY, 2)))
+    table.append(days((MONDAY, 3)))
+    tuesday_files, followed_to = table.read({str(TUESDAY)}).inputFiles(), table.version
+    table.compact()
+    assert len(table.folders) == 2 and table.read({str(TUESDAY)}).inputFiles() == tuesday_files
+    table.append(days((MONDAY, 4)))
+
+    reopened = Table(spark, str(tmp_path))
+    assert sorted(row.n for row in reopened.read().collect()) == [1, 2, 3, 4]
+    assert bag(reopened.read_written_since(followed_to)) == bag([(MONDAY, 4)])
+
+
+@pytest.mark.parametrize(("n_ids", "most_read"), [(0, 0), (40, 40_000), (200, 400_000)])
+def test_a_sorted_table_is_read_only_near_the_ids_wanted(spark, tmp_path, n_ids, most_read):
+    table = Table(spark, str(tmp_path), sorted_by="id")
+    table.append(spark.range(-200_000, 200_000).repartition(3))
+    wanted = spark.range(n_ids).selectExpr("id * 48611 % 400000 - 200000 AS id")
+    found = table.read().where(near_ids(wanted, "id"))
+    assert wanted.subtract(found).isEmpty()
+    assert rows_scanned(found.where("id % 100 = 0")) <= most_read
+
+
+def test_an_empty_result_keeps_its_schema(spark, days, tmp_path):
+    publish(days(), str(tmp_path / "days"), partition_by="day")
+    stored = spark.read.parquet(str(tmp_path / "days"))
     assert (stored.dtypes, stored.count()) == ([("day", "date"), ("n", "bigint")], 0)
 
 
-def test_only_folders_written_by_the_same_object_are_discarded(spark, days, tmp_path):
-    publish(days((MONDAY, 1)), str(tmp_path))
-    table = Table(spark, str(tmp_path))
-    table.replace(days((MONDAY, 2)))
-    table.replace(days((MONDAY, 3)))
-    earlier, own = table.stale_folders()
-    table.discard_own_stale_folders()
-    assert Path(earlier).exists() and not Path(own).exists()
-    assert bag(table.read()) == bag([(MONDAY, 3)])
+def test_a_result_is_replaced_whole_or_not_at_all_and_never_deleted(spark, days, tmp_path):
+    path = str(tmp_path / "days")
+    publish(days((MONDAY, 1)), path, partition_by="day")
+    publish(days((TUESDAY, 2)), path, partition_by="day")
+    (replaced,) = unused_folders(spark, path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish(days((MONDAY, 0)).selectExpr("day", "1 div n AS n"), path, partition_by="day")
+    assert bag(spark.read.parquet(path)) == bag([(2, TUESDAY)])
+    assert bag(spark.read.parquet(replaced)) == bag([(1, MONDAY)])
 
 
 def consumed_ids(spark, data_dir, output_dir):
@@ -140,7 +170,15 @@ def test_a_single_file_is_streamed_in_order_and_only_once(spark, tmp_path):
     assert consumed_ids(spark, data_dir, tmp_path / "out") == []
 
 
-def test_a_folder_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_path):
+def test_a_single_file_that_changes_stops_the_stream(spark, tmp_path):
+    consumed_ids(spark, write_feeds(tmp_path / "in", activity_log=[{"event_id": 1}]), tmp_path)
+    changed = write_feeds(tmp_path / "in", activity_log=[{"event_id": 1}, {"event_id": 2}])
+    with pytest.raises(SourceChanged, match="new output folder"):
+        consumed_ids(spark, changed, tmp_path)
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_a_folder_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_path, n_files):
     folder = tmp_path / "activity_log.parquet"
     folder.mkdir()
 
@@ -148,11 +186,11 @@ def test_a_folder_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_pa
         for i in ids:
             pq.write_table(arrow_feed("activity_log", [{"event_id": i}]), folder / f"{i}.parquet")
 
-    arrive(0, 1, 2)
-    assert sorted(consumed_ids(spark, tmp_path, tmp_path / "out")) == [[0], [1], [2]]
+    arrive(*range(n_files))
+    assert sorted(consumed_ids(spark, tmp_path, tmp_path / "out")) == [[0], [1], [2]][:n_files]
     arrive(3)
     assert consumed_ids(spark, tmp_path, tmp_path / "out") == [[3]]
-    assert not (tmp_path / "out" / "landing").exists()
+    assert not any((tmp_path / "out").rglob("*.parquet"))
 
 
 def test_a_stream_holds_and_copies_only_the_columns_asked_for(spark, tmp_path):
