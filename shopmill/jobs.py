@@ -11,6 +11,7 @@ from shopmill.plans.accounts.duplicates import duplicate_account_groups, linked_
 from shopmill.plans.accounts.erasure import deleted_account_erasure
 from shopmill.plans.accounts.history import account_history
 from shopmill.plans.accounts.referrals import referral_roots
+from shopmill.plans.accounts.snapshots import account_snapshots
 from shopmill.plans.accounts.upsert import account_upsert
 from shopmill.plans.catalogue.bought_together import products_bought_together
 from shopmill.plans.catalogue.browse_rank import product_browse_rank
@@ -31,7 +32,11 @@ from shopmill.plans.orders.totals import order_totals_build
 from shopmill.plans.payments.reconciliation import payment_reconciliation
 from shopmill.plans.payments.settlements import settlement_file_load
 from shopmill.plans.quality.audit import data_quality_audit
+from shopmill.plans.quality.profile import feed_column_profile
+from shopmill.plans.traffic.anomalies import traffic_anomalies
 from shopmill.plans.traffic.cleaning import activity_log_clean
+from shopmill.plans.traffic.compaction import activity_log_compaction
+from shopmill.plans.traffic.corrections import search_term_corrections
 from shopmill.plans.traffic.devices import device_profiles
 from shopmill.plans.traffic.estimates import (
     approx_active_devices,
@@ -105,6 +110,11 @@ JOBS: dict[str, Job] = {
         search_conversion,
         account_sessions,
         sliding_event_counts,
+        account_snapshots,
+        activity_log_compaction,
+        feed_column_profile,
+        traffic_anomalies,
+        search_term_corrections,
         line_status_cube,
         orders_without_lines,
         revenue_by_region_nation_year,
@@ -121,7 +131,7 @@ JOBS: dict[str, Job] = {
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """Return the DuckDB query that gives the same rows as the job; models and estimates have none.
+    """Return the DuckDB query that gives the same rows as the job, if there is one.
 
     The queries lie beside the jobs. They are written to be evidently right rather than to scale,
     and the tests hold the jobs to them.

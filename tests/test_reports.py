@@ -1,7 +1,10 @@
 """Reports on a few rows whose results were worked out by hand, at the edges of their rules."""
 
-from datetime import date
+import math
+from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -82,14 +85,23 @@ def test_a_search_is_credited_until_the_next_one_or_for_half_an_hour(run):
     )
 
 
-@pytest.mark.parametrize(
-    ("n_days", "event_type", "account_id", "is_crawler"),
-    [(14, None, None, True), (13, "", None, False), (14, "cart", None, False), (14, "", 1, False)],
-)
-def test_a_crawler_comes_often_and_only_looks(run, n_days, event_type, account_id, is_crawler):
-    visits = [(at(f"03-{day + 1:02d}"), event_type) for day in range(n_days)]
-    profiles = run("device_profiles", activity_log=events("", *visits, account_id=account_id))
-    assert profiles.select("n_events", "is_crawler").collect() == [(n_days, is_crawler)]
+def test_a_crawler_only_looks_and_is_persistent_or_heavy(run):
+    devices = {
+        # days, events a day, event type, account: whether it is a crawler
+        (14, 8, None, None): True,
+        (1, 500, "view", None): True,
+        (14, 7, "view", None): False,
+        (13, 499, "", None): False,
+        (14, 8, "cart", None): False,
+        (1, 500, "", 1): False,
+    }
+    visits = [
+        (at(f"03-{day + 1:02d}"), event_type, device_id, account_id)
+        for device_id, (n_days, per_day, event_type, account_id) in enumerate(devices)
+        for day in [*range(n_days)] * per_day
+    ]
+    profiles = run("device_profiles", activity_log=events("device_id account_id", *visits))
+    assert [row.is_crawler for row in sorted(profiles.collect())] == list(devices.values())
 
 
 def test_lifetime_value_is_shared_among_the_whole_cohort(run):
@@ -105,3 +117,227 @@ def test_lifetime_value_is_shared_among_the_whole_cohort(run):
     assert bag(run("cohort_lifetime_value", shop_orders=orders, order_lines=lines)) == bag(
         [(date(2024, 1, 1), 0, 2, 1, 10, 2, 10, 5), (date(2024, 1, 1), 2, 1, 0, 30, 2, 40, 20)]
     )
+
+
+WHOLESALE = {
+    "region": records("r_regionkey r_name", (1, "EUROPE")),
+    "nation": records("n_nationkey n_name n_regionkey", (1, "FRANCE", 1), (2, "NOWHERE", 9)),
+    "customer": records(
+        "c_custkey c_nationkey c_acctbal",
+        *[(1, 1, -5.0), (2, 1, 7.0), (3, 1, -5.0), (4, 1, 9.0), (5, 2, math.nan), (6, 8, 99.0)],
+    ),
+    "orders": records("o_orderkey o_custkey o_orderdate", (1, 1, at("12-31")), (2, 2), (3, 5), (4,)),
+    "lineitem": records(
+        "l_orderkey l_extendedprice l_discount l_quantity l_returnflag l_linestatus",
+        *[(1, 10.005, 0.1, 1.005, "R", "F")] * 2,
+        (2, -4.0, 0.5, None, None, "F"),
+        (3, 1.0, 0.0, 3.0, "R", "O"),
+    ),
+}
+WHOLESALE_REPORTS = {
+    "revenue_by_region_nation_year": [
+        ("EUROPE", "FRANCE", 2024, Decimal("18.018"), 2),
+        ("EUROPE", "FRANCE", None, -2, 1),
+    ],
+    "line_status_cube": [
+        ("R", "F", False, False, 2, Decimal("2.02")),
+        ("R", "O", False, False, 1, 3),
+        (None, "F", False, False, 1, None),
+        ("R", None, False, True, 3, Decimal("5.02")),
+        (None, None, False, True, 1, None),
+        (None, "F", True, False, 3, Decimal("2.02")),
+        (None, "O", True, False, 1, 3),
+        (None, None, True, True, 4, Decimal("5.02")),
+    ],
+    "top_customers_per_nation": [
+        (1, "FRANCE", 1, 4, None, 9.0),
+        (1, "FRANCE", 2, 2, None, 7.0),
+        (1, "FRANCE", 3, 1, None, -5.0),
+    ],
+    "orders_without_lines": [(4, None, None, None)],
+}
+
+
+@pytest.mark.parametrize("name", WHOLESALE_REPORTS)
+def test_wholesale_reports_round_halves_up_and_keep_null_groups(run, name):
+    assert bag(run(name, **WHOLESALE)) == bag(WHOLESALE_REPORTS[name])
+
+
+def test_buyers_are_new_retained_returning_or_lapsed(run):
+    days = {1: ["01-01", "01-31", "02-01"], 2: ["01-15", "03-01"], 3: ["03-09", "05-01"]}
+    orders = [{"account_id": i, "placed_ts": at(day)} for i in days for day in days[i]]
+    assert sorted(run("monthly_buyer_movement", shop_orders=orders).collect()) == [
+        (date(2024, 1, 1), 2, 2, 0, 0, 0),
+        (date(2024, 2, 1), 1, 0, 1, 0, 1),
+        (date(2024, 3, 1), 2, 1, 0, 1, 1),
+        (date(2024, 5, 1), 1, 0, 0, 1, 0),
+    ]
+
+
+def test_a_cohort_week_ends_on_sunday_and_quiet_weeks_get_no_row(run):
+    visits = [("01-01", 1), ("01-07 23:59", 2), ("01-15", 2), ("01-08", 3), ("01-08", None)]
+    log = events("account_id", *((at(time), "view", account) for time, account in visits))
+    assert sorted(run("weekly_cohort_retention", activity_log=log).collect()) == [
+        (date(2024, 1, 1), 0, 2, 2, 1.0),
+        (date(2024, 1, 1), 2, 1, 2, 0.5),
+        (date(2024, 1, 8), 0, 1, 1, 1.0),
+    ]
+
+
+def test_a_sliding_window_includes_its_start_but_not_its_end(run):
+    log = events("", (at("03-01 10:29:59"), "view"), (at("03-01 10:30"), " VIEW"))
+    assert sorted(run("sliding_event_counts", activity_log=log).collect()) == [
+        (at("03-01 09:30"), at("03-01 10:30"), "view", 1),
+        (at("03-01 10:00"), at("03-01 11:00"), "view", 2),
+        (at("03-01 10:30"), at("03-01 11:30"), "view", 1),
+    ]
+
+
+SALES = {
+    "shop_orders": records("order_id placed_ts channel", (1, at("03-01"), "web"), (2, at("03-07"))),
+    "order_lines": records(
+        "line_id order_id product_id quantity",
+        *[(1, 1, 1, 2), (2, 2, 1, 3), (3, 2, 1, -1), (4, 9, 1, 50)] * 2,
+    ),
+    "products": records("product_id tags", (1, ["Été ", "été", None, " "]), (2, ["unsold"])),
+}
+
+
+def test_a_sale_counts_for_seven_days(run):
+    units = sorted(run("product_rolling_units", **SALES).collect())
+    assert [row.sale_date.day for row in units] == list(range(1, 14))
+    assert [row.units for row in units] == [2, 0, 0, 0, 0, 0, 3, 0, 0, 0, 0, 0, 0]
+    assert [row.units_7d for row in units] == [2] * 6 + [5] + [3] * 6
+
+
+def test_a_tag_counts_once_per_product_and_needs_no_sale(run):
+    expected = [("unsold", 0, 0, 0, 0, 0), ("été", 2, 0, 0, 0, 3)]
+    assert bag(run("tag_units_by_channel", **SALES)) == bag(expected)
+
+
+def test_the_oldest_account_of_an_address_is_kept(run):
+    # Made-up addresses.
+    accounts = records(
+        "account_id email created_ts",
+        (1, "é@x.example", at("02-01")),
+        (2, " É@X.example", at("01-01")),
+        (3, "é@x.example ", at("01-01")),
+        *((i, email, at("01-01")) for i, email in enumerate(["e@x.example", " ", ""], 4)),
+    )
+    groups = run("duplicate_account_groups", accounts=accounts)
+    assert bag(groups) == bag((i, "é@x.example", 3, 2) for i in (1, 2, 3))
+
+
+def test_an_order_has_the_segment_in_force_when_it_was_placed(run):
+    placed = [(1, "03-09"), (1, "03-10"), (1, "03-21"), (None, "03-10")]
+    revenue = run(
+        "revenue_by_segment_at_order",
+        accounts=records("account_id segment", (1, "basic")),
+        account_updates=records(
+            "update_id account_id op changed_ts segment",
+            (2, 1, "update", at("03-10"), "plus"),
+            (1, 1, "update", at("03-10"), "staff"),
+            (3, 1, "delete", at("03-20"), "plus"),
+        ),
+        shop_orders=[
+            {"order_id": i, "account_id": account, "placed_ts": at(day)}
+            for i, (account, day) in enumerate(placed)
+        ],
+        order_lines=records("line_id order_id quantity unit_price", *[(1, 1, 2, 5), (2, 2, -1, 3)] * 2),
+    )
+    expected = [("basic", 1, 0), ("plus", 1, 10), (None, 2, -3)]
+    assert bag(revenue.select("segment", "n_orders", "revenue")) == bag(expected)
+
+
+STREAMED = {
+    "activity_log": events(
+        "received_ts latency_ms product_id",
+        (at("03-01 10:00"), "view", at("03-01 11:00"), 10, 1),
+        (at("03-01 10:20"), " View", at("03-01 11:50"), 0, 2),
+        (at("03-01 10:59"), "view", at("03-01 11:00"), -1, 9),
+        (at("03-01 11:30"), "cart", at("03-01 11:24"), None, 1),
+        (None, "view", at("03-01 12:00"), 7, 1),
+    ),
+    "products": records("product_id category_id", (1, 5), (2, 6)),
+    "categories": records("category_id category_name", (5, "Lamps")),
+}
+STREAMED_TABLES = {
+    "stream_hourly_counts": [
+        (at("03-01 10:00"), "view", 3, 5.0),
+        (at("03-01 11:00"), "cart", 1, None),
+    ],
+    "stream_category_activity": [
+        (date(2024, 3, 1), 5, "Lamps", 1, 1, 0),
+        (date(2024, 3, 1), None, None, 2, 0, 0),
+    ],
+    "stream_feed_health": [
+        (at("03-01 11:00"), 8, 0, 2, 2, 5400),
+        (at("03-01 12:00"), 2, 2, 0, 0, None),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_streams_count_events_once_and_deliveries_each_time(run, name):
+    assert bag(run(name, **STREAMED)) == bag(STREAMED_TABLES[name])
+
+
+def test_a_silent_hour_and_a_burst_are_anomalies(run):
+    start = at("01-01 10:00")
+    views = [(start + timedelta(day), "view") for day in range(28) for _ in range(35 + day % 2 * 2)]
+    errors = [(at("01-29 11:30"), "error")] * 6 + [(at("01-29 12:00"), "error")] * 5
+    too_early = [(at("01-29 09:00"), "cart")] * 9
+    log = events("", *views, *errors, *too_early, received_ts=at("02-01"))
+    assert sorted(run("traffic_anomalies", activity_log=log).collect()) == [
+        (at("01-29 10:00"), "view", 0, 36.0, 1.0, -6.0),
+        (at("01-29 11:00"), "error", 6, 0.0, 0.0, 6.0),
+    ]
+
+
+def test_a_profile_covers_struct_fields_and_empty_tables(run):
+    orders = records(
+        "order_id note ship_to was_returned placed_ts",
+        (-1, "é" * 70, {"country": ""}, True, at("01-01")),
+        (2**62, "é" * 70, None, True, at("02-01")),
+        (3, "é" * 69 + "e", {"country": None}),
+    )
+    profile = {row[:2]: row[2:] for row in run("feed_column_profile", shop_orders=orders).collect()}
+    expected = {
+        "order_id": (3, 0, 3, 1, -1, 2**62, None, None, None),
+        "note": (3, 0, 2, 2, None, None, None, None, 70),
+        "ship_to.country": (3, 2, 1, 1, None, None, None, None, 0),
+        "was_returned": (3, 1, 1, 2, None, None, None, None, None),
+        "placed_ts": (3, 1, 2, 1, None, None, at("01-01"), at("02-01"), None),
+        "channel": (3, 3, 0, 0, None, None, None, None, None),
+    }
+    assert {name: profile["shop_orders", name] for name in expected} == expected
+    assert profile["order_lines", "discount"] == (0, 0, 0, 0, None, None, None, None, None)
+    assert len(profile) == 41
+
+
+def test_spelling_hints_equal_those_from_comparing_all_terms(run):
+    def distance(one, other):
+        row = list(range(len(other) + 1))
+        for a in one:
+            above, row = row, [row[0] + 1]
+            for j, b in enumerate(other):
+                row.append(min(above[j] + (a != b), above[j + 1] + 1, row[-1] + 1))
+        return row[-1]
+
+    def edited(term):
+        for _ in range(random.randrange(3)):
+            place = random.randrange(len(term) + 1)
+            term = term[:place] + random.choice(["", *letters]) + term[place + random.randrange(2) :]
+        return term
+
+    random, letters = Random(0), "ab\uff41\U0001f600"
+    stems = ["".join(random.choices(letters, k=k)) for k in (1, 2, 5, 39, 40, 41, 42, 43, 90)]
+    searched = [edited(stem) for stem in stems for _ in range(8)]
+    searched += random.choices(searched, k=150)
+    counts, expected = Counter(filter(None, searched)), []
+    for term, n in counts.items():
+        near = [(distance(term, other), -m, other) for other, m in counts.items() if m > n]
+        if near and (best := min(near))[0] <= 2:
+            expected.append((term, best[2], best[0], n, -best[1]))
+    log = events("props", *((None, "search", f'{{"query":" {term}"}}') for term in searched))
+    assert bag(run("search_term_corrections", activity_log=log)) == bag(expected)

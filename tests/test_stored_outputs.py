@@ -1,16 +1,21 @@
 """What the batch jobs write besides the rows that they return, and what a rerun does to it."""
 
+import math
+import shutil
 from datetime import date
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from shopmill.jobs import JOBS
 from shopmill.plans.accounts.erasure import IncompleteErasure
-from shopmill.plans.orders.daily_revenue import DailyRevenue
+from shopmill.plans.orders.daily_revenue import DailyRevenue, with_net
 from shopmill.sources.feeds import SCHEMAS, SchemaMismatch
-from shopmill.sources.tables import Table
+from shopmill.sources.files import FileSystem
+from shopmill.sources.scratch import shared_root
+from shopmill.sources.tables import NULL_PARTITION, Table
 from tests.support import arrow_feed, at, bag, records, write_feeds
 
 
@@ -33,7 +38,13 @@ class Workspace:
         return Table(self.spark, str(self.output / name))
 
     def rows(self, name, *columns):
-        return bag(self.table(name).read().select(*columns or "*"))
+        """Read a table by its commits if it has any, else as plain Parquet."""
+        table = self.table(name)
+        rows = table.read() if table.exists else self.spark.read.parquet(table.path)
+        return bag(rows.select(*columns or "*"))
+
+    def partitions(self, name):
+        return {folder.name.partition("=")[2] for folder in (self.output / name).glob("*=*")}
 
 
 @pytest.fixture
@@ -60,7 +71,7 @@ def test_settlement_lines_are_loaded_by_month_or_quarantined(workspace):
     assert bag(outcomes.select("row_id", "outcome")) == bag(
         enumerate(["header", "superseded", "loaded", "loaded", "bad_amount", "bad_shape"])
     )
-    assert workspace.table("settlements").partitions == {"2024-02-01", "2024-03-01"}
+    assert workspace.partitions("settlements") == {"2024-02-01", "2024-03-01"}
     assert workspace.rows("settlements", "txn_ref", "amount", "memo") == bag(
         [("T1", Decimal("12.00"), '"corrected'), ("T2", Decimal("-0.50"), "")]
     )
@@ -74,7 +85,7 @@ def test_good_events_are_stored_by_date_and_others_as_received(workspace):
     good |= {"device_id": 7, "event_type": " View", "url": "/p", "props": '{"platform":"web"}'}
     too_early = good | {"event_id": 2, "received_ts": at("03-01 23:59:59")}
     workspace.run_twice("activity_log_clean", activity_log=[good, too_early] * 2)
-    assert workspace.table("events").partitions == {"2024-03-02"}
+    assert workspace.partitions("events") == {"2024-03-02"}
     assert workspace.rows("events", *SCHEMAS["activity_log"]) == as_stored(
         "activity_log", [good | {"event_type": "view"}]
     )
@@ -110,7 +121,7 @@ def test_order_totals_are_stored_by_month_and_unusable_lines_are_quarantined(wor
             (4, "USD", date(2024, 3, 4), Decimal("0.7")),
         ),
     )
-    assert workspace.table("order_totals").partitions == {"2024-03-01", None}
+    assert workspace.partitions("order_totals") == {"2024-03-01", NULL_PARTITION}
     assert workspace.rows("order_totals", "order_id", "net_eur") == bag(
         [(1, Decimal("4.5")), (2, 0)]
     )
@@ -152,7 +163,7 @@ def test_a_rerun_replaces_the_payment_exceptions(workspace):
 
     assert exceptions_after("4.00") == bag([("P1", "underpaid"), ("P2", "unpaid")])
     assert exceptions_after("4.00", "6.00") == bag([("P2", "unpaid")])
-    assert workspace.table("exceptions").partitions == {"unpaid"}
+    assert workspace.partitions("exceptions") == {"unpaid"}
 
 
 def test_the_audit_stores_its_report_and_the_failing_ids(workspace):
@@ -208,6 +219,69 @@ def test_an_order_that_shows_up_behind_the_last_batch_is_not_lost(workspace):
     )
 
 
+def test_only_the_lines_of_the_orders_at_hand_are_summed(spark):
+    def feed(name, rows):
+        return spark.createDataFrame(arrow_feed(name, rows))
+
+    lines = records("line_id order_id quantity unit_price", *((i, i, i, 1) for i in range(9)))
+    priced = with_net(feed("shop_orders", [{"order_id": 1}, {"order_id": 8}]), feed("order_lines", lines))
+    assert bag(priced.select("order_id", "net")) == bag([(1, 1), (8, 8)])
+    plan = priced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("job", ["settlement_file_load", "product_recommendations"])
+def test_a_job_that_stores_its_result_leaves_no_scratch_data(workspace, job):
+    scratch = f"{shared_root(workspace.spark)}/shopmill"
+    before = FileSystem(workspace.spark, scratch).names(scratch)
+    assert workspace.run(job, shop_orders=[]).collect() == []
+    assert FileSystem(workspace.spark, scratch).names(scratch) == before
+
+
+def test_a_snapshot_knows_only_what_had_arrived_and_is_rebuilt_alone(workspace):
+    workspace.run(
+        "account_snapshots",
+        accounts=records("account_id segment", (1, "basic")),
+        account_updates=records(
+            "update_id account_id op changed_ts received_ts segment",
+            (1, 1, "update", at("01-20"), at("02-01"), "plus"),
+            (2, 1, "delete", at("03-31"), at("03-31")),
+        ),
+        shop_orders=records("account_id placed_ts received_ts", (1, at("01-31"), at("02-02"))),
+        activity_log=records(
+            "event_id account_id event_ts received_ts product_id",
+            (1, 1, at("01-03 23:59"), at("01-04"), 5),
+            *[(2, 1, at("01-04"), at("01-04"), 6), (3, 1, at("01-04 09:00"), at("01-31"))] * 2,
+        ),
+    )
+    february = set(workspace.output.glob("snapshots/*=2024-02-01/*"))
+    march = {"first_month": date(2024, 3, 1), "last_month": date(2024, 3, 1)}
+    folders = str(workspace.input), str(workspace.output)
+    assert sorted(JOBS["account_snapshots"](workspace.spark, *folders, **march).collect()) == [
+        (date(2024, 2, 1), 1, "basic", 0, None, 2, 1, 1),
+        (date(2024, 3, 1), 1, "plus", 1, at("01-31"), 0, 0, 0),
+    ]
+    assert set(workspace.output.glob("snapshots/*=2024-02-01/*")) == february
+
+
+def test_compaction_cuts_through_a_busy_device_and_a_much_copied_event(workspace):
+    keys = [(None if i % 7 == 0 else min(i % 50, 9), i) for i in range(4000)] + [(9, 1)] * 3000
+    log = records("device_id event_id", *keys)
+    returned = workspace.run_twice("activity_log_compaction", activity_log=log)
+    index = sorted(workspace.rows("index").elements())
+    assert bag(returned) == bag(row[:-1] for row in index)
+    assert [row[0] for row in index] == list(range(1, len(index) + 1))
+    assert len(index) <= math.ceil(2 * len(keys) / 1000)
+
+    stored = []
+    for _, n_rows, *ends, name in index:
+        file = pq.read_table(workspace.output / "events" / name).to_pydict()
+        own = list(zip(file["device_id"], file["event_id"]))
+        assert len(own) == n_rows <= 2000 and [*own[0], *own[-1]] == ends
+        stored += own
+    assert stored == sorted(keys, key=lambda key: (key[0] is not None, key))
+
+
 class TestErasure:
     # Made-up personal data. Account 1 is deleted, and account 2 was deleted but came back.
     events = records(
@@ -237,23 +311,37 @@ class TestErasure:
             "shop_orders", [blanked, self.orders[1]]
         )
 
+    def assert_no_file_keeps_the_data(self, workspace):
+        for file in workspace.output.rglob("*.parquet"):
+            assert "private" not in str(pq.ParquetFile(file).read().to_pylist())
+
     def test_no_file_keeps_the_data_and_the_input_is_untouched(self, workspace):
         write_feeds(workspace.input, **self.feeds)
         input_before = {file: file.read_bytes() for file in workspace.input.iterdir()}
-        self.assert_erased(workspace, workspace.run("deleted_account_erasure"))
+        self.assert_erased(workspace, workspace.run_twice("deleted_account_erasure"))
         assert {file: file.read_bytes() for file in workspace.input.iterdir()} == input_before
-        for file in workspace.output.rglob("*.parquet"):
-            assert "private" not in str(pq.ParquetFile(file).read().to_pylist())
+        self.assert_no_file_keeps_the_data(workspace)
         assert workspace.table("activity_log").stale_folders() == []
         assert workspace.table("shop_orders").stale_folders() == []
 
-    @pytest.mark.parametrize("n_commits", [1, 4])
+    @pytest.mark.parametrize("n_commits", [0, 1, 2])
     def test_a_restart_gives_the_same_tables_and_report(self, workspace, stopping_after, n_commits):
         with stopping_after(n_commits):
             workspace.run("deleted_account_erasure", **self.feeds)
         self.assert_erased(workspace, workspace.run("deleted_account_erasure"))
+        self.assert_no_file_keeps_the_data(workspace)
+
+    def test_a_later_deletion_succeeds_only_once_the_old_files_are_gone(self, workspace):
+        workspace.run("deleted_account_erasure", **self.feeds | {"account_updates": []})
+        with pytest.raises(IncompleteErasure) as incomplete:
+            workspace.run("deleted_account_erasure", **self.feeds)
+        assert [folder[-10:] for folder in incomplete.value.folders] == ["2024-01-05"] * 2
+        for folder in incomplete.value.folders:
+            shutil.rmtree(urlparse(folder).path)
+        self.assert_erased(workspace, workspace.run("deleted_account_erasure"))
+        self.assert_no_file_keeps_the_data(workspace)
 
     def test_rows_left_behind_are_noticed(self, workspace, monkeypatch):
-        monkeypatch.setattr(Table, "replace_partitions", lambda *arguments: None)
+        monkeypatch.setattr("shopmill.plans.accounts.erasure._without_events", lambda rows, _: rows)
         with pytest.raises(IncompleteErasure):
             workspace.run("deleted_account_erasure", **self.feeds)
