@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm import spans
 from shopmill.llm.corpus import KEY, keyed, literal, unpacked, with_facts
+from shopmill.llm.logistic import fit_logistic, sigmoid
 from shopmill.llm.pii_labelers import KINDS, PROPOSERS, Labeler, labelers
 from shopmill.llm.steps import stored
 from shopmill.sources.scratch import discard
@@ -27,7 +28,7 @@ CONTEXT_CHARS = 40
 SHAPES = {"long": ".{20}", "spaced": r"\s", "punctuated": r"[^\w\s]", "capitalised": r"\p{Lu}"}
 # The accuracy believed beforehand counts like so many candidates.
 PRIOR_STRENGTH = 20
-EM_ITERATIONS, NEWTON_ITERATIONS, RIDGE = 50, 25, 0.05
+EM_ITERATIONS = 50
 
 SPANS_TYPE = """array<struct<
     kind: string, start: long, end: long, first_byte: int, end_byte: int,
@@ -132,7 +133,7 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
         flags, counts = table[:, :-1], table[:, -1]
         accuracy, is_personal = _estimate_accuracies(flags[:, : len(voters)], counts, voters)
         accuracies.append(dict(zip((voter.name for voter in voters), accuracy.tolist())))
-        weights.append(_fit_logistic(flags, counts, is_personal).tolist())
+        weights.append(fit_logistic(flags, counts, is_personal).tolist())
     return SpanModel(accuracies, weights)
 
 
@@ -175,24 +176,8 @@ def _estimate_accuracies(
     signs = np.array([voter.vote for voter in voters])
     accuracy = prior = np.array([voter.accuracy for voter in voters])
     for _ in range(EM_ITERATIONS):
-        is_personal = _sigmoid(fired @ (signs * np.log(accuracy / (1 - accuracy))))
+        is_personal = sigmoid(fired @ (signs * np.log(accuracy / (1 - accuracy))))
         is_right = np.where(signs > 0, is_personal[:, None], 1 - is_personal[:, None])
         n_right = counts @ (fired * is_right) + PRIOR_STRENGTH * prior
         accuracy = np.clip(n_right / (counts @ fired + PRIOR_STRENGTH), 0.55, 0.99)
     return accuracy, is_personal
-
-
-def _fit_logistic(flags: np.ndarray, counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Fit probabilities by Newton's method; return the flags' weights and then the bias."""
-    design = np.column_stack([flags, np.ones(len(flags))])
-    weights = np.zeros(design.shape[1])
-    for _ in range(NEWTON_ITERATIONS):
-        predicted = _sigmoid(design @ weights)
-        gradient = design.T @ (counts * (predicted - targets)) + RIDGE * weights
-        curvature = (design.T * counts * predicted * (1 - predicted)) @ design
-        weights -= np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient)
-    return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2

@@ -1,8 +1,9 @@
 """Toxicity scores for texts whose disguised words have been restored.
 
-The classifier is a noisy-or of *cues*, words and word beginnings that it learns from labelled
-documents. Each cue makes a text toxic with a probability of its own. An insult therefore counts as
-much in a long text as in a short one, and the model can be read as a plain word list.
+The classifier learns *cues*: words and word beginnings that are far more common in toxic examples
+than chance explains. Each distinct word of a text counts with the log odds of its strongest cue. A
+logistic regression turns that evidence and the length of the text into a probability. The model can
+thus be read as a word list, and learns from the labels how much one stray word means.
 """
 
 from __future__ import annotations
@@ -10,78 +11,84 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopmill.llm.corpus import utf8
 from shopmill.llm.deobfuscation import Restorer, fit_character_model
+from shopmill.llm.logistic import fit_logistic, sigmoid
 from shopmill.llm.steps import bound_python_batches, stored, stored_counting, stored_measuring
-from shopmill.sources.scratch import discard
+from shopmill.sources.scratch import discarding_scratch
 
 REJECT_FROM = 0.3
 LETTERS = re.compile(r"[^\W\d_]+")
 SHORTEST_STEM, LONGEST_STEM = 3, 10
-MIN_TOXIC_EXAMPLES_OF_CUE = 3
+MIN_TOXIC_EXAMPLES_OF_CUE = 2
 # A cue is redundant if a stronger one occurs in this share of its toxic examples.
 REDUNDANT_SHARE = 0.9
-EM_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the probability of each cue, and that of a text without any."""
+    """The character model, the log odds of each cue, and the regression's weights and bias."""
 
     character_costs: np.ndarray
     cues: dict[str, float]
-    base_rate: float
+    coefficients: np.ndarray
 
 
+@discarding_scratch()
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 2_000
 ) -> ToxicityModel:
     """Fit the character model on all texts, and the classifier on ``labels`` (doc_id, toxic).
 
     The classifier sees at most ``max_examples`` labelled documents, chosen by a hash of their id,
-    and has at most ``max_cues`` weights. Null ids and labels are ignored. Copies of a text count
-    once, as toxic if any of them is. Without toxic examples, every text scores 0.
+    and has at most ``max_cues`` cues. Null ids and labels are ignored. Copies of a text count once,
+    as toxic if any of them is. Without toxic examples that have words, every text scores 0.
     """
     costs = fit_character_model(docs)
     examples, measured = stored_measuring(
-        _examples(docs, labels, costs, max_examples), n=F.count("*"), n_toxic=F.count_if("toxic")
+        _examples(docs, labels, costs, max_examples),
+        n_words=F.sum(F.size("words")),
+        n_toxic=F.sum(F.when(F.col("toxic"), F.size("words"))),
     )
-    rate = measured["n_toxic"] / (measured["n"] + 1)
-    candidates = _candidate_cues(examples, rate, max_cues) if rate else {}
-    numbers = {cue: number for number, cue in enumerate(candidates)}
-
-    @F.arrow_udf("array<int>")
-    def cues_of(words: pa.Array) -> pa.Array:
-        found = (_features(each) & numbers.keys() for each in words.to_pylist())
-        return pa.array([sorted(map(numbers.get, cues)) for cues in found], pa.list_(pa.int32()))
-
-    seen = sorted(examples.select("toxic", cues_of("words")).collect())
-    discard(examples)
-    present = np.zeros((len(seen), len(candidates)), bool)
-    for row, (_, cues) in enumerate(seen):
-        present[row, cues] = True
-    is_toxic = np.array([toxic for toxic, _ in seen], bool)
-
-    kept = _non_redundant(present, is_toxic)
-    is_significant = np.array(list(candidates.values()), bool)[kept]
-    *chances, base_rate = _fit_noisy_or(present[:, kept], is_toxic, is_significant).tolist()
-    names = [cue for cue, is_kept in zip(candidates, kept) if is_kept]
-    return ToxicityModel(costs, dict(zip(names, chances)), base_rate)
+    if not measured["n_toxic"]:
+        return ToxicityModel(costs, {}, np.array([*_summary(0, 0), -math.inf]))
+    rate = measured["n_toxic"] / (measured["n_words"] + 1)
+    names, counts = _candidate_cues(examples, rate, max_cues)
+    seen = _matches(examples, names)
+    is_kept = _non_redundant(seen, len(names))
+
+    def log_odds(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts[1] / rate + 1) / (counts[0] / (1 - rate) + 1)).clip(0) * is_kept
+
+    # Each example is weighed by the counts of the others, as a new text would be.
+    summaries = []
+    for toxic, n_words, matches in seen:
+        others = counts.copy()
+        for cues, n in matches:
+            others[int(toxic), cues] -= n
+        weights = log_odds(others) if matches else None
+        summaries.append(_summary(sum(n * weights[cues].max() for cues, n in matches), n_words))
+    is_toxic = np.array([example.toxic for example in seen], float)
+    coefficients = fit_logistic(np.array(summaries), np.ones(len(seen)), is_toxic)
+    cues = {name: weight for name, weight in zip(names, log_odds(counts).tolist()) if weight}
+    return ToxicityModel(costs, cues, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, replacing any column of that name.
 
-    It depends on the whole text and on nothing else. Null and empty texts get the base rate.
+    It depends on the whole text and on nothing else. Null and empty texts score like any other
+    text without a cue.
     """
     return docs.withColumn("toxicity", _score(docs, model))
 
@@ -94,46 +101,51 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     bound_python_batches(docs.sparkSession)
     costs = docs.sparkSession.sparkContext.broadcast(model.character_costs)
-    cues, base_rate = model.cues, model.base_rate
+    cues, coefficients = model.cues, model.coefficients
+
+    def summary(text: str, suspect_words: set[str]) -> list[float]:
+        weights = (max(cues.get(name, 0) for name in _features(word)) for word in suspect_words)
+        evidence = math.fsum(weights)
+        return _summary(evidence, len(_words(text)) if evidence else 0)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restore, cues_in = Restorer(costs.value), _cue_finder(cues)
+        restore, suspects_in = Restorer(costs.value), _word_finder(cues)
         for texts in batches:
-            found = (sorted(cues_in(text)) for text in restore(texts.to_pylist()))
-            harmless = (math.prod(1 - cues[cue] for cue in own) for own in found)
-            yield pa.array([1 - (1 - base_rate) * chance for chance in harmless], pa.float64())
+            rows = [[*summary(text, suspects_in(text)), 1] for text in restore(texts.to_pylist())]
+            yield pa.array(sigmoid((np.array(rows) * coefficients).sum(axis=1)))
 
     return score(utf8())
 
 
-def _cue_finder(cues: Collection[str]) -> Callable[[str], set[str]]:
-    """Return a function that finds the cues in a text, in one pass for any number of them."""
+def _summary(evidence: float, n_words: int) -> list[float]:
+    """What the regression sees. Without evidence, the length of a text does not matter."""
+    return [math.log1p(evidence), math.log1p(n_words) / 5, 1.0] if evidence else [0.0, 0.0, 0.0]
+
+
+def _words(text: str) -> list[str]:
+    return list(set(LETTERS.findall(text)))
+
+
+def _features(word: str) -> list[str]:
+    """The word, and each of its beginnings followed by a star."""
+    lengths = range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))
+    return [word, *[word[:length] + "*" for length in lengths]]
+
+
+def _word_finder(cues: Collection[str]) -> Callable[[str], set[str]]:
+    """Return a function that finds the words that begin like a cue, in one pass over a text."""
     automaton = ahocorasick.Automaton()
     for letters in {cue.rstrip("*") for cue in cues}:
-        automaton.add_word(letters, letters)
+        automaton.add_word(letters, len(letters))
     automaton.make_automaton()
 
-    def cues_in(text: str) -> set[str]:
-        text = f" {text} "
-        words = {
-            LETTERS.match(text, end - len(letters) + 1)[0]
-            for end, letters in (automaton.iter(text) if cues else ())
-            if not LETTERS.match(text[end - len(letters)])
-        }
-        return {feature for feature in _features(words) if feature in cues}
+    def find(text: str) -> set[str]:
+        text = f" {text}"
+        befores = (end - length for end, length in (automaton.iter(text) if cues else ()))
+        return {LETTERS.match(text, i + 1)[0] for i in befores if not LETTERS.match(text[i])}
 
-    return cues_in
-
-
-def _features(words: Iterable[str]) -> set[str]:
-    """Each word, and each of its beginnings followed by a star."""
-    words = list(words)
-    features = set(words)
-    for length in range(SHORTEST_STEM, LONGEST_STEM + 1):
-        words = [word for word in words if len(word) > length]
-        features.update([word[:length] + "*" for word in words])
-    return features
+    return find
 
 
 def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int) -> DataFrame:
@@ -160,74 +172,80 @@ def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int)
     def restored_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restore = Restorer(shared_costs.value)
         for batch in batches:
-            words = [list(set(LETTERS.findall(text))) for text in restore(batch.to_pylist())]
-            yield pa.array(words, pa.list_(pa.string()))
+            yield pa.array(map(_words, restore(batch.to_pylist())), pa.list_(pa.string()))
 
     return texts.select("toxic", restored_words("text").alias("words"))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each feature's words in clean and in toxic examples, and its toxic examples."""
     for batch in batches:
-        in_all, in_toxic = Counter(), Counter()
+        clean_words, in_clean, in_toxic, n_examples = Counter(), Counter(), Counter(), Counter()
         for toxic, words in zip(batch["toxic"].to_pylist(), batch["words"].to_pylist()):
-            features = _features(words)
-            in_all.update(features)
             if toxic:
+                features = list(chain.from_iterable(map(_features, words)))
                 in_toxic.update(features)
-        yield pa.record_batch(
-            {
-                "feature": pa.array(in_all.keys(), pa.string()),
-                "n": pa.array(in_all.values(), pa.int64()),
-                "n_toxic": pa.array((in_toxic.get(name, 0) for name in in_all), pa.int64()),
-            }
-        )
-
-
-def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> dict[str, bool]:
-    """Return the features that best predict toxicity, and whether chance cannot explain that."""
-    counts = examples.mapInArrow(_count_features, "feature string, n long, n_toxic long")
+                n_examples.update(set(features))
+            else:
+                clean_words.update(words)
+        in_clean.update(chain.from_iterable(_features(w) * n for w, n in clean_words.items()))
+        names = list(in_clean.keys() | in_toxic.keys())
+        counters = {"n_clean": in_clean, "n_toxic": in_toxic, "n_examples": n_examples}
+        counts = {k: pa.array([c.get(n, 0) for n in names], pa.int64()) for k, c in counters.items()}
+        yield pa.record_batch({"feature": pa.array(names, pa.string()), **counts})
+
+
+def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> tuple[list[str], np.ndarray]:
+    """Return the features that best predict toxicity, and their clean and toxic counts.
+
+    ``rate`` is the share of all words that are in toxic examples. A feature must depart from it by
+    more than the best of so many features would by chance.
+    """
+    counted = examples.mapInArrow(
+        _count_features, "feature string, n_clean long, n_toxic long, n_examples long"
+    )
     features, n_features = stored_counting(
-        counts.groupBy("feature")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where(F.col("n") >= MIN_TOXIC_EXAMPLES_OF_CUE)
+        counted.groupBy("feature")
+        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+        .where(F.col("n_examples") >= MIN_TOXIC_EXAMPLES_OF_CUE)
     )
-    n_toxic, n_clean, share = F.col("n_toxic"), F.expr("n - n_toxic"), F.expr("n_toxic / n")
-    likelihood_gain = n_toxic * F.log(share / rate) + F.coalesce(
-        n_clean * F.log((1 - share) / (1 - rate)), F.lit(0)
+    share = F.expr("n_toxic / (n_clean + n_toxic)")
+    likelihood_gain = F.col("n_toxic") * F.log(share / rate) + F.coalesce(
+        F.col("n_clean") * F.log((1 - share) / (1 - rate)), F.lit(0)
     )
     best = (
-        features.where((n_toxic >= MIN_TOXIC_EXAMPLES_OF_CUE) & (share >= (1 + rate) / 2))
-        .select("feature", likelihood_gain.alias("gain"))
-        .orderBy(F.desc("gain"), F.length(F.btrim("feature", F.lit("*"))).desc(), "feature")
+        features.where((share >= (1 + rate) / 2) & (likelihood_gain > math.log1p(n_features)))
+        .orderBy(likelihood_gain.desc(), F.length(F.btrim("feature", F.lit("*"))).desc(), "feature")
         .take(limit)
     )
-    discard(features)
-    return {feature: gain > math.log(n_features) for feature, gain in best}
+    counts = [[row.n_clean for row in best], [row.n_toxic for row in best]]
+    return [row.feature for row in best], np.array(counts, float)
+
+
+def _matches(examples: DataFrame, names: list[str]) -> list[Row]:
+    """Return each example's label, its number of words, and how many have each set of cues."""
+    numbers = {name: number for number, name in enumerate(names)}
+    beginnings = {name[:SHORTEST_STEM] for name in names}
 
+    @F.udf("array<struct<cues: array<int>, n: int>>", useArrow=True)
+    def matched(words):
+        suspects = (_features(word) for word in words if word[:SHORTEST_STEM] in beginnings)
+        found = Counter(tuple(numbers[f] for f in own if f in numbers) for own in suspects)
+        return sorted((list(cues), n) for cues, n in found.items() if cues)
 
-def _non_redundant(present: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    return sorted(examples.select("toxic", F.size("words"), matched("words")).collect())
+
+
+def _non_redundant(seen: list[Row], n_cues: int) -> np.ndarray:
     """Tell which cues do more than accompany a stronger one that is as precise.
 
     This removes longer forms of a stem, and the harmless words of a much-copied toxic text.
     """
-    in_toxic = present[is_toxic].astype(np.float32)
+    present = np.zeros((len(seen), n_cues), bool)
+    for row, (_, _, matches) in enumerate(seen):
+        present[row, [cue for cues, _ in matches for cue in cues]] = True
+    in_toxic = present[[example.toxic for example in seen]].astype(np.float32)
     together = in_toxic.T @ in_toxic
     precision = together.diagonal() / present.sum(axis=0)
     covers = together >= REDUNDANT_SHARE * together.diagonal()
     return ~np.triu(covers & (precision[:, None] >= REDUNDANT_SHARE * precision), 1).any(axis=0)
-
-
-def _fit_noisy_or(present: np.ndarray, is_toxic: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """Return each cue's probability and the base rate, by expectation-maximisation.
-
-    One imagined example holds each back: it is clean, or half toxic if the cue is trusted.
-    """
-    present = np.column_stack([present, np.ones(len(present), bool)])
-    trials, imagined = present.sum(axis=0) + 1, np.append(trusted, False) / 2
-    examples, cues = np.nonzero(present[is_toxic])
-    chances = np.full(len(trials), 0.5)
-    for _ in range(EM_ITERATIONS):
-        explained = -np.expm1(np.bincount(examples, np.log1p(-chances)[cues]))
-        successes = np.bincount(cues, chances[cues] / explained[examples], len(trials))
-        chances = (successes + imagined) / trials
-    return chances
