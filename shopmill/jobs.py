@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -136,5 +137,5 @@ def equivalent_sql(job: Job) -> str | None:
     The queries lie beside the jobs. They are written to be evidently right rather than to scale,
     and the tests hold the jobs to them.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

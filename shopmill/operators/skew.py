@@ -67,7 +67,8 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     partitions = shuffle_partitions(spark)
     threshold = min(SAMPLED_ROWS_OF_HOT_KEY, hot_key_rows(spark))
     counts = sample.select(_fingerprint(keys).alias("key")).rollup("key").count()
-    counts = dict(counts.where(F.col("count") > threshold).sort(F.desc("count")).take(partitions + 1))
+    largest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"))
+    counts = dict(largest.take(partitions + 1))
     fair_share = counts.pop(None, 0) / partitions
     heaviest = {key: n for key, n in counts.items() if n > HOT_SHARE_OF_PARTITION * fair_share}
     even_share = sum(heaviest.values()) / (PIECES_PER_PARTITION * partitions)
@@ -131,11 +132,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= budget
 
 
-def enrich(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def enrich(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Sequence[HotKey] | None = None,
+) -> DataFrame:
     """Join rows to a table that is expected to be small: broadcast if it is, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    return lookup(rows, table, keys, how, hot)
 
 
 def collapse_copies(rows: DataFrame, id_columns: Sequence[str], hot: Sequence[HotKey]) -> DataFrame:

@@ -21,7 +21,7 @@ from shopmill.operators.skew import (
     mark_hot_keys,
 )
 from shopmill.operators.stacking import stacked
-from shopmill.sources.scratch import cached, materialize_measuring
+from shopmill.sources.scratch import cached, materialize, materialize_measuring
 
 SAMPLED_ROWS_PER_PIECE = 50
 
@@ -107,6 +107,8 @@ class Timeline:
             unique = _distinct_within(rows, self.keys)
             return unique.withColumn(name, so_far(value, self.keys, order))
 
+        # The rows are needed twice, and may be costly to derive.
+        rows = materialize(rows)
         piece, hot_rows = [*self.keys, "_piece"], rows.where(is_hot(self.keys, self._hot))
         ignores_copies = aggregate in (F.min, F.max)
         carried_in = (

@@ -67,7 +67,7 @@ def deleted_accounts(updates: DataFrame) -> DataFrame:
 
 
 class _WorkingCopy:
-    """A feed's copy, stored or about to be, and its ``traces``: rows per deleted account and date."""
+    """A feed's copy, stored or not yet, and its ``traces``: rows per deleted account and date."""
 
     def __init__(self, data_dir: str, output_dir: str, deleted: DataFrame, name: str) -> None:
         spark, self._deleted = deleted.sparkSession, deleted

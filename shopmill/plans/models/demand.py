@@ -38,7 +38,8 @@ def product_demand_forecast(
     as_of = as_of or last or date.min
     n_days = (as_of - (first or as_of)).days + 1
 
-    daily, days_ago = materialize(daily_units(spark, data_dir)), F.datediff(F.lit(as_of), "sale_date")
+    daily = materialize(daily_units(spark, data_dir))
+    days_ago = F.datediff(F.lit(as_of), "sale_date")
     is_history = days_ago.between(0, n_days - 1)
     publish(daily.where(~is_history), f"{output_dir}/ignored_sales")
     history = daily.where(is_history).withColumn("weeks_ago", F.floor(days_ago / 7))
@@ -60,7 +61,7 @@ def _errors(by_product: GroupedData, n_days: int) -> DataFrame:
 
     def squared_error(decay: float | None) -> Column:
         forecasts = (0 if decay is None else _weekly_mean(decay, n_days, w + 1) for w in weeks)
-        return sum((_units(w) - forecast) ** 2 for w, forecast in zip(weeks, forecasts)) / len(weeks)
+        return sum((_units(w) - units) ** 2 for w, units in zip(weeks, forecasts)) / len(weeks)
 
     trials = [F.struct(F.lit(d).alias("decay"), squared_error(d).alias("error")) for d in DECAYS]
     plain = {"last_week_error": squared_error(0.0), "zero_error": squared_error(None)}

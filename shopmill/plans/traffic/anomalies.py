@@ -25,8 +25,9 @@ def traffic_anomalies(spark: SparkSession, data_dir: str, min_score: int = 5) ->
     least those of a Poisson count and 1. Events dated after their arrival are left out.
     """
     events = of_type(read_events(spark, data_dir), *EVENT_TYPES).where("event_ts <= received_ts")
-    events = events.select("event_id", "event_type", hour_start("event_ts").alias("hour")).distinct()
-    counts = materialize(events.groupBy("event_type", "hour").agg(F.count("*").alias("n")))
+    events = events.select("event_id", "event_type", hour_start("event_ts").alias("hour"))
+    hourly = events.distinct().groupBy("event_type", "hour")
+    counts = materialize(hourly.agg(F.count("*").alias("n")))
     first, last = (counts.agg(end("hour")).scalar() for end in (F.min, F.max))
 
     # An hour without events or history scores 0, so only those near a count need to be formed.

@@ -28,7 +28,7 @@ class AccountCounts:
     A version is logged only if it is newer than the account's last one, and together with the one
     that it ``replaces``. Each logged row thus moves one account between groups, and a batch writes
     only as much as it changes, however many accounts there are. The log is sorted by account, so
-    a batch reads only the pages near its own accounts, and is now and then cut back to one row each.
+    a batch reads only the pages near its own accounts. Compaction leaves one row for each.
     """
 
     def __init__(self, snapshot: DataFrame, output_dir: str) -> None:

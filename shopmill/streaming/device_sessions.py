@@ -68,7 +68,7 @@ class DeviceSessions:
         )
 
     def _folders_near(self, spans: DataFrame) -> set[str]:
-        """An event can join a session that ends the day before, or one that starts the day after."""
+        """An event can join a session that ends the day before or starts the day after."""
         days = sorted(day for (day,) in spans.select(_day("start_ts")).distinct().collect())
 
         def is_near(folder: str) -> bool:

@@ -112,6 +112,8 @@ def test_slots_have_the_same_width_on_both_sides_of_the_epoch(spark):
 
 
 def test_a_text_cannot_pass_for_one_object_by_imitating_an_end_marker(spark):
+    # Made up, and corrupted on purpose.
     forged = '{"platform":"web"},{"_shopmill_end_of_text":true}'
-    found = evaluate(spark, "string", [forged, f"{forged}]"], lambda t: json_object(t, "platform string"))
+    texts = [forged, f"{forged}]"]
+    found = evaluate(spark, "string", texts, lambda text: json_object(text, "platform string"))
     assert found == [None, None]

@@ -220,7 +220,8 @@ def test_forty_updates_write_forty_rows(tmp_path, batch_of):
     snapshot = batch_of("accounts", *({"account_id": i} for i in range(6000)))
     common = {"op": "update", "changed_ts": at("03-01"), "received_ts": at("03-01")}
     changes = [common | {"update_id": i, "account_id": 150 * i} for i in range(40)]
-    accounts, batch = CurrentAccounts(snapshot, str(tmp_path)), batch_of("account_updates", *changes)
+    accounts = CurrentAccounts(snapshot, str(tmp_path))
+    batch = batch_of("account_updates", *changes)
     assert len(written_by(accounts.accounts, lambda: accounts.apply(batch))) == 40
 
 

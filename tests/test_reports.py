@@ -126,7 +126,9 @@ WHOLESALE = {
         "c_custkey c_nationkey c_acctbal",
         *[(1, 1, -5.0), (2, 1, 7.0), (3, 1, -5.0), (4, 1, 9.0), (5, 2, math.nan), (6, 8, 99.0)],
     ),
-    "orders": records("o_orderkey o_custkey o_orderdate", (1, 1, at("12-31")), (2, 2), (3, 5), (4,)),
+    "orders": records(
+        "o_orderkey o_custkey o_orderdate", (1, 1, at("12-31")), (2, 2), (3, 5), (4,)
+    ),
     "lineitem": records(
         "l_orderkey l_extendedprice l_discount l_quantity l_returnflag l_linestatus",
         *[(1, 10.005, 0.1, 1.005, "R", "F")] * 2,
@@ -243,7 +245,9 @@ def test_an_order_has_the_segment_in_force_when_it_was_placed(run):
             {"order_id": i, "account_id": account, "placed_ts": at(day)}
             for i, (account, day) in enumerate(placed)
         ],
-        order_lines=records("line_id order_id quantity unit_price", *[(1, 1, 2, 5), (2, 2, -1, 3)] * 2),
+        order_lines=records(
+            "line_id order_id quantity unit_price", *[(1, 1, 2, 5), (2, 2, -1, 3)] * 2
+        ),
     )
     expected = [("basic", 1, 0), ("plus", 1, 10), (None, 2, -3)]
     assert bag(revenue.select("segment", "n_orders", "revenue")) == bag(expected)
@@ -327,7 +331,8 @@ def test_spelling_hints_equal_those_from_comparing_all_terms(run):
     def edited(term):
         for _ in range(random.randrange(3)):
             place = random.randrange(len(term) + 1)
-            term = term[:place] + random.choice(["", *letters]) + term[place + random.randrange(2) :]
+            inserted, n_deleted = random.choice(["", *letters]), random.randrange(2)
+            term = term[:place] + inserted + term[place + n_deleted :]
         return term
 
     random, letters = Random(0), "ab\uff41\U0001f600"

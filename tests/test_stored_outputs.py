@@ -224,7 +224,8 @@ def test_only_the_lines_of_the_orders_at_hand_are_summed(spark):
         return spark.createDataFrame(arrow_feed(name, rows))
 
     lines = records("line_id order_id quantity unit_price", *((i, i, i, 1) for i in range(9)))
-    priced = with_net(feed("shop_orders", [{"order_id": 1}, {"order_id": 8}]), feed("order_lines", lines))
+    orders = records("order_id", (1,), (8,))
+    priced = with_net(feed("shop_orders", orders), feed("order_lines", lines))
     assert bag(priced.select("order_id", "net")) == bag([(1, 1), (8, 8)])
     plan = priced._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("LeftSemi")
