@@ -22,8 +22,8 @@ from shopmill.llm.prefix_sums import sum_before
 from shopmill.llm.steps import stored, stored_measuring
 from shopmill.operators.ranking import top_k
 
-# Scores, and differences between them, fit into 64 bits for vectors up to this length.
-MAX_NORM = 2.0**30
+# Scores stop here in either direction, so that their differences fit into 64 bits.
+MAX_SCORE = 2**60
 EXACT_IN_DOUBLES = 2**53
 MAX_HISTOGRAM_BITS = 8
 QUERIES_PER_PRODUCT = 128
@@ -47,14 +47,14 @@ def top_k_by_inner_product(
     is not matched with the candidate of its own id. Ties go to the smaller id, and with fewer than
     ``k`` candidates all are returned. Vectors of different lengths are padded with zeros.
 
-    Rows without id or vector, with a null component, or longer than :data:`MAX_NORM` take no
-    part. Of rows that share an id, the greatest vector counts. An empty input gives no rows.
+    Scores are exact up to :data:`MAX_SCORE`. Rows without id or vector, or with a null component,
+    take no part. Of rows that share an id, the greatest vector counts. No input gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
     queries, n_queries, query_norm = _usable(queries)
     candidates, n_candidates, candidate_norm = _usable(candidates)
-    bound = math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1
+    bound = min(math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1, MAX_SCORE)
     blocks = [max(1, math.ceil(n / block_rows)) for n in (n_queries, n_candidates)]
 
     # A query's k-th score is its `needed`-th best among those from `floor` to `floor + 2**bits`.
@@ -79,7 +79,7 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     usable = (
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.isnotnull("vec_id") & (norm <= MAX_NORM))
+        .where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
     )
@@ -124,17 +124,24 @@ def _heights(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield each query's row, the candidates that reach its floor, and by how much they pass it."""
     number_type = np.float64 if bound < EXACT_IN_DOUBLES else np.int64
+    product = np.matmul if bound < EXACT_IN_DOUBLES else _saturating_product
     left, right = (_matrix(side["vector"], number_type) for side in (searches, candidates))
     width = min(left.shape[1], right.shape[1])
     floors, ids = searches["floor"].to_numpy(), searches["vec_id"].to_numpy()
     candidate_ids = candidates["vec_id"].to_numpy()
     for first in range(0, len(left), QUERIES_PER_PRODUCT):
-        products = left[first : first + QUERIES_PER_PRODUCT, :width] @ right[:, :width].T
+        products = product(left[first : first + QUERIES_PER_PRODUCT, :width], right[:, :width].T)
         for row, scores in enumerate(products.astype(np.int64), first):
             columns = np.flatnonzero((scores >= floors[row]) & (candidate_ids != ids[row]))
             yield row, columns, scores[columns] - floors[row]
 
 
+def _saturating_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Multiply in integers, which wrap around, and let doubles show where they have."""
+    rough = (left.astype(np.float64) @ right).clip(-2 * MAX_SCORE, 2 * MAX_SCORE).astype(np.int64)
+    return np.where(abs(rough) < 2 * MAX_SCORE, left @ right, rough).clip(-MAX_SCORE, MAX_SCORE)
+
+
 def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=0)), number_type)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shopmill.llm.queries import nearest_vectors
-from shopmill.llm.search import quantized, top_k_by_inner_product
+from shopmill.llm.search import MAX_SCORE, quantized, top_k_by_inner_product
 from tests.llm import brute_force
 from tests.llm.texts import with_clashing_columns
 from tests.support import bag, feed_rows
@@ -41,11 +41,18 @@ def test_ties_across_blocks_go_to_the_smaller_id(spark, magnitude):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = {1: [0.5, -0.26], 2: [-0.01], 3: [], 4: [1.0, 1.0, 1.0]}
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]
+    usable = {1: [0.5, -0.26], 2: [-0.01], 3: [], 4: [1.0, 1.0, 1.0], 9: [2.0**50]}
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf])]
     rows = table(spark, [*usable.items(), *usable.items(), *unusable, (None, [1.0])], pa.float32())
-    rows = with_clashing_columns(rows, "floor", "score").withColumn("vector", quantized("vector", 4))
+    rows = with_clashing_columns(rows, "floor", "score")
+    rows = rows.withColumn("vector", quantized("vector", 4))
     vectors = {vec_id: brute_force.quantized(vector, 4) for vec_id, vector in usable.items()}
     expected = brute_force.top_k(vectors, vectors, 20)
     assert bag(top_k_by_inner_product(rows, rows, 20)) == bag(expected)
-    assert top_k_by_inner_product(rows, rows.where("vec_id > 4"), 20).isEmpty()
+    assert top_k_by_inner_product(rows, rows.where("vec_id BETWEEN 5 AND 8"), 20).isEmpty()
+
+
+def test_scores_beyond_64_bits_stop_at_the_limit(spark):
+    rows = table(spark, [(1, [2**62, 1]), (2, [2**62, 0]), (3, [-4, 0]), (4, [0, 5])])
+    found = sorted(top_k_by_inner_product(rows.where("vec_id = 1"), rows, 3).collect())
+    assert found == [(1, 1, 2, MAX_SCORE), (1, 2, 4, 5), (1, 3, 3, -MAX_SCORE)]
