@@ -22,9 +22,8 @@ from shopmill.llm.queries import (
     read_table,
 )
 from shopmill.llm.sharding import assign_shards
-from shopmill.llm.steps import stored
 from shopmill.llm.toxicity import drop_toxic, fit_toxicity_model
-from shopmill.sources.scratch import discard
+from shopmill.sources.scratch import discarding_scratch, new_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, stored(stage(spark, docs, sf_dir))
-        discard(previous)
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with discarding_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

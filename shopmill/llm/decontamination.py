@@ -74,7 +74,9 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: the best match of each item (``item_id``, ``text``) that a document holds.
 
-    Case, punctuation and spacing are ignored. ``first_word`` is about where the item begins.
+    Case, punctuation and spacing are ignored, and items with the same words go by their least id.
+    ``first_word`` is about where the item begins.
+
     Null and empty texts hold no items, and null and empty items are found nowhere. Repeated rows
     each get the same result. Other columns are passed on, except for one called ``leaks``.
     """
@@ -228,7 +230,7 @@ def _hits(probes: DataFrame, targets: DataFrame, matching: Matching) -> DataFram
 
 
 def _verified(hits: DataFrame, items: DataFrame, n_items: int, threshold: float) -> DataFrame:
-    """Return the best passage of each document and item, if it holds enough of the item's weight."""
+    """Return the best passage of each document and item, if it holds enough of the item."""
     shingles = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
     rarity = shingles.groupBy("shingle").agg(F.log1p(n_items / F.count("*")).alias("rarity"))
     # Whole numbers add up to the same in any order.

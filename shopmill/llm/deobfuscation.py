@@ -160,7 +160,7 @@ def _readings(character: str, previous: str) -> list[tuple[str, float]]:
 
 
 def _joined(texts: list[bytes]) -> Iterator[str]:
-    """Lower-case the texts and join short ones, each between separators, to work on them at once."""
+    """Lower-case the texts and join short ones, between separators, to work on them at once."""
     ends = accumulate(map(len, texts))
     for _, group in groupby(zip(ends, texts), lambda placed: placed[0] // JOINED_BYTES):
         members = (text.replace(b"\0", b" ") for _, text in group)
@@ -172,7 +172,7 @@ def _inspected(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     traits = CHARACTERS.take(codes, mode="clip")
     symbols = traits & SYMBOL_BITS
-    is_letter, is_leet, is_spacer = (traits & bits != 0 for bits in (SYMBOL_BITS, IS_LEET, IS_SPACER))
+    is_letter, is_leet, is_spacer = (traits & bit != 0 for bit in (SYMBOL_BITS, IS_LEET, IS_SPACER))
     word_goes_on = _moved(is_letter, -1) | (_moved(is_leet, -1) & _moved(is_letter, -2))
     is_leet &= (traits & IS_CLOSING_MARK == 0) | word_goes_on
 

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from shopmill.llm.markup import Page
-from shopmill.llm.steps import bound_python_batches, stored
-from shopmill.operators.skew import enrich, lookup
+from shopmill.llm.steps import bound_python_batches, stored, stored_counting
+from shopmill.operators.skew import enrich, hot_keys, lookup
 from shopmill.sources.scratch import discard
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -63,7 +63,8 @@ def extract_main_text(
     sources = pages.select("page_id", "url", host.alias("host"), html.alias("html"))
 
     outlines = _read(sources.select("host", "html"), OUTLINE_SCHEMA, use_declarations)
-    outlines = stored(outlines.withColumn("page", F.xxhash64("*")).dropDuplicates(["page"]))
+    outlines = outlines.withColumn("page", F.xxhash64("*")).dropDuplicates(["page"])
+    outlines, n_outlines = stored_counting(outlines)
     layouts = outlines.groupBy("layout").agg(F.any_value("nodes").alias("nodes"))
     nodes = layouts.select("layout", F.posexplode("nodes").alias("place", "own"))
     nodes = stored(nodes.select("layout", "place", "own.*"))
@@ -80,11 +81,13 @@ def extract_main_text(
         .groupBy("layout")
         .agg(prune(F.sort_array(F.collect_list(description))).alias("is_kept"))
     )
+    hot_layouts = hot_keys(outlines, ["layout"], n_outlines)
     discard(outlines)
     discard(nodes)
 
     kept = F.filter("blocks", lambda block: F.get("is_kept", block.place))
-    return enrich(_read(sources, BLOCKS_SCHEMA, use_declarations), decisions, ["layout"]).select(
+    blocks = _read(sources, BLOCKS_SCHEMA, use_declarations)
+    return enrich(blocks, decisions, ["layout"], hot=hot_layouts).select(
         "page_id", "url", F.array_join(kept.text, "\n\n").alias("text")
     )
 
@@ -175,8 +178,8 @@ def _read_pages(
 def _nodes(page: Page, host: str, use_declarations: bool) -> list[tuple[int, int, float, bool]]:
     """Return each container's node in the site's tree, parent, weight, and if it is the article."""
     undeclared = [(FULL_WEIGHT, False)] * len(page.containers)
-    nodes = []
-    for container, weighed in zip(page.containers, _weighed(page) if use_declarations else undeclared):
+    nodes, weights = [], _weighed(page) if use_declarations else undeclared
+    for container, weighed in zip(page.containers, weights):
         above = nodes[container.parent][0] if nodes else _hash(host)
         nodes.append((_hash(container.label, above), container.parent, *weighed))
     return nodes

@@ -68,7 +68,8 @@ def plan_mix(
     placed = rows.join(with_offsets(stored(lengths), "origin", ["size", "slice"], "length"), CELL)
 
     shift = F.pmod(F.xxhash64(F.lit(seed), "origin"), F.lit(2**FRACTION_BITS))
-    placed = placed.withColumn("start", shift + F.col("offset") + sum_before("expected", CELL, "lot"))
+    before = F.col("offset") + sum_before("expected", CELL, "lot")
+    placed = placed.withColumn("start", shift + before)
     end = F.col("start") + F.col("expected")
     crossed = F.shiftright(end, FRACTION_BITS) - F.shiftright("start", FRACTION_BITS)
     return unpacked(

@@ -23,7 +23,7 @@ from shopmill.llm.corpus import literal, unpacked, utf8, whole_row
 from shopmill.llm.steps import bound_python_batches, stored, stored_counting
 from shopmill.operators.components import connected_components
 from shopmill.operators.ranking import latest, top_k
-from shopmill.operators.skew import hot_keys, lookup
+from shopmill.operators.skew import HotKey, hot_keys, lookup
 from shopmill.sources.scratch import discard
 
 
@@ -99,9 +99,9 @@ def _components(classes: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     members, n_members = stored_counting(_bucket_members(classes, likeness))
     suspects = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = stored(latest(suspects, ["doc_id"], ["text_hash"]))
+    check = partial(minhash.similar_pairs, width=likeness.shingle_words, percent=likeness.percent)
 
     def confirmed(candidates: DataFrame) -> tuple[DataFrame, int]:
-        check = partial(minhash.similar_pairs, width=likeness.shingle_words, percent=likeness.percent)
         with_texts = _with_both_ends(candidates, texts, "text")
         return stored_counting(with_texts.mapInArrow(check, "low long, high long"))
 
@@ -153,7 +153,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(members: DataFrame, hot_buckets: list) -> DataFrame:
+def _unsettled(members: DataFrame, hot_buckets: list[HotKey]) -> DataFrame:
     """Keep the buckets that span several components; mark who is outside the largest of them."""
     buckets = (
         members.groupBy("bucket", "component")

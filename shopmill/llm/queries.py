@@ -163,3 +163,17 @@ def _listed(records: Column, *fields: str) -> Column:
     """An array of structs as text: fields joined by colons, records by commas."""
     joined = F.transform(records, lambda record: F.concat_ws(":", *(record[f] for f in fields)))
     return F.array_join(joined, ",")
+
+
+JOBS = (
+    source_mix,
+    nearest_vectors,
+    near_duplicates,
+    repeated_lines,
+    toxicity_scores,
+    page_texts,
+    personal_data,
+    benchmark_leaks,
+    shard_assignments,
+    repeated_substrings,
+)

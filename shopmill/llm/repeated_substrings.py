@@ -73,10 +73,13 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return texts.withColumn("start", F.explode(starts)).select(*STRETCH, data.alias("data"))
 
 
-def _search(stretches: DataFrame, length: int, gram: int, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Return runs that are repeated, runs with ``data`` that are undecided, and how many those are."""
+def _search(
+    stretches: DataFrame, length: int, gram: int, shard_bytes: int
+) -> tuple[DataFrame, int]:
+    """Return the repeated runs, the undecided ones with their ``data``, and how many those are."""
     cut = partial(minimizers.cut_into_pieces, length=length, gram=gram)
-    pieces = stored(stretches.mapInArrow(cut, f"{KEY_SCHEMA}, start int, {minimizers.PIECE_SCHEMA}"))
+    schema = f"{KEY_SCHEMA}, start int, {minimizers.PIECE_SCHEMA}"
+    pieces = stored(stretches.mapInArrow(cut, schema))
     shared, measured = stored_measuring(
         pieces.groupBy("anchor")
         .agg(F.sum("n_grams").alias("n_grams"), F.sum("size").alias("n_bytes"))
@@ -155,7 +158,7 @@ def _search_shard(pieces: pa.Table, length: int) -> pa.Table:
 
 
 def _repeated(pieces: pa.Table, length: int) -> np.ndarray:
-    """For each window of the pieces, which are in corpus order: whether an equal one precedes it."""
+    """For each window of pieces given in corpus order: whether an equal one precedes it."""
     sizes, n_pieces = pc.binary_length(pieces["data"]).to_numpy(), len(pieces)
     joined = b"\0".join([*pieces["data"].to_pylist(), b""])
     text = np.frombuffer(joined, np.uint8).astype(np.int32) + n_pieces

@@ -66,7 +66,7 @@ def assign_shards(
     )
     total = measured["total"] or 0
     n_shards = n_shards or max(1, math.ceil(total / target_bytes))
-    axes = [_coordinate(v, measured[f"min_{v}"] or 0.0, measured[f"max_{v}"] or 0.0) for v in values]
+    axes = [_coordinate(v, measured[f"min_{v}"] or 0, measured[f"max_{v}"] or 0) for v in values]
     tree = _Tree(axes, n_shards)
     tree.grow(points, slack=TOLERANCE * total / n_shards, largest=measured["largest"])
 

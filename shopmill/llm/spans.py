@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,6 @@ def without(text: Column | str, runs: Column | str, filler: str = "") -> Column:
     return once(F.struct(utf8(text).alias("data"), or_none(runs).alias("runs")), joined)
 
 
-def once(value: Column, use) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply a function to a value that is computed once, not again for each element it visits."""
     return F.transform(F.array(value), use)[0]

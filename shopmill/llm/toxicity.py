@@ -33,6 +33,7 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 MIN_TOXIC_EXAMPLES_OF_CUE = 2
 # A cue is redundant if a stronger one occurs in this share of its toxic examples.
 REDUNDANT_SHARE = 0.9
+COUNTS = ("n_clean", "n_toxic", "n_examples")
 
 
 @dataclass(frozen=True)
@@ -190,9 +191,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 clean_words.update(words)
         in_clean.update(chain.from_iterable(_features(w) * n for w, n in clean_words.items()))
         names = list(in_clean.keys() | in_toxic.keys())
-        counters = {"n_clean": in_clean, "n_toxic": in_toxic, "n_examples": n_examples}
-        counts = {k: pa.array([c.get(n, 0) for n in names], pa.int64()) for k, c in counters.items()}
-        yield pa.record_batch({"feature": pa.array(names, pa.string()), **counts})
+        columns = {"feature": pa.array(names, pa.string())}
+        for column, counts in zip(COUNTS, (in_clean, in_toxic, n_examples)):
+            columns[column] = pa.array([counts.get(name, 0) for name in names], pa.int64())
+        yield pa.record_batch(columns)
 
 
 def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> tuple[list[str], np.ndarray]:
@@ -206,7 +208,7 @@ def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> tuple[list[
     )
     features, n_features = stored_counting(
         counted.groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+        .agg(*(F.sum(name).alias(name) for name in COUNTS))
         .where(F.col("n_examples") >= MIN_TOXIC_EXAMPLES_OF_CUE)
     )
     share = F.expr("n_toxic / (n_clean + n_toxic)")

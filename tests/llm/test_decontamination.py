@@ -50,7 +50,7 @@ def test_some_block_is_indexed_for_any_errors_within_the_radius(radius):
 
 def test_items_of_any_length_are_found_at_any_place_in_several_passes(spark):
     items = {n: prose(n, n) for n in (*range(5, 42), 300)}
-    texts = [f"{prose(-1, lead)} {item} {prose(-2, lead)}" for item in items.values() for lead in range(5)]
+    texts = [f"{prose(-1, n)} {item} {prose(-2, n)}" for item in items.values() for n in range(5)]
     found = find_leaks(
         documents(spark, enumerate(texts)),
         benchmark(spark, items.items()),

@@ -1,33 +1,22 @@
-"""The stages together, and every job on empty tables."""
+"""The stages together, and the jobs: on empty tables, against SQL, from the command line."""
 
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from shopmill.jobs import equivalent_sql
 from shopmill.llm import queries
+from shopmill.llm.__main__ import main
 from tests.llm.brute_force import has_gapless_slots
 from tests.llm.texts import CLASHING, assert_clashing_columns_intact, prose
 from tests.support import bag, physical_plan
 from tests.test_jobs_match_sql import lose_executors
 
-JOBS = [
-    queries.source_mix,
-    queries.nearest_vectors,
-    queries.near_duplicates,
-    queries.repeated_lines,
-    queries.toxicity_scores,
-    queries.page_texts,
-    queries.personal_data,
-    queries.benchmark_leaks,
-    queries.shard_assignments,
-    queries.repeated_substrings,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path, monkeypatch):
     item = prose("item", 30)
@@ -60,9 +49,21 @@ def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path, mo
     assert_clashing_columns_intact(rows)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, supplied_dir, tmp_path, job):
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         schema = pq.read_schema(Path(supplied_dir, f"{name}.parquet"))
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [job for job in queries.JOBS if equivalent_sql(job)])
+def test_a_job_run_from_the_command_line_matches_its_sql(spark, supplied_dir, tmp_path, job):
+    main([job.__name__, supplied_dir, str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{supplied_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(equivalent_sql(job))
+        assert result.columns == expected.columns
+        assert bag(result) == bag(expected.fetchall())
