@@ -48,7 +48,7 @@ class Matching:
     radius: int = 11
     similarity: float = 0.7
     min_words: int = 5
-    index_rows: int = 2_000_000
+    index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.min_words < 2 or not 0 <= self.radius < 16:
@@ -212,11 +212,9 @@ def _hits(probes: DataFrame, targets: DataFrame, matching: Matching) -> DataFram
     """Return the ``passage`` of shingles where an item would lie, for each window near its own."""
     error = F.col("error")
     exact_key = _block_key("target", F.shiftright(error, BLOCK_BITS))
-    index = (
-        targets.withColumn("error", F.explode(literal(matching.block_errors(), "array<int>")))
-        .withColumn("block_key", exact_key.bitwiseXOR(error % 2**BLOCK_BITS))
-        .drop("width", "error")
-    )
+    every_error = F.explode(literal(matching.block_errors(), "array<int>"))
+    errors = targets.select("width", "target").distinct().withColumn("error", every_error)
+    index = errors.select(exact_key.bitwiseXOR(error % 2**BLOCK_BITS).alias("block_key"), "target")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     passage = F.slice(
@@ -225,7 +223,9 @@ def _hits(probes: DataFrame, targets: DataFrame, matching: Matching) -> DataFram
     return (
         probes.join(F.broadcast(index), "block_key")
         .where(distance <= matching.radius)
+        .join(F.broadcast(targets), ["width", "target"])
         .select(*KEY, "item", first_word.alias("first_word"), passage.alias("passage"))
+        .distinct()
     )
 
 
