@@ -35,7 +35,7 @@ def product_demand_forecast(
     arrival = F.to_date("received_ts")
     orders = read_feed(spark, data_dir, "shop_orders")
     first, last = orders.agg(F.min(arrival), F.max(arrival)).first()
-    as_of = as_of or last or date.min
+    as_of = as_of or last or date.today()
     n_days = (as_of - (first or as_of)).days + 1
 
     daily = materialize(daily_units(spark, data_dir))
