@@ -8,25 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RANGES = 64
+MIN_SKIPPED_SHARE = 0.25
 ID_BINS = 4096
 
 
 def within(
     column: str, ranges: Iterable[tuple[int, int]], value: Callable[[int], Column] = F.lit
 ) -> Column:
-    """Whether the column lies in one of the ranges, ends included, or in a narrow gap between."""
+    """A filter that passes the ranges, ends included, and the gaps that are not worth skipping."""
     ranges = sorted(ranges)
-    gaps = [(left[1], right[0]) for left, right in zip(ranges, ranges[1:]) if left[1] < right[0]]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
     if not ranges:
         return F.lit(False)
-    ends = [ranges[0][0], *(end for gap in sorted(widest) for end in gap), ranges[-1][1]]
+    first, last = ranges[0][0], ranges[-1][1]
+    gaps = [(left[1], right[0]) for left, right in pairwise(ranges) if left[1] < right[0]]
+    skipped = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    if sum(high - low for low, high in skipped) < MIN_SKIPPED_SHARE * (last - first):
+        skipped = []
+    ends = [first, *(end for gap in sorted(skipped) for end in gap), last]
     bounds = zip(ends[::2], ends[1::2])
     return reduce(or_, (F.col(column).between(value(low), value(high)) for low, high in bounds))
 

@@ -23,13 +23,15 @@ COMMON_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+LINUX_JVM_OPTIONS = ("-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK")
 # Start with room for data and for Spark's many classes, rather than growing by full collections.
 LOCAL_JVM_OPTIONS = (
     "-XX:InitialRAMPercentage=15",
     "-XX:MetaspaceSize=512m",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
-    *(["-XX:+UseTransparentHugePages"] if sys.platform == "linux" else []),
+    *(LINUX_JVM_OPTIONS if sys.platform == "linux" else ()),
 )
 
 LOCAL_SETTINGS = {

@@ -43,14 +43,17 @@ class AccountCounts:
 
     def apply(self, updates: DataFrame) -> None:
         offered = newest_versions(update_versions(updates, *GROUP))
-        logged = self.versions.read().drop("replaces").where(near_ids(updates, "account_id"))
-        current = newest_versions(logged.join(offered, "account_id", "left_semi"))
+        current = newest_versions(self.logged_near(updates).join(offered, "account_id", "left_semi"))
         current = current.select("account_id", F.struct("*").alias("replaces"))
         is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaces.{c}" for c in VERSION_ORDER))
         self.versions.append(offered.join(current, "account_id", "left").where(is_newer))
         catch_up(self.counts, self.versions, self._deltas, "n_accounts")
         self.versions.compact(self._cut_back)
 
+    def logged_near(self, updates: DataFrame) -> DataFrame:
+        """Read the logged versions of the updated accounts, and of few others."""
+        return self.versions.read().drop("replaces").where(near_ids(updates, "account_id"))
+
     def result(self) -> DataFrame:
         return self.counts.read()
 

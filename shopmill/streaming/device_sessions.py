@@ -12,7 +12,7 @@ from shopmill.operators.merge import netted
 from shopmill.operators.ranges import near_ids
 from shopmill.operators.sessions import merge_spans
 from shopmill.plans.traffic.events import SESSION_GAP
-from shopmill.sources.scratch import new_folder
+from shopmill.sources.scratch import cached, new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
@@ -35,8 +35,8 @@ class DeviceSessions:
 
     def apply(self, batch: DataFrame) -> None:
         self.seen.admit(batch.where(F.isnotnull("device_id") & F.isnotnull("event_ts")))
-        events = self.seen.read_written_since(self.sessions.progress or 0)
-        self.sessions.append(self._changes(events), progress=self.seen.version)
+        with cached(self.seen.read_written_since(self.sessions.progress or 0)) as events:
+            self.sessions.append(self._changes(events), progress=self.seen.version)
         self.seen.compact()
         self.sessions.compact(_standing)
 

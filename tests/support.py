@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
@@ -80,6 +81,16 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def lose_executors(rows: DataFrame) -> None:
+    """Forget all shuffle outputs and cached blocks, unless steps are running side by side."""
+    if not threading.current_thread().name.startswith("ThreadPoolExecutor"):
+        context = rows.sparkSession._jsc
+        executor = context.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in context.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cached_id, True)
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Compute a filter over one table, and return how many rows its scan had to produce."""
     rows.collect()

@@ -15,7 +15,7 @@ from shopmill.streaming.device_sessions import DeviceSessions
 from shopmill.streaming.event_dedup import UniqueEvents
 from shopmill.streaming.hourly_counts import HourlyCounts
 from tests.messy_feeds import messy_feeds
-from tests.support import arrow_feed, assert_matches_sql, at, bag, write_feeds
+from tests.support import arrow_feed, assert_matches_sql, at, bag, rows_scanned, write_feeds
 
 # The number of commits after which each job is in the middle of its second batch.
 MID_BATCH = {
@@ -225,6 +225,12 @@ def test_forty_updates_write_forty_rows(tmp_path, batch_of):
     assert len(written_by(accounts.accounts, lambda: accounts.apply(batch))) == 40
 
 
+def test_counting_an_update_scans_one_page_of_accounts(tmp_path, batch_of, updates):
+    snapshot = batch_of("accounts", *({"account_id": i * 7 % 20_000} for i in range(20_000)))
+    counts = AccountCounts(snapshot, str(tmp_path))
+    assert 0 < rows_scanned(counts.logged_near(updates((1, "delete", at("03-01"))))) <= 1000
+
+
 @pytest.mark.parametrize("keeper", [AbandonedCarts, DeviceSessions])
 def test_a_late_event_writes_only_rows_of_its_own_device(spark, tmp_path, events, keeper):
     kept = keeper(spark, str(tmp_path))

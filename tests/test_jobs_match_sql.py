@@ -1,13 +1,12 @@
 """Every job that SQL can state returns the same columns, types and rows as that SQL in DuckDB."""
 
 import re
-import threading
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shopmill.jobs import JOBS, equivalent_sql
-from tests.support import assert_matches_sql, physical_plan, write_feeds
+from tests.support import assert_matches_sql, lose_executors, physical_plan, write_feeds
 
 each_exact_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
@@ -26,16 +25,6 @@ def assert_scales(rows):
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
 
 
-def lose_executors(rows):
-    """Forget all shuffle outputs and cached blocks, unless steps are running side by side."""
-    if not threading.current_thread().name.startswith("ThreadPoolExecutor"):
-        context = rows.sparkSession._jsc
-        executor = context.sc().env()
-        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-        for cached_id in context.getPersistentRDDs():
-            executor.blockManager().master().removeRdd(cached_id, True)
-
-
 @pytest.fixture
 def run_watched(monkeypatch):
     """Run a job, checking the plan of all that it writes or returns and calling ``hooks`` on it."""
