@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -24,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from shopmill.llm.markup import Page
 from shopmill.llm.steps import bound_python_batches, stored, stored_counting
+from shopmill.operators.ranking import latest
 from shopmill.operators.skew import enrich, hot_keys, lookup
 from shopmill.sources.scratch import discard
 
@@ -36,6 +38,7 @@ UNSEEN_PAGES = 2
 FURNITURE_WEIGHT, BESIDE_ARTICLE_WEIGHT, FULL_WEIGHT = 0.0, 0.25, 1.0
 
 OUTLINE_SCHEMA = """
+    page long,
     layout long,
     nodes array<struct<node: long, parent: int, weight: double, is_article: boolean>>,
     styles array<struct<node: long, style: long>>,
@@ -44,18 +47,27 @@ OUTLINE_SCHEMA = """
 BLOCKS_SCHEMA = "layout long, blocks array<struct<place: int, text: string>>"
 
 
+class Node(NamedTuple):
+    """A container's node in its site's tree, its parent's place in the page, and its weight."""
+
+    node: int
+    parent: int
+    weight: float
+    is_article: bool
+
+
 def extract_main_text(
     pages: DataFrame, *, threshold: float = 0.35, use_declarations: bool = True
 ) -> DataFrame:
     """Return ``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``.
 
     Branches whose importance is below the threshold are removed, but never a page's declared
-    article or, failing that, its most important text. Character references are decoded, white space
-    in a block becomes one space, and blocks are joined by an empty line. Without
-    ``use_declarations``, entropy alone decides.
+    article or its most important text. Character references are decoded, white space in a block
+    becomes one space, and blocks are joined by an empty line. Without ``use_declarations``, entropy
+    alone decides.
 
-    Null or empty markup gives an empty text. Pages without a host form one site. Identical pages
-    count once in the tree, and every row gets its result. Other columns are ignored.
+    Null or empty markup gives an empty text. Pages without a host form one site. Pages that differ only
+    in their furniture count once in the tree. Every row gets its result; other columns are ignored.
     """
     bound_python_batches(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
@@ -63,8 +75,7 @@ def extract_main_text(
     sources = pages.select("page_id", "url", host.alias("host"), html.alias("html"))
 
     outlines = _read(sources.select("host", "html"), OUTLINE_SCHEMA, use_declarations)
-    outlines = outlines.withColumn("page", F.xxhash64("*")).dropDuplicates(["page"])
-    outlines, n_outlines = stored_counting(outlines)
+    outlines, n_outlines = stored_counting(latest(outlines, ["page"], ["contents"]))
     layouts = outlines.groupBy("layout").agg(F.any_value("nodes").alias("nodes"))
     nodes = layouts.select("layout", F.posexplode("nodes").alias("place", "own"))
     nodes = stored(nodes.select("layout", "place", "own.*"))
@@ -129,9 +140,9 @@ def _kept_nodes(nodes: list[Row], threshold: float) -> list[bool]:
     own = [node.weight * node.content for node in nodes]
     n_chars = [node.n_chars * (node.weight > 0) for node in nodes]
     mass = [importance * n for importance, n in zip(own, n_chars)]
-    main = max(range(len(nodes)), key=mass.__getitem__)
+    main = max(range(len(nodes)), key=lambda i: (mass[i] > 0, nodes[i].weight, mass[i]))
     is_anchor = [node.is_article for node in nodes]
-    is_anchor[main] |= mass[main] > 0 and not any(is_anchor)
+    is_anchor[main] |= mass[main] > 0
     leads_to_anchor, branch = list(is_anchor), [0.0] * len(nodes)
     for place, parent, weight, _, n_styles, presentation, *_ in reversed(nodes):
         inner, share = mass[place] / (n_chars[place] or 1), ATTENUATION ** (n_styles - 1)
@@ -164,24 +175,33 @@ def _read_pages(
         for row in rows:
             page = Page(row["html"])
             nodes = _nodes(page, row["host"], use_declarations)
-            row["layout"] = _hash(repr(nodes))
+            row["layout"] = _hash(repr(list(map(tuple, nodes))))
             if "blocks" in schema.names:
                 row["blocks"] = [block[:2] for block in page.blocks]
-                continue
-            styles = (_hash(" ".join(container.layout)) for container in page.containers)
-            contents = {(nodes[i][0], _hash(text), len(text), n) for i, text, n in page.blocks}
-            row["nodes"], row["contents"] = nodes, sorted(contents)
-            row["styles"] = [(node[0], style) for node, style in zip(nodes, styles)]
+            else:
+                row |= _outline(page, nodes, row["layout"])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _nodes(page: Page, host: str, use_declarations: bool) -> list[tuple[int, int, float, bool]]:
-    """Return each container's node in the site's tree, parent, weight, and if it is the article."""
+def _outline(page: Page, nodes: list[Node], layout: int) -> dict:
+    """Return what a page adds to its site's tree, and a hash of all that is not its furniture."""
+    blocks = [(nodes[place], _hash(text), len(text), n) for place, text, n in page.blocks]
+    own = [digest for node, digest, *_ in blocks if node.weight == FULL_WEIGHT]
+    styles = (_hash(" ".join(container.layout)) for container in page.containers)
+    return {
+        "page": _hash(repr(own), layout),
+        "nodes": nodes,
+        "styles": [(node.node, style) for node, style in zip(nodes, styles)],
+        "contents": sorted({(node.node, *measures) for node, *measures in blocks}),
+    }
+
+
+def _nodes(page: Page, host: str, use_declarations: bool) -> list[Node]:
     undeclared = [(FULL_WEIGHT, False)] * len(page.containers)
     nodes, weights = [], _weighed(page) if use_declarations else undeclared
     for container, weighed in zip(page.containers, weights):
-        above = nodes[container.parent][0] if nodes else _hash(host)
-        nodes.append((_hash(container.label, above), container.parent, *weighed))
+        above = nodes[container.parent].node if nodes else _hash(host)
+        nodes.append(Node(_hash(container.label, above), container.parent, *weighed))
     return nodes
 
 

@@ -69,8 +69,8 @@ def similar_pairs(
     for batch in batches:
         lows, highs = batch["low_text"].to_pylist(), batch["high_text"].to_pylist()
         sets = {text: shingle_set(text, width) for text in {*lows, *highs}}
-        verdicts = [_are_similar(sets[low], sets[high], percent) for low, high in zip(lows, highs)]
-        yield batch.select(["low", "high"]).filter(pa.array(verdicts, pa.bool_()))
+        is_link = [_are_similar(sets[low], sets[high], percent) for low, high in zip(lows, highs)]
+        yield batch.select(["low", "high"]).filter(pa.array(is_link, pa.bool_()))
 
 
 def error_masks(n_errors: int) -> list[int]:

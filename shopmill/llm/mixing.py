@@ -82,7 +82,10 @@ def plan_mix(
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """Return the mix: each row as often as :func:`plan_mix` takes it, with the columns it had."""
+    """Return the mix: each row as often as :func:`plan_mix` takes it, with the columns it had.
+
+    The options are those of :func:`plan_mix`, and may refer to ``doc_id``, ``text`` and ``source``.
+    """
     planned = plan_mix(docs.select("doc_id", "text", "source", whole_row()), weights, **options)
     return unpacked(planned.select("doc", F.explode(F.array_repeat(F.lit(0), "copies"))))
 

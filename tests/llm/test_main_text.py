@@ -56,7 +56,7 @@ def test_declared_furniture_goes_even_from_single_copied_and_odd_pages(spark):
     def page(i, text=body):
         return (
             f"<form class=has-sidebar><header><h1>Site</h1></header><div>{prose(i, 5)}</div>"
-            f"<main><article><header><h1>Title</h1></header><p>{text}</p>"
+            f"<main><article><header><h1 class=title>Title</h1></header><p>{text}</p>"
             f"<div class=ad-slot>{prose(-i, 5)}</div><footer>Tags</footer></article>"
             f"<section id=comments><article>{prose(i / 7, 5)}</article></section></main></form>"
         )

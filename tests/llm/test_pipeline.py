@@ -14,8 +14,7 @@ from shopmill.llm import queries
 from shopmill.llm.__main__ import main
 from tests.llm.brute_force import has_gapless_slots
 from tests.llm.texts import CLASHING, assert_clashing_columns_intact, prose
-from tests.support import bag, physical_plan
-from tests.test_jobs_match_sql import lose_executors
+from tests.support import bag, lose_executors, physical_plan
 
 
 def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path, monkeypatch):
