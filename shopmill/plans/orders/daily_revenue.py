@@ -11,6 +11,7 @@ from shopmill.functions.money import total_amount
 from shopmill.functions.timestamps import timestamp_literal
 from shopmill.operators.merge import accumulate
 from shopmill.operators.ranges import near_ids
+from shopmill.operators.skew import enrich
 from shopmill.plans.orders.lines import order_values
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.scratch import discarding_scratch, materialize, new_folder
@@ -68,7 +69,8 @@ class DailyRevenue:
 def with_net(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Give some orders their ``net`` worth. Lines of all others are skipped before any sum."""
     orders = materialize(orders.select("order_id", "placed_ts", "received_ts", "currency"))
-    own_lines = lines.where(near_ids(orders, "order_id")).join(orders, "order_id", "left_semi")
+    nearby = lines.where(near_ids(orders, "order_id"))
+    own_lines = enrich(nearby, orders.select("order_id"), ["order_id"], "left_semi")
     return orders.join(order_values(own_lines), "order_id", "left")
 
 

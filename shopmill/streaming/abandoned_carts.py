@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.merge import netted
 from shopmill.operators.ranges import near_ids
+from shopmill.operators.skew import hot_keys, lookup
 from shopmill.operators.temporal_joins import asof_join
 from shopmill.plans.traffic.events import of_type, usable_events
 from shopmill.sources.scratch import materialize_measuring, new_folder
@@ -44,16 +45,18 @@ class AbandonedCarts:
         cart_dates = F.array_union(F.collect_set("event_date"), F.collect_set(F.to_date(reach)))
         events, measured = materialize_measuring(
             events.withColumn("event_date", F.to_date("event_ts")),
+            n_events=F.count("*"),
             dates=cart_dates.cast("array<string>"),
             days_after=F.transform(cart_dates, lambda day: F.date_add(day, 1).cast("string")),
         )
         dates, days_after = set(measured["dates"]), set(measured["days_after"])
         has_own_device = near_ids(events, "device_id")
+        pairs, hot = events.select(PAIR).distinct(), hot_keys(events, PAIR, measured["n_events"])
 
         def concerned(table: Table, days: set[str], like: DataFrame) -> DataFrame:
             if not table.exists:
                 return like.where(F.lit(False))
-            return table.read(days).where(has_own_device).join(events, PAIR, "left_semi")
+            return lookup(table.read(days).where(has_own_device), pairs, PAIR, "left_semi", hot)
 
         carts = of_type(events, "cart").drop("event_type").withColumn("change", F.lit(1))
         purchases = of_type(events, "purchase").drop("event_type")

@@ -43,8 +43,8 @@ class AccountCounts:
 
     def apply(self, updates: DataFrame) -> None:
         offered = newest_versions(update_versions(updates, *GROUP))
-        current = newest_versions(self.logged_near(updates).join(offered, "account_id", "left_semi"))
-        current = current.select("account_id", F.struct("*").alias("replaces"))
+        logged = self.logged_near(updates).join(offered, "account_id", "left_semi")
+        current = newest_versions(logged).select("account_id", F.struct("*").alias("replaces"))
         is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"replaces.{c}" for c in VERSION_ORDER))
         self.versions.append(offered.join(current, "account_id", "left").where(is_newer))
         catch_up(self.counts, self.versions, self._deltas, "n_accounts")
