@@ -104,8 +104,7 @@ class Restorer:
         return [text for joined in _joined(texts) for text in self._restored(joined)]
 
     def _restored(self, joined: str) -> list[str]:
-        symbols, is_suspect, is_possible = _inspected(joined)
-        places, grams = _grams(symbols)
+        places, grams, is_suspect, is_possible = _inspected(joined)
         surprises = places[self._is_surprise.take(grams)]
         for distance in range(CONTEXT):
             is_suspect[surprises - distance] |= is_possible[surprises - distance]
@@ -154,7 +153,7 @@ def _readings(character: str, previous: str) -> list[tuple[str, float]]:
     readings += [(letter, SUBSTITUTION_COST) for letter in LEETSPEAK.get(character, "")]
     if character in SPACERS:
         readings.append(("", SPACER_COST))
-    elif character == previous:
+    elif previous in character + LEETSPEAK.get(character, ""):
         readings.append(("", REPETITION_COST))
     return readings
 
@@ -167,8 +166,8 @@ def _joined(texts: list[bytes]) -> Iterator[str]:
         yield SEPARATOR.join([b"", *members, b""]).decode(errors="replace").lower()
 
 
-def _inspected(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return a text's symbols, which look disguised, and which could be without looking so."""
+def _inspected(text: str) -> tuple[np.ndarray, ...]:
+    """Return a text's :func:`_grams`, which characters look disguised, and which merely may be."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     traits = CHARACTERS.take(codes, mode="clip")
     symbols = traits & SYMBOL_BITS
@@ -193,7 +192,7 @@ def _inspected(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Only among the letters that the model tells apart does a surprise mean anything.
     is_known = is_letter & (symbols != OTHER_LETTER)
     divides_letters = is_spacer & _moved(is_known, 1) & _moved(is_known, -1)
-    return symbols, is_overt, (is_doubled & is_known) | divides_letters
+    return *_grams(symbols, codes == 0), is_overt, (is_doubled & is_known) | divides_letters
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,19 +200,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(N_CONTEXTS * N_SYMBOLS, np.int64)
     for batch in batches:
         for joined in _joined(batch["text"].to_pylist()):
-            symbols, is_overt, _ = _inspected(joined)
-            places, grams = _grams(symbols)
+            places, grams, is_overt, _ = _inspected(joined)
             for _ in range(CONTEXT):
                 is_overt |= _moved(is_overt, 1)
             np.add.at(counts, grams[~is_overt.take(places)], 1)
-    seen = np.flatnonzero(counts)
+    # Gram 0 is all separators, whose number depends on how the texts were batched.
+    seen = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch({"gram": seen, "n": counts[seen]})
 
 
-def _grams(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return where each 4-gram ends, and its number. A run of gaps counts as one gap."""
+def _grams(symbols: np.ndarray, is_separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each 4-gram ends, and its number.
+
+    A run of gaps counts as one. A separator counts in full, so no text is another's context.
+    """
     is_letter = symbols != GAP
-    places = np.flatnonzero(is_letter | _moved(is_letter, 1))
+    places = np.flatnonzero(is_letter | _moved(is_letter, 1) | is_separator)
     singles = symbols.take(places).astype(np.int32)
     pairs = _moved(singles, 1) * N_SYMBOLS + singles
     return places, _moved(pairs, 2) * N_SYMBOLS**2 + pairs

@@ -6,7 +6,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from shopmill.llm.deobfuscation import Restorer
+from shopmill.llm.deobfuscation import Restorer, fit_character_model
 from shopmill.llm.queries import toxicity_scores
 from shopmill.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.texts import assert_clashing_columns_intact, documents, with_clashing_columns
@@ -55,6 +55,12 @@ def test_plain_text_is_left_alone(model, text):
     assert Restorer(model.character_costs)([text.encode()] * 3) == [text] * 3
 
 
+def test_the_character_model_is_the_same_for_any_order_and_partitioning(spark):
+    rows = [(i, chatter(i, n=3)) for i in range(50)]
+    in_one, dealt = documents(spark, rows).coalesce(1), documents(spark, rows[::-1]).repartition(7)
+    assert (fit_character_model(in_one) == fit_character_model(dealt)).all()
+
+
 def test_insults_are_caught_in_disguise_and_anywhere_in_a_text(spark, model):
     long = chatter(0, 100_000)
     toxic = [(1, f"{chatter(1)} {word}") for word in DISGUISES] + [(None, f"{long} moron")]
