@@ -3,7 +3,7 @@
 If two signatures of 16 chunks differ in at most 31 symbols, some chunk differs in at most one.
 Each chunk is therefore indexed once per symbol that may be the wrong one, and every such pair meets
 in a bucket. Sets with a similarity of 0.75 are further apart once in about 70,000 cases, and sets
-of 0.8 once in 13 million. Every link is confirmed on the full sets.
+of 0.8 once in 12 million. Every link is confirmed on the full sets.
 
 Groups of any size cost linear work. Equal sets are reduced to one representative. Then each
 bucket's members are compared with its first one only, which connects most of a group. What remains
