@@ -34,7 +34,7 @@ WINDOWS_PER_STRETCH = 2**20
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, *, length: int = 100, shard_bytes: int = 2 * 1024 * 1024
+    docs: DataFrame, *, length: int = 100, shard_bytes: int = 4 * 1024 * 1024
 ) -> DataFrame:
     """Add ``removed``, the runs of UTF-8 bytes that repeat earlier text, and the ``kept`` bytes.
 

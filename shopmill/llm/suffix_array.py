@@ -7,7 +7,13 @@ Longest-Common-Prefix Array" (2009). A text is an array of integers that ends in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# So many comparisons fill one 64-bit number, whose trailing zeros then count the equal symbols.
+ROW_SYMBOLS = 8
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -18,11 +24,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     is_leftmost = np.concatenate([[False], is_smaller[1:] & ~is_smaller[:-1]])
     leftmost = np.flatnonzero(is_leftmost)
 
-    order = _induced(text, is_smaller, leftmost[_stable_order(text[leftmost])])
-    by_substring = order[is_leftmost[order]]
-    names = _substring_names(text, leftmost, by_substring)
-    are_distinct = names.max() + 1 == len(names)
-    return _induced(text, is_smaller, by_substring if are_distinct else leftmost[suffix_array(names)])
+    induce = _inducer(text, is_smaller)
+    order = induce(leftmost[_stable_order(text[leftmost])])
+    in_order = order.compress(is_leftmost[order])
+    names = _substring_names(text, leftmost, in_order)
+    if names.max() + 1 < len(names):
+        in_order = leftmost[suffix_array(names)]
+    return induce(in_order)
 
 
 def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -47,49 +55,65 @@ def _is_smaller_than_next(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(run_ends, prepend=-1))
 
 
-def _induced(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Induce the larger suffixes from the leftmost smaller ones, then the smaller from those."""
-    is_last = np.arange(len(text)) == len(text) - 1
-    upwards = _scan(text, ~is_smaller, leftmost)
-    is_open = is_smaller & ~is_last
-    return _scan(text.max() - text, is_open, upwards[~is_open[upwards]][::-1])[::-1]
+def _inducer(text: np.ndarray, is_smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Return a function that orders all suffixes, given an order of the leftmost smaller ones.
+
+    The larger suffixes are induced from those, upwards, and the smaller from them, downwards.
+    """
+    is_open = np.append(is_smaller[:-1], False)
+    upwards, downwards = _Scan(text, ~is_smaller), _Scan(text.max() - text, is_open)
 
+    def induce(leftmost: np.ndarray) -> np.ndarray:
+        entries = upwards(leftmost)
+        return downwards(entries.compress(~is_open.take(entries))[::-1])[::-1]
 
-def _scan(buckets: np.ndarray, is_open: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Go through the buckets, putting the open suffix left of each entry at its bucket's head.
+    return induce
+
+
+class _Scan:
+    """Goes through the buckets, putting the open suffix left of each entry at its bucket's head.
 
     The seeds stand behind the open slots of their buckets. All entries up to the first empty slot
     are independent of each other, so they are handled in one step.
     """
-    n_buckets = buckets.max() + 1
-    n_open = np.bincount(buckets[is_open], minlength=n_buckets)
-    sizes = n_open + np.bincount(buckets[seeds], minlength=n_buckets)
-    heads = np.cumsum(sizes) - sizes
-    slots, occupied = np.empty(sizes.sum(), np.int32), bytearray(int(sizes.sum()) + 1)
-    is_filled = np.frombuffer(occupied, bool)
-    places = np.arange(len(seeds)) + np.cumsum(n_open)[buckets[seeds]]
-    slots[places], is_filled[places] = seeds, True
-    to_the_left = np.insert(np.where(is_open, buckets, -1), 0, -1)
-
-    start = 0
-    while start < len(slots):
-        end = occupied.find(0, start)
-        entries, start = slots[start:end], end
-        targets = to_the_left.take(entries)
-        order = _stable_order(targets)[np.count_nonzero(targets < 0) :]
-        targets, counter = targets.take(order), np.arange(len(order))
-        places = heads.take(targets) + counter - targets.searchsorted(targets)
-        slots[places], is_filled[places] = entries.take(order) - 1, True
-        np.maximum.at(heads, targets, places + 1)
-    return slots
+
+    def __init__(self, buckets: np.ndarray, is_open: np.ndarray) -> None:
+        self._buckets, n_buckets = buckets, buckets.max() + 1
+        # Targets count from 1, and 0 stands for none. NumPy sorts 16-bit numbers in linear time.
+        self._targets = np.zeros(len(buckets) + 1, np.min_scalar_type(n_buckets))
+        self._targets[1:] = (buckets + 1) * is_open
+        self._n_open = np.bincount(self._targets, minlength=n_buckets + 1)[1:]
+
+    def __call__(self, seeds: np.ndarray) -> np.ndarray:
+        seed_buckets = self._buckets.take(seeds)
+        sizes = self._n_open + np.bincount(seed_buckets, minlength=len(self._n_open))
+        heads = np.concatenate([[0], np.cumsum(sizes) - sizes])
+        slots, occupied = np.empty(sizes.sum(), np.intp), bytearray(int(sizes.sum()) + 1)
+        is_filled, counter = np.frombuffer(occupied, bool), np.arange(len(slots))
+        places = counter[: len(seeds)] + np.cumsum(self._n_open).take(seed_buckets)
+        slots[places], is_filled[places] = seeds, True
+
+        start = 0
+        while start < len(slots):
+            end = occupied.find(0, start)
+            entries, start = slots[start:end], end
+            targets = self._targets.take(entries)
+            order = _stable_order(targets)[len(targets) - np.count_nonzero(targets) :]
+            targets, steps = targets.take(order).astype(np.intp), counter[: len(order)]
+            places = np.maximum.accumulate(heads.take(targets) - steps) + steps
+            slots[places], is_filled[places] = entries.take(order) - 1, True
+            heads[targets] = places + 1
+        return slots
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
+    if keys.itemsize <= 2:
+        return keys.argsort(kind="stable")
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
-    """Number the substrings between leftmost smaller suffixes by rank; return them in text order."""
+    """Number the substrings between leftmost smaller suffixes by rank, in text order."""
     at_start = np.zeros(len(text), np.int32)
     at_start[leftmost] = np.diff(leftmost, append=leftmost[-1]) + 1
     lengths = at_start[in_order]
@@ -101,10 +125,14 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
 
 def _matching(text: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Return the lengths of the common prefixes of pairs of different suffixes, up to ``most``."""
-    lengths, pairs, depth = np.zeros(len(one), np.int32), np.arange(len(one)), 0
-    while len(pairs):
-        rest, depth = text[depth:], depth + 1
-        pairs = pairs[rest.take(one.take(pairs)) == rest.take(other.take(pairs))]
-        lengths[pairs] = depth
-        pairs = pairs[most.take(pairs) > depth]
-    return lengths
+    lengths, pairs = np.zeros(len(one), np.intp), np.arange(len(one))
+    # Every step compares a row of symbols, for the pairs that have matched so far.
+    rows = sliding_window_view(np.pad(text, (0, ROW_SYMBOLS)), ROW_SYMBOLS)
+    for depth in range(0, len(text), ROW_SYMBOLS):
+        differs = rows[one[pairs] + depth] != rows[other[pairs] + depth]
+        flags = differs.view("<u8").ravel()
+        lengths[pairs] = depth + (np.bitwise_count(~flags & (flags - 1)) >> 3).astype(np.intp)
+        pairs = pairs.compress((flags == 0) & (most[pairs] > depth + ROW_SYMBOLS))
+        if not len(pairs):
+            break
+    return np.minimum(lengths, most)
