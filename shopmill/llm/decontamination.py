@@ -2,8 +2,9 @@
 
 Windows as long as the items slide over every document, and each gets a 64-bit SimHash of its word
 pairs. A fingerprint has four blocks. If two are within the radius, one block differs in at most a
-quarter of it, so the benchmark's blocks are indexed with all such errors and no pair is missed.
-Each hit is then verified exactly, on the weighted shingles of the whole item.
+quarter of it. All such errors are enumerated, so no pair is missed: in the index of the benchmark
+as far as it has room, and the rest in the lookups. Each hit is then verified exactly, on the
+weighted shingles of the whole item.
 
 Windows start every few words, and an item is indexed at as many alignments. A verbatim copy thus
 always has a window at distance 0. Windows exist only inside tasks; only hits are shuffled.
@@ -42,7 +43,7 @@ class Matching:
     A window is a hit within ``radius`` bits of an item's. It is a leak if it holds ``similarity``
     of the item's shingles by weight; shingles that many items share weigh less. Items of fewer than
     ``min_words`` are ignored, as ordinary text holds them too. A pass broadcasts about
-    ``index_rows``; a benchmark with more takes several passes, or fewer with a smaller radius.
+    ``index_rows``, and an item needs 30 or so. That setting never changes the result.
     """
 
     radius: int = 11
@@ -58,17 +59,19 @@ class Matching:
     def stride(self) -> int:
         return min(MAX_STRIDE, self.min_words - 1)
 
-    def block_errors(self) -> list[int]:
-        """The errors to index, with their block's number above them.
+    def block_errors(self, n_targets: int) -> tuple[list[int], list[int]]:
+        """The errors to index for so many fingerprints, and those to try in each lookup.
 
         The blocks' allowances plus one add up to more than the radius, so not all can be exceeded.
+        Two blocks within an allowance meet at a value between them, however it is shared out.
         """
-        return [
-            block << BLOCK_BITS | sum(1 << bit for bit in bits)
-            for block in range(N_BLOCKS)
-            for n_errors in range((self.radius - block) // N_BLOCKS + 1)
-            for bits in combinations(range(BLOCK_BITS), n_errors)
-        ]
+        blocks = range(min(N_BLOCKS, self.radius + 1))
+        allowances = [(self.radius - block) // N_BLOCKS for block in blocks]
+        for share in range(max(allowances), -1, -1):
+            indexed = _errors([min(allowance, share) for allowance in allowances])
+            if n_targets * len(indexed) <= self.index_rows:
+                break
+        return indexed, _errors([max(allowance - share, 0) for allowance in allowances])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -159,10 +162,14 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, matching: Matching
     widths = [width for width in WIDTHS if measured[f"n_{width}"]] or WIDTHS[:1]
     targets, n_targets = stored_counting(_targets(items, widths, matching.stride))
 
-    n_passes = max(1, math.ceil(n_targets * len(matching.block_errors()) / matching.index_rows))
+    indexed, probed = matching.block_errors(n_targets)
+    n_passes = max(1, math.ceil(n_targets * len(indexed) / matching.index_rows))
     turn = F.pmod(F.xxhash64("item", "offset"), F.lit(n_passes))
-    probes = _probes(docs, widths, matching.stride)
-    hits = [stored(_hits(probes, targets.where(turn == n), matching)) for n in range(n_passes)]
+    probes = _with_block_keys(_windows(docs, widths, matching.stride), "fingerprint", probed)
+    hits = [
+        stored(_hits(probes, targets.where(turn == n), indexed, matching.radius))
+        for n in range(n_passes)
+    ]
 
     verified = _verified(stacked(*hits), items, measured["n_items"], matching.similarity)
     ids = named.groupBy("item").agg(F.min("item_id").alias("item_id"))
@@ -190,31 +197,36 @@ def _targets(items: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
     )
 
 
-def _block_key(fingerprint: str, block: Column) -> Column:
-    """One number for a window's width, a block's number and the block's bits."""
-    shifted = F.call_function("shiftright", F.col(fingerprint), block * BLOCK_BITS)
-    kind = F.shiftleft(F.col("width") * N_BLOCKS + block, BLOCK_BITS)
-    return shifted.bitwiseAND(2**BLOCK_BITS - 1).bitwiseOR(kind)
-
-
-def _probes(docs: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
-    """Return a row with its ``block_key`` for each block of each window of each document."""
+def _windows(docs: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
+    """Return a row with its ``fingerprint`` for each window of each document."""
     starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(stride))
     windows = _with_shingles(keyed(docs, "text")).withColumn("start", F.explode(starts))
-    return (
-        with_fingerprints(windows, widths)
-        .withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
-        .withColumn("block_key", _block_key("fingerprint", F.col("block")))
-    )
+    return with_fingerprints(windows, widths)
+
+
+def _errors(allowances: Sequence[int]) -> list[int]:
+    """Every way to flip up to so many bits of each block, with the block's number above them."""
+    return [
+        block << BLOCK_BITS | sum(1 << bit for bit in bits)
+        for block, allowance in enumerate(allowances)
+        for n_errors in range(allowance + 1)
+        for bits in combinations(range(BLOCK_BITS), n_errors)
+    ]
+
+
+def _with_block_keys(windows: DataFrame, fingerprint: str, errors: list[int]) -> DataFrame:
+    """Repeat each row per error, with a ``block_key`` of width, block number and altered bits."""
+    shift = F.shiftright("error", BLOCK_BITS) * BLOCK_BITS
+    bits = F.call_function("shiftright", F.col(fingerprint), shift).bitwiseAND(2**BLOCK_BITS - 1)
+    kind = F.shiftleft(F.col("width") * N_BLOCKS, BLOCK_BITS)
+    altered = windows.withColumn("error", F.explode(literal(errors, "array<int>")))
+    return altered.withColumn("block_key", bits.bitwiseXOR(F.col("error")).bitwiseOR(kind))
 
 
-def _hits(probes: DataFrame, targets: DataFrame, matching: Matching) -> DataFrame:
+def _hits(probes: DataFrame, targets: DataFrame, errors: list[int], radius: int) -> DataFrame:
     """Return the ``passage`` of shingles where an item would lie, for each window near its own."""
-    error = F.col("error")
-    exact_key = _block_key("target", F.shiftright(error, BLOCK_BITS))
-    every_error = F.explode(literal(matching.block_errors(), "array<int>"))
-    errors = targets.select("width", "target").distinct().withColumn("error", every_error)
-    index = errors.select(exact_key.bitwiseXOR(error % 2**BLOCK_BITS).alias("block_key"), "target")
+    distinct = targets.select("width", "target").distinct()
+    index = _with_block_keys(distinct, "target", errors).select("block_key", "target")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     passage = F.slice(
@@ -222,7 +234,7 @@ def _hits(probes: DataFrame, targets: DataFrame, matching: Matching) -> DataFram
     )
     return (
         probes.join(F.broadcast(index), "block_key")
-        .where(distance <= matching.radius)
+        .where(distance <= radius)
         .join(F.broadcast(targets), ["width", "target"])
         .select(*KEY, "item", first_word.alias("first_word"), passage.alias("passage"))
         .distinct()

@@ -40,12 +40,34 @@ def test_fingerprints_hold_the_majority_of_each_bit(spark):
     )
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_some_block_is_indexed_for_any_errors_within_the_radius(radius):
-    random, indexed = Random(radius), set(Matching(radius=radius).block_errors())
+@pytest.mark.parametrize("n_targets", [0, 1_000, 10_000, 250_000])
+@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 15])
+def test_some_block_meets_the_index_for_any_errors_within_the_radius(radius, n_targets):
+    random, matching = Random(radius), Matching(radius=radius)
+    indexed, probed = matching.block_errors(n_targets)
+    assert n_targets * len(indexed) <= matching.index_rows
+    bridged = {a ^ (b & 0xFFFF) for a in indexed for b in probed if a >> 16 == b >> 16}
     for _ in range(3000):
         errors = sum(1 << bit for bit in random.sample(range(64), radius))
-        assert any(block << 16 | errors >> 16 * block & 0xFFFF in indexed for block in range(4))
+        assert any(block << 16 | errors >> 16 * block & 0xFFFF in bridged for block in range(4))
+
+
+def test_the_room_for_the_index_does_not_change_the_leaks(spark):
+    items = benchmark(spark, [(i, prose(i, 35)) for i in range(50)])
+    texts = []
+    for i in range(200):
+        words = random_words(i % 50, 35)
+        for place in Random(i).sample(range(35), i // 50):
+            words[place] = "changed"
+        texts.append((i, " ".join([prose(-1, i % 7), *words])))
+    docs = documents(spark, texts)
+    # The 200 fingerprints fit with two errors per block, with one, with none, and in two passes.
+    roomy, *tighter = (
+        dict(find_leaks(docs, items, Matching(index_rows=n)).select("doc_id", "leaks").collect())
+        for n in (200 * 548, 200 * 68, 200 * 4, 100 * 4)
+    )
+    assert sum(map(bool, roomy.values())) > 100
+    assert all(leaks == roomy for leaks in tighter)
 
 
 def test_items_of_any_length_are_found_at_any_place_in_several_passes(spark):
