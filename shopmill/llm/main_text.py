@@ -66,8 +66,9 @@ def extract_main_text(
     becomes one space, and blocks are joined by an empty line. Without ``use_declarations``, entropy
     alone decides.
 
-    Null or empty markup gives an empty text. Pages without a host form one site. Pages that differ only
-    in their furniture count once in the tree. Each row gets a result; other columns are ignored.
+    Null or empty markup gives an empty text. Pages without a host form one site. Pages that differ
+    only in their furniture count once in the tree. Each row gets a result; other columns are
+    ignored.
     """
     bound_python_batches(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))

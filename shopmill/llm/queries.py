@@ -20,7 +20,7 @@ from shopmill.llm.repeated_lines import remove_repeated_lines
 from shopmill.llm.repeated_substrings import remove_repeated_substrings
 from shopmill.llm.search import quantized, top_k_by_inner_product
 from shopmill.llm.sharding import assign_shards
-from shopmill.llm.steps import stored
+from shopmill.llm.steps import spread, stored
 from shopmill.llm.toxicity import REJECT_FROM, fit_toxicity_model, score_toxicity
 from shopmill.sources.feeds import feed_path
 
@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table for a job that does much work on each text, and so needs every core."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels are kept for measuring the classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -69,13 +74,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, data_dir))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines and passages that occurred before, and the bytes they took."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_lines(read_texts(spark, data_dir))
     return cleaned.select(
         "doc_id",
         spans.total_length("removed").alias("n_removed"),
@@ -87,7 +92,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
     return score_toxicity(docs, model).select(
         "doc_id",
@@ -99,13 +104,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
-    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    found = find_personal_data(read_texts(spark, data_dir))
     every, fields = F.col("personal_data"), ("kind", "start", "end")
     certain = F.filter(every, lambda span: span.is_certain)
 
@@ -123,7 +128,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how closely at most."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_leaks(docs, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -149,7 +154,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text lies in 100-byte strings that occurred before, and what is left."""
-    cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"), length=100)
+    cleaned = remove_repeated_substrings(read_texts(spark, data_dir), length=100)
     return cleaned.select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),

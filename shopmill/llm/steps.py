@@ -34,6 +34,19 @@ def stored_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return result, measured["n_rows"]
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Return the rows of a Parquet table, from a copy in more files if most cores would lie idle.
+
+    A task cannot read part of a row group, so a table with few of them would pass through few tasks
+    on every scan. A table that divides well is returned as it is.
+    """
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    readers = table.select(F.spark_partition_id()).distinct()
+    if 2 * len(table.inputFiles()) >= n_cores or 2 * readers.count() >= n_cores:
+        return table
+    return stored(table.repartition(n_cores))
+
+
 def bound_python_batches(spark: SparkSession) -> None:
     """Have texts reach Python a few megabytes at a time, unless the session says otherwise.
 
