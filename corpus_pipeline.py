@@ -20,6 +20,7 @@ from shopmill.llm.queries import (
     is_held_out,
     log_length,
     read_table,
+    read_texts,
 )
 from shopmill.llm.sharding import assign_shards
 from shopmill.llm.toxicity import drop_toxic, fit_toxicity_model
@@ -64,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         folder = new_folder(spark, name)
         with discarding_scratch():
