@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shopmill.jobs import JOBS, equivalent_sql
+from shopmill.plans.quality.profile import feed_column_profile
 from tests.support import assert_matches_sql, lose_executors, physical_plan, write_feeds
 
 each_exact_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
 )
 each_other_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if not equivalent_sql(job)]
+    "job",
+    [
+        pytest.param(job, id=name)
+        for name, job in JOBS.items()
+        if not equivalent_sql(job) and job is not feed_column_profile
+    ],
 )
 
 
@@ -65,3 +71,9 @@ def test_on_empty_tables(spark, empty_dir, job):
 @each_other_job
 def test_models_and_estimates_of_nothing_are_empty(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_a_profile_of_nothing_still_lists_every_column(spark, empty_dir):
+    profile = feed_column_profile(spark, empty_dir).collect()
+    assert len({row[:2] for row in profile}) == len(profile) == 41
+    assert {row[2:] for row in profile} == {(0, 0, 0, 0, None, None, None, None, None)}

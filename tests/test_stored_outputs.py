@@ -13,8 +13,6 @@ from shopmill.jobs import JOBS
 from shopmill.plans.accounts.erasure import IncompleteErasure
 from shopmill.plans.orders.daily_revenue import DailyRevenue, with_net
 from shopmill.sources.feeds import SCHEMAS, SchemaMismatch
-from shopmill.sources.files import FileSystem
-from shopmill.sources.scratch import shared_root
 from shopmill.sources.tables import NULL_PARTITION, Table
 from tests.support import arrow_feed, at, bag, records, write_feeds
 
@@ -232,11 +230,10 @@ def test_only_the_lines_of_the_orders_at_hand_are_summed(spark):
 
 
 @pytest.mark.parametrize("job", ["settlement_file_load", "product_recommendations"])
-def test_a_job_that_stores_its_result_leaves_no_scratch_data(workspace, job):
-    scratch = f"{shared_root(workspace.spark)}/shopmill"
-    before = FileSystem(workspace.spark, scratch).names(scratch)
+def test_a_job_with_a_stored_result_leaves_no_scratch_data(workspace, job, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopmill.sources.scratch.shared_root", lambda spark: str(tmp_path))
     assert workspace.run(job, shop_orders=[]).collect() == []
-    assert FileSystem(workspace.spark, scratch).names(scratch) == before
+    assert list((tmp_path / "shopmill").iterdir()) == []
 
 
 def test_a_snapshot_knows_only_what_had_arrived_and_is_rebuilt_alone(workspace):
