@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shopmill.llm.corpus import utf8
 from shopmill.llm.deobfuscation import Restorer, fit_character_model
 from shopmill.llm.logistic import fit_logistic, sigmoid
+from shopmill.llm.near_duplicates import near_duplicate_groups
 from shopmill.llm.steps import bound_python_batches, stored, stored_counting, stored_measuring
 from shopmill.sources.scratch import discarding_scratch
 
@@ -33,6 +34,7 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 MIN_TOXIC_EXAMPLES_OF_CUE = 2
 # A cue is redundant if a stronger one occurs in this share of its toxic examples.
 REDUNDANT_SHARE = 0.9
+RIVALS_AT_ONCE = 512
 COUNTS = ("n_clean", "n_toxic", "n_examples")
 
 
@@ -47,13 +49,14 @@ class ToxicityModel:
 
 @discarding_scratch()
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 2_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Fit the character model on all texts, and the classifier on ``labels`` (doc_id, toxic).
 
     The classifier sees at most ``max_examples`` labelled documents, chosen by a hash of their id,
-    and has at most ``max_cues`` cues. Null ids and labels are ignored. Copies of a text count once,
-    as toxic if any of them is. Without toxic examples that have words, every text scores 0.
+    and keeps every cue that is not redundant. Null ids and labels are ignored. Copies of a text
+    count once, as toxic if any of them is, and a group of near copies counts once per label.
+    Without toxic examples that have words, every text scores 0.
     """
     costs = fit_character_model(docs)
     examples, measured = stored_measuring(
@@ -64,12 +67,13 @@ def fit_toxicity_model(
     if not measured["n_toxic"]:
         return ToxicityModel(costs, {}, np.array([*_summary(0, 0), -math.inf]))
     rate = measured["n_toxic"] / (measured["n_words"] + 1)
-    names, counts = _candidate_cues(examples, rate, max_cues)
+    names, counts = _candidate_cues(examples, rate)
+    kept = _non_redundant(examples, names)
+    names, counts = [names[cue] for cue in kept], counts[:, kept]
     seen = _matches(examples, names)
-    is_kept = _non_redundant(seen, len(names))
 
     def log_odds(counts: np.ndarray) -> np.ndarray:
-        return np.log((counts[1] / rate + 1) / (counts[0] / (1 - rate) + 1)).clip(0) * is_kept
+        return np.log((counts[1] / rate + 1) / (counts[0] / (1 - rate) + 1)).clip(0)
 
     # Each example is weighed by the counts of the others, as a new text would be.
     summaries = []
@@ -159,14 +163,23 @@ def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int)
         .orderBy(F.xxhash64("doc_id"))
         .limit(limit)
     )
-    texts = (
+    texts = stored(
         docs.select("doc_id", utf8().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
         .groupBy(F.xxhash64("text"))
-        .agg(F.max("toxic").alias("toxic"), F.max("text").alias("text"))
+        .agg(*(F.max(name).alias(name) for name in ("doc_id", "toxic", "text")))
+        .select("doc_id", "toxic", "text")
     )
+    # Many near copies would pass their harmless words off as cues, and make real ones look weak.
+    representatives = stored(
+        near_duplicate_groups(texts)
+        .join(texts.select("doc_id", "toxic"), "doc_id")
+        .groupBy("component_id", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    texts = texts.join(F.broadcast(representatives), "doc_id", "left_semi")
     shared_costs = docs.sparkSession.sparkContext.broadcast(costs)
 
     @F.arrow_udf("array<string>")
@@ -197,8 +210,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns)
 
 
-def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> tuple[list[str], np.ndarray]:
-    """Return the features that best predict toxicity, and their clean and toxic counts.
+def _candidate_cues(examples: DataFrame, rate: float) -> tuple[list[str], np.ndarray]:
+    """Return all features that predict toxicity, strongest first, with clean and toxic counts.
 
     ``rate`` is the share of all words that are in toxic examples. A feature must depart from it by
     more than the best of so many features would by chance.
@@ -218,7 +231,7 @@ def _candidate_cues(examples: DataFrame, rate: float, limit: int) -> tuple[list[
     best = (
         features.where((share >= (1 + rate) / 2) & (likelihood_gain > math.log1p(n_features)))
         .orderBy(likelihood_gain.desc(), F.length(F.btrim("feature", F.lit("*"))).desc(), "feature")
-        .take(limit)
+        .collect()
     )
     counts = [[row.n_clean for row in best], [row.n_toxic for row in best]]
     return [row.feature for row in best], np.array(counts, float)
@@ -238,16 +251,47 @@ def _matches(examples: DataFrame, names: list[str]) -> list[Row]:
     return sorted(examples.select("toxic", F.size("words"), matched("words")).collect())
 
 
-def _non_redundant(seen: list[Row], n_cues: int) -> np.ndarray:
-    """Tell which cues do more than accompany a stronger one that is as precise.
+def _holders(examples: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Return a bitmap of each cue's toxic examples, and its number of examples of either label."""
+    numbers = {name: number for number, name in enumerate(names)}
+    beginnings = {name[:SHORTEST_STEM] for name in names}
 
-    This removes longer forms of a stem, and the harmless words of a much-copied toxic text.
+    @F.udf("binary", useArrow=True)
+    def held(words):
+        suspects = (_features(word) for word in words if word[:SHORTEST_STEM] in beginnings)
+        is_held = np.zeros(len(numbers), bool)
+        is_held[[numbers[f] for f in chain.from_iterable(suspects) if f in numbers]] = True
+        return np.packbits(is_held).tobytes().rstrip(b"\0")
+
+    toxic_first = sorted(examples.select("toxic", held("words")).collect(), reverse=True)
+    n_toxic = sum(example.toxic for example in toxic_first)
+    in_toxic = np.zeros((len(names), math.ceil(n_toxic / 64)), np.uint64)
+    n_holders = np.zeros(len(names))
+    for row, (toxic, bitmap) in enumerate(toxic_first):
+        cues = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
+        n_holders[cues] += 1
+        if toxic:
+            in_toxic[cues, row // 64] |= np.uint64(1 << row % 64)
+    return in_toxic, n_holders
+
+
+def _non_redundant(examples: DataFrame, names: list[str]) -> list[int]:
+    """Return the cues that do more than accompany a stronger one that is as precise.
+
+    This removes longer forms of a stem, and the harmless words of a much-quoted toxic text.
     """
-    present = np.zeros((len(seen), n_cues), bool)
-    for row, (_, _, matches) in enumerate(seen):
-        present[row, [cue for cues, _ in matches for cue in cues]] = True
-    in_toxic = present[[example.toxic for example in seen]].astype(np.float32)
-    together = in_toxic.T @ in_toxic
-    precision = together.diagonal() / present.sum(axis=0)
-    covers = together >= REDUNDANT_SHARE * together.diagonal()
-    return ~np.triu(covers & (precision[:, None] >= REDUNDANT_SHARE * precision), 1).any(axis=0)
+    in_toxic, n_holders = _holders(examples, names)
+    n_toxic = np.bitwise_count(in_toxic).sum(axis=1)
+    precision = n_toxic / n_holders
+
+    def is_redundant(cue: int) -> bool:
+        columns = np.flatnonzero(in_toxic[cue])
+        for first in range(0, cue, RIVALS_AT_ONCE):
+            rivals = slice(first, min(first + RIVALS_AT_ONCE, cue))
+            together = np.bitwise_count(in_toxic[rivals, columns] & in_toxic[cue, columns])
+            covers = together.sum(axis=1) >= REDUNDANT_SHARE * n_toxic[cue]
+            if (covers & (precision[rivals] >= REDUNDANT_SHARE * precision[cue])).any():
+                return True
+        return False
+
+    return [cue for cue in range(len(names)) if not is_redundant(cue)]

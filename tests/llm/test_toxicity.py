@@ -9,7 +9,12 @@ import pytest
 from shopmill.llm.deobfuscation import Restorer, fit_character_model
 from shopmill.llm.queries import toxicity_scores
 from shopmill.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.texts import assert_clashing_columns_intact, documents, with_clashing_columns
+from tests.llm.texts import (
+    assert_clashing_columns_intact,
+    documents,
+    random_words,
+    with_clashing_columns,
+)
 from tests.support import bag, feed_rows
 
 # Made up for the test: a tiny vocabulary, insults in it, and deliberately corrupted spellings.
@@ -74,6 +79,37 @@ def test_insults_are_caught_in_disguise_and_anywhere_in_a_text(spark, model):
     assert sum(0 <= score < 0.05 for score in scores) == len(clean)
 
 
+def fitted(spark, toxic, clean):
+    docs = documents(spark, enumerate(toxic + clean))
+    labels = docs.select("doc_id", (docs.doc_id < len(toxic)).alias("toxic"))
+    return fit_toxicity_model(docs, labels)
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_displace_the_insults(spark):
+    # Made up for the test: a rant of random words, copied with one word in a hundred changed.
+    stems = tuple(insult[:3] for insult in INSULTS)
+    rant = [word for word in random_words("rant", 2_600) if not word.startswith(stems)][:2_500]
+    copies = []
+    for i in range(300):
+        changes = dict(zip(Random(i).sample(range(2_500), 25), random_words(i, 25)))
+        copies.append(" ".join([*(changes.get(*placed) for placed in enumerate(rant)), "idiot"]))
+    toxic = [f"{chatter(i)} {INSULTS[i % 5]}" for i in range(100)]
+    model = fitted(spark, toxic + copies, [chatter(i) for i in range(100, 1000)])
+    unseen = [(1, f"{chatter(insult)} {insult}") for insult in INSULTS]
+    clean = [(2, chatter("clean")), (3, " ".join(rant))]
+    kept = drop_toxic(documents(spark, unseen + clean), model)
+    assert bag(kept.select("doc_id", "text")) == bag(clean)
+
+
+def test_thousands_of_independent_cues_are_all_learnt(spark):
+    # Made up for the test: random words stand for insults.
+    insults = random_words("insults", 2_200)
+    toxic = [f"{insult} {'?' * n}" for insult in insults for n in range(6)]
+    model = fitted(spark, toxic, [chatter(i) for i in range(6_500)])
+    assert drop_toxic(documents(spark, enumerate(insults)), model).count() == 0
+    assert len(model.cues) > 2_000
+
+
 def test_held_out_supplied_documents_are_classified_well(spark, large_supplied_dir):
     labels = {row["doc_id"]: row["toxic"] for row in feed_rows(large_supplied_dir, "labels")}
     rows = toxicity_scores(spark, large_supplied_dir).collect()
