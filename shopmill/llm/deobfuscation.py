@@ -126,10 +126,11 @@ class Restorer:
         """Run the Viterbi algorithm; return the reading without the context on either side."""
         costs, characters = memoryview(self._costs), memoryview(CHARACTERS)
         paths: dict[int, tuple[float, tuple | None]] = {GAP: (0.0, None)}
+        spacer_cost = SPACER_COST / _narrowest_gap(stretch, is_suspect)
         for place, character in enumerate(stretch):
             readings = [(character, 0.0)]
             if is_suspect[place]:
-                readings = _readings(character, stretch[place - 1])
+                readings = _readings(character, stretch[place - 1], spacer_cost)
             extended = {}
             for reading, channel_cost in readings:
                 symbol = characters[min(ord(reading), 2**16 - 1)] & SYMBOL_BITS if reading else None
@@ -147,12 +148,20 @@ class Restorer:
         return "".join(reversed(backwards[CONTEXT:-CONTEXT]))
 
 
-def _readings(character: str, previous: str) -> list[tuple[str, float]]:
+def _narrowest_gap(stretch: str, is_suspect: bytes) -> int:
+    """The spacers that make up one gap. Wider gaps may part words, and cost more to delete."""
+    spacers = (c if marked and c in SPACERS else "\0" for c, marked in zip(stretch, is_suspect))
+    gaps = filter(None, "".join(spacers).split("\0"))
+    # Stars alone may as well stand for a letter each.
+    return min((len(gap) if gap.strip("*") else 1 for gap in gaps), default=1)
+
+
+def _readings(character: str, previous: str, spacer_cost: float) -> list[tuple[str, float]]:
     """What a suspect character may stand for, with the cost of the channel producing it."""
     readings = [(character, SIGN_IN_WORD_COST if character in LEETSPEAK else 0.0)]
     readings += [(letter, SUBSTITUTION_COST) for letter in LEETSPEAK.get(character, "")]
     if character in SPACERS:
-        readings.append(("", SPACER_COST))
+        readings.append(("", spacer_cost))
     elif previous in character + LEETSPEAK.get(character, ""):
         readings.append(("", REPETITION_COST))
     return readings
@@ -181,8 +190,7 @@ def _inspected(text: str) -> tuple[np.ndarray, ...]:
 
     in_word = (is_letter | is_leet) & ~is_spacer
     is_single = in_word & ~_moved(in_word, 1) & ~_moved(in_word, -1)
-    is_between = is_spacer & _moved(is_single, 1) & _moved(is_single, -1)
-    is_spacing = is_between & (_moved(is_between, 2) | _moved(is_between, -2))
+    is_spacing = _spacing(is_single, is_spacer)
     is_spaced = is_leet & (_moved(is_spacing, 1) | _moved(is_spacing, -1))
 
     is_doubled = is_letter & (codes == _moved(codes, 1))
@@ -195,6 +203,17 @@ def _inspected(text: str) -> tuple[np.ndarray, ...]:
     return *_grams(symbols, codes == 0), is_overt, (is_doubled & is_known) | divides_letters
 
 
+def _spacing(is_single: np.ndarray, is_spacer: np.ndarray) -> np.ndarray:
+    """Mark the runs of spacers, of any length, that join three or more single characters."""
+    singles = np.flatnonzero(is_single)
+    is_between = np.diff(np.cumsum(~is_spacer, dtype=np.int32)[singles]) == 1
+    gaps = np.flatnonzero(is_between & (_moved(is_between, 1) | _moved(is_between, -1)))
+    is_spacing = np.zeros(len(is_spacer), bool)
+    for before, after in zip(singles[gaps].tolist(), singles[gaps + 1].tolist()):
+        is_spacing[before + 1 : after] = True
+    return is_spacing
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's 4-grams, except around disguises, which the model should not get used to."""
     counts = np.zeros(N_CONTEXTS * N_SYMBOLS, np.int64)

@@ -25,6 +25,12 @@ DISGUISES = {
     "ID!OT": "idiot",
     "m o r o n": "moron",
     "m.0.r.0.n": "moron",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
+    "m  o  r  o  n": "moron",
+    "l . 0 . s . 3 . r": "loser",
+    "t r  a - s. h": "trash",
+    "s ..... t ..... u ..... p ..... i ..... d": "stupid",
     "looooser": "loser",
     "l0$3r": "loser",
     "tr@sh": "trash",
@@ -60,6 +66,10 @@ def test_plain_text_is_left_alone(model, text):
     assert Restorer(model.character_costs)([text.encode()] * 3) == [text] * 3
 
 
+def test_wider_gaps_still_part_spaced_words(model):
+    assert Restorer(model.character_costs)([b"o u r  i d i o t"]) == ["our  idiot"]
+
+
 def test_the_character_model_is_the_same_for_any_order_and_partitioning(spark):
     rows = [(i, chatter(i, n=3)) for i in range(50)]
     in_one, dealt = documents(spark, rows).coalesce(1), documents(spark, rows[::-1]).repartition(7)
