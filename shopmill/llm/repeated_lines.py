@@ -3,18 +3,19 @@
 Each unit of text is normalised and hashed. Digests are grouped over the whole corpus, the earliest
 occurrence of each stays, and the others are cut out at their offsets in the original text.
 
-Passages are often pasted into the middle of a line, where the line's digest cannot show them. So
-the runs of sentences inside a line are units too.
+Passages are often pasted into the middle of a line, or spread over short lines, where no line's
+digest can show them. So runs of sentences are units too, within lines and across them.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ UNITS = {
     "paragraph": re.compile(rb"(?:[^\n]++|\n(?![ \t\r]*\n))++\s*"),
 }
 SENTENCE = re.compile(rb"(?:[^.!?]++|[.!?]++(?!\s))*+[.!?]*+\s*+")
+SENTENCE_ENDS = (b".", b"!", b"?")
 DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 PUNCTUATION = string.punctuation.encode()
 DIGEST = ["digest_high", "digest_low"]
@@ -44,10 +46,17 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Cut repeats out of ``text``; add ``removed``, their runs of UTF-8 bytes in the original.
 
-    A ``unit`` is a line, or a paragraph up to a blank line. With ``inside_units``, so is the
-    shortest run of sentences from each sentence on that has ``min_words``. Units with fewer words
-    recur by chance and always stay. Case, spacing, ASCII punctuation and the values of digits are
-    ignored. The occurrence with the least ``doc_id`` and offset stays; rows without id come last.
+    A ``unit`` is a line, or a paragraph up to a blank line. Every unit that is not blank is
+    compared, and so are whole texts and the shortest runs of ``min_words`` that begin or end with
+    each unit. With ``inside_units``, runs also begin and end with each sentence.
+
+    A unit of fewer words may recur by chance. It goes where it lies in a repeated run or text, or
+    once its repeats in the corpus add up to ``min_words``. By default, that takes three occurrences
+    of four words, or nine of one.
+
+    Case, spacing, ASCII punctuation and the values of digits are ignored, but a unit of nothing but
+    punctuation is one word. The occurrence with the least ``doc_id`` and offset stays; rows without
+    id come last.
 
     A null text stays null. Rows with the same id and text are one document, and each gets its
     result. Other columns are passed on, except for one called ``removed``.
@@ -56,13 +65,19 @@ def remove_repeated_lines(
         raise ValueError(f"The unit must be one of {list(UNITS)} and have at least one word.")
     bound_python_batches(docs.sparkSession)
     digest = partial(_digests, unit=unit, min_words=min_words, inside_units=inside_units)
-    schema = f"{KEY_SCHEMA}, start int, end int, digest_high long, digest_low long"
+    schema = f"{KEY_SCHEMA}, start int, end int, needed int, digest_high long, digest_low long"
     units = stored(keyed(docs, utf8().alias("text")).mapInArrow(digest, schema))
 
     place = F.struct(*KEY, "start")
-    earliest = units.groupBy(DIGEST).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    earliest = stored(earliest.where("n > 1").drop("n"))
-    repeats = lookup(units, earliest, DIGEST, "inner").where(place != F.col("earliest"))
+    first = F.min(place).alias("earliest")
+    long = units.where("needed = 2").groupBy(DIGEST).agg(first, F.count("*").alias("n"))
+    # Repeated rows share their places, and must not make a short unit look common.
+    short = units.where("needed > 2").groupBy(*DIGEST, "needed")
+    short = short.agg(first, F.count_distinct(*KEY, "start").alias("n"))
+    repeated = long.where("n > 1").union(short.where("n >= needed").drop("needed"))
+    earliest = stored(repeated.drop("n"))
+    occurrences = lookup(units.drop("needed"), earliest, DIGEST, "inner")
+    repeats = occurrences.where(place != F.col("earliest"))
     removed = stored(spans.runs_by_document(repeats))
     discard(units)
     discard(earliest)
@@ -79,33 +94,64 @@ def _digests(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.Record
     for batch in batches:
         places, digests = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            for start, end, words in _units(text, **options):
-                places += row, start, end
-                digests.append(xxh3_128_digest(b" ".join(words)))
-        rows, starts, ends = np.array(places, np.int32).reshape(-1, 3).T
+            for start, end, needed, content in _units(text, **options):
+                places += row, start, end, needed
+                digests.append(xxh3_128_digest(content))
+        rows, *columns = np.array(places, np.int32).reshape(-1, 4).T
         halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         keys = batch.select(KEY).take(rows).columns
-        yield pa.record_batch([*keys, starts, ends, *halves], [*KEY, "start", "end", *DIGEST])
+        names = [*KEY, "start", "end", "needed", *DIGEST]
+        yield pa.record_batch([*keys, *columns, *halves], names)
 
 
 def _units(
     text: bytes, unit: str, min_words: int, inside_units: bool
-) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Yield the start, end and normalised words of each unit."""
+) -> Iterator[tuple[int, int, int, bytes]]:
+    """Yield each unit's start and end, the occurrences that make it a repeat, and its words."""
+    # Spans go by their range of words, so that no passage is taken for a repeat of itself.
+    words, by_range = [], {}
+    starts, ends, sentence_bounds = {}, {}, [0]
     for match in UNITS[unit].finditer(text):
-        sentences = SENTENCE.findall(match[0]) if inside_units else [match[0]]
-        words, n_before = [], [0]
-        for sentence in sentences:
-            lowered = sentence.decode(errors="replace").lower().encode()
-            words += lowered.translate(DIGITS_TO_ZERO, PUNCTUATION).split()
-            n_before.append(len(words))
-        if len(words) < min_words:
+        pieces = SENTENCE.findall(match[0])[:-1] if inside_units else [match[0]]
+        normalised = list(map(_words, pieces))
+        if not any(normalised):
+            pieces, normalised = [match[0]], [b"".join(match[0].split()).split()]
+        first, offset = len(words), match.start()
+        for piece, own in zip(pieces, normalised):
+            if own:
+                starts[len(words)] = offset
+                words += own
+                ends[len(words)] = offset + len(piece)
+                if piece.rstrip().endswith(SENTENCE_ENDS):
+                    sentence_bounds.append(len(words))
+            offset += len(piece)
+        if first < len(words):
+            by_range[first, len(words)] = match.span()
+    if not words:
+        return
+
+    # Runs between the ends of sentences alone are the same however the lines are wrapped.
+    for bounds in {(0, *ends), tuple(sentence_bounds)}:
+        for first, after in _runs(bounds, min_words):
+            by_range.setdefault((first, after), (starts[first], ends[after]))
+    for (first, after), span in by_range.items():
+        yield *span, 1 + math.ceil(min_words / (after - first)), b" ".join(words[first:after])
+    # The line break tells a whole text from a unit of the same words.
+    yield 0, len(text), 2, b" ".join(words) + b"\n"
+
+
+def _words(piece: bytes) -> list[bytes]:
+    lowered = piece.decode(errors="replace").lower().encode()
+    return lowered.translate(DIGITS_TO_ZERO, PUNCTUATION).split()
+
+
+def _runs(bounds: tuple[int, ...], min_words: int) -> Iterator[tuple[int, int]]:
+    """Yield the shortest ranges of ``min_words`` between bounds, from each bound and up to it."""
+    for first, after in pairwise(bounds):
+        if after - first >= min_words:
+            yield first, after
             continue
-        yield *match.span(), words
-        offsets = list(accumulate(map(len, sentences), initial=match.start()))
-        for first, n in enumerate(n_before):
-            after = bisect_left(n_before, n + min_words, first)
-            if after == len(n_before):
-                break
-            if n < n_before[first + 1] and n_before[after] - n < len(words):
-                yield offsets[first], offsets[after], words[n : n_before[after]]
+        if first + min_words <= bounds[-1]:
+            yield first, bounds[bisect_left(bounds, first + min_words)]
+        if after >= min_words:
+            yield bounds[bisect_right(bounds, after - min_words) - 1], after

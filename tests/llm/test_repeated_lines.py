@@ -47,6 +47,38 @@ def test_the_earliest_occurrence_stays_and_offsets_refer_to_the_original(straine
     assert_clashing_columns_intact(cleaned)
 
 
+def cleaned_texts(spark, texts):
+    cleaned = remove_repeated_lines(documents(spark, enumerate(texts)))
+    return [row.text for row in cleaned.orderBy("doc_id").collect()]
+
+
+def test_short_lines_go_once_the_corpus_shows_them_to_be_common(strained_spark):
+    common = {"Released under the MIT License.": 3, "Read more": 5, "Share": 9, "* * *": 9}
+    rare = {"See you all next week.": 2, "Thank you": 4, "Yes": 8, "---": 8}
+    texts, expected = [], []
+    for line, n in (common | rare).items():
+        for i in range(n):
+            before, after = prose(f"before {line} {i}", 9), prose(f"after {line} {i}", 9)
+            texts.append(f"{before}\n{line}\n{after}")
+            expected.append(f"{before}\n{after}" if i and line in common else texts[-1])
+    assert cleaned_texts(strained_spark, texts) == expected
+
+
+def test_repeated_rows_do_not_make_a_short_line_common(spark):
+    rows = [(1, f"{prose(1, 9)}\nThank you")] * 9 + [(2, f"{prose(2, 9)}\nThank you")]
+    assert outcomes(remove_repeated_lines(documents(spark, rows)).collect()) == bag(rows)
+
+
+def test_repeated_runs_and_texts_go_with_their_short_lines(spark):
+    verse = "".join(f"{prose(i, 3)}\n" for i in range(5))
+    letter = f"Dear all\n{prose('letter', 12)}\nKind regards\n"
+    a, b, c = (prose(part, 5) for part in "abc")
+    firsts = [f"One\n{verse}Two", f"Three\n{letter}Four", f"Five. {a} {b}\n{c}. Six", "Hi\nall"]
+    repeats = [f"Uno\n{verse}Dos", f"Tres\n{letter}Fin", f"Eins. {a}\n{b} {c}. Zwei", "Hi\nall"]
+    left = ["Uno\nDos", "Tres\nFin", "Eins. Zwei", ""]
+    assert cleaned_texts(spark, firsts + repeats) == firsts + left
+
+
 def test_whole_paragraphs_against_a_set_of_those_seen(spark):
     random = Random(0)
     pool = [f"{prose(i % 6, 2)}\n{prose(i, 2)}\n\n" for i in range(40)]
