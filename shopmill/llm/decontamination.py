@@ -8,6 +8,9 @@ weighted shingles of the whole item.
 
 Windows start every few words, and an item is indexed at as many alignments. A verbatim copy thus
 always has a window at distance 0. Windows exist only inside tasks; only hits are shuffled.
+
+A few edits can move a window beyond the radius while the item is still a leak. So every run of four
+words in an item is also an *anchor*, which is looked up exactly at every word of every document.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # Shingles per window, odd so that every bit has a majority. Longer items take several windows.
 WIDTHS = (1, 3, 7, 11, 15, 23, 31)
 MAX_STRIDE = 4
+# Changed words cost two shingles each, so they cannot leave 70% without leaving three in a row.
+ANCHOR_WIDTH = 3
 N_BLOCKS, BLOCK_BITS = 4, 16
 # A hit is verified on so many more shingles on either side, to allow for inserted words.
 MARGIN = 4
@@ -40,10 +45,11 @@ LEAKS_TYPE = "array<struct<item_id: long, similarity: double, first_word: int>>"
 class Matching:
     """What counts as a leak, and how much of the benchmark one pass over the corpus looks for.
 
-    A window is a hit within ``radius`` bits of an item's. It is a leak if it holds ``similarity``
-    of the item's shingles by weight; shingles that many items share weigh less. Items of fewer than
-    ``min_words`` are ignored, as ordinary text holds them too. A pass broadcasts about
-    ``index_rows``, and an item needs 30 or so. That setting never changes the result.
+    A window is a hit within ``radius`` bits of an item's, and so are any four words in a row of an
+    item. A hit is a leak if it holds ``similarity`` of the item's shingles by weight; shingles that
+    many items share weigh less. Items of fewer than ``min_words`` are ignored, as ordinary text
+    holds them too. A pass broadcasts about ``index_rows``; an item needs 30 or so for its windows,
+    and one per word for its anchors. That setting never changes the result.
     """
 
     radius: int = 11
@@ -170,6 +176,7 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, matching: Matching
         stored(_hits(probes, targets.where(turn == n), indexed, matching.radius))
         for n in range(n_passes)
     ]
+    hits += _anchored_hits(docs, items, matching.index_rows)
 
     verified = _verified(stacked(*hits), items, measured["n_items"], matching.similarity)
     ids = named.groupBy("item").agg(F.min("item_id").alias("item_id"))
@@ -228,19 +235,47 @@ def _hits(probes: DataFrame, targets: DataFrame, errors: list[int], radius: int)
     distinct = targets.select("width", "target").distinct()
     index = _with_block_keys(distinct, "target", errors).select("block_key", "target")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
-    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    passage = F.slice(
-        "shingles", F.greatest(first_word - MARGIN, F.lit(0)) + 1, F.col("n_shingles") + 2 * MARGIN
-    )
-    return (
+    return _passages(
         probes.join(F.broadcast(index), "block_key")
         .where(distance <= radius)
         .join(F.broadcast(targets), ["width", "target"])
-        .select(*KEY, "item", first_word.alias("first_word"), passage.alias("passage"))
-        .distinct()
     )
 
 
+def _with_anchors(rows: DataFrame) -> DataFrame:
+    """Repeat each row per ``start`` of an ``anchor``, the hash of a few shingles in a row."""
+    last = F.size("shingles") - ANCHOR_WIDTH
+    starts = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    shingles = (F.get("shingles", F.col("start") + step) for step in range(ANCHOR_WIDTH))
+    return starts.withColumn("anchor", F.xxhash64(*shingles))
+
+
+def _anchored_hits(docs: DataFrame, items: DataFrame, index_rows: int) -> list[DataFrame]:
+    """Return the passages that share an anchor with an item, for each pass over the corpus."""
+    anchors, n_anchors = stored_counting(
+        _with_anchors(items).select(
+            "anchor", "item", F.col("start").alias("offset"), F.size("shingles").alias("n_shingles")
+        )
+    )
+    n_passes = math.ceil(n_anchors / index_rows)
+    turn = F.pmod(F.xxhash64("item", "offset"), F.lit(n_passes))
+    probes = _with_anchors(_with_shingles(keyed(docs, "text")))
+    return [
+        stored(_passages(probes.join(F.broadcast(anchors.where(turn == n)), "anchor")))
+        for n in range(n_passes)
+    ]
+
+
+def _passages(matches: DataFrame) -> DataFrame:
+    """Cut out the shingles where an item lies if its ``offset`` is at a document's ``start``."""
+    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
+    passage = F.slice(
+        "shingles", F.greatest(first_word - MARGIN, F.lit(0)) + 1, F.col("n_shingles") + 2 * MARGIN
+    )
+    placed = first_word.alias("first_word"), passage.alias("passage")
+    return matches.select(*KEY, "item", *placed).distinct()
+
+
 def _verified(hits: DataFrame, items: DataFrame, n_items: int, threshold: float) -> DataFrame:
     """Return the best passage of each document and item, if it holds enough of the item."""
     shingles = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))

@@ -102,6 +102,21 @@ def test_edited_items_go_and_documents_with_a_shared_prompt_stay(strained_spark)
     assert_clashing_columns_intact(kept)
 
 
+def test_every_edited_item_that_is_similar_enough_is_found(spark):
+    items, texts, expected = [], [], {}
+    for n_words, n_edits in [(8, 1), (16, 1), (16, 2), (20, 2), (20, 4), (35, 4), (50, 7)]:
+        for i in range(len(items), len(items) + 40):
+            words = random_words(i, n_words)
+            items.append((i, " ".join(words)))
+            for place in Random(i).sample(range(n_words), n_edits):
+                words[place] = "changed"
+            texts.append((i, " ".join([prose("before", i % 7), *words, prose("after", i % 3)])))
+            n_intact = sum("changed" not in pair for pair in zip(words, words[1:]))
+            expected[i] = [i] if n_intact >= 0.7 * (n_words - 1) else []
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == expected
+
+
 def test_the_supplied_documents_without_python(spark, supplied_dir, without_python):
     items = [item["text"] for item in feed_rows(supplied_dir, "benchmark")]
     expected = [
