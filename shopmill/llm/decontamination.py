@@ -15,6 +15,7 @@ words in an item is also an *anchor*, which is looked up exactly at every word o
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,7 +29,16 @@ from shopmill.llm.steps import stored, stored_counting, stored_measuring
 from shopmill.operators.skew import enrich, fits_broadcast
 from shopmill.operators.stacking import stacked
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+logger = logging.getLogger(__name__)
+
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each letter is a word.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+SPACED_LETTER = r"[\p{L}\p{M}\p{N}&&[^" + UNSPACED + "]]"
+# The first branch only spares ASCII the tests of the second.
+WORD = rf"[a-z0-9]++{SPACED_LETTER}*|{SPACED_LETTER}+|[\p{{L}}\p{{N}}]\p{{M}}*"
 # Shingles per window, odd so that every bit has a majority. Longer items take several windows.
 WIDTHS = (1, 3, 7, 11, 15, 23, 31)
 MAX_STRIDE = 4
@@ -84,7 +94,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add ``leaks``: the best match of each item (``item_id``, ``text``) that a document holds.
 
     Case, punctuation and spacing are ignored, and items with the same words go by their least id.
-    ``first_word`` is about where the item begins.
+    ``first_word`` is about where the item begins. In scripts without spaces, each letter counts as
+    a word. A warning is logged with the number of items that are too short to be looked for.
 
     Null and empty texts hold no items, and null and empty items are found nowhere. Repeated rows
     each get the same result. Other columns are passed on, except for one called ``leaks``.
@@ -155,10 +166,19 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     named = _with_shingles(benchmark.select("item_id", "text"))
-    named = stored(named.withColumn("item", F.xxhash64("shingles")))
+    is_long_enough = F.size("shingles") >= matching.min_words - 1
+    named, given = stored_measuring(
+        named.withColumn("item", F.xxhash64("shingles")), n_short=F.count_if(~is_long_enough)
+    )
+    if given["n_short"]:
+        logger.warning(
+            "Ignoring %d benchmark items of fewer than %d words.",
+            given["n_short"],
+            matching.min_words,
+        )
     room = F.size("shingles") - matching.stride + 1
     items, measured = stored_measuring(
-        named.where(F.size("shingles") >= matching.min_words - 1)
+        named.where(is_long_enough)
         .select("item", "shingles")
         .dropDuplicates(["item"])
         .withColumn("own_width", F.array_max(F.filter(F.lit(list(WIDTHS)), lambda w: w <= room))),

@@ -117,6 +117,17 @@ def test_every_edited_item_that_is_similar_enough_is_found(spark):
     assert dict(found.select("doc_id", "leaks.item_id").collect()) == expected
 
 
+def test_items_in_unspaced_scripts_are_found_and_short_ones_reported(spark, caplog):
+    # Made up for the test: quiz questions in Chinese, Japanese and Thai.
+    questions = ["哪一条河最长，它流向哪里", "いちばん高い山はどこですか", "แม่น้ำสายใดยาวที่สุด"]
+    texts = [f"请问{questions[0]}呢", f"さて{questions[1]}ね", f"ถาม{questions[2]}นะ", "河水很长"]
+    items = benchmark(spark, enumerate([*questions, "河水", "not long enough"]))
+    found = find_leaks(documents(spark, enumerate(texts)), items)
+    leaks = dict(found.select("doc_id", "leaks.item_id").collect())
+    assert leaks == {0: [0], 1: [1], 2: [2], 3: []}
+    assert "Ignoring 2 benchmark items of fewer than 5 words." in caplog.text
+
+
 def test_the_supplied_documents_without_python(spark, supplied_dir, without_python):
     items = [item["text"] for item in feed_rows(supplied_dir, "benchmark")]
     expected = [
