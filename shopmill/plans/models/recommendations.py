@@ -16,12 +16,14 @@ from shopmill.functions.timestamps import timestamp_literal
 from shopmill.operators.ranking import top_k
 from shopmill.operators.skew import enrich
 from shopmill.operators.stacking import stacked
+from shopmill.operators.suggestions import best_suggestions
 from shopmill.operators.timeline import Timeline
 from shopmill.plans.orders.lines import sales_of_orders
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import (
     discarding_scratch,
+    discarding_shuffles,
     materialize,
     materialize_measuring,
     new_folder,
@@ -51,21 +53,22 @@ def product_recommendations(
     """
     output_dir = output_dir or new_folder(spark, "product_recommendations")
     orders = read_feed(spark, data_dir, "shop_orders").select("order_id", "account_id", "placed_ts")
-    purchases = sales_of_orders(read_feed(spark, data_dir, "order_lines"), orders.dropna())
-    purchases = materialize(purchases.select(*PAIR, "placed_ts", "line_id"))
     is_history = F.col("placed_ts") < timestamp_literal(cutoff)
+    with discarding_shuffles(spark):
+        purchases = sales_of_orders(read_feed(spark, data_dir, "order_lines"), orders.dropna())
+        purchases = materialize(purchases.select(*PAIR, "placed_ts", "line_id"))
+
+        owned = materialize(purchases.where(is_history).select(PAIR).distinct())
+        rules, best_sellers = concurrently(
+            spark,
+            lambda: materialize(learn_rules(purchases.where(is_history))),
+            lambda: materialize(_best_sellers_not_owned(owned, n_slots)),
+        )
+        recommended = _recommend(owned, rules, best_sellers, n_slots)
+        recommended = publish(recommended, f"{output_dir}/recommendations")
 
-    owned = materialize(purchases.where(is_history).select(PAIR).distinct())
-    rules, best_sellers = concurrently(
-        spark,
-        lambda: materialize(learn_rules(purchases.where(is_history))),
-        lambda: materialize(_best_sellers_not_owned(owned, n_slots)),
-    )
-    recommended = _recommend(owned, rules, best_sellers, n_slots)
-    recommended = publish(recommended, f"{output_dir}/recommendations")
-
-    offers = {"model_hits": recommended, "popularity_hits": best_sellers}
-    publish(_hits(owned, purchases.where(~is_history), offers), f"{output_dir}/evaluation")
+        offers = {"model_hits": recommended, "popularity_hits": best_sellers}
+        publish(_hits(owned, purchases.where(~is_history), offers), f"{output_dir}/evaluation")
     return recommended
 
 
@@ -113,22 +116,13 @@ def _best_sellers_not_owned(owned: DataFrame, n_slots: int) -> DataFrame:
 def _recommend(
     owned: DataFrame, rules: DataFrame, best_sellers: DataFrame, n_slots: int
 ) -> DataFrame:
-    suggested = enrich(owned, rules, ["product_id"], "inner").select(
-        "account_id", F.col("suggests").alias("product_id"), "score"
-    )
-    candidates = (
-        stacked(suggested, best_sellers, owned.withColumn("is_owned", F.lit(True)))
-        .groupBy(PAIR)
-        .agg(
-            F.sum("score").alias("score"),
-            F.min("place").alias("place"),
-            F.max("is_owned").alias("is_owned"),
-        )
-        .where(F.isnull("is_owned"))
+    chosen = best_suggestions(
+        owned.toDF("owner", "item"),
+        rules.toDF("item", "suggests", "score"),
+        best_sellers.toDF("owner", "item", "place"),
+        n_slots,
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
-    chosen = top_k(candidates, ["account_id"], best_first, n_slots, "slot")
-    return chosen.select("account_id", "slot", "product_id")
+    return chosen.toDF("account_id", "slot", "product_id")
 
 
 def _hits(owned: DataFrame, later: DataFrame, offers: dict[str, DataFrame]) -> DataFrame:

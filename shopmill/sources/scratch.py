@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shopmill.sources.files import FileSystem
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # What this process has materialized, and where. Nothing else in the shared folder is ever deleted.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -83,6 +85,20 @@ def discarding_scratch() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, for the length of a block.
+
+    Otherwise those of all stored steps pile up until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, no leaks from the future, and awkward inputs."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import islice
@@ -12,12 +13,13 @@ from shopmill.plans.models.buyer_clusters import buyer_clusters
 from shopmill.plans.models.demand import product_demand_forecast
 from shopmill.plans.models.recommendations import (
     HISTORY_CUTOFF,
+    _recommend,
     learn_rules,
     product_recommendations,
 )
 from shopmill.plans.models.returns import TRAINING_CUTOFF, order_return_scores
 from tests.messy_feeds import messy_feeds
-from tests.support import at, bag, duckdb_over, feed_rows, write_feeds
+from tests.support import at, bag, duckdb_over, feed_rows, physical_plan, write_feeds
 
 # Falls in the middle of the messy orders.
 MESSY_CUTOFF = at("03-10 02:00")
@@ -130,6 +132,19 @@ def test_a_product_keeps_a_rule_for_each_of_many_neighbours(spark):
     assert sorted(rule.suggests for rule in rules.collect()) == list(range(1, 600, 2))
 
 
+def test_the_rules_of_a_popular_product_are_not_shuffled_for_each_of_its_buyers(spark):
+    n_buyers, n_rules = 300, 1000
+    owned = spark.range(n_buyers).selectExpr("id AS account_id", "-1L AS product_id")
+    rules = spark.range(n_rules).selectExpr("-1L product_id", "id suggests", "id + 1 score")
+    best_sellers = owned.selectExpr("account_id", "0L AS product_id", "1L AS place")
+    result = _recommend(owned, rules, best_sellers, 10)
+    assert bag(result) == bag(
+        (account, slot, n_rules - slot) for account in range(n_buyers) for slot in range(1, 11)
+    )
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(result))
+    assert 0 < sum(map(float, shuffled)) < n_buyers * n_rules / 20
+
+
 def test_an_account_that_owns_nearly_everything_gets_what_is_left(spark, tmp_path):
     baskets = {1: range(30), 2: range(28), 3: range(1)}
     orders = [{"order_id": i, "account_id": i, "placed_ts": at("01-01")} for i in baskets]
