feed_column_profile: hold less in each task while counting values

Symptom: On large feeds, both stages that count distinct values outgrow their memory and spill to disk.
Evidence: 0.08 GB of feeds became 9,525,788 hash table entries, each with a table name, a column name and a 38-digit decimal field; tasks of both stages held up to 151 MB.
Fix: Count under a column number and three narrow fields, cap what a task reads at 16 MiB (option task_bytes), and use at least as many shuffle partitions as input splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 382 s, shuffle 1.16 -> 1.29 GB, spill 1.53 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 2892 -> 1702 s, shuffle 6.75 -> 7.99 GB, spill 3.79 -> 0.00 GB, read 4.79 -> 4.79 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 885 -> 218 MB; with hot keys, at 1 GB of input CPU 692 -> 412 s, shuffle 1.15 -> 1.28 GB, spill 1.53 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,7 +16,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from shopmill.operators.skew import shuffle_partitions
 from shopmill.operators.stacking import stacked
+from shopmill.session import overriding, size_setting
 from shopmill.sources.feeds import read_feed
 from shopmill.sources.outputs import publish
 from shopmill.sources.scratch import new_folder
@@ -21,45 +26,91 @@ from shopmill.sources.scratch import new_folder
 PROFILED = ("activity_log", "shop_orders", "order_lines", "accounts", "account_updates")
 # Texts are shuffled as their SHA-256 digest from its own length on.
 DIGEST_LENGTH = 64
+NUMBER = "decimal(38,2)"
+# A distinct value takes a few bytes in a file and about a hundred while it is counted. A task that
+# reads this much therefore needs a few hundred MB, which is what Spark gives it by default.
+TASK_BYTES = 16 * 1024 * 1024
+TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def feed_column_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """Profile every column of the raw feeds for missing values, distinct values, skew and range.
 
     Fields of a struct count as columns. Values are compared exactly and repeated rows all count.
     Numbers and times get their range and texts their greatest length. Each feed is read once, and
     an empty one still has its rows. Writes and returns the table ``profile``.
+
+    A task reads about ``task_bytes`` at most, or one row group if that is larger. Executors with
+    much memory per core can take more, in fewer tasks.
     """
     output_dir = output_dir or new_folder(spark, "feed_column_profile")
-    values = stacked(*(_values(read_feed(spark, data_dir, name), name) for name in PROFILED))
+    feeds = {name: read_feed(spark, data_dir, name) for name in PROFILED}
+    columns = [(name, *leaf) for name, feed in feeds.items() for leaf in _leaves(feed.schema)]
+    tables, names, kinds = map(list, zip(*columns))
+    values = stacked(*(_values(feed, tables.index(name)) for name, feed in feeds.items()))
     counted = values.groupBy(values.drop("n").columns).agg(F.sum("n").alias("n"))
+    profile = _summarised(counted, kinds).select(
+        F.get(F.lit(tables), "column_id").alias("table_name"),
+        F.get(F.lit(names), "column_id").alias("column_name"),
+        "*",
+    )
+    with _small_tasks(spark, feeds.values(), task_bytes):
+        return publish(profile.drop("column_id"), f"{output_dir}/profile")
+
+
+@contextmanager
+def _small_tasks(
+    spark: SparkSession, feeds: Iterable[DataFrame], task_bytes: int
+) -> Iterator[None]:
+    """Limit what a task reads, and let as many tasks add up the counts as scan the feeds."""
+    sizes = {key: min(task_bytes, size_setting(spark, key)) for key in TASK_SIZE_SETTINGS}
+    with overriding(spark, sizes):
+        n_scanning = sum(feed.rdd.getNumPartitions() for feed in feeds)
+        n_partitions = max(n_scanning, shuffle_partitions(spark))
+        with overriding(spark, dict.fromkeys(PARTITION_SETTINGS, n_partitions)):
+            yield
+
+
+def _summarised(counted: DataFrame, kinds: list[DataType]) -> DataFrame:
+    """Reduce the counts of values to a row per column. ``kinds`` has the type of each id."""
+
+    def held_in(slot: str, wanted: type[DataType]) -> Column:
+        ids = [column_id for column_id, kind in enumerate(kinds) if isinstance(kind, wanted)]
+        return F.when(F.col("column_id").isin(ids), F.col(slot))
+
     is_null = F.isnull("number") & F.isnull("moment") & F.isnull("text")
-    profile = counted.groupBy("table_name", "column_name").agg(
+    integer, decimal = held_in("number", IntegralType), held_in("text", DecimalType).cast(NUMBER)
+    return counted.groupBy("column_id").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(is_null, F.col("n"))).alias("n_null"),
         F.count_if(~is_null).alias("n_distinct"),
         F.max(F.when(is_null, 0).otherwise(F.col("n"))).alias("n_most_common"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
+        F.coalesce(F.min(integer).cast(NUMBER), F.min(decimal)).alias("min_number"),
+        F.coalesce(F.max(integer).cast(NUMBER), F.max(decimal)).alias("max_number"),
         F.min("moment").alias("min_ts"),
         F.max("moment").alias("max_ts"),
-        F.max("length").alias("max_length"),
+        F.max(held_in("number", StringType)).cast("int").alias("max_length"),
     )
-    return publish(profile, f"{output_dir}/profile")
 
 
-def _values(feed: DataFrame, table_name: str) -> DataFrame:
+def _values(feed: DataFrame, first_id: int) -> DataFrame:
     """Return a row for each value of the feed, and a null that counts 0 times for each column."""
-    columns = _leaves(feed.schema)
-    given = [_described(name, kind, F.col(name), 1) for name, kind in columns]
-    absent = [_described(name, kind, F.lit(None).cast(kind), 0) for name, kind in columns]
-    rows = stacked(
+    columns = list(enumerate(_leaves(feed.schema), first_id))
+    given = [_described(i, kind, F.col(name), 1) for i, (name, kind) in columns]
+    absent = [_described(i, kind, F.lit(None).cast(kind), 0) for i, (_, kind) in columns]
+    return stacked(
         feed.select(F.inline(F.array(given))),
         feed.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(absent))),
     )
-    return rows.withColumn("table_name", F.lit(table_name))
 
 
 def _leaves(kind: DataType, *path: str) -> list[tuple[str, DataType]]:
@@ -68,17 +119,24 @@ def _leaves(kind: DataType, *path: str) -> list[tuple[str, DataType]]:
     return [leaf for field in kind for leaf in _leaves(field.dataType, *path, field.name)]
 
 
-def _described(name: str, kind: DataType, value: Column, n: int) -> Column:
-    """Put a value into the one of ``number``, ``moment`` and ``text`` that suits its type."""
-    slots = dict.fromkeys(("number", "moment", "text", "length"), F.lit(None))
-    if isinstance(kind, IntegralType | DecimalType):
-        slots["number"] = value.cast("decimal(38,2)")
+def _described(column_id: int, kind: DataType, value: Column, n: int) -> Column:
+    """Put a value into the one of ``number``, ``moment`` and ``text`` that suits its type.
+
+    A task holds such a row for each distinct value that it meets, so the row is kept narrow. A
+    text's length goes into ``number``. Decimals go into ``text``, because a field for the widest
+    of them would take 24 bytes in every row, also where it is null.
+    """
+    slots = dict.fromkeys(("number", "moment", "text"), F.lit(None))
+    if isinstance(kind, IntegralType):
+        slots["number"] = value.cast("bigint")
+    elif isinstance(kind, DecimalType):
+        slots["text"] = value.cast(NUMBER).cast("string")
     elif isinstance(kind, TimestampNTZType):
         slots["moment"] = value
     elif isinstance(kind, StringType):
-        slots["length"] = F.length(value)
-        slots["text"] = F.when(slots["length"] < DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
+        slots["number"] = F.length(value)
+        slots["text"] = F.when(slots["number"] < DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
     else:
         slots["text"] = value.cast("string")
-    fields = {"column_name": F.lit(name), "n": F.lit(n), **slots}
+    fields = {"column_id": F.lit(column_id), "n": F.lit(n), **slots}
     return F.struct(*(column.alias(field) for field, column in fields.items()))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,22 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for key, value in settings.items():
         derived.conf.set(key, value)
     return derived
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some settings of the session itself, for the length of a block."""
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            if (before := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
+            spark.conf.set(key, value)
+        yield
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """Return a setting such as ``128m`` in bytes."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utilities.byteStringAsBytes(spark.conf.get(key))
