@@ -7,6 +7,7 @@ executor state for good. A ledger keeps the ids in a stored table instead. A cop
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,16 +24,27 @@ class Ledger(Table):
     """An append-only table with one row per ``key``, in folders by ``received_date``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        super().__init__(spark, path, partition_by="received_date")
+        super().__init__(spark, path, partition_by="received_date", rebalance=False)
         self.key = key
 
-    def admit(self, batch: DataFrame) -> None:
-        """Append the rows not seen before. A repeated batch adds nothing."""
+    def admit(
+        self, batch: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Append the rows not seen before, and return them. A repeated batch adds nothing.
+
+        They pass through ``keep`` after their last shuffle. A caller that goes on to use them can
+        cache them there, so that they are neither computed again nor read back.
+        """
         rows = batch.withColumn("received_date", F.to_date("received_ts"))
         rows = rows.dropDuplicates([self.key])
         if self.exists:
             rows = rows.join(self.received_with(batch).select(self.key), self.key, "left_anti")
+        rows = keep(_by_date(rows))
         self.append(rows)
+        return rows
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        super().compact(lambda rows: _by_date(reduce(rows)))
 
     def received_with(self, batch: DataFrame) -> DataFrame:
         """Read the stored rows that arrived in the same hour as some row of the batch."""
@@ -45,5 +57,10 @@ class Ledger(Table):
         return self.read(set(dates)).where(within("received_ts", spans, _hour_start))
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Gather the rows of a small date in one task, and split a large one among several."""
+    return rows.hint("rebalance", "received_date")
+
+
 def _hour_start(number: int) -> Column:
     return timestamp_literal(datetime.min) + F.lit(number * HOUR)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,17 @@ from shopmill.operators.ledger import Ledger
 from shopmill.operators.merge import netted
 from shopmill.operators.ranges import near_ids
 from shopmill.operators.sessions import merge_spans
+from shopmill.operators.stacking import stacked
 from shopmill.plans.traffic.events import SESSION_GAP
+from shopmill.session import overriding
 from shopmill.sources.scratch import cached, new_folder
 from shopmill.sources.streams import DEFAULT_BATCHES, FeedStream
 from shopmill.sources.tables import Table
 
 READS = ("event_id", "received_ts", "event_ts", "device_id")
 COLUMNS = ["device_id", "start_ts", "end_ts", "n_events"]
+# Without this, Spark neither splits large partitions of what it caches nor merges small ones.
+ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class DeviceSessions:
@@ -34,34 +40,50 @@ class DeviceSessions:
         self.sessions = Table(spark, f"{output_dir}/sessions", "days", sorted_by="device_id")
 
     def apply(self, batch: DataFrame) -> None:
-        self.seen.admit(batch.where(F.isnotnull("device_id") & F.isnotnull("event_ts")))
-        with cached(self.seen.read_written_since(self.sessions.progress or 0)) as events:
-            self.sessions.append(self._changes(events), progress=self.seen.version)
+        usable = batch.where(F.isnotnull("device_id") & F.isnotnull("event_ts"))
+        with self._new_spans(usable) as spans, cached(_reach(spans)) as reach:
+            self.sessions.append(self._changes(spans, reach), progress=self.seen.version)
         self.seen.compact()
         self.sessions.compact(_standing)
 
     def result(self) -> DataFrame:
         return _standing(self.sessions.read().select(COLUMNS))
 
-    def _changes(self, events: DataFrame) -> DataFrame:
-        one = F.lit(1).cast("bigint")
-        spans = events.select("device_id", "event_ts", "event_ts", one).toDF(*COLUMNS)
-        taken = self._within_reach(spans)
+    @contextmanager
+    def _new_spans(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Admit a batch, and give a span for each event that the sessions do not include yet."""
+        with ExitStack() as caches:
+
+            def keep(admitted: DataFrame) -> DataFrame:
+                with overriding(admitted.sparkSession, ADAPTIVE_CACHING):
+                    return caches.enter_context(cached(admitted))
+
+            if self.seen.exists:
+                # Empty unless a run was stopped between writing the ledger and the sessions.
+                pending = self.seen.read_written_since(self.sessions.progress or 0)
+                # The ledger goes over the batch twice: for its hours of arrival, then for its ids.
+                with cached(batch):
+                    events = stacked(pending, self.seen.admit(batch, keep))
+            else:
+                events = self.seen.admit(batch, keep)
+            one = F.lit(1).cast("bigint")
+            yield events.select("device_id", "event_ts", "event_ts", one).toDF(*COLUMNS)
+
+    def _changes(self, spans: DataFrame, reach: DataFrame) -> DataFrame:
+        taken = self._within_reach(spans, reach)
         merged = merge_spans(spans.union(taken), "device_id", SESSION_GAP, {"n_events": F.sum})
         withdrawn = taken.withColumn("n_events", -F.col("n_events"))
         # All sessions that end on a date share a folder, unless they pass more than one midnight.
         days = F.concat_ws("_", F.least(_day("start_ts"), _day("end_ts") - 1), _day("end_ts"))
         return _standing(merged.select(COLUMNS).union(withdrawn)).withColumn("days", days)
 
-    def _within_reach(self, spans: DataFrame) -> DataFrame:
+    def _within_reach(self, spans: DataFrame, reach: DataFrame) -> DataFrame:
         """Read the stored sessions that lie within a gap of each device's range of new spans."""
         if not self.sessions.exists:
             return spans.where(F.lit(False))
-        start, end = F.min("start_ts") - SESSION_GAP, F.max("end_ts") + SESSION_GAP
-        reach = spans.groupBy("device_id").agg(start.alias("reach_from"), end.alias("reach_to"))
         return _standing(
             self.sessions.read(self._folders_near(spans))
-            .where(near_ids(spans, "device_id"))
+            .where(near_ids(reach, "device_id"))
             .join(reach, "device_id")
             .where("end_ts >= reach_from AND start_ts <= reach_to")
             .select(COLUMNS)
@@ -78,6 +100,11 @@ class DeviceSessions:
         return set(filter(is_near, self.sessions.partitions))
 
 
+def _reach(spans: DataFrame) -> DataFrame:
+    start, end = F.min("start_ts") - SESSION_GAP, F.max("end_ts") + SESSION_GAP
+    return spans.groupBy("device_id").agg(start.alias("reach_from"), end.alias("reach_to"))
+
+
 def _day(moment: str) -> Column:
     return F.unix_date(F.to_date(moment))
 

@@ -8,6 +8,7 @@ import pytest
 
 from shopmill.jobs import JOBS
 from shopmill.plans.accounts.upsert import CurrentAccounts
+from shopmill.session import derived_session
 from shopmill.sources.feeds import SCHEMAS, read_feed
 from shopmill.streaming.abandoned_carts import AbandonedCarts
 from shopmill.streaming.account_counts import AccountCounts
@@ -130,6 +131,61 @@ def test_a_reset_clock_does_not_make_a_batch_read_all_later_sessions(spark, tmp_
     assert sessions.sessions.partitions == {"-1_0", "19782_19783"}
 
 
+def test_sessions_scan_each_batch_once_and_leave_nothing_cached(spark, tmp_path, events):
+    n_scanned = spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        for chunk in chunks:
+            n_scanned.add(chunk.num_rows)
+            yield chunk
+
+    already_cached = set(spark._jsc.getPersistentRDDs())
+    sessions = DeviceSessions(spark, str(tmp_path))
+    for ids in ([1, 2], [2, 3, 4]):
+        batch = events(*((i, at("03-01")) for i in ids))
+        sessions.apply(batch.mapInArrow(counting, batch.schema))
+    assert n_scanned.value == 5
+    assert bag(sessions.result()) == bag([(1, at("03-01"), at("03-01"), 4)])
+    assert set(spark._jsc.getPersistentRDDs()) <= already_cached
+
+
+def test_sessions_do_not_read_back_the_events_just_stored(spark, tmp_path, batch_of, monkeypatch):
+    sessions = DeviceSessions(spark, str(tmp_path))
+    append = sessions.seen.append
+
+    def append_and_corrupt(rows):
+        append(rows)
+        # Made up for the test: corrupted on purpose, so that reading these files fails.
+        for stored in (tmp_path / "seen_events").rglob("*.parquet"):
+            stored.write_bytes(b"unreadable")
+
+    monkeypatch.setattr(sessions.seen, "append", append_and_corrupt)
+    for i, time in enumerate([at("03-01 23:50"), at("03-02 00:10")]):
+        event = {"event_id": i, "device_id": 1, "event_ts": time, "received_ts": time}
+        sessions.apply(batch_of("activity_log", event))
+    assert bag(sessions.result()) == bag([(1, at("03-01 23:50"), at("03-02 00:10"), 2)])
+
+
+def test_events_stored_before_a_stop_are_merged_once(spark, tmp_path, events, stopping_after):
+    first = events((1, at("03-01 10:00")), (1, at("03-01 10:00")), (2, None))
+    with stopping_after(1):
+        DeviceSessions(spark, str(tmp_path)).apply(first)
+    without_device = events((4, at("03-01 10:10"))).replace(1, None, "device_id")
+    sessions = DeviceSessions(spark, str(tmp_path))
+    for batch in (events((3, at("03-01 10:30"))), events(), first.union(without_device)):
+        sessions.apply(batch)
+        assert bag(sessions.result()) == bag([(1, at("03-01 10:00"), at("03-01 10:30"), 2)])
+
+
+def test_the_events_of_a_busy_date_are_stored_by_several_tasks(spark, tmp_path):
+    session = derived_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    times = [f"timestamp_ntz '2024-03-01' AS {name}" for name in ("event_ts", "received_ts")]
+    sessions = DeviceSessions(session, str(tmp_path))
+    sessions.apply(session.range(50_000).selectExpr("id AS event_id", "1L AS device_id", *times))
+    assert len(sessions.seen.read().inputFiles()) > 1
+    assert bag(sessions.result()) == bag([(1, at("03-01"), at("03-01"), 50_000)])
+
+
 def test_a_purchase_clears_carts_whichever_arrives_first(spark, tmp_path, events):
     carts = AbandonedCarts(spark, str(tmp_path))
     early_carts = [(1, at("03-01 23:10"), "cart"), (2, at("03-01 23:09:59"), "cart")]
