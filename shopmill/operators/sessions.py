account_sessions: shuffle the events once instead of twice

Symptom: The job shuffled about twice the size of the whole activity log.
Evidence: On 0.06 GB, dropping copies shuffled 51 MB and scattered each account's events, so adding up half hours shuffled another 57 MB before the 16 MB that the window needs.
Fix: Gather events by account and half hour, salting any half hour that is too busy, then drop copies and add up in the same sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 261 -> 222 s, shuffle 1.24 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 728 -> 550 s, shuffle 8.06 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 243 -> 216 s, shuffle 1.18 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -12,7 +12,11 @@ from shopmill.functions.timestamps import slot_number
 
 
 def merge_spans(
-    spans: DataFrame, key: str, gap: timedelta, measures: Mapping[str, Callable[[str], Column]]
+    spans: DataFrame,
+    key: str,
+    gap: timedelta,
+    measures: Mapping[str, Callable[[str], Column]],
+    slot: str | None = None,
 ) -> DataFrame:
     """Merge each key's spans (``start_ts``, ``end_ts``) that lie at most ``gap`` apart.
 
@@ -22,7 +26,8 @@ def merge_spans(
 
     Spans that start within one time slot of width ``gap`` always share a session, so they are
     aggregated first. The window then sees one row per key and slot, however busy the key is: for a
-    half-hour gap, at most 17,568 rows per year.
+    half-hour gap, at most 17,568 rows per year. If the spans are already partitioned by key and
+    slot, name the column with their :func:`slot_number` as ``slot``, which saves a shuffle.
     """
     merged = [
         aggregate(column).alias(column)
@@ -32,7 +37,7 @@ def merge_spans(
     reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     opened = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        spans.groupBy(key, slot_number(F.col("start_ts"), gap).alias("_slot"))
+        spans.groupBy(key, slot or slot_number(F.col("start_ts"), gap).alias("_slot"))
         .agg(*merged)
         .withColumn("_opens", F.when(F.col("start_ts") <= reach, 0).otherwise(1))
         .withColumn("session_number", opened)

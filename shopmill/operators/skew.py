@@ -159,6 +159,16 @@ def gather_once(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFra
     Rows with the same id must be copies. One shuffle does the work of ``distinct()`` and of the
     rebalancing before a partitioned write. Only an id with very many copies is collapsed first.
     """
+    gathered = gather(rows, keys, id_column)
+    salt = ["_salt"] if "_salt" in gathered.columns else []
+    return gathered.dropDuplicates([*keys, *salt, id_column]).drop("_salt")
+
+
+def gather(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The shuffle of :func:`gather_once`, after which the copies that remain lie in the same task.
+
+    If a key is hot, the added column ``_salt`` says which piece of it a row belongs to.
+    """
     with cached(key_sample(rows.select(id_column, *keys))) as sample:
         hot = hot_keys_in_sample(sample, keys)
         # Copies share their key, so no id is hot unless a key is.
@@ -166,7 +176,7 @@ def gather_once(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFra
     rows = collapse_copies(rows, [id_column], hot_ids)
     if hot:
         rows, keys = _salted(rows, keys, hot, [id_column]), [*keys, "_salt"]
-    return rows.repartition(*keys).dropDuplicates([*keys, id_column]).drop("_salt")
+    return rows.repartition(*keys)
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

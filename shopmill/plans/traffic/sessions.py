@@ -7,7 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.timestamps import slot_number
+from shopmill.operators.ranking import top_k
 from shopmill.operators.sessions import merge_spans
+from shopmill.operators.skew import gather
 from shopmill.plans.traffic.events import SESSION_GAP, read_events
 
 
@@ -24,7 +27,7 @@ def account_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSIO
         "url",
         F.when(F.col("event_type") == "purchase", 1).otherwise(0).alias("n_purchases"),
     )
-    spans = events.distinct().withColumns(
+    spans = _distinct_by_slot(events, gap).withColumns(
         {
             "start_ts": F.col("event_ts"),
             "end_ts": F.col("event_ts"),
@@ -33,7 +36,7 @@ def account_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSIO
         }
     )
     measures = {"entry": F.min, "n_events": F.sum, "n_purchases": F.sum}
-    return merge_spans(spans, "account_id", gap, measures).select(
+    return merge_spans(spans, "account_id", gap, measures, slot="slot").select(
         "account_id",
         "session_number",
         "start_ts",
@@ -42,3 +45,13 @@ def account_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSIO
         "n_events",
         "n_purchases",
     )
+
+
+def _distinct_by_slot(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Drop copies in the shuffle that brings together an account's events of one time ``slot``."""
+    keys = ["account_id", "slot"]
+    slotted = events.withColumn("slot", slot_number(F.col("event_ts"), gap))
+    gathered = gather(slotted, keys, "event_id")
+    # Adding up the slots needs this sort anyway; `distinct()` would hold hash tables beside it.
+    whole_row = [*keys, *gathered.drop(*keys).columns]
+    return top_k(gathered, whole_row, ["event_id"], 1, "_copy").select(slotted.columns)

@@ -40,5 +40,13 @@ def test_copies_are_dropped_in_the_shuffle_that_the_job_needs_anyway(plan_of):
     assert plan_of("approx_latency_quantiles").count("hashpartitioning") == 1
 
 
+def test_account_sessions_shuffle_events_once_and_then_only_their_half_hours(plan_of):
+    plan = plan_of("account_sessions")
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in shuffles]
+    assert keys == [["account_id", "slot"], ["account_id"]]
+    assert "HashAggregate" not in plan
+
+
 def test_each_task_narrows_down_its_own_top_customers(plan_of):
     assert "row_number(), 3, Partial" in plan_of("top_customers_per_nation")

@@ -39,6 +39,29 @@ def test_views_count_from_a_day_before_up_to_but_not_at_the_purchase(run):
     assert last.collect() == [(5, 1, 3, at("03-01 12:00"), None)]
 
 
+def test_account_sessions_count_a_burst_with_copies_and_nulls(either_spark, tmp_path):
+    burst = [(i, 1, at("03-01 10:29"), "view", "/p") for i in range(2, 42)]
+    log = records(
+        "event_id account_id event_ts event_type url",
+        *[(1, 1, at("03-01 10:29"), None, None)] * 30,
+        *burst * 2,
+        (42, 1, at("03-01 10:59"), " PURCHASE", "/paid"),
+        (43, None, at("03-01 11:10"), "view", "/p"),
+        (44, 1, None, "view", "/p"),
+        # Rows that differ are not copies, even if they have the same id or none.
+        (45, 1, at("03-01 11:29:01"), "view", "/b"),
+        (45, 1, at("03-01 11:29:01"), "view", "/a"),
+        (None, 2, at("03-01 10:00"), "view", "/c"),
+        (None, 2, at("03-01 10:01"), "view", "/d"),
+    )
+    sessions = JOBS["account_sessions"](either_spark, write_feeds(tmp_path, activity_log=log))
+    assert sorted(sessions.collect()) == [
+        (1, 1, at("03-01 10:29"), at("03-01 10:59"), None, 42, 1),
+        (1, 2, at("03-01 11:29:01"), at("03-01 11:29:01"), "/a", 2, 0),
+        (2, 1, at("03-01 10:00"), at("03-01 10:01"), "/c", 2, 0),
+    ]
+
+
 def test_a_campaign_is_credited_for_exactly_seven_days(run):
     log = events(
         "url",
